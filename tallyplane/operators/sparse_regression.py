@@ -1,0 +1,84 @@
+"""Linear models on sparse features: TF-IDF vectors of texts, and one-hot encoded categories.
+
+A sparse vector is a struct of ``indices`` and ``values``.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyplane.kernels.summary import FitError, Summary
+from tallyplane.kernels.sums import sparse_predictions, sparse_products
+from tallyplane.kernels.terms import unit_vectors
+from tallyplane.operators.array_sums import sum_over_batches
+from tallyplane.operators.ranking import top_k
+from tallyplane.operators.regression import MAX_SUMMARY_WIDTH
+from tallyplane.workspace import measure
+
+SPARSE_VECTOR = "struct<indices: array<int>, values: array<double>>"
+
+
+def tfidf_features(terms: Column, idf: Mapping[str, float]) -> Column:
+    """A document's TF-IDF over the terms of ``idf``, in that order, scaled to length 1."""
+    return F.arrow_udf(lambda batch: unit_vectors(batch, idf), SPARSE_VECTOR)(terms)
+
+
+def ridge_fit(points: DataFrame, width: int, penalty: float) -> np.ndarray:
+    """Least squares with an intercept and ``penalty * |weights|^2``, in one pass."""
+    if width > MAX_SUMMARY_WIDTH:
+        raise FitError(f"over {MAX_SUMMARY_WIDTH} features are too many to fit in closed form")
+    products = sum_over_batches(
+        points.select("features", "label"),
+        partial(sparse_products, width=width),
+        (width + 2, width + 2),
+    )
+    return Summary.from_products(products).least_squares(intercept=True, ridge=penalty)
+
+
+def predict_sparse(features: Column, coefficients: Sequence[float]) -> Column:
+    """``features . weights + bias`` for a sparse vector."""
+    model = np.asarray(coefficients)
+    return F.arrow_udf(lambda batch: pa.array(sparse_predictions(batch, model)), "double")(features)
+
+
+class TabularEncoder:
+    """Encodes numbers as they are, followed by one flag per category level seen in training.
+
+    Only the ``max_levels`` commonest levels get a flag. Rarer, unseen and null levels set none,
+    which leaves them at the model's baseline.
+    """
+
+    def __init__(
+        self,
+        training: DataFrame,
+        numbers: Sequence[Column],
+        categories: Sequence[Column],
+        max_levels: int = 1000,
+    ):
+        self._numbers, self._categories = numbers, categories
+        seen = training.select(F.posexplode(F.array(*categories)).alias("category", "level"))
+        counts = seen.where("level IS NOT NULL").groupBy("category", "level").count()
+        commonest = top_k(counts, [F.desc("count"), "category", "level"], max_levels, "place")
+        self._levels = measure(commonest)
+        self.width = len(numbers) + self._levels.rows
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the sparse column ``features``."""
+        indices = [F.lit(index) for index in range(len(self._numbers))]
+        encoded = rows
+        for number, category in enumerate(self._categories):
+            level, index = f"_level_{number}", f"_index_{number}"
+            levels = self._levels.frame.where(F.col("category") == number).select(
+                F.col("level").alias(level), (F.col("place") + len(self._numbers) - 1).alias(index)
+            )
+            encoded = encoded.join(F.broadcast(levels), category == F.col(level), "left")
+            indices.append(F.col(index))
+        present = F.array_compact(F.array(*indices))
+        flags = F.array_repeat(F.lit(1.0), F.size(present) - len(self._numbers))
+        values = F.concat(F.array(*self._numbers).cast("array<double>"), flags)
+        features = F.struct(present.alias("indices"), values.alias("values"))
+        return encoded.select(*rows.columns, features.alias("features"))
