@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyplane.functions.numbers import to_number
-from tallyplane.operators.moments import column_mean, merge_variances, partial_moments
-from tallyplane.sources.csv_files import read_tsv, scan_csv_column, write_tsv
+from tallyplane.functions.text import quoted
+from tallyplane.operators.moments import (
+    column_mean,
+    column_variance,
+    merge_variances,
+    partial_moments,
+)
+from tallyplane.operators.reshape import parse_numeric
+from tallyplane.sources.csv_files import read_tsv, scan_csv, scan_csv_column, write_tsv
 from tallyplane.sources.file_order import FILE_NAME
 from tallyplane.sources.outputs import require_apart
 
@@ -30,6 +37,22 @@ def variance_job(
     return _publish(merge_variances(_file_summaries(spark, source, field)), source, output)
 
 
+def merge_summaries_job(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Like :func:`variance_job`, from the outputs of :func:`summaries_job` that a glob matches."""
+    summaries = read_tsv(spark, source, f"{FILE_NAME} string, n bigint, mean double, variance double")
+    return _publish(merge_variances(summaries), source, output)
+
+
+def named_column_moments(
+    spark: SparkSession, source: str, column: str, strict: bool = False
+) -> DataFrame:
+    """``n``, ``mean`` and ``variance`` of the column with this header name, computed directly.
+
+    Records without a number there are skipped, or fail the job if ``strict``.
+    """
+    return column_variance(parse_numeric(scan_csv(spark, source), column, strict), quoted(column))
+
+
 def _values(spark: SparkSession, source: str, field: int) -> DataFrame:
     """Headers and other non-numbers become null: skipped by aggregates, yet their file is seen."""
     records = scan_csv_column(spark, source, field)

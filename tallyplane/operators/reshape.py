@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.functions.numbers import is_finite_number, require_number, to_number
-from tallyplane.functions.text import is_non_empty, split_items
+from tallyplane.functions.text import is_non_empty, quoted, split_items
 
 
 def parse_numeric(rows: DataFrame, column: str, strict: bool = False) -> DataFrame:
@@ -15,15 +15,15 @@ def parse_numeric(rows: DataFrame, column: str, strict: bool = False) -> DataFra
 
     Rows whose text is missing or not a number are dropped, or fail the job if ``strict``.
     """
-    text = F.col(column)
+    text = F.col(quoted(column))
     if strict:
         return rows.withColumn(column, require_number(text, column))
-    return rows.withColumn(column, to_number(text)).where(F.col(column).isNotNull())
+    return rows.withColumn(column, to_number(text)).where(F.col(quoted(column)).isNotNull())
 
 
 def parse_finite(rows: DataFrame, column: str) -> DataFrame:
     """Turn a text column into doubles, keeping only the rows that hold a finite number."""
-    text = F.col(column)
+    text = F.col(quoted(column))
     return rows.where(is_finite_number(text)).withColumn(column, text.try_cast("double"))
 
 

@@ -8,7 +8,8 @@ from tallyplane.functions.numbers import is_finite, number_status
 from tallyplane.jobs.deliveries import merge_moments, monthly_loads, upsert_load
 from tallyplane.operators import moments, sketches
 from tallyplane.operators.reshape import parse_finite, pivot_fill
-from tallyplane.plans.staging import new_path, store_table
+from tallyplane.plans.staging import new_path
+from tallyplane.sources.outputs import store_table
 from tallyplane.sources.snapshots import SnapshotTable
 from tallyplane.sources.tables import read_table
 

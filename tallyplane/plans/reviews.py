@@ -9,7 +9,8 @@ from tallyplane.operators import term_matrices, text_similarity, tfidf
 from tallyplane.operators.descent import gd_fit
 from tallyplane.operators.ranking import with_row_id
 from tallyplane.operators.sparse_regression import tfidf_features
-from tallyplane.plans.staging import CUTOFF, new_path, store_table
+from tallyplane.plans.staging import CUTOFF, new_path
+from tallyplane.sources.outputs import store_table
 from tallyplane.sources.tables import read_table, small_table, spread
 
 

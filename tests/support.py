@@ -41,6 +41,7 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
+    assert expected, "an empty result would prove nothing"
     assert frame.columns == columns
     assert_rows(frame, expected)
 
