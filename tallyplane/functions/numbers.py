@@ -65,6 +65,7 @@ def to_boolean(text: Column) -> Column:
     return F.when(text.rlike(_BOOLEAN), text.try_cast("boolean"))
 
 
-def comparable(score: Column | str) -> Column:
-    """A score cut to nine decimals, so that summation order cannot decide a ranking."""
-    return F.round(score, 9)
+def comparable(score: str) -> Column:
+    """A sort key that keeps nine decimals, so that summation order cannot decide a ranking."""
+    # Unlike round(), which goes through BigDecimal, this is two machine instructions.
+    return F.rint(F.col(score) * 1e9)

@@ -43,6 +43,11 @@ def split_items(text: Column | str, sep: str) -> Column:
     return F.split(text, re.escape(sep))
 
 
+def has_items(text: Column | str, sep: str) -> Column:
+    """Whether the list has an item that is more than spaces; null for null."""
+    return F.trim(F.replace(text, F.lit(sep))) != ""
+
+
 def is_non_empty(text: Column | str) -> Column:
     """Whether there is any text, be it a lone space; as a filter it also drops null."""
     return (F.col(text) if isinstance(text, str) else text) != ""

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -18,6 +19,21 @@ def to_lists(matrix: np.ndarray, absent: np.ndarray | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=mask)
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a binary column, which Spark moves far faster than lists."""
+    cells = pa.py_buffer(np.ascontiguousarray(matrix))
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, cells]).cast(pa.binary())
+
+
+def from_packed(rows: pa.Array, kind: type = np.float64) -> np.ndarray:
+    """A non-empty column that :func:`to_packed` made, as a matrix again."""
+    fixed = rows.cast(pa.binary(len(rows[0].as_py())))
+    width = fixed.type.byte_width
+    cells = fixed.buffers()[1].slice(fixed.offset * width, len(rows) * width)
+    return np.frombuffer(cells, kind).reshape(len(rows), -1)
+
+
 def at_most(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into non-empty slices of at most ``rows`` rows."""
     for batch in batches:
@@ -37,7 +53,7 @@ def run_starts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Re-cut batches that are sorted by ``keys`` so that no group straddles two of them.
+    """Re-cut batches that are sorted by non-null ``keys`` so that no group straddles two of them.
 
     Each batch comes with the group number of its rows, counted from 0 within the batch.
     """
@@ -45,8 +61,8 @@ def whole_groups(
     for batch in batches:
         if unfinished is not None:
             batch = pa.concat_batches([unfinished, batch])
-        values = np.column_stack([batch[key].to_numpy() for key in keys])
-        groups = np.append(0, np.cumsum((values[1:] != values[:-1]).any(axis=1)))
+        changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
+        groups = np.append(0, np.cumsum(np.any(changes, axis=0)))
         last = np.searchsorted(groups, groups[-1])
         if last:
             yield batch.slice(0, last), groups[:last]

@@ -5,9 +5,8 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tallyplane.kernels.batches import to_matrix
+from tallyplane.kernels.batches import from_packed, to_matrix
 
 # A distance below this is rounding noise between vectors of one direction, and is reported as 0.
 ZERO_DISTANCE = 1e-12
@@ -68,21 +67,6 @@ def signature_totals(batch: pa.RecordBatch, planes: np.ndarray) -> np.ndarray:
     return totals
 
 
-def sparse_signs(entries: pa.Array, normals: np.ndarray) -> np.ndarray:
-    """On which side of each plane sparse vectors lie, given as lists of (64-bit hash, weight).
-
-    Each weight is first folded into two of the planes' axes, with signs taken from its hash,
-    which roughly keeps angles however many distinct hashes there are.
-    """
-    axes = normals.shape[1]
-    owners = pc.list_parent_indices(entries).to_numpy()
-    hashes, weights = (field.to_numpy() for field in entries.flatten().flatten())
-    halves = np.concatenate([hashes >> 32, hashes & 0xFFFFFFFF])
-    cells = np.tile(owners, 2) * axes + (halves >> 1) % axes
-    folded = np.bincount(cells, np.tile(weights, 2) * (2 * (halves & 1) - 1), len(entries) * axes)
-    return folded.reshape(-1, axes).astype(normals.dtype) @ normals.T > 0
-
-
-def unpack_signs(words: pa.Array) -> np.ndarray:
-    """Bit signatures, stored as lists of 64-bit words, as vectors of 1 and -1."""
-    return np.unpackbits(to_matrix(words).view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+def unpack_signs(signatures: pa.Array) -> np.ndarray:
+    """Packed bit signatures as vectors of 1 and -1."""
+    return np.unpackbits(from_packed(signatures, np.uint8), axis=1).astype(np.float32) * 2 - 1

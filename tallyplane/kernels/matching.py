@@ -1,4 +1,4 @@
-"""Find the close pairs in a batch. Pairs that are not close never become rows."""
+"""Find the close pairs among a batch's bucket mates. Pairs that are not close never become rows."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyplane.kernels.batches import at_most, to_matrix, whole_groups
+from tallyplane.kernels.batches import from_packed, to_matrix, to_packed, whole_groups
 from tallyplane.kernels.cosine import Block
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -17,9 +17,9 @@ Pairs = tuple[np.ndarray, np.ndarray]
 TILE_KEYS = ("table_no", "bucket", "tile")
 
 _PRODUCT_CELLS = 2**20
-_PAIRS_AT_ONCE = 2**14
-# Tiles with up to this many pairs are handled together, since a product each would cost more.
-_SMALL_TILE = 64
+_PAIRS_AT_ONCE = 2**13
+# Buckets with up to this many pairs are handled together, since a product each would cost more.
+_SMALL_BUCKET = 64
 # Screening is this lenient, so that neither rounding nor a tie can cost an exact result.
 _SLACK = 1e-8
 
@@ -32,69 +32,87 @@ class Side(NamedTuple):
     buckets: np.ndarray | None
 
 
+class _Members(NamedTuple):
+    """Some ``rows`` of a block, in the ascending order of their bucket ``keys``."""
+
+    block: Block
+    rows: np.ndarray
+    keys: np.ndarray
+
+
 @dataclass(frozen=True)
 class Wanted:
-    """Pairs at a distance below ``threshold``, and only each query's ``k`` nearest if given."""
+    """Pairs at a distance below ``threshold``.
+
+    With ``k``, only each query's nearest. With ``ascending``, only where the query's id is lower.
+    """
 
     threshold: float = math.inf
     k: int | None = None
+    ascending: bool = False
 
     def screen(self, cosines: np.ndarray) -> Pairs:
         """The cells of a queries-by-candidates matrix that may be wanted."""
-        close = cosines > max(1 - self.threshold, -1) - _SLACK
+        close = cosines > 1 - self.threshold - _SLACK
         if self.k is not None and np.count_nonzero(close) > self.k * len(cosines):
             close &= cosines >= np.partition(cosines, -self.k, axis=1)[:, [-self.k]] - _SLACK
         return np.divmod(np.flatnonzero(close), cosines.shape[1])
 
-    def confirm(
-        self, left: Side, right: Side, pairs: Pairs, tables: np.ndarray
-    ) -> pa.RecordBatch:
-        """The rows for those of the pairs that are wanted by their exact distance."""
-        distances = left.block.distances(pairs[0], right.block, pairs[1])
-        match_ids = right.ids.take(pairs[1])
+    def confirm(self, left: Side, right: Side, pairs: Pairs, tables: np.ndarray) -> pa.RecordBatch:
+        """Rows for those pairs, met in ``tables``, that are wanted by their exact distance.
+
+        If the sides know their keys, a pair counts only in the first table that it shares.
+        """
+        i, j = pairs
+        new = np.ones(len(i), dtype=bool)
+        if left.buckets is not None:
+            new &= (left.buckets[i] == right.buckets[j]).argmax(axis=1) == tables
+        if self.ascending:
+            new &= np.asarray(pc.less(left.ids.take(i), right.ids.take(j)))
+        i, j, tables = i[new], j[new], tables[new].astype(np.int32)
+
+        distances, match_ids = left.block.distances(i, right.block, j), right.ids.take(j)
         kept = np.flatnonzero(distances < self.threshold)
         if self.k is not None:
             ties = pc.rank(match_ids).to_numpy()
-            kept = kept[np.lexsort((ties[kept], distances[kept].round(9), pairs[0][kept]))]
-            queries = pairs[0][kept]
-            kept = kept[np.arange(len(kept)) - np.searchsorted(queries, queries) < self.k]
-        columns = [left.ids.take(pairs[0]), match_ids, distances, tables.astype(np.int32)]
+            kept = kept[_first_of_each(i[kept], [distances[kept].round(9), ties[kept]], self.k)]
+        columns = [left.ids.take(i), match_ids, distances, tables]
         return pa.record_batch(columns, ["query_id", "match_id", "distance", "table_no"]).take(kept)
 
 
 def match_probes(
     batches: Iterator[pa.RecordBatch], probes: Side, planes: np.ndarray, wanted: Wanted
 ) -> Iterator[pa.RecordBatch]:
-    """Match batches of candidates with a few probes. ``table_no`` is a pair's first shared table."""
-    probe_units = probes.block.units()
-    for batch in at_most(batches, _PRODUCT_CELLS // len(probe_units)):
+    """Match batches of candidates with probes that every task holds."""
+    asking = [_by_bucket(probes, np.arange(len(probes.ids)), t) for t in range(len(planes))]
+    for batch in batches:
         candidates = hashed_side(batch, planes)
-        shared = np.zeros((len(probe_units), batch.num_rows), dtype=bool)
-        for mine, theirs in zip(probes.buckets.T, candidates.buckets.T.copy(), strict=True):
-            shared |= mine[:, None] == theirs
-        cosines = np.where(shared, probe_units @ candidates.block.units().T, -np.inf)
-        for pairs in _evenly_sized([wanted.screen(cosines)]):
-            yield wanted.confirm(probes, candidates, pairs, _first_table(probes, candidates, pairs))
+        offered = _without_spare_copies(candidates, wanted.k)
+        for table, queries in enumerate(asking):
+            likely = _likely_pairs(queries, _by_bucket(candidates, offered, table), wanted)
+            for pairs in _evenly_sized(likely):
+                yield wanted.confirm(probes, candidates, pairs, np.full(len(pairs[0]), table))
 
 
 def match_tiles(
     batches: Iterator[pa.RecordBatch],
     wanted: Wanted,
-    decode: Callable[[pa.Array], np.ndarray] = to_matrix,
+    decode: Callable[[pa.Array], np.ndarray] = from_packed,
 ) -> Iterator[pa.RecordBatch]:
-    """Match queries with candidates within each tile of rows sorted by ``TILE_KEYS``.
-
-    Rows that carry their ``buckets`` meet only in the first table they share, so that no pair is
-    reported twice.
-    """
-    for batch, tiles in whole_groups(batches, TILE_KEYS):
-        block = Block(decode(batch["vector"]))
+    """Match queries with the other rows' candidates in each tile; rows come tile after tile."""
+    for arrived, all_tiles in whole_groups(batches, TILE_KEYS):
+        has_mates = np.bincount(all_tiles)[all_tiles] > 1
+        if not has_mates.any():
+            continue
+        batch, tiles = arrived.filter(has_mates), all_tiles[has_mates]
+        block, tables = Block(decode(batch["vector"])), batch["table_no"].to_numpy()
         buckets = to_matrix(batch["buckets"]) if "buckets" in batch.schema.names else None
         left, right = (Side(batch[ids], block, buckets) for ids in ("query_id", "match_id"))
-        for i, j in _evenly_sized(_tile_pairs(left, right, tiles, wanted)):
-            tables = batch["table_no"].to_numpy()[i]
-            new = slice(None) if buckets is None else _first_table(left, right, (i, j)) == tables
-            yield wanted.confirm(left, right, (i[new], j[new]), tables[new])
+        playing = (np.flatnonzero(side.ids.is_valid()) for side in (left, right))
+        queries, candidates = (_Members(block, rows, tiles[rows]) for rows in playing)
+        for i, j in _evenly_sized(_likely_pairs(queries, candidates, wanted)):
+            apart = i != j
+            yield wanted.confirm(left, right, (i[apart], j[apart]), tables[i[apart]])
 
 
 def count_by_table(matches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -113,31 +131,46 @@ def hashed_side(batch: pa.RecordBatch, planes: np.ndarray) -> Side:
     return Side(batch["id"], block, to_matrix(batch["buckets"]) if known else block.buckets(planes))
 
 
-def _tile_pairs(left: Side, right: Side, tiles: np.ndarray, wanted: Wanted) -> Iterator[Pairs]:
-    """The row pairs within tiles that are worth measuring exactly."""
-    queries, candidates = (np.flatnonzero(side.ids.is_valid()) for side in (left, right))
-    numbers = np.arange(tiles[-1] + 2)
-    query_starts = np.searchsorted(tiles[queries], numbers)
-    starts = np.searchsorted(tiles[candidates], numbers)
-    small = np.diff(query_starts) * np.diff(starts) <= _SMALL_TILE
-
-    partners = (np.diff(starts) * small)[tiles[queries]]
-    skips = starts[tiles[queries]] - (np.cumsum(partners) - partners)
-    yield queries.repeat(partners), candidates[np.arange(partners.sum()) + skips.repeat(partners)]
-
-    for tile in np.flatnonzero(~small):
-        asking = queries[query_starts[tile] : query_starts[tile + 1]]
-        offered = candidates[starts[tile] : starts[tile + 1]]
-        offered_units = right.block.units(offered).T
-        height = max(_PRODUCT_CELLS // len(offered), 1)
-        for top in range(0, len(asking), height):
-            stripe = asking[top : top + height]
-            i, j = wanted.screen(left.block.units(stripe) @ offered_units)
-            yield stripe[i], offered[j]
+def _by_bucket(side: Side, rows: np.ndarray, table: int) -> _Members:
+    ordered = rows[np.argsort(side.buckets[rows, table])]
+    return _Members(side.block, ordered, side.buckets[ordered, table])
+
+
+def _without_spare_copies(side: Side, k: int | None) -> np.ndarray:
+    """The rows that can be among anyone's ``k`` nearest: of equal vectors, the ``k`` lowest ids."""
+    if k is None:
+        return np.arange(len(side.ids))
+    originals = to_packed(side.block.vectors).dictionary_encode().indices.to_numpy()
+    return _first_of_each(originals, [pc.rank(side.ids).to_numpy()], k)
+
 
+def _first_of_each(groups: np.ndarray, order: list[np.ndarray], k: int) -> np.ndarray:
+    """The positions of each group's first ``k`` members by the sort keys in ``order``."""
+    positions = np.lexsort([*reversed(order), groups])
+    in_order = groups[positions]
+    return positions[np.arange(len(positions)) - np.searchsorted(in_order, in_order) < k]
 
-def _first_table(left: Side, right: Side, pairs: Pairs) -> np.ndarray:
-    return (left.buckets[pairs[0]] == right.buckets[pairs[1]]).argmax(axis=1)
+
+def _likely_pairs(queries: _Members, candidates: _Members, wanted: Wanted) -> Iterator[Pairs]:
+    """The row pairs with equal keys that are worth measuring exactly."""
+    keys, tops, heights = np.unique(queries.keys, return_index=True, return_counts=True)
+    starts = np.searchsorted(candidates.keys, keys)
+    widths = np.searchsorted(candidates.keys, keys, "right") - starts
+    small = heights * widths <= _SMALL_BUCKET
+
+    partners = (widths * small).repeat(heights)
+    skips = starts.repeat(heights) - (np.cumsum(partners) - partners)
+    positions = np.arange(partners.sum()) + skips.repeat(partners)
+    yield queries.rows.repeat(partners), candidates.rows[positions]
+
+    for top, height, start, width in np.column_stack([tops, heights, starts, widths])[~small]:
+        asking, offered = queries.rows[top : top + height], candidates.rows[start : start + width]
+        offered_units = candidates.block.units(offered).T
+        stripe_rows = max(_PRODUCT_CELLS // width, 1)
+        for first in range(0, height, stripe_rows):
+            stripe = asking[first : first + stripe_rows]
+            i, j = wanted.screen(queries.block.units(stripe) @ offered_units)
+            yield stripe[i], offered[j]
 
 
 def _evenly_sized(pieces: Iterator[Pairs]) -> Iterator[Pairs]:

@@ -8,11 +8,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tallyplane.kernels.batches import to_lists, to_matrix
+from tallyplane.kernels.sparse import entries
 
-STRIPE_CELLS = 2**14
+_STRIPE_CELLS = 2**10
 
 
 def task_total(
@@ -21,8 +21,8 @@ def task_total(
     """Add up the contributions of a task's batches, and emit the total in numbered stripes."""
     total = sum(contribution(batch).ravel() for batch in batches)
     if isinstance(total, np.ndarray):
-        for start in range(0, len(total), STRIPE_CELLS):
-            cells = to_lists(total[None, start : start + STRIPE_CELLS])
+        for start in range(0, len(total), _STRIPE_CELLS):
+            cells = to_lists(total[None, start : start + _STRIPE_CELLS])
             yield pa.record_batch({"start": [start], "cells": cells})
 
 
@@ -45,7 +45,7 @@ def dense_products(batch: pa.RecordBatch, origin: np.ndarray, groups: int) -> np
 
 def sparse_products(batch: pa.RecordBatch, width: int) -> np.ndarray:
     """The products for ``Summary.from_products``, about the origin."""
-    owners, indices, values = _entries(batch["features"])
+    owners, indices, values = entries(batch["features"])
     rows = np.zeros((batch.num_rows, width + 2))
     rows[owners, indices], rows[:, -2], rows[:, -1] = values, batch["label"].to_numpy(), 1.0
     return rows.T @ rows
@@ -60,19 +60,12 @@ def dense_gradient(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarra
 
 def sparse_gradient(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarray:
     """The sum of ``[features, 1] * (prediction - label)``."""
-    owners, indices, values = _entries(batch["features"])
+    owners, indices, values = entries(batch["features"])
     residuals = sparse_predictions(batch["features"], coefficients) - batch["label"].to_numpy()
     by_feature = np.bincount(indices, values * residuals[owners], len(coefficients) - 1)
     return np.append(by_feature, residuals.sum())
 
 
 def sparse_predictions(features: pa.StructArray, coefficients: np.ndarray) -> np.ndarray:
-    owners, indices, values = _entries(features)
+    owners, indices, values = entries(features)
     return np.bincount(owners, values * coefficients[indices], len(features)) + coefficients[-1]
-
-
-def _entries(features: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, feature index and value of every stored entry."""
-    indices, values = features.flatten()
-    owners = pc.list_parent_indices(indices)
-    return owners.to_numpy(), indices.flatten().to_numpy(), values.flatten().to_numpy()

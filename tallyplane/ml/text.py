@@ -12,7 +12,8 @@ from tallyplane.functions.numbers import is_finite
 from tallyplane.functions.text import NON_EMPTY_TERMS
 from tallyplane.ml.stages import SavedStage, param
 from tallyplane.operators.features import require_numeric
-from tallyplane.operators.sparse_regression import predict_sparse, ridge_fit, tfidf_features
+from tallyplane.operators.sparse_regression import predict_sparse, ridge_fit
+from tallyplane.operators.text_vectors import tfidf_features
 from tallyplane.operators.tfidf import vocabulary_weights
 
 

@@ -33,6 +33,7 @@ def sum_over_batches(
     total = np.zeros(math.prod(shape))
     if tasks is None or tasks * total.nbytes > broadcast_bytes(rows.sparkSession):
         stripes = stripes.groupBy("start").applyInArrow(stripe_total, _STRIPES)
-    for start, cells in stripes.collect():
+    merged = stripes.toArrow()
+    for start, cells in zip(merged["start"].to_numpy(), merged["cells"].to_numpy(), strict=True):
         total[start : start + len(cells)] += cells
     return total.reshape(shape)

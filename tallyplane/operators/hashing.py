@@ -22,7 +22,7 @@ from tallyplane.kernels.cosine import Block
 MAX_PLANES_PER_TABLE = 39
 MAX_PLANES = 2**14
 # Comparing two vectors costs far less than shuffling one, so fairly large buckets are cheapest.
-_BUCKET_ROWS = 512
+_BUCKET_ROWS = 1024
 
 
 def vector_table(rows: DataFrame, id_column: str, features: str, dimension: int) -> DataFrame:
@@ -46,15 +46,14 @@ def tuned_planes(
     One plane separates two vectors with probability ``angle / pi``, whatever the data, and closer
     pairs are found more often. Tables deepen with ``rows``, so buckets keep their size.
     """
-    depth = depth_for(rows)
-    same_bucket = (1 - math.acos(1 - threshold) / math.pi) ** depth
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))
+    depth = min(math.ceil(math.log2(max(rows / _BUCKET_ROWS, 16))), MAX_PLANES_PER_TABLE)
+    tables = tables_for((1 - math.acos(1 - threshold) / math.pi) ** depth, recall)
     return np.random.default_rng(seed).standard_normal((tables, depth, dimension))
 
 
-def depth_for(rows: int) -> int:
-    """How many planes per table cut ``rows`` unrelated vectors into buckets of a good size."""
-    return min(math.ceil(math.log2(max(rows / _BUCKET_ROWS, 16))), MAX_PLANES_PER_TABLE)
+def tables_for(same_bucket: float, recall: float) -> int:
+    """How many tables find a pair with probability ``recall``, if one does with ``same_bucket``."""
+    return math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
 
 
 def no_planes(dimension: int) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.settings import broadcast_bytes
@@ -18,26 +19,52 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, divided by what may be broadcast.
+
+    ``hot`` is known to fit the broadcast budget. ``rare`` holds the other keys, none of which is
+    common enough to unbalance a shuffle; it is ``None`` if the whole table fits.
+    """
+
+    hot: DataFrame
+    rare: DataFrame | None
+
+    @classmethod
+    def of(cls, per_key: DataFrame, weight: str) -> "Lookup":
+        """Compute and measure ``per_key``, whose column ``weight`` says how common each key is.
+
+        In a table beyond the budget, a key is hot if its share of the weight exceeds its share of
+        the budget. The shares of the weight add up to 1, so the hot keys fit together.
+        """
+        budget = broadcast_bytes(per_key.sparkSession)
+        size = row_bytes(per_key.schema)
+        stored = measure(per_key, size=F.sum(size), weight=F.sum(weight))
+        if not stored.rows or stored.totals["size"] <= budget:
+            return cls(stored.frame, None)
+        is_hot = F.coalesce(weight, F.lit(0)) / (stored.totals["weight"] or 1) * budget > size
+        return cls(stored.frame.where(is_hot), stored.frame.where(~is_hot))
+
+    def select(self, *columns: Column | str) -> "Lookup":
+        """The same lookup with fewer or renamed columns."""
+        rare = None if self.rare is None else self.rare.select(*columns)
+        return Lookup(self.hot.select(*columns), rare)
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Give each row the columns of its key. Only the rows of rare keys are shuffled."""
+        if self.rare is None:
+            return null_safe_join(rows, F.broadcast(self.hot), on, how)
+        hot_rows = null_safe_join(rows, F.broadcast(self.hot), on)
+        return hot_rows.unionByName(self.join_rare(rows, on, how))
+
+    def join_rare(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """The part of :meth:`join` that the hot keys do not answer."""
+        rare_rows = null_safe_join(rows, F.broadcast(self.hot.select(*on)), on, "left_anti")
+        return null_safe_join(rare_rows, self.rare.hint("merge"), on, how)
+
+
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], weight: str, how: str = "inner"
 ) -> DataFrame:
-    """Give each row the columns of its key's one row in ``per_key`` (an inner or left join).
-
-    ``weight`` is the column of ``per_key`` that says how common each key is among ``rows``.
-    ``per_key`` is computed once and measured. If it fits the broadcast budget, ``rows`` is not
-    shuffled at all. Otherwise a key is broadcast when its share of the weight exceeds its share
-    of the budget, so the broadcast keys always fit it together, and only the rows of the
-    remaining, rare keys are shuffled.
-    """
-    budget = broadcast_bytes(rows.sparkSession)
-    size = row_bytes(per_key.schema)
-    stored = measure(per_key, size=F.sum(size), weight=F.sum(weight))
-    if not stored.rows or stored.totals["size"] <= budget:
-        return null_safe_join(rows, F.broadcast(stored.frame), on, how)
-
-    is_hot = F.coalesce(weight, F.lit(0)) / (stored.totals["weight"] or 1) * budget > size
-    hot = stored.frame.where(is_hot)
-    rare_rows = null_safe_join(rows, F.broadcast(hot.select(*on)), on, "left_anti")
-    return null_safe_join(rows, F.broadcast(hot), on).unionByName(
-        null_safe_join(rare_rows, stored.frame.where(~is_hot).hint("merge"), on, how)
-    )
+    """An inner or left join with a table of one row per key, by way of a :class:`Lookup`."""
+    return Lookup.of(per_key, weight).join(rows, on, how)

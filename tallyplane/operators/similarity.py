@@ -3,7 +3,7 @@
 Inputs are vector tables (see :mod:`tallyplane.operators.hashing`). Results have ``query_id``,
 ``match_id`` and the exact ``distance``, each pair once. There are two ways to the same result:
 
-* A few queries travel to the candidates, which are scanned once and never shuffled.
+* Queries that fit the broadcast budget travel to the candidates, which are never shuffled.
 * Otherwise both sides are shuffled by bucket, and crowded buckets are cut into tiles.
 
 Either way a task compares whole blocks by matrix product and emits only the wanted pairs.
@@ -16,23 +16,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.functions.numbers import comparable
 from tallyplane.kernels import matching
-from tallyplane.kernels.batches import to_matrix
+from tallyplane.kernels.batches import from_packed, to_matrix, to_packed
 from tallyplane.kernels.matching import TILE_KEYS, Wanted, count_by_table
 from tallyplane.operators.hashing import with_buckets
 from tallyplane.operators.joins import join_per_key
 from tallyplane.operators.ranking import top_k_per_group
-from tallyplane.operators.tiles import split_into_tiles
+from tallyplane.operators.tiles import crowded_groups, split_into_tiles
 from tallyplane.settings import broadcast_bytes, tile_rows
 from tallyplane.workspace import checkpoint
 
-# Beyond this many queries, comparing each with every candidate costs more than a shuffle.
-_MAX_PROBES = 2048
-
 
 @dataclass(frozen=True)
 class Search:
@@ -47,7 +44,7 @@ class Search:
         return self.rows.mapInArrow(self.match, schema).drop("table_no")
 
     def counts(self, threshold: float) -> DataFrame:
-        """Partial counts by the first ``table_no`` that pairs share: all ``pairs``, and ``close``."""
+        """Partial counts by the first ``table_no`` shared: all ``pairs``, and the ``close``."""
         match = self.match
         return self.rows.mapInArrow(
             lambda batches: count_by_table(match(batches), threshold),
@@ -62,11 +59,20 @@ def cosine_join(
     return searcher(queries, planes, Wanted(threshold))(candidates).pairs()
 
 
+def close_pairs(vectors: DataFrame, planes: np.ndarray, threshold: float) -> DataFrame:
+    """The pairs within one table that share a bucket below ``threshold``, lower id first."""
+    hashed = _packed(vectors, planes, threshold)
+    members = hashed.withColumn("query_id", F.col("id")).withColumnRenamed("id", "match_id")
+    return bucket_search(checkpoint(members), Wanted(threshold, ascending=True)).pairs()
+
+
 def cosine_self_join(vectors: DataFrame, planes: np.ndarray, threshold: float) -> DataFrame:
     """:func:`cosine_join` of a table with itself: both orders, and each vector with itself."""
-    hashed = _hashed(vectors, planes, threshold)
-    members = hashed.withColumn("query_id", F.col("id")).withColumnRenamed("id", "match_id")
-    return bucket_search(checkpoint(members), Wanted(threshold)).pairs()
+    both_orders = close_pairs(vectors, planes, threshold).selectExpr(
+        "stack(2, query_id, match_id, match_id, query_id) AS (query_id, match_id)", "distance"
+    )
+    selves = vectors.select("id", "id", F.when(_is_zero(), 1.0).otherwise(0.0).alias("distance"))
+    return both_orders.union(selves.where(F.col("distance") < threshold))
 
 
 def nearest_neighbors(
@@ -82,13 +88,12 @@ def nearest_neighbors(
 
 def neighbor_graph(vectors: DataFrame, planes: np.ndarray, k: int, threshold: float) -> DataFrame:
     """Each vector's ``k`` nearest bucket mates other than itself."""
-    hashed = checkpoint(_hashed(vectors, planes, threshold))
+    hashed = checkpoint(_packed(vectors, planes, threshold))
     offered = _without_spare_copies(hashed, k + 1).select(F.col("id").alias("match_id"))
     members = hashed.withColumnRenamed("id", "query_id").join(
         offered, F.col("query_id") == F.col("match_id"), "left"
     )
-    pairs = bucket_search(checkpoint(members), Wanted(threshold, k + 1)).pairs()
-    return _nearest(pairs.where("query_id != match_id"), k)
+    return _nearest(bucket_search(checkpoint(members), Wanted(threshold, k + 1)).pairs(), k)
 
 
 def mean_neighbor_label(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
@@ -106,52 +111,62 @@ def searcher(
     queries: DataFrame, planes: np.ndarray, wanted: Wanted
 ) -> Callable[[DataFrame], Search]:
     """Check the size of ``queries`` once, and return a function that searches any candidates."""
-    most = min(_MAX_PROBES, broadcast_bytes(queries.sparkSession) // (8 * planes.shape[2]))
-    first = queries.limit(most + 1).toArrow().combine_chunks()
-
-    def with_probes(candidates: DataFrame) -> Search:
-        probes = matching.hashed_side(first.to_batches()[0], planes)
+    tables, _, dimension = planes.shape
+    most = broadcast_bytes(queries.sparkSession) // (8 * (1 + tables + dimension))
+    too_many = queries.select("id").offset(most).take(1)
+    if not too_many and (batches := queries.toArrow().to_batches()):
+        probes = matching.hashed_side(pa.concat_batches(batches), planes)
         match = partial(matching.match_probes, probes=probes, planes=planes, wanted=wanted)
-        return Search(candidates, match, (_type(queries, "id"), _type(candidates, "id")))
+        return lambda rows: Search(rows, match, (_type(queries, "id"), _type(rows, "id")))
 
     def by_bucket(candidates: DataFrame) -> Search:
+        left, right = (_packed(side, planes, wanted.threshold) for side in (queries, candidates))
         if wanted.k is not None:
-            candidates = _without_spare_copies(candidates, wanted.k)
-        left = _hashed(queries, planes, wanted.threshold).withColumnRenamed("id", "query_id")
-        right = _hashed(candidates, planes, wanted.threshold).withColumnRenamed("id", "match_id")
-        return bucket_search(checkpoint(left.unionByName(right, allowMissingColumns=True)), wanted)
+            right = _without_spare_copies(right, wanted.k)
+        members = left.withColumnRenamed("id", "query_id").unionByName(
+            right.withColumnRenamed("id", "match_id"), allowMissingColumns=True
+        )
+        return bucket_search(checkpoint(members), wanted)
 
-    return with_probes if 0 < first.num_rows <= most else by_bucket
+    return by_bucket
 
 
 def bucket_search(
     members: DataFrame,
     wanted: Wanted,
-    decode: Callable[[pa.Array], np.ndarray] = to_matrix,
+    decode: Callable[[pa.Array], np.ndarray] = from_packed,
     once: bool = True,
 ) -> Search:
-    """Search rows of ``query_id``, ``match_id``, ``vector`` and ``buckets``, bucket by bucket.
+    """Search rows of ``query_id``, ``match_id``, a packed ``vector`` and ``buckets``, by bucket.
 
-    A row plays the sides for which it has an id. Without ``once``, the keys stay behind, which
-    lightens the shuffle, and a pair is reported for every table it shares.
+    A row plays the sides for which it has an id, but never meets itself. Without ``once``, the
+    keys stay behind, which lightens the shuffle, and a pair is reported for every table it shares.
+    ``members`` is read more than once, so it should be checkpointed.
     """
     entries = members.select("*", F.posexplode("buckets").alias("table_no", "bucket"))
     if not once:
         entries = entries.drop("buckets")
-    side_rows = tile_rows(members.sparkSession)
-    tiles = split_into_tiles(entries, ["table_no", "bucket"], "query_id", "match_id", side_rows)
+    grid = (["table_no", "bucket"], "query_id", "match_id")
+    crowded = crowded_groups(entries, *grid, tile_rows(members.sparkSession))
+    tiles = split_into_tiles(entries, crowded, *grid).repartition(*TILE_KEYS)
+    # Spark compares only the first sort key quickly, so that should be the one that varies most.
     return Search(
-        tiles.repartition(*TILE_KEYS).sortWithinPartitions(*TILE_KEYS),
+        tiles.sortWithinPartitions(F.xxhash64(*TILE_KEYS), *TILE_KEYS),
         partial(matching.match_tiles, wanted=wanted, decode=decode),
         (_type(members, "query_id"), _type(members, "match_id")),
     )
 
 
-def _hashed(vectors: DataFrame, planes: np.ndarray, threshold: float) -> DataFrame:
-    """With buckets, and without zero vectors where their distance of 1 is too far anyway."""
+def _packed(vectors: DataFrame, planes: np.ndarray, threshold: float) -> DataFrame:
+    """Hashed and packed, and without zero vectors where their distance of 1 is too far anyway."""
     if threshold <= 1:
-        vectors = vectors.where("array_max(vector) > 0 OR array_min(vector) < 0")
-    return with_buckets(vectors, planes)
+        vectors = vectors.where(~_is_zero())
+    pack = F.arrow_udf(lambda lists: to_packed(to_matrix(lists)), "binary")
+    return with_buckets(vectors, planes).withColumn("vector", pack("vector"))
+
+
+def _is_zero() -> Column:
+    return F.expr("array_max(vector) = 0 AND array_min(vector) = 0")
 
 
 def _without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:

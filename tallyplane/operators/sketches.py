@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def approximate_percentiles(
-    rows: DataFrame, column: str, by: Sequence[str], percents: Sequence[int], error: float = 1e-4
+    rows: DataFrame, column: str, by: Sequence[str], percents: Sequence[int], error: float = 5e-4
 ) -> DataFrame:
-    """Per group and ``pct``: the exact count ``n``, and a value about ``error`` off in rank."""
+    """Per group and ``pct``: the exact count ``n``, and a value at most ``error`` off in rank."""
     fractions = [percent / 100 for percent in percents]
     groups = rows.groupBy(*by).agg(
         F.count(column).alias("n"),

@@ -1,20 +1,20 @@
 """Compare tags by the entities that carry them, and entities or groups by their tags."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.functions.numbers import comparable
+from tallyplane.functions.text import has_items
+from tallyplane.kernels.sparse import best_per_seed
 from tallyplane.operators.charts import highest_first
-from tallyplane.operators.joins import join_per_key
-from tallyplane.operators.ranking import top_k, top_k_per_group
+from tallyplane.operators.joins import Lookup, join_per_key
+from tallyplane.operators.ranking import top_k, top_k_per_group, with_row_id
 from tallyplane.operators.reshape import non_empty_items
-from tallyplane.operators.tiles import split_into_tiles
-from tallyplane.workspace import checkpoint
-
-
-def tag_sets(rows: DataFrame, entity: str, tags: str, sep: str = ";") -> DataFrame:
-    """One row per entity and distinct ``tag`` over all its rows, checkpointed."""
-    return checkpoint(non_empty_items(rows.select(entity, tags), tags, "tag", sep).distinct())
+from tallyplane.operators.tiles import crowded_groups, split_into_tiles
+from tallyplane.workspace import checkpoint, measure
 
 
 def related_tags(
@@ -22,46 +22,35 @@ def related_tags(
 ) -> DataFrame:
     """Pairs ``tag_a < tag_b`` that share at least ``min_shared`` entities.
 
-    Returns ``n_shared`` and the ``cosine`` of the two tags' entity sets. Three exact reductions
-    keep long tag lists affordable:
+    Returns ``n_shared`` and the ``cosine`` of the two tags' entity sets. Exact reductions keep
+    long and often repeated tag lists affordable:
 
     * A tag with fewer than ``min_shared`` entities is in no pair, and is dropped first.
     * Every reported pair also occurs outside any ``min_shared - 1`` entities. So the entities with
       the longest lists form no pairs; they become bits on each tag and are counted by AND.
-    * Other long lists are cut into tiles that different tasks count.
+    * Other lists of over ``tile_tags`` tags are cut into tiles that different tasks count.
+    * Equal lists are unfolded once, and count as often as they occur.
     """
-    sets = tag_sets(rows, entity, tags)
-    usage = sets.groupBy("tag").agg(F.count("*").alias("uses")).where(F.col("uses") >= min_shared)
-    eligible = join_per_key(sets, usage, ["tag"], weight="uses")
-    lengths = eligible.groupBy(entity).agg(F.count("*").alias("length"))
-    longest = top_k(lengths, highest_first("length", entity), min(min_shared - 1, 62), "place")
-    bits = longest.select(entity, F.expr("shiftleft(1L, place)").alias("bit"))
-    marked = checkpoint(eligible.join(F.broadcast(bits), entity, "left"))
-
-    members = marked.where(F.col("bit").isNull()).select(
-        entity, F.col("tag").alias("tag_a"), F.col("tag").alias("tag_b")
-    )
-    pairs = (
-        split_into_tiles(members, [entity], "tag_a", "tag_b", tile_tags)
-        .groupBy(entity, "tile")
-        .agg(F.collect_list("tag_a").alias("lefts"), F.collect_list("tag_b").alias("rights"))
-        .select(F.explode("lefts").alias("tag_a"), "rights")
-        .select("tag_a", F.explode("rights").alias("tag_b"))
-        .where(F.col("tag_a") < F.col("tag_b"))
-        .groupBy("tag_a", "tag_b")
-        .agg(F.count("*").alias("counted"))
-    )
+    sets = _tag_sets(rows, entity, tags)
+    long_lists = checkpoint(crowded_groups(sets, ["id"], "tag", "tag", tile_tags))
+    longest = top_k(long_lists, highest_first("members", "id"), min(min_shared - 1, 62), "place")
+    bits = checkpoint(longest.selectExpr("id", "shiftleft(1L, place) AS bit"))
+    marked = sets.join(F.broadcast(bits), "id", "left")
+
+    usage = marked.groupBy("tag").agg(F.count("*").alias("uses"), F.bit_or("bit").alias("bits"))
+    facts = Lookup.of(with_row_id(usage.where(F.col("uses") >= min_shared), "number"), "uses")
+    numbered = facts.select("tag", "number").join(marked.where("bit IS NULL"), ["tag"])
+    pairs = _count_pairs(numbered.selectExpr("id", "number AS a", "number AS b"), long_lists)
     for side in "ab":
-        facts = marked.groupBy(F.col("tag").alias(f"tag_{side}")).agg(
-            F.count("*").alias(f"uses_{side}"),
-            F.coalesce(F.bit_or("bit"), F.lit(0)).alias(f"bits_{side}"),
-        )
-        pairs = join_per_key(pairs, facts, [f"tag_{side}"], weight=f"uses_{side}")
-
-    shared = F.col("counted") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
-    cosine = shared / F.sqrt(F.col("uses_a").cast("double") * F.col("uses_b"))
+        about = [F.col(name).alias(f"{name}_{side}") for name in ("tag", "uses", "bits")]
+        pairs = facts.select(F.col("number").alias(side), *about).join(pairs, [side])
+
+    shared = F.expr("counted + nvl(bit_count(bits_a & bits_b), 0)")
     return pairs.where(shared >= min_shared).select(
-        "tag_a", "tag_b", shared.alias("n_shared"), cosine.alias("cosine")
+        F.least("tag_a", "tag_b").alias("tag_a"),
+        F.greatest("tag_a", "tag_b").alias("tag_b"),
+        shared.alias("n_shared"),
+        (shared / F.expr("sqrt(double(uses_a) * uses_b)")).alias("cosine"),
     )
 
 
@@ -71,38 +60,46 @@ def similar_entities(
     """For the ``n_seeds`` tagged entities highest in ``metric``, the ``k`` with the closest tags.
 
     A tag weighs ``ln(entities / entities with the tag)``. Returns the seed under the name
-    ``entity``, ``place``, ``similar`` and their positive ``cosine``. Only entities that share a
-    tag with a seed are ever paired with it.
+    ``entity``, ``place``, ``similar`` and their positive ``cosine``.
+
+    Each tag carries the seeds that have it as a bit mask. A task can thus score its entities
+    against all seeds at once and emit only the best, so no row is made per seed and entity.
     """
-    sets = tag_sets(rows, entity, tags)
-    tagged = sets.select(entity).distinct()
-    standings = rows.groupBy(entity).agg(F.max(metric).alias(metric)).join(tagged, entity)
-    seeds = top_k(standings, highest_first(metric, entity), n_seeds)
-
-    total = tagged.agg(F.count("*")).scalar()
-    weights = sets.groupBy("tag").agg(F.count("*").alias("uses"))
-    weights = weights.withColumn("square", F.pow(F.log(total / F.col("uses")), 2))
-    weighted = join_per_key(sets, weights.where(F.col("square") > 0), ["tag"], weight="uses")
-    norms = checkpoint(weighted.groupBy(entity).agg(F.sqrt(F.sum("square")).alias("norm")))
-
-    seed_norms = F.broadcast(norms.join(F.broadcast(seeds), entity, "left_semi"))
-    seed = F.struct(F.col(entity).alias("seed"), (F.col("square") / F.col("norm")).alias("product"))
-    seeds_by_tag = (
-        weighted.join(seed_norms, entity)
-        .groupBy("tag", "uses")
-        .agg(F.collect_list(seed).alias("seeds"))
+    standings = rows.groupBy(F.col(entity).alias("id")).agg(
+        F.max(metric).alias("metric"), F.bool_or(has_items(tags, ";")).alias("tagged")
+    )
+    tagged = measure(standings.where("tagged AND id IS NOT NULL"))
+    highest = top_k(tagged.frame, highest_first("metric", "id"), n_seeds, "place")
+    seeds = F.broadcast(checkpoint(highest.selectExpr("id", "place - 1 AS seed")))
+
+    sets = _tag_sets(rows, entity, tags)
+    words = [
+        F.expr(f"bit_or(if(seed DIV 64 = {word}, shiftleft(1L, seed % 64), 0L))")
+        for word in range(n_seeds // 64 + 1)
+    ]
+    facts = (
+        sets.join(seeds, "id", "left")
+        .groupBy("tag")
+        .agg(F.count("*").alias("uses"), F.array(*words).alias("seeds"))
+        .withColumn("square", F.pow(F.log(tagged.rows / F.col("uses")), 2))
     )
+    weighted = join_per_key(sets, facts.where("square > 0"), ["tag"], weight="uses")
+    squares = dict(weighted.join(seeds, "id").groupBy("seed").sum("square").collect())
+    seed_norms = np.sqrt([squares.get(seed, 1.0) for seed in range(n_seeds)])
+
+    # Summing by mask first leaves only a few rows of even the longest tag list.
+    shares = weighted.groupBy("id", "seeds").agg(F.sum("square").alias("square"))
+    best_in_batch = partial(best_per_seed, seed_norms=seed_norms, k=k + 1)
     scored = (
-        join_per_key(sets, seeds_by_tag, ["tag"], weight="uses")
-        .select(entity, F.inline("seeds"))
-        .where(F.col(entity) != F.col("seed"))
-        .groupBy(entity, "seed")
-        .agg(F.sum("product").alias("dot"))
-        .join(norms, entity)
-        .select("seed", F.col(entity).alias("similar"), F.expr("dot / norm").alias("cosine"))
+        shares.repartition("id")
+        .sortWithinPartitions("id")
+        .mapInArrow(best_in_batch, shares.selectExpr("0L AS seed", "id", "0D AS cosine").schema)
+        .withColumnRenamed("id", "similar")
+        .join(seeds, "seed")
+        .where("similar != id")
     )
     best = top_k_per_group(scored, ["seed"], [comparable("cosine").desc(), "similar"], k)
-    return best.select(F.col("seed").alias(entity), "place", "similar", "cosine")
+    return best.select(F.col("id").alias(entity), "place", "similar", "cosine")
 
 
 def distinctive_tags(uses: DataFrame, group: str, k: int = 5) -> DataFrame:
@@ -121,3 +118,24 @@ def distinctive_tags(uses: DataFrame, group: str, k: int = 5) -> DataFrame:
     scored = scored.select(group, "tag", F.expr("cnt / length * idf").alias("tf_idf"))
     best = top_k_per_group(scored, [group], [comparable("tf_idf").desc(), "tag"], k)
     return best.select(group, "place", "tag", "tf_idf")
+
+
+def _tag_sets(rows: DataFrame, entity: str, tags: str) -> DataFrame:
+    """One row per non-null entity ``id`` and distinct ``tag`` over all its rows, checkpointed."""
+    lists = rows.select(entity, tags).toDF("id", "tags").where("id IS NOT NULL")
+    return checkpoint(non_empty_items(lists, "tags", "tag").distinct())
+
+
+def _count_pairs(members: DataFrame, long_lists: DataFrame) -> DataFrame:
+    """For tag numbers ``a < b``, the entities that have both, as ``counted``."""
+    sides = [F.sort_array(F.collect_list(side)).alias(f"all_{side}") for side in "ab"]
+    tiles = split_into_tiles(members, long_lists, ["id"], "a", "b").groupBy("id", "tile").agg(*sides)
+    return (
+        tiles.groupBy("all_a", "all_b")
+        .count()
+        .select(F.explode("all_a").alias("a"), "all_b", "count")
+        .select("a", F.explode("all_b").alias("b"), "count")
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("counted"))
+    )

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.functions.text import LITERAL_TERMS, Tokenizer, quoted
-from tallyplane.kernels.terms import dense_scores
+from tallyplane.kernels.terms import as_vocabulary, dense_scores
 from tallyplane.operators.ranking import number_rows
 from tallyplane.operators.reshape import pivot_fill
 from tallyplane.operators.tfidf import tfidf, vocabulary_weights
@@ -86,9 +87,12 @@ def _dense_scores(
     if vocab_size > MAX_TERM_COLUMNS:
         raise ValueError(f"a dense matrix can have at most {MAX_TERM_COLUMNS} terms")
     idf = vocabulary_weights(docs, text, vocab_size, tokenizer)
-    score = F.arrow_udf(
-        lambda terms: dense_scores(terms, idf), "struct<scores: array<double>, matched: boolean>"
-    )
+    vocabulary = as_vocabulary(idf)
+
+    @F.arrow_udf("struct<scores: array<double>, matched: boolean>")
+    def score(terms: pa.Array) -> pa.Array:
+        return dense_scores(terms, vocabulary)
+
     # Marked so that a filter on the result does not make Spark evaluate it a second time.
     scored = docs.select(doc_id, score.asNondeterministic()(tokenizer(text)).alias("dense"))
     return list(idf), scored.select(doc_id, "dense.*")

@@ -1,4 +1,8 @@
-"""Share out the comparisons within a group, so that no task has to hold a large group."""
+"""Share out the comparisons within a group, so that no task has to hold a large group.
+
+Think of a group as a grid, its left members against its right members. A row is on the left if its
+id column ``left`` is not null, on the right if ``right`` is not, and may be on both.
+"""
 
 from collections.abc import Sequence
 
@@ -8,36 +12,39 @@ from pyspark.sql import functions as F
 from tallyplane.operators.joins import join_per_key
 
 
-def split_into_tiles(
+def crowded_groups(
     members: DataFrame, group: Sequence[str], left: str, right: str, side_rows: int
 ) -> DataFrame:
-    """Copy the members of each group into tiles of about ``side_rows`` by ``side_rows`` at most.
-
-    Think of a group as a grid, its left members against its right members. A row is on the left
-    if its id column ``left`` is not null, on the right if ``right`` is not, and may be on both.
-    The result has a ``tile`` column, and a copy keeps an id only in the tiles where it plays
-    that side. Every left member therefore meets every right member in exactly one tile.
-
-    A group that fits stays whole, as tile 0, and none of its rows is copied. ``members`` is read
-    more than once, so it should be cheap to compute.
-    """
+    """The groups with over ``side_rows`` on a side: their ``members``, and the tiles they need."""
 
     def slices(side: str) -> Column:
         return F.greatest(F.ceil(F.count(side) / side_rows), F.lit(1))
 
-    crowded = (
-        members.groupBy(*group)
-        .agg(slices(left).alias("_down"), slices(right).alias("_across"), F.count("*").alias("_n"))
-        .where(F.col("_down") * F.col("_across") > 1)
+    grids = members.groupBy(*group).agg(
+        F.count("*").alias("members"),
+        slices(left).alias("tiles_down"),
+        slices(right).alias("tiles_across"),
     )
-    sized = join_per_key(members, crowded, group, weight="_n", how="left")
+    return grids.where("tiles_down > 1 OR tiles_across > 1")
+
+
+def split_into_tiles(
+    members: DataFrame, crowded: DataFrame, group: Sequence[str], left: str, right: str
+) -> DataFrame:
+    """Add ``tile``, copying the members of :func:`crowded_groups` into several tiles.
+
+    A copy keeps an id only in the tiles where it plays that side, so every left member meets every
+    right member in exactly one tile. Any other group stays whole, as tile 0.
+    """
+    sized = join_per_key(members, crowded, group, weight="members", how="left")
 
-    down, across = F.coalesce("_down", F.lit(1)), F.coalesce("_across", F.lit(1))
+    down, across = F.coalesce("tiles_down", F.lit(1)), F.coalesce("tiles_across", F.lit(1))
     grid_row, grid_column = F.pmod(F.xxhash64(left), down), F.pmod(F.xxhash64(right), across)
     along_row = F.sequence(grid_row * across, (grid_row + 1) * across - 1)
     along_column = F.sequence(grid_column, grid_column + (down - 1) * across, across)
     tiles = (
-        F.when(F.col(right).isNull(), along_row)
+        F.when(F.col("members").isNull(), F.array(F.lit(0)))
+        .when(F.col(right).isNull(), along_row)
         .when(F.col(left).isNull(), along_column)
         .otherwise(F.array_union(along_row, along_column))
     )
@@ -47,4 +54,4 @@ def split_into_tiles(
         right: F.when(tile % across == grid_column, F.col(right)),
     }
     placed = sized.withColumn("tile", F.explode(tiles)).withColumns(sides)
-    return placed.drop("_down", "_across", "_n")
+    return placed.drop("members", "tiles_down", "tiles_across")

@@ -27,7 +27,7 @@ from tallyplane.sources.text_files import concatenate_files, write_text_files
 
 def artists_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed artists table, after loading the raw dump into it."""
-    dump = export_files(spark, data_dir, "artist_lines")
+    dump = export_files(spark, data_dir, "artist_lines", repeat_header=True)
     with scratch_table(spark, "artists", SCHEMAS["artists"]) as table:
         return load_artists(spark, dump, table)
 

@@ -8,30 +8,30 @@ from tallyplane.jobs.csv_statistics import mean_job, summaries_job, variance_job
 from tallyplane.operators.ranking import preview
 from tallyplane.plans.staging import export_files, new_path
 from tallyplane.sources.tables import read_table
-from tallyplane.sources.text_files import copy_text, read_text_files, write_text_files
+from tallyplane.sources.text_files import copy_text, read_text_files
 
 
 def price_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean of the prices in the raw listing exports."""
-    exports = export_files(spark, data_dir, "listing_lines")
+    exports = export_files(spark, data_dir, "listing_lines", repeat_header=False)
     return mean_job(spark, exports, new_path(spark, "price_mean"))
 
 
 def price_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance of the prices in the raw listing exports, merged from per-file summaries."""
-    exports = export_files(spark, data_dir, "listing_lines")
+    exports = export_files(spark, data_dir, "listing_lines", repeat_header=False)
     return variance_job(spark, exports, new_path(spark, "price_variance"))
 
 
 def price_file_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mergeable price summary for every export file, as stored in tab-separated text."""
-    exports = export_files(spark, data_dir, "listing_lines")
+    exports = export_files(spark, data_dir, "listing_lines", repeat_header=False)
     return summaries_job(spark, exports, new_path(spark, "price_summaries"))
 
 
 def listings_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed export records as a table of text columns named by the header."""
-    exports = export_files(spark, data_dir, "listing_lines")
+    exports = export_files(spark, data_dir, "listing_lines", repeat_header=True)
     accepted = ingest_csv(spark, exports, new_path(spark, "listings")).accepted
     return accepted.select("file_name", *accepted.drop("file_name").columns)
 
@@ -46,7 +46,7 @@ def file_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_folder_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the artist dump, read from a copy of its files."""
-    source, destination = new_path(spark, "dump"), new_path(spark, "dump_copy")
-    write_text_files(read_table(spark, data_dir, "artist_lines"), source)
+    source = export_files(spark, data_dir, "artist_lines", repeat_header=False)
+    destination = new_path(spark, "dump_copy")
     copy_text(spark, source, destination)
     return read_text_files(spark, destination)

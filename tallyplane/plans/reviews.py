@@ -8,10 +8,10 @@ from tallyplane.ml.text import TextRegression, TextRegressionModel
 from tallyplane.operators import term_matrices, text_similarity, tfidf
 from tallyplane.operators.descent import gd_fit
 from tallyplane.operators.ranking import with_row_id
-from tallyplane.operators.sparse_regression import tfidf_features
+from tallyplane.operators.text_vectors import tfidf_features
 from tallyplane.plans.staging import CUTOFF, new_path
 from tallyplane.sources.outputs import store_table
-from tallyplane.sources.tables import read_table, small_table, spread
+from tallyplane.sources.tables import read_spread, read_table, small_table
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def review_term_by_document_matrix(spark: SparkSession, data_dir: str) -> DataFr
 
 def document_tfidf_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF of documents, where each language is a corpus with its own 100 terms."""
-    documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
+    documents = read_spread(spark, data_dir, "documents")
     scores = tfidf.tfidf(documents, "text", tokenizer=WHITESPACE_TERMS, by=["lang"])
     return scores.select("doc_id", "term", "lang", "tf_idf")
 
@@ -72,8 +72,8 @@ def term_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's five most telling terms, out of all terms."""
-    keywords = tfidf.top_keywords(_scores_of_all_terms(spark, data_dir), "review_id")
-    return keywords.select("review_id", "place", "term", "tf_idf")
+    scores = tfidf.tfidf(_reviews(spark, data_dir), "review", None, NON_EMPTY_TERMS)
+    return tfidf.top_keywords(scores, "review_id").select("review_id", "place", "term", "tf_idf")
 
 
 def term_top_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +97,15 @@ def review_row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_typical_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel's most representative review: the closest to the mean of its TF-IDF vectors."""
-    scores = _scores_of_all_terms(spark, data_dir).where("hotel_id IS NOT NULL")
-    typical = text_similarity.typical_documents(scores, "review_id", "hotel_id")
+    reviews = _reviews(spark, data_dir)
+    typical = text_similarity.typical_documents(reviews, "review_id", "review", "hotel_id")
     return typical.withColumnRenamed("n_docs", "n_reviews")
 
 
 def review_similar_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of reviews whose TF-IDF vectors lie within a cosine distance of 0.2."""
-    scores = _scores_of_all_terms(spark, data_dir)
-    return text_similarity.similar_documents(scores, "review_id", threshold=0.2)
+    reviews = _reviews(spark, data_dir)
+    return text_similarity.similar_documents(reviews, "review_id", "review", threshold=0.2)
 
 
 def review_term_weights_gd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +131,7 @@ def review_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "reviews"), "review_id")
-
-
-def _scores_of_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf.tfidf(_reviews(spark, data_dir), "review", None, NON_EMPTY_TERMS)
+    return read_spread(spark, data_dir, "reviews")
 
 
 def _is_past() -> Column:

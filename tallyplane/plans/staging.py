@@ -15,8 +15,8 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_folder(spark, label)}/{label}"
 
 
-def export_files(spark: SparkSession, data_dir: str, table: str) -> str:
+def export_files(spark: SparkSession, data_dir: str, table: str, repeat_header: bool) -> str:
     """Write a table of raw lines out as the files they came from, and return their folder."""
     folder = new_path(spark, table)
-    write_text_files(read_table(spark, data_dir, table), folder, repeat_header=True)
+    write_text_files(read_table(spark, data_dir, table), folder, repeat_header)
     return folder

@@ -147,8 +147,8 @@ def cosine_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs within a distance of 0.05, with hashing tuned to the table's size."""
     table = _table(spark, data_dir)
     planes = hashing.tuned_planes(table.count(), DIMENSION, threshold=0.05, recall=0.99)
-    pairs = similarity.cosine_self_join(usable_vectors(table), planes, 0.05)
-    return pairs.toDF("id_a", "id_b", "distance").where("id_a < id_b")
+    pairs = similarity.close_pairs(usable_vectors(table), planes, 0.05)
+    return pairs.toDF("id_a", "id_b", "distance")
 
 
 def cosine_neighbor_graph_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tallyplane.functions.numbers import is_blank, require_number, to_number
 from tallyplane.functions.text import quoted
 from tallyplane.operators.ranking import Order
+from tallyplane.operators.reshape import computed_once
 from tallyplane.sources.file_order import FILE_NAME, number_in_file_order, with_file_name
 from tallyplane.sources.outputs import replacing_writer
 from tallyplane.sources.text_files import scan_text
@@ -75,12 +76,12 @@ def scan_numeric_csv(
     reader = spark.read.schema(_text_columns(names)).options(
         **_QUOTING, sep=sep, header=True, mode="FAILFAST", recursiveFileLookup=True
     )
-    numbers = []
+    numbers = {}
     for name in names:
         text = F.col(quoted(name))
         number = text.cast("long") if name == key else require_number(text, name)
-        numbers.append(F.when(~is_blank(text), number).alias(name))
-    return reader.csv(path).select(*numbers)
+        numbers[name] = F.when(~is_blank(text), number)
+    return computed_once(reader.csv(path), numbers)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -27,6 +27,11 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path))
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their total size in bytes."""
+        summary = self._store.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         self._store.mkdirs(self._path)
 

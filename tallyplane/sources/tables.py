@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyplane.sources.filesystem import StoragePath
+
 _APPLICATION = """row_id bigint, gre_score double, toefl_score double, university_rating double,
     sop double, lor double, cgpa double, research double"""
 
@@ -46,16 +48,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
-    """Share a freshly read table among the cores by its unique ``key``, before heavy row work.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for heavy work per row on a table whose first column is unique.
 
-    A task reads at least one whole row group, so a table of a few row groups leaves cores idle.
-    A table large enough to occupy every core is returned as it is, without a shuffle.
+    A task reads at least one whole row group, so a table of a few row groups would leave cores
+    idle and is shared out first. Any other table is returned as it is, without a shuffle.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return table.repartition(tasks, key) if tasks > 1 + 2 * (size // _ROW_GROUP_BYTES) else table
+    table = read_table(spark, data_dir, name)
+    files, size = StoragePath(spark, f"{data_dir}/{name}.parquet").usage()
+    readers = max(files, size // _ROW_GROUP_BYTES)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
+    return table.repartition(tasks, table.columns[0]) if tasks > 2 * readers else table
 
 
 def small_table(
