@@ -11,7 +11,9 @@ from tallyplane.jobs.csv_ingest import ingest_csv
 from tallyplane.jobs.tfidf_export import csv_tfidf_matrix
 from tallyplane.jobs.train_and_score import train_and_score
 from tallyplane.operators.ranking import preview
+from tallyplane.plans.catalog import ready_made_queries
 from tallyplane.session import build_session
+from tallyplane.sources.csv_files import CsvFormat
 from tallyplane.sources.outputs import require_apart, store_table
 from tallyplane.sources.text_files import copy_text, read_text_files
 
@@ -20,17 +22,17 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def _mean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the count and mean of one field of CSV files."""
-    return csv_statistics.mean_job(spark, args.source, args.output, args.field)
+    return csv_statistics.mean_job(spark, args.source, args.output, args.field, _layout(args))
 
 
 def _variance(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the count, mean and variance of one field of CSV files."""
-    return csv_statistics.variance_job(spark, args.source, args.output, args.field)
+    return csv_statistics.variance_job(spark, args.source, args.output, args.field, _layout(args))
 
 
 def _summaries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a mergeable summary of one field for each CSV file."""
-    return csv_statistics.summaries_job(spark, args.source, args.output, args.field)
+    return csv_statistics.summaries_job(spark, args.source, args.output, args.field, _layout(args))
 
 
 def _merge_summaries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -40,12 +42,15 @@ def _merge_summaries(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 def _describe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the count, mean and variance of a CSV column named by its header."""
-    return csv_statistics.named_column_moments(spark, args.source, args.column, args.strict)
+    return csv_statistics.named_column_moments(
+        spark, args.source, args.column, args.strict, _layout(args)
+    )
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load CSV files into a new Parquet folder, and count the quarantined records."""
-    return ingest_csv(spark, args.source, args.output).quarantined.groupBy("file_name").count()
+    ingested = ingest_csv(spark, args.source, args.output, _layout(args))
+    return ingested.quarantined.groupBy("file_name").count()
 
 
 def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,10 +78,27 @@ def _train_and_score(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 def _tfidf(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the document-by-term TF-IDF matrix of a CSV column as Parquet."""
     require_apart(spark, args.output, args.source)
-    matrix = csv_tfidf_matrix(spark, args.source, args.column, args.terms)
+    matrix = csv_tfidf_matrix(spark, args.source, args.column, args.terms, _layout(args))
     return store_table(matrix, args.output).orderBy("doc_id")
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of Parquet tables."""
+    if args.output:
+        require_apart(spark, args.output, args.tables)
+    result = ready_made_queries()[args.name](spark, args.tables)
+    return store_table(result, args.output) if args.output else result
+
+
+def _print_queries() -> None:
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
+def _layout(args: argparse.Namespace) -> CsvFormat:
+    return CsvFormat(args.sep, multi_line=not args.single_line)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyplane", description="Run a job on files, with Spark.")
     commands = parser.add_subparsers(title="commands", metavar="command", required=True)
@@ -89,32 +111,49 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--show", type=int, default=20, help="result rows to print")
         return options
 
+    def add_on_csv(name: str, command: Command, *positional: str) -> argparse.ArgumentParser:
+        options = add(name, command, "source", *positional)
+        options.add_argument("--sep", default=",", help="the field separator")
+        options.add_argument(
+            "--single-line",
+            action="store_true",
+            help="no field holds a line break, so several tasks can share a large file",
+        )
+        return options
+
     for name, command in [("mean", _mean), ("variance", _variance), ("summaries", _summaries)]:
-        add(name, command, "source", "output").add_argument(
+        add_on_csv(name, command, "output").add_argument(
             "--field", type=int, default=csv_statistics.PRICE_FIELD, help="position, from 0"
         )
     add("merge-summaries", _merge_summaries, "source", "output")
-    add("describe", _describe, "source", "column").add_argument(
+    add_on_csv("describe", _describe, "column").add_argument(
         "--strict", action="store_true", help="fail on a value that is not a number"
     )
-    add("ingest", _ingest, "source", "output")
+    add_on_csv("ingest", _ingest, "output")
     add("copy", _copy, "source", "destination")
     previewing = add("preview", _preview, "source")
     previewing.add_argument("--lines", type=int, default=20, help="lines per file")
     previewing.add_argument("--tail", action="store_true", help="take them from the end")
-    reporting = add("artist-report", _artist_report, "source", "table")
-    reporting.set_defaults(show=200)
+    add("artist-report", _artist_report, "source", "table").set_defaults(show=200)
     add("train-and-score", _train_and_score, "train", "test", "output").add_argument(
         "--folds", type=int, default=5, help="number of validation folds"
     )
-    add("tfidf", _tfidf, "source", "column", "output").add_argument(
+    add_on_csv("tfidf", _tfidf, "column", "output").add_argument(
         "--terms", type=int, default=100, help="size of the vocabulary"
     )
+    querying = add("query", _query)
+    querying.add_argument("name", choices=ready_made_queries(), metavar="name")
+    querying.add_argument("tables")
+    querying.add_argument("--output", help="a folder in which to store the result as Parquet")
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    if args.command is None:
+        _print_queries()
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyplane").setLevel(logging.INFO)
     result = args.command(build_session(), args)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyplane.functions.text import quoted
+
 MOMENTS = ("n", "mean", "variance")
 
 
@@ -20,29 +22,22 @@ def variance_or_zero(n: Column, variance: Column) -> Column:
     return F.when(n > 1, variance).otherwise(0.0)
 
 
-def pool(summaries: Column) -> Column:
+def pool(summaries: str) -> Column:
     """Merge a short array of non-empty ``(n, mean, variance)`` structs into one.
 
     Uses the pairwise update of Chan, Golub and LeVeque, which works on differences of means and
     so stays accurate when the mean is huge beside the spread.
     """
-
-    def absorb(total: Column, part: Column) -> Column:
-        n = total["n"] + part["n"]
-        share = part["n"] / n
-        gap = part["mean"] - total["mean"]
-        within = (part["n"] - 1) * variance_or_zero(part["n"], part["variance"])
-        return F.struct(
-            n.alias("n"),
-            (total["mean"] + gap * share).alias("mean"),
-            (total["squares"] + within + total["n"] * share * gap * gap).alias("squares"),
-        )
-
-    def finish(total: Column) -> Column:
-        variance = F.when(total["n"] > 1, total["squares"] / (total["n"] - 1))
-        return F.struct(
-            total["n"].alias("n"), total["mean"].alias("mean"), variance.alias("variance")
-        )
-
-    nothing = F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)")
-    return F.aggregate(summaries, nothing, absorb, finish)
+    return F.expr(
+        f"""aggregate(
+            {quoted(summaries)},
+            struct(0L AS n, 0D AS mean, 0D AS squares),
+            (a, b) -> struct(
+                a.n + b.n AS n,
+                a.mean + (b.mean - a.mean) * (b.n / (a.n + b.n)) AS mean,
+                a.squares + if(b.n > 1, (b.n - 1) * b.variance, 0)
+                    + a.n * (b.n / (a.n + b.n)) * (b.mean - a.mean) * (b.mean - a.mean) AS squares
+            ),
+            a -> struct(a.n AS n, a.mean AS mean, try_divide(a.squares, a.n - 1) AS variance)
+        )"""
+    )

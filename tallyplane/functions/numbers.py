@@ -39,7 +39,7 @@ def to_number(text: Column) -> Column:
     )
 
 
-def require_number(text: Column, name: str) -> Column:
+def require_number(text: Column, name: Column | str) -> Column:
     """Like :func:`to_number`, but fail the job on other text, naming the column and the value."""
     message = F.format_string("%s is not a number: '%s'", F.lit(name), text)
     return F.coalesce(to_number(text), F.raise_error(message))

@@ -71,7 +71,7 @@ def distance_from(dot: Column, norms: Column) -> Column:
 
     It is 1 if either vector is zero, and exactly 0 where only rounding keeps it from being so.
     """
-    distance = 1 - F.coalesce(F.try_divide(dot, norms), F.lit(0.0))
+    distance = F.when(norms == 0, 1.0).otherwise(1 - dot / norms)
     return F.when(distance < ZERO_DISTANCE, 0.0).otherwise(distance)
 
 

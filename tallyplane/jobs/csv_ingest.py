@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyplane.sources.csv_files import MALFORMED, scan_csv
+from tallyplane.sources.csv_files import ANY_CSV, MALFORMED, CsvFormat, scan_csv
 
 
 class Ingested(NamedTuple):
@@ -13,12 +13,14 @@ class Ingested(NamedTuple):
     quarantined: DataFrame
 
 
-def ingest_csv(spark: SparkSession, source: str, output: str) -> Ingested:
+def ingest_csv(
+    spark: SparkSession, source: str, output: str, layout: CsvFormat = ANY_CSV
+) -> Ingested:
     """Store CSV files as text columns named by their header, in a new folder.
 
     Records with too few or too many fields are quarantined with their file name and raw text.
     """
-    return store_sorted_out(scan_csv(spark, source), F.col(MALFORMED).isNull(), output)
+    return store_sorted_out(scan_csv(spark, source, layout), F.col(MALFORMED).isNull(), output)
 
 
 def store_sorted_out(records: DataFrame, valid: Column, output: str) -> Ingested:

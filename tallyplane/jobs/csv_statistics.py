@@ -4,66 +4,79 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyplane.functions.numbers import to_number
 from tallyplane.functions.text import quoted
-from tallyplane.operators.moments import (
-    column_mean,
-    column_variance,
-    merge_variances,
-    partial_moments,
-)
+from tallyplane.operators import moments
 from tallyplane.operators.reshape import parse_numeric
-from tallyplane.sources.csv_files import read_tsv, scan_csv, scan_csv_column, write_tsv
+from tallyplane.sources import csv_files
+from tallyplane.sources.csv_files import ANY_CSV, CsvFormat
 from tallyplane.sources.file_order import FILE_NAME
 from tallyplane.sources.outputs import require_apart
 
+# The position of the price in a listings export, counted from 0.
 PRICE_FIELD = 9
 
+_FILE_SUMMARY = f"{FILE_NAME} string, n bigint, mean double, variance double"
 
-def mean_job(spark: SparkSession, source: str, output: str, field: int = PRICE_FIELD) -> DataFrame:
+
+def mean_job(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    field: int = PRICE_FIELD,
+    layout: CsvFormat = ANY_CSV,
+) -> DataFrame:
     """Write ``n`` and ``mean`` of a 0-based field to ``output``, and return them as stored."""
-    return _publish(column_mean(_values(spark, source, field), "value"), source, output)
+    values = _values(spark, source, field, layout)
+    return _publish(moments.column_mean(values, "value"), source, output)
 
 
 def summaries_job(
-    spark: SparkSession, source: str, output: str, field: int = PRICE_FIELD
+    spark: SparkSession,
+    source: str,
+    output: str,
+    field: int = PRICE_FIELD,
+    layout: CsvFormat = ANY_CSV,
 ) -> DataFrame:
     """Write one mergeable summary per input file to ``output``, and return them as stored."""
-    return _publish(_file_summaries(spark, source, field), source, output)
+    values = _values(spark, source, field, layout)
+    return _publish(moments.partial_moments(values, "value", [FILE_NAME]), source, output)
 
 
 def variance_job(
-    spark: SparkSession, source: str, output: str, field: int = PRICE_FIELD
+    spark: SparkSession,
+    source: str,
+    output: str,
+    field: int = PRICE_FIELD,
+    layout: CsvFormat = ANY_CSV,
 ) -> DataFrame:
     """Merge the files' summaries, write the result to ``output``, and return it as stored."""
-    return _publish(merge_variances(_file_summaries(spark, source, field)), source, output)
+    summaries = moments.partial_moments(_values(spark, source, field, layout), "value", [FILE_NAME])
+    return _publish(moments.merge_variances(summaries), source, output)
 
 
 def merge_summaries_job(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Like :func:`variance_job`, from the outputs of :func:`summaries_job` that a glob matches."""
-    summaries = read_tsv(spark, source, f"{FILE_NAME} string, n bigint, mean double, variance double")
-    return _publish(merge_variances(summaries), source, output)
+    summaries = csv_files.read_tsv(spark, source, _FILE_SUMMARY)
+    return _publish(moments.merge_variances(summaries), source, output)
 
 
 def named_column_moments(
-    spark: SparkSession, source: str, column: str, strict: bool = False
+    spark: SparkSession, source: str, column: str, strict: bool = False, layout: CsvFormat = ANY_CSV
 ) -> DataFrame:
     """``n``, ``mean`` and ``variance`` of the column with this header name, computed directly.
 
     Records without a number there are skipped, or fail the job if ``strict``.
     """
-    return column_variance(parse_numeric(scan_csv(spark, source), column, strict), quoted(column))
+    numbers = parse_numeric(csv_files.scan_csv(spark, source, layout), column, strict)
+    return moments.column_variance(numbers, quoted(column))
 
 
-def _values(spark: SparkSession, source: str, field: int) -> DataFrame:
+def _values(spark: SparkSession, source: str, field: int, layout: CsvFormat) -> DataFrame:
     """Headers and other non-numbers become null: skipped by aggregates, yet their file is seen."""
-    records = scan_csv_column(spark, source, field)
+    records = csv_files.scan_csv_column(spark, source, field, layout)
     return records.withColumn("value", to_number(records["value"]))
 
 
-def _file_summaries(spark: SparkSession, source: str, field: int) -> DataFrame:
-    return partial_moments(_values(spark, source, field), "value", [FILE_NAME])
-
-
 def _publish(result: DataFrame, source: str, output: str) -> DataFrame:
     require_apart(result.sparkSession, output, source)
-    write_tsv(result, output)
-    return read_tsv(result.sparkSession, output, result.schema)
+    csv_files.write_tsv(result, output)
+    return csv_files.read_tsv(result.sparkSession, output, result.schema)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.text import quoted
 from tallyplane.operators.term_matrices import tfidf_matrix
-from tallyplane.sources.csv_files import scan_csv
+from tallyplane.sources.csv_files import ANY_CSV, CsvFormat, scan_csv
 from tallyplane.sources.file_order import number_in_file_order
 
 
-def csv_tfidf_matrix(spark: SparkSession, source: str, text: str, vocab_size: int = 100) -> DataFrame:
+def csv_tfidf_matrix(
+    spark: SparkSession, source: str, text: str, vocab_size: int = 100, layout: CsvFormat = ANY_CSV
+) -> DataFrame:
     """The document-by-term matrix of a named column; ``doc_id`` numbers the records from 0."""
-    texts = scan_csv(spark, source).select(F.col(quoted(text)).alias("text"))
+    texts = scan_csv(spark, source, layout).select(F.col(quoted(text)).alias("text"))
     docs = number_in_file_order(texts).frame.withColumnRenamed("pos", "doc_id")
     return tfidf_matrix(docs, "doc_id", "text", vocab_size)

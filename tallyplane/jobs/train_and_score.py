@@ -22,7 +22,7 @@ def train_and_score(
 
     Both inputs have a header. The last training column is the label, and the test data has the
     other columns in the same order. Training rows with an empty or non-finite field are left out;
-    such a test row gets a blank line. Returns each fold's mean absolute error, which is also logged.
+    such a test row gets a blank line. Logs and returns each fold's mean absolute error.
     """
     require_apart(spark, output_path, train_path, test_path)
     train, test = scan_numeric_csv(spark, train_path), scan_numeric_csv(spark, test_path)

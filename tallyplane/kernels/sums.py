@@ -21,9 +21,9 @@ def task_total(
     """Add up the contributions of a task's batches, and emit the total in numbered stripes."""
     total = sum(contribution(batch).ravel() for batch in batches)
     if isinstance(total, np.ndarray):
-        for start in range(0, len(total), _STRIPE_CELLS):
-            cells = to_lists(total[None, start : start + _STRIPE_CELLS])
-            yield pa.record_batch({"start": [start], "cells": cells})
+        starts = np.arange(0, len(total), _STRIPE_CELLS)
+        cells = pa.ListArray.from_arrays(np.append(starts, len(total)).astype(np.int32), total)
+        yield pa.record_batch({"start": starts, "cells": cells})
 
 
 def stripe_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

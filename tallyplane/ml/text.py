@@ -17,25 +17,29 @@ from tallyplane.operators.text_vectors import tfidf_features
 from tallyplane.operators.tfidf import vocabulary_weights
 
 
-class TextRegressionModel(SavedStage, Model, HasInputCol, HasPredictionCol):
+class _Settings(SavedStage, HasInputCol, HasLabelCol, HasPredictionCol):
+    bounds = param("bounds", "if set, the range of the predictions", TypeConverters.toListFloat)
+
+
+class TextRegressionModel(_Settings, Model):
     """Vocabulary, idf and coefficients, saved together. Even a null text gets a prediction."""
 
     terms = param("terms", "the vocabulary", TypeConverters.toListString)
     idf = param("idf", "each term's inverse document frequency", TypeConverters.toListFloat)
-    coefficients = param("coefficients", "each term's weight, and a bias", TypeConverters.toListFloat)
-    bounds = param("bounds", "the lowest and highest prediction", TypeConverters.toListFloat)
+    coefficients = param("coefficients", "the term weights and a bias", TypeConverters.toListFloat)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         idf = dict(zip(self.getOrDefault(self.terms), self.getOrDefault(self.idf), strict=True))
         features = tfidf_features(NON_EMPTY_TERMS(self.getInputCol()), idf)
-        lowest, highest = map(F.lit, self.getOrDefault(self.bounds))
-        estimate = predict_sparse(features, self.getOrDefault(self.coefficients))
-        prediction = F.least(F.greatest(estimate, lowest), highest)
+        prediction = predict_sparse(features, self.getOrDefault(self.coefficients))
+        if self.isDefined(self.bounds):
+            lowest, highest = map(F.lit, self.getOrDefault(self.bounds))
+            prediction = F.least(F.greatest(prediction, lowest), highest)
         return dataset.withColumn(self.getPredictionCol(), prediction)
 
 
-class TextRegression(SavedStage, Estimator, HasInputCol, HasLabelCol, HasPredictionCol):
-    """Fits on the rows with a finite label. Predictions stay within the range of those labels."""
+class TextRegression(_Settings, Estimator):
+    """Learns its vocabulary and its weights from the rows with a finite label."""
 
     vocabSize = param("vocabSize", "how many widespread terms to use", TypeConverters.toInt)
     penalty = param("penalty", "the factor on the summed squared weights", TypeConverters.toFloat)
@@ -55,6 +59,5 @@ class TextRegression(SavedStage, Estimator, HasInputCol, HasLabelCol, HasPredict
             terms=list(idf),
             idf=list(idf.values()),
             coefficients=ridge_fit(points, len(idf), self.getOrDefault(self.penalty)),
-            bounds=list(docs.agg(F.min("label"), F.max("label")).first()),
         )
         return self._copyValues(model)

@@ -43,11 +43,12 @@ def squared_loss(points: DataFrame, width: int) -> Loss:
         return Loss(summary.n, summary.gradient)
 
     stored = measure(points.select("features", "label"), last_task=F.max(F.spark_partition_id()))
+    batch_gradient = sparse_gradient if sparse else dense_gradient
 
     def gradient(coefficients: np.ndarray) -> np.ndarray:
         if not stored.rows:
             raise FitError("there are no usable rows to fit")
-        batch_sum = partial(sparse_gradient if sparse else dense_gradient, coefficients=coefficients)
+        batch_sum = partial(batch_gradient, coefficients=coefficients)
         tasks = stored.totals["last_task"] + 1
         return sum_over_batches(stored.frame, batch_sum, (width + 1,), tasks) / stored.rows
 

@@ -10,7 +10,6 @@ from tallyplane.functions.numbers import is_finite
 from tallyplane.functions.text import quoted
 from tallyplane.functions.vectors import as_doubles, is_usable
 from tallyplane.kernels.summary import FitError
-from tallyplane.operators.ranking import top_k
 
 
 def assemble_features(
@@ -49,7 +48,7 @@ def usable_points(
 def usual_width(rows: DataFrame, column: str) -> int:
     """The commonest length among a column's vectors, so that a few broken ones do not count."""
     widths = rows.select(F.size(as_doubles(rows.schema, column)).alias("width")).where("width > 0")
-    commonest = top_k(widths.groupBy("width").count(), [F.desc("count"), F.desc("width")], 1).first()
+    commonest = widths.groupBy("width").count().orderBy(F.desc("count"), F.desc("width")).first()
     if commonest is None:
         raise FitError(f"there are no usable rows: column {column!r} holds no vectors")
     return commonest["width"]

@@ -8,14 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyplane.functions.vectors import distance_from
+from tallyplane.functions.vectors import cosine_distance, distance_from, hash_agreement
 from tallyplane.kernels.batches import at_most
 from tallyplane.kernels.cosine import signature_totals
 from tallyplane.kernels.matching import Wanted, hashed_side
 from tallyplane.operators.array_sums import sum_over_batches
 from tallyplane.operators.hashing import bucket_keys, no_planes
+from tallyplane.operators.joins import referenced_rows
 from tallyplane.operators.similarity import searcher
 from tallyplane.sources.tables import small_table
+from tallyplane.workspace import checkpoint
 
 _MAX_AGREEMENT_PLANES = 8
 
@@ -66,6 +68,23 @@ def recall_by_tables(
     )
 
 
+def compare_pairs(
+    pairs: DataFrame, queries: DataFrame, candidates: DataFrame, planes: np.ndarray
+) -> DataFrame:
+    """Add the cosine ``distance`` and hash ``agreement`` to pairs of ``query_id``, ``match_id``."""
+    links = with_vectors = checkpoint(pairs)
+    for side, vectors in [("query", queries), ("match", candidates)]:
+        key = f"{side}_id"
+        table = vectors.selectExpr(f"id AS {key}", f"vector AS {side}_vector")
+        with_vectors = referenced_rows(links, table, key).join(with_vectors, [key])
+    signatures = [bucket_keys(column, planes) for column in ("query_vector", "match_vector")]
+    return with_vectors.select(
+        *pairs.columns,
+        cosine_distance("query_vector", "match_vector").alias("distance"),
+        hash_agreement(*signatures).alias("agreement"),
+    )
+
+
 def agreement_profile(probes: DataFrame, vectors: DataFrame, planes: np.ndarray) -> DataFrame:
     """Per probe ``id`` and number of ``equal_tables``: the vectors and their ``mean_distance``.
 
@@ -84,9 +103,10 @@ def agreement_profile(probes: DataFrame, vectors: DataFrame, planes: np.ndarray)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at_most(batches, 256):
             ids, block, buckets = hashed_side(batch, planes)
+            equal = (buckets[:, None] == signatures).sum(axis=2, dtype=np.int32)
             columns = {
                 "id": ids.take(np.arange(len(ids)).repeat(len(sums))),
-                "equal_tables": (buckets[:, None] == signatures).sum(axis=2, dtype=np.int32).ravel(),
+                "equal_tables": equal.ravel(),
                 "pairs": np.tile(sums[:, -1].astype(np.int64), len(ids)),
                 "cosines": (block.units() @ sums[:, :-1].T).ravel(),
             }

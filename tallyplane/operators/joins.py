@@ -68,3 +68,12 @@ def join_per_key(
 ) -> DataFrame:
     """An inner or left join with a table of one row per key, by way of a :class:`Lookup`."""
     return Lookup.of(per_key, weight).join(rows, on, how)
+
+
+def referenced_rows(links: DataFrame, table: DataFrame, key: str) -> Lookup:
+    """A lookup of just those rows of a large table whose unique ``key`` occurs in ``links``.
+
+    If ``links`` names few keys, the table is filtered where it lies instead of being shuffled.
+    """
+    uses = links.groupBy(key).agg(F.count("*").alias("_uses"))
+    return Lookup.of(join_per_key(table, uses, [key], "_uses"), "_uses").select(*table.columns)

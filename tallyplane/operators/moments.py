@@ -79,8 +79,8 @@ def add_moments(stored: DataFrame | None, fresh: DataFrame, by: Sequence[str]) -
     if stored is None:
         return fresh
     both = stored.unionByName(fresh).where(F.col("n") > 0)
-    pooled = both.groupBy(*by).agg(pool(F.collect_list(F.struct(*MOMENTS))).alias("_pooled"))
-    return pooled.select(*by, "_pooled.*")
+    paired = both.groupBy(*by).agg(F.collect_list(F.struct(*MOMENTS)).alias("_both"))
+    return paired.withColumn("_pooled", pool("_both")).select(*by, "_pooled.*")
 
 
 def rollup_moments(rows: DataFrame, column: str, levels: Sequence[str]) -> DataFrame:
@@ -110,7 +110,7 @@ def trailing_moments(
     return (
         partial_moments(dated, column, [*by, day])
         .withColumn("_days", F.collect_list(F.struct(*MOMENTS)).over(span))
-        .withColumn("_pooled", pool(F.col("_days")))
+        .withColumn("_pooled", pool("_days"))
         .select(*by, day, "_pooled.*")
     )
 

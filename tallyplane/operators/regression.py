@@ -69,7 +69,9 @@ def ols_fit_per_group(
     """
     columns = _columns_sql(width)
     means = ", ".join(f"avg({column})" for column in columns)
-    covariances = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in columns for b in columns)
+    # Naming each pair in one order lets Spark compute its covariance once for both cells.
+    cells = [sorted([a, b]) for a in columns for b in columns]
+    covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in cells)
     figures = F.expr(f"struct(count(*) AS n, array({means}) AS mean, array({covariances}) AS cov)")
 
     def fit(n: int, mean: list[float], cov: list[float]) -> np.ndarray | None:

@@ -1,6 +1,6 @@
 """Clean and reshape tables: parse text columns, unfold lists, and pivot."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,17 +10,14 @@ from tallyplane.functions.numbers import is_finite_number, require_number, to_nu
 from tallyplane.functions.text import is_non_empty, quoted, split_items
 
 
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that a later filter will refer to.
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly expression that a later filter will refer to.
 
     Spark pushes a filter below a projection by copying the expression into it, once for every
     mention. It does not do that to a generator, even to one that yields exactly one row.
     """
-    fresh = {name: f"_computed_{number}" for number, name in enumerate(columns)}
-    values = F.struct(*[column.alias(fresh[name]) for name, column in columns.items()])
-    sources = {**{name: quoted(name) for name in rows.columns}, **fresh}
-    generated = rows.select("*", F.inline(F.array(values)))
-    return generated.selectExpr(*[f"{source} AS {quoted(name)}" for name, source in sources.items()])
+    generated = rows.withColumn("_value", F.explode(F.array(value)))
+    return generated.withColumn(name, F.col("_value")).drop("_value")
 
 
 def parse_numeric(rows: DataFrame, column: str, strict: bool = False) -> DataFrame:
@@ -31,7 +28,7 @@ def parse_numeric(rows: DataFrame, column: str, strict: bool = False) -> DataFra
     text = F.col(quoted(column))
     if strict:
         return rows.withColumn(column, require_number(text, column))
-    return computed_once(rows, {column: to_number(text)}).where(F.col(quoted(column)).isNotNull())
+    return computed_once(rows, column, to_number(text)).where(F.col(quoted(column)).isNotNull())
 
 
 def parse_finite(rows: DataFrame, column: str) -> DataFrame:

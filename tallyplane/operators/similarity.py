@@ -24,7 +24,7 @@ from tallyplane.kernels import matching
 from tallyplane.kernels.batches import from_packed, to_matrix, to_packed
 from tallyplane.kernels.matching import TILE_KEYS, Wanted, count_by_table
 from tallyplane.operators.hashing import with_buckets
-from tallyplane.operators.joins import join_per_key
+from tallyplane.operators.joins import referenced_rows
 from tallyplane.operators.ranking import top_k_per_group
 from tallyplane.operators.tiles import crowded_groups, split_into_tiles
 from tallyplane.settings import broadcast_bytes, tile_rows
@@ -99,9 +99,9 @@ def neighbor_graph(vectors: DataFrame, planes: np.ndarray, k: int, threshold: fl
 def mean_neighbor_label(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
     """Per query: its ``neighbors``, and the mean ``label`` that their ``id`` has in ``labels``."""
     links = checkpoint(neighbors.select("query_id", F.col("match_id").alias("id")))
-    wanted_labels = links.groupBy("id").count().join(labels.select("id", "label"), "id")
     return (
-        join_per_key(links, wanted_labels, ["id"], weight="count")
+        referenced_rows(links, labels.select("id", "label"), "id")
+        .join(links, ["id"])
         .groupBy("query_id")
         .agg(F.count("*").cast("int").alias("neighbors"), F.avg("label").alias("prediction"))
     )

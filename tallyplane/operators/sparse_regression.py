@@ -20,7 +20,7 @@ from tallyplane.workspace import measure
 
 
 def ridge_fit(points: DataFrame, width: int, penalty: float) -> np.ndarray:
-    """Least squares with an intercept and ``penalty * |weights|^2``, in one pass."""
+    """Least squares with an intercept and ``penalty * |weights|^2``; all zeros without points."""
     if width > MAX_SUMMARY_WIDTH:
         raise FitError(f"over {MAX_SUMMARY_WIDTH} features are too many to fit in closed form")
     products = sum_over_batches(
@@ -28,7 +28,10 @@ def ridge_fit(points: DataFrame, width: int, penalty: float) -> np.ndarray:
         partial(sparse_products, width=width),
         (width + 2, width + 2),
     )
-    return Summary.from_products(products).least_squares(intercept=True, ridge=penalty)
+    summary = Summary.from_products(products)
+    if not summary.n:
+        return np.zeros(width + 1)
+    return summary.least_squares(intercept=True, ridge=penalty)
 
 
 def predict_sparse(features: Column, coefficients: Sequence[float]) -> Column:

@@ -129,9 +129,11 @@ def _tag_sets(rows: DataFrame, entity: str, tags: str) -> DataFrame:
 def _count_pairs(members: DataFrame, long_lists: DataFrame) -> DataFrame:
     """For tag numbers ``a < b``, the entities that have both, as ``counted``."""
     sides = [F.sort_array(F.collect_list(side)).alias(f"all_{side}") for side in "ab"]
-    tiles = split_into_tiles(members, long_lists, ["id"], "a", "b").groupBy("id", "tile").agg(*sides)
+    tiles = split_into_tiles(members, long_lists, ["id"], "a", "b")
     return (
-        tiles.groupBy("all_a", "all_b")
+        tiles.groupBy("id", "tile")
+        .agg(*sides)
+        .groupBy("all_a", "all_b")
         .count()
         .select(F.explode("all_a").alias("a"), "all_b", "count")
         .select("a", F.explode("all_b").alias("b"), "count")

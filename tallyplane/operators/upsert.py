@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallyplane.operators.ranking import Order, first_per_group
 
 
-def keep_best(stored: DataFrame | None, load: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
+def keep_best(
+    stored: DataFrame | None, load: DataFrame, key: Sequence[str], order: Order
+) -> DataFrame:
     """Per key, the row that comes first in ``order``, whichever side it is on.
 
     If ``order`` covers every column, neither the sequence of loads nor their repetition matters.

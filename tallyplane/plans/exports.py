@@ -2,35 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyplane.jobs.csv_ingest import ingest_csv
-from tallyplane.jobs.csv_statistics import mean_job, summaries_job, variance_job
+from tallyplane.jobs.csv_statistics import (
+    mean_job,
+    named_column_moments,
+    summaries_job,
+    variance_job,
+)
 from tallyplane.operators.ranking import preview
 from tallyplane.plans.staging import export_files, new_path
-from tallyplane.sources.tables import read_table
+from tallyplane.sources.csv_files import LF_CSV
+from tallyplane.sources.tables import SCHEMAS, read_table, small_table
 from tallyplane.sources.text_files import copy_text, read_text_files
 
+# An export holds this many of the leading columns of the listings table.
+_EXPORTED_FIELDS = 15
+
 
 def price_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean of the prices in the raw listing exports."""
     exports = export_files(spark, data_dir, "listing_lines", repeat_header=False)
-    return mean_job(spark, exports, new_path(spark, "price_mean"))
+    return mean_job(spark, exports, new_path(spark, "price_mean"), layout=LF_CSV)
 
 
 def price_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance of the prices in the raw listing exports, merged from per-file summaries."""
     exports = export_files(spark, data_dir, "listing_lines", repeat_header=False)
-    return variance_job(spark, exports, new_path(spark, "price_variance"))
+    return variance_job(spark, exports, new_path(spark, "price_variance"), layout=LF_CSV)
 
 
 def price_file_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mergeable price summary for every export file, as stored in tab-separated text."""
     exports = export_files(spark, data_dir, "listing_lines", repeat_header=False)
-    return summaries_job(spark, exports, new_path(spark, "price_summaries"))
+    return summaries_job(spark, exports, new_path(spark, "price_summaries"), layout=LF_CSV)
+
+
+def price_moments_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count, mean and variance of the column headed ``price``, to check the merged figures."""
+    exports = export_files(spark, data_dir, "listing_lines", repeat_header=True)
+    return named_column_moments(spark, exports, "price")
 
 
 def listings_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed export records as a table of text columns named by the header."""
+    if not read_table(spark, data_dir, "listing_lines").take(1):
+        names = ["file_name", *T.StructType.fromDDL(SCHEMAS["listings"]).names[:_EXPORTED_FIELDS]]
+        return small_table(spark, [], ", ".join(f"{name} string" for name in names))
     exports = export_files(spark, data_dir, "listing_lines", repeat_header=True)
     accepted = ingest_csv(spark, exports, new_path(spark, "listings")).accepted
     return accepted.select("file_name", *accepted.drop("file_name").columns)

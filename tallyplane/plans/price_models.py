@@ -41,7 +41,7 @@ def listing_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbourhood_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate least-squares model of log price for each neighbourhood with 50 rows or more."""
     inputs = ["neighbourhood", "room_type", "availability_365", "number_of_reviews"]
-    features = F.expr("array(double(room_type = 'whole home'), availability_365, number_of_reviews)")
+    features = F.array(F.expr("double(room_type = 'whole home')"), *inputs[2:])
     points = _with_log_price(spark, data_dir).dropna(subset=inputs).withColumn("features", features)
     return ols_fit_per_group(points, 3, ["neighbourhood"], min_rows=50).selectExpr(
         "neighbourhood",

@@ -146,6 +146,6 @@ def _with_prices(listings: DataFrame) -> DataFrame:
 
 
 def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chunks that have a finite mean, once each. A chunk that is sent again is an exact copy."""
+    """The chunks that have a finite mean, once each. A chunk sent again is an exact copy."""
     chunks = read_table(spark, data_dir, "price_chunks").toDF("chunk_id", "market", *MOMENTS)
     return chunks.where(is_finite(F.col("mean"))).distinct()

@@ -116,7 +116,7 @@ def review_term_weights_gd(spark: SparkSession, data_dir: str) -> DataFrame:
         tfidf_features(NON_EMPTY_TERMS("review"), idf).alias("features"),
         F.col("rating").cast("double").alias("label"),
     )
-    *weights, bias = gd_fit(points, len(idf), max_iter=20, step_size=1.0)
+    *weights, bias = gd_fit(points, len(idf), max_iter=20, step_size=1.0) if idf else [None]
     rows = [(term, weight, bias) for term, weight in zip(idf, weights, strict=True)]
     return small_table(spark, rows, "term string, weight double, bias double")
 
@@ -125,7 +125,8 @@ def review_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star ratings predicted from text alone, by a saved model of the past, rated reviews."""
     reviews, path = _reviews(spark, data_dir), new_path(spark, "rating_model")
     is_training = _is_past() & F.coalesce(F.col("rating").between(1, 5), F.lit(False))
-    TextRegression(inputCol="review", labelCol="rating").fit(reviews.where(is_training)).save(path)
+    estimator = TextRegression(inputCol="review", labelCol="rating", bounds=[1, 5])
+    estimator.fit(reviews.where(is_training)).save(path)
     scored = TextRegressionModel.load(path).transform(reviews.where(~is_training))
     return scored.select("review_id", "prediction")
 

@@ -1,11 +1,10 @@
 """Streaming jobs run over whole tables, in several batches and across a restart."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyplane.functions.digests import row_digest
 from tallyplane.functions.numbers import to_number
 from tallyplane.jobs.artists import TAGS
 from tallyplane.jobs.csv_statistics import PRICE_FIELD
@@ -14,21 +13,25 @@ from tallyplane.operators.charts import highest_first
 from tallyplane.operators.features import assemble_features, usable_points
 from tallyplane.operators.ranking import top_k
 from tallyplane.operators.reshape import parse_finite
-from tallyplane.plans import admissions, descent, vectors
+from tallyplane.plans import admissions, descent
 from tallyplane.plans.staging import new_path
-from tallyplane.sources.csv_files import stream_csv_column
-from tallyplane.sources.tables import read_table
+from tallyplane.plans.vector_inputs import given_model, usable_probes, usable_vectors
+from tallyplane.settings import STATE_ON_DISK, session_defaults
+from tallyplane.sources.csv_files import LF_CSV, stream_csv_column
+from tallyplane.sources.tables import read_spread, read_table
 from tallyplane.streaming import learning, scoring, statistics
-from tallyplane.streaming.replay import Replay
+from tallyplane.streaming.replay import Replay, replay_table
 from tallyplane.streaming.sinks import read_result
 
-_COEFFICIENTS = [f"coefficients[{i}] AS {name}" for i, name in enumerate(["w1", "w2", "w3", "bias"])]
+_COEFFICIENTS = [
+    f"coefficients[{index}] AS {name}" for index, name in enumerate(["w1", "w2", "w3", "bias"])
+]
 
 
 def stream_price_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count, mean and variance of prices, once all CSV exports have landed."""
     replay = Replay.of_files(read_table(spark, data_dir, "listing_lines"))
-    fields = stream_csv_column(spark, replay.inbox, PRICE_FIELD)
+    fields = stream_csv_column(spark, replay.inbox, PRICE_FIELD, LF_CSV)
     prices = fields.select(to_number(F.col("value")).alias("price"))
     folder = replay.run(lambda folder: statistics.running_moments(prices, "price", folder))
     return read_result(spark, folder)
@@ -38,12 +41,14 @@ def stream_daily_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price summaries per day seen and room type; a redelivered row counts once, a late one too."""
 
     def job(listings: DataFrame, folder: str) -> DataStreamWriter:
-        digest = statistics.row_digest(listings.drop("delivered_on").schema)
+        digest = row_digest(*listings.drop("delivered_on").columns)
         sightings = listings.withColumns({"digest": digest, "seen_on": F.to_date("scraped_at")})
         priced = parse_finite(sightings, "price")
         return statistics.daily_moments(priced, "price", "seen_on", ["room_type"], "digest", folder)
 
-    return read_result(spark, _replay(spark, data_dir, "listings", "delivered_on", job))
+    with session_defaults(spark, STATE_ON_DISK):
+        folder = replay_table(read_table(spark, data_dir, "listings"), "delivered_on", job)
+    return read_result(spark, folder)
 
 
 def stream_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +57,7 @@ def stream_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(artists: DataFrame, folder: str) -> DataStreamWriter:
         return statistics.running_top_tags(artists, TAGS, 10, folder)
 
-    chart = read_result(spark, _replay(spark, data_dir, "artists", "mbid", job))
+    chart = read_result(spark, replay_table(read_table(spark, data_dir, "artists"), "mbid", job))
     placed = top_k(chart, highest_first("tag_cnt", "tag"), 10, "place")
     return placed.select("place", "tag", "tag_cnt")
 
@@ -63,7 +68,7 @@ def stream_term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(reviews: DataFrame, folder: str) -> DataStreamWriter:
         return statistics.running_document_frequency(reviews, "review", folder)
 
-    folder = _replay(spark, data_dir, "reviews", "review_id", job)
+    folder = replay_table(read_spread(spark, data_dir, "reviews"), "review_id", job)
     return statistics.with_idf(read_result(spark, folder))
 
 
@@ -78,8 +83,9 @@ def stream_applicant_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         assembled = assemble_features(applicants, admissions.FEATURES)
         return scoring.score_stream(assembled, LinearModel.load(path), folder)
 
-    output = scoring.read_output(spark, _replay(spark, data_dir, "applicants", "row_id", job))
-    return output.where("status = 'scored'").select("row_id", "prediction")
+    folder = replay_table(read_table(spark, data_dir, "applicants"), "row_id", job)
+    output = scoring.read_output(spark, folder, "row_id bigint, prediction double, status string")
+    return output.where("status = 'scored'").drop("status")
 
 
 def stream_ols_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +95,8 @@ def stream_ols_refit(spark: SparkSession, data_dir: str) -> DataFrame:
         points = usable_points(rows, descent.WIDTH)
         return learning.running_least_squares(points, descent.WIDTH, folder)
 
-    model = read_result(spark, _replay(spark, data_dir, "training_points", "point_id", job))
-    return model.selectExpr("n", *_COEFFICIENTS)
+    folder = replay_table(read_table(spark, data_dir, "training_points"), "point_id", job)
+    return read_result(spark, folder).selectExpr("n", *_COEFFICIENTS)
 
 
 def stream_gd_online_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,32 +106,20 @@ def stream_gd_online_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         points = usable_points(rows, descent.WIDTH)
         return learning.online_descent(points, descent.WIDTH, folder, step_size=0.5)
 
-    model = read_result(spark, _replay(spark, data_dir, "training_points", "point_id", job))
+    folder = replay_table(read_table(spark, data_dir, "training_points"), "point_id", job)
+    model = read_result(spark, folder)
     return model.selectExpr("batches", "n", *_COEFFICIENTS, "mse_before", "mse_after")
 
 
 def stream_probe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving vector that shares a bucket with a standing probe within a distance of 0.2."""
-    probes = vectors.usable_probes(spark, data_dir)
-    planes = vectors.given_model(spark, data_dir, "banded").getPlanes()
+    probes = usable_probes(spark, data_dir)
+    planes = given_model(spark, data_dir, "banded").getPlanes()
 
     def job(rows: DataFrame, folder: str) -> DataStreamWriter:
-        return scoring.watch_probes(vectors.usable_vectors(rows), probes, planes, 0.2, folder)
+        return scoring.watch_probes(usable_vectors(rows), probes, planes, 0.2, folder)
 
-    folder = _replay(spark, data_dir, "feature_vectors", "vector_id", job)
-    matches = scoring.read_output(spark, folder)
+    folder = replay_table(read_table(spark, data_dir, "feature_vectors"), "vector_id", job)
+    columns = "query_id bigint, match_id bigint, distance double"
+    matches = scoring.read_output(spark, folder, columns)
     return matches.selectExpr("query_id AS probe_id", "match_id AS vector_id", "distance")
-
-
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    key: str,
-    job: Callable[[DataFrame, str], DataStreamWriter],
-) -> str:
-    """Stream a whole table through ``job(stream, folder)``, and return the job's folder."""
-    rows = read_table(spark, data_dir, table)
-    replay = Replay.of_table(rows, key)
-    stream = spark.readStream.schema(rows.schema).parquet(replay.inbox, recursiveFileLookup=True)
-    return replay.run(lambda folder: job(stream, folder))

@@ -2,13 +2,10 @@
 
 from tallyplane.plans.artists_sql import WITH_CHARTS
 from tallyplane.plans.common_sql import PRICE_MOMENTS
-from tallyplane.plans.exports_sql import PRICE_VARIANCES
 from tallyplane.plans.prices_sql import WITH_PRICED
 from tallyplane.plans.reviews_sql import WITH_LITERAL_TERMS
 from tallyplane.plans.vectors_sql import WITH_PAIRS
 
-EXPORT_PRICE_MOMENTS = f"SELECT n, mean, variance FROM ({PRICE_VARIANCES})"
-
 DAILY_MOMENTS_WITHOUT_REDELIVERIES = f"""{WITH_PRICED}
 SELECT seen_on, room_type, {PRICE_MOMENTS}
 FROM (SELECT DISTINCT * EXCLUDE (delivered_on) FROM priced WHERE seen_on IS NOT NULL)

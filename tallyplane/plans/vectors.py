@@ -15,11 +15,10 @@ from tallyplane.operators.features import usable_points
 from tallyplane.operators.ranking import top_k
 from tallyplane.operators.regression import mean_absolute_error, ols_fit, predict
 from tallyplane.plans.staging import CUTOFF, new_path
+from tallyplane.plans.vector_inputs import DIMENSION, given_model, usable_probes, usable_vectors
 from tallyplane.sources.tables import read_table, small_table
 from tallyplane.workspace import checkpoint
 
-DIMENSION = 64
-
 
 def lsh_fit_and_hash_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's hash in two tables, whose planes a saved and reloaded estimator drew."""
@@ -27,6 +26,8 @@ def lsh_fit_and_hash_job(spark: SparkSession, data_dir: str) -> DataFrame:
     estimator = HyperplaneLSH(inputCol="vector", numHashTables=2, seed=42)
     Pipeline(stages=[estimator]).write().overwrite().save(path)
     vectors = _vectors(spark, data_dir)
+    if not vectors.take(1):
+        return small_table(spark, [], "vector_id bigint, table_no int, plane array<int>, hash int")
     fitted = Pipeline.load(path).fit(vectors)
 
     drawn = enumerate(fitted.stages[0].getPlanes()[:, 0].astype(int).tolist())
@@ -103,6 +104,20 @@ def lsh_hash_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.withColumnRenamed("id", "probe_id")
 
 
+def lsh_neighbor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of hash tables in which each probe meets each of its ten true neighbours.
+
+    Hashed search misses exactly the neighbours with an agreement of 0.
+    """
+    planes = given_model(spark, data_dir, "banded").getPlanes()
+    probes, vectors = usable_probes(spark, data_dir), _vectors(spark, data_dir)
+    neighbors = similarity.nearest_neighbors(probes, vectors, hashing.no_planes(DIMENSION), 10)
+    compared = hash_quality.compare_pairs(neighbors.drop("distance"), probes, vectors, planes)
+    return compared.selectExpr(
+        "query_id AS probe_id", "place", "match_id AS vector_id", "distance", "agreement"
+    )
+
+
 def lsh_recall_by_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recall at a distance of 0.2, and the number of candidates, grow with more tables."""
     planes = given_model(spark, data_dir, "banded").getPlanes()
@@ -179,23 +194,6 @@ def gd_wide_fit_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "pos int, weight_at_stop double, weight double")
 
 
-def given_model(spark: SparkSession, data_dir: str, name: str) -> HyperplaneLSHModel:
-    """The model made of the named set of planes in the ``hyperplanes`` table."""
-    planes = read_table(spark, data_dir, "hyperplanes").where(F.col("model_name") == name)
-    return HyperplaneLSHModel(planes=hashing.planes_from_table(planes))
-
-
-def usable_probes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``probe_vectors`` table as a vector table."""
-    probes = read_table(spark, data_dir, "probe_vectors")
-    return hashing.vector_table(probes, "probe_id", "features", DIMENSION)
-
-
-def usable_vectors(rows: DataFrame) -> DataFrame:
-    """Rows of the ``feature_vectors`` table as a vector table."""
-    return hashing.vector_table(rows, "vector_id", "features", DIMENSION)
-
-
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_vectors")
 

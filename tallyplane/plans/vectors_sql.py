@@ -38,6 +38,7 @@ probe_pairs AS (
     SELECT a.probe_id, b.vector_id, b.norm, list_dot_product(a.features, b.features) AS dot,
         {_DISTANCE} AS distance, a.probe_id = (SELECT min(probe_id) FROM probes) AS is_key,
         len([t FOR t IN [1, 2, 3] IF a.plain[t] = b.plain[t]])::INT AS equal_tables,
+        len([t FOR t IN range(1, 9) IF a.banded[t] = b.banded[t]]) / 8 AS banded_agreement,
         list_position([a.banded[t] = b.banded[t] FOR t IN range(1, 9)], true) AS first_banded
     FROM probes a, vectors b
 ),
@@ -94,6 +95,11 @@ SELECT probe_id, equal_tables, equal_tables / 3 AS agreement, count(*) AS pairs,
 FROM probe_pairs GROUP BY ALL
 """
 
+AGREEMENT_WITH_TRUE_NEIGHBORS = f"""{WITH_PAIRS}
+SELECT probe_id, {_PLACE} AS place, vector_id, distance, banded_agreement AS agreement
+FROM probe_pairs QUALIFY place <= 10
+"""
+
 RECALL_PER_TABLE_COUNT = f"""{WITH_PAIRS}
 SELECT *, found / nullif(close_pairs, 0) AS recall
 FROM (

@@ -1,10 +1,22 @@
 """Tuning knobs, read from the session's configuration. None of them changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyplane.broadcastBytes"
 TILE_ROWS = "spark.tallyplane.tileRows"
 
+# Keeps streaming state in RocksDB instead of on the heap, and saves only its changes per batch.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most data that one operator may send to every executor."""
@@ -12,5 +24,18 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def tile_rows(spark: SparkSession) -> int:
-    """The rows per side above which a hash bucket is shared out among several tasks."""
+    """The number of vectors above which a bucket or group is shared out among several tasks."""
     return int(spark.conf.get(TILE_ROWS, "8192"))
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has not chosen itself."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -1,6 +1,7 @@
 """Read and write quoted CSV, numeric CSV, tab-separated results and prediction files."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,33 @@ MALFORMED = "malformed_record"
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
 _QUOTING = {"quote": '"', "escape": '"'}
-_TSV = {**_QUOTING, "sep": "\t", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_TSV = {**_QUOTING, **_KEEP_PADDING, "sep": "\t", "nullValue": r"\N"}
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How records are laid out in a file.
+
+    ``multi_line`` allows line breaks inside quotes, at the price of one task per file or part;
+    turn it off for large files that have none. Without a ``line_end``, each file's first line
+    break decides between LF and CRLF.
+    """
+
+    sep: str = ","
+    multi_line: bool = True
+    line_end: str | None = None
+
+    def options(self) -> dict[str, str | bool]:
+        """The options for Spark's CSV reader."""
+        ending = {"lineSep": self.line_end} if self.line_end else {}
+        return {**_QUOTING, **ending, "sep": self.sep, "multiLine": self.multi_line}
+
+
+ANY_CSV = CsvFormat()
+SINGLE_LINE_CSV = CsvFormat(multi_line=False)
+# For parts that continue a file: their first line break may lie inside a quoted field.
+LF_CSV = CsvFormat(line_end="\n")
 
 
 def header_names(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
@@ -28,40 +55,37 @@ def header_names(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, names: Sequence[str] | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, layout: CsvFormat = ANY_CSV, names: Sequence[str] = ()
 ) -> DataFrame:
     """Read CSV files with a header as text columns, plus ``file_name`` and ``malformed_record``.
 
     Columns are named by the header unless ``names`` is given, and an empty field is null.
     ``malformed_record`` holds the raw text of a record with too few or too many fields, and is
-    null otherwise. ``multi_line`` allows line breaks inside quotes, at the price of one task per
-    file or part; turn it off for large files that have none.
+    null otherwise.
     """
-    options = dict(_QUOTING, header=True, multiLine=multi_line, columnNameOfCorruptRecord=MALFORMED)
-    schema = _text_columns([*(names or header_names(spark, path)), MALFORMED])
-    return with_file_name(lambda s: spark.read.schema(s).options(**options).csv(path), schema)
+    options = dict(layout.options(), header=True, columnNameOfCorruptRecord=MALFORMED)
+    schema = _text_columns([*(names or header_names(spark, path, layout.sep)), MALFORMED])
+    return with_file_name(lambda s: spark.read.load(path, "csv", s, **options), schema)
 
 
 def scan_csv_column(
-    spark: SparkSession, path: str, index: int, multi_line: bool = True
+    spark: SparkSession, path: str, index: int, layout: CsvFormat = ANY_CSV
 ) -> DataFrame:
     """``file_name`` and ``value``, the text of the field at a 0-based position in each record.
 
     Headers arrive as data, and a record too short to have the field gives null.
     """
-    options = _positional_options(multi_line)
-    records = with_file_name(
-        lambda s: spark.read.schema(s).options(**options).csv(path), _fields_up_to(index)
-    )
+    options, schema = layout.options(), _fields_up_to(index)
+    records = with_file_name(lambda s: spark.read.load(path, "csv", s, **options), schema)
     return records.select(FILE_NAME, "value")
 
 
 def stream_csv_column(
-    spark: SparkSession, folder: str, index: int, multi_line: bool = True
+    spark: SparkSession, folder: str, index: int, layout: CsvFormat = ANY_CSV
 ) -> DataFrame:
     """The ``value`` of :func:`scan_csv_column` as a stream, for files that land in a folder."""
-    reader = spark.readStream.schema(_fields_up_to(index)).option("recursiveFileLookup", True)
-    return reader.options(**_positional_options(multi_line)).csv(folder).select("value")
+    options = dict(layout.options(), recursiveFileLookup=True)
+    return spark.readStream.load(folder, "csv", _fields_up_to(index), **options).select("value")
 
 
 def scan_numeric_csv(
@@ -73,30 +97,33 @@ def scan_numeric_csv(
     length. The column named by ``key`` is read as a 64-bit integer, which a double cannot hold.
     """
     names = header_names(spark, path, sep)
-    reader = spark.read.schema(_text_columns(names)).options(
-        **_QUOTING, sep=sep, header=True, mode="FAILFAST", recursiveFileLookup=True
+    options = dict(_QUOTING, sep=sep, header=True, mode="FAILFAST", recursiveFileLookup=True)
+    texts = spark.read.load(path, "csv", _text_columns(names), **options)
+    numbers = F.zip_with(
+        F.array(*map(quoted, names)),
+        F.lit(names),
+        lambda text, name: F.when(~is_blank(text), require_number(text, name)),
     )
-    numbers = {}
-    for name in names:
-        text = F.col(quoted(name))
-        number = text.cast("long") if name == key else require_number(text, name)
-        numbers[name] = F.when(~is_blank(text), number)
-    return computed_once(reader.csv(path), numbers)
+    columns = [
+        f"bigint({quoted(name)})" if name == key else f"_numbers[{place}]"
+        for place, name in enumerate(names)
+    ]
+    return computed_once(texts, "_numbers", numbers).selectExpr(*columns).toDF(*names)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a table to a new folder as quoted CSV, with a header on every part."""
-    rows.write.options(**{**_TSV, "sep": ",", "header": True}).csv(folder)
+    rows.write.options(**_QUOTING, **_KEEP_PADDING, header=True).csv(folder)
 
 
 def write_tsv(rows: DataFrame, folder: str) -> None:
-    """Write tab-separated text without a header, replacing earlier output."""
+    r"""Write headerless tab-separated text with ``\N`` for null, replacing earlier output."""
     replacing_writer(rows, folder).format("csv").options(**_TSV).save()
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: str | T.StructType) -> DataFrame:
     """Read what :func:`write_tsv` wrote. Doubles and nulls come back exactly."""
-    return spark.read.schema(schema).options(**_TSV).csv(folder)
+    return spark.read.load(folder, "csv", schema, **_TSV, mode="FAILFAST")
 
 
 def write_predictions(
@@ -115,11 +142,6 @@ def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _positional_options(multi_line: bool) -> dict[str, str | bool]:
-    # Left to guess the line end, the parser could pick up a CR from inside a quoted field.
-    return {**_QUOTING, "multiLine": multi_line, "lineSep": "\n"}
-
-
 def _fields_up_to(index: int) -> T.StructType:
     return _text_columns([*(f"_c{position}" for position in range(index)), "value"])
 

@@ -17,16 +17,16 @@ class StoragePath:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
-    def contains(self, other: "StoragePath") -> bool:
-        """Whether ``other`` is this path or lies below it."""
-        return f"{other}/".startswith(f"{str(self).rstrip('/')}/")
-
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is absent."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """The existing paths that this one stands for if it is read as a glob."""
+        return [entry.getPath().toString() for entry in self._store.globStatus(self._path) or []]
+
     def usage(self) -> tuple[int, int]:
         """The number of files at or below this path, and their total size in bytes."""
         summary = self._store.getContentSummary(self._path)

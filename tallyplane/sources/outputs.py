@@ -23,9 +23,13 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Fail if the output folder is, holds, or lies within one of the inputs."""
-    target = StoragePath(spark, output)
+    """Fail if the output folder is, holds, or lies within one of the input paths or globs."""
+    target = str(StoragePath(spark, output))
     for location in inputs:
-        source = StoragePath(spark, location)
-        if target.contains(source) or source.contains(target):
+        sources = StoragePath(spark, location).matches()
+        if any(_holds(target, source) or _holds(source, target) for source in sources):
             raise ValueError(f"the output {output} overlaps the input {location}")
+
+
+def _holds(folder: str, path: str) -> bool:
+    return f"{path}/".startswith(f"{folder.rstrip('/')}/")

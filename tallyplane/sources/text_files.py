@@ -35,7 +35,8 @@ def write_text_files(
     folders = [*within, FILE_NAME]
     if repeat_header:
         lines = _with_headers(lines)
-    ordered = lines.repartitionByRange(*folders, "line_id").sortWithinPartitions(*folders, "line_id")
+    order = [*folders, "line_id"]
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     text = F.col("line")
     if repeat_header:
         # Only the first row of a task can continue a file that another task began.
@@ -49,7 +50,8 @@ def concatenate_files(lines: DataFrame, name: str) -> DataFrame:
     """Join files with a header into one file in ``line_id`` order, keeping the first header."""
     first_line = lines.agg(F.min("line_id")).scalar()
     wanted = (F.col("line_id") != F.col("_header_id")) | (F.col("line_id") == first_line)
-    return _with_headers(lines).where(wanted).select(F.lit(name).alias(FILE_NAME), "line_id", "line")
+    kept = _with_headers(lines).where(wanted)
+    return kept.select(F.lit(name).alias(FILE_NAME), "line_id", "line")
 
 
 def scan_text(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:

@@ -17,7 +17,10 @@ _DELIVERY = "delivery"
 
 @dataclass(frozen=True)
 class Replay:
-    """Deliveries that wait in scratch storage until they are moved into ``inbox``, one by one."""
+    """Deliveries that wait in scratch storage until they are moved into ``inbox``, one by one.
+
+    Without any rows there is one empty delivery, so that the job still stores a result.
+    """
 
     spark: SparkSession
     folder: str
@@ -29,14 +32,18 @@ class Replay:
         replay = cls._empty(rows.sparkSession, deliveries)
         dealt = rows.withColumn(_DELIVERY, replay._delivery_of(key))
         dealt.write.partitionBy(_DELIVERY).parquet(replay._waiting)
+        if replay._has_nothing():
+            rows.write.parquet(str(replay._delivery(0)))
         return replay
 
     @classmethod
     def of_files(cls, lines: DataFrame, deliveries: int = 3) -> "Replay":
-        """Deal a table of raw lines out as whole CSV files."""
+        """Deal a table of raw lines out as whole text files."""
         replay = cls._empty(lines.sparkSession, deliveries)
         dealt = lines.withColumn(_DELIVERY, replay._delivery_of(FILE_NAME))
-        write_text_files(dealt, replay._waiting, repeat_header=True, within=[_DELIVERY])
+        write_text_files(dealt, replay._waiting, within=[_DELIVERY])
+        if replay._has_nothing():
+            lines.select("line").write.text(str(replay._delivery(0)))
         return replay
 
     @property
@@ -78,7 +85,23 @@ class Replay:
         finally:
             query.stop()
 
+    def _delivery(self, number: int) -> StoragePath:
+        return StoragePath(self.spark, f"{self._waiting}/{_DELIVERY}={number}")
+
+    def _has_nothing(self) -> bool:
+        return not any(self._delivery(number).exists() for number in range(self.deliveries))
+
     def _deliver(self, number: int) -> None:
-        delivery = StoragePath(self.spark, f"{self._waiting}/{_DELIVERY}={number}")
+        delivery = self._delivery(number)
         if delivery.exists():
             delivery.move_to(StoragePath(self.spark, f"{self.inbox}/{number}"))
+
+
+def replay_table(
+    rows: DataFrame, key: str, job: Callable[[DataFrame, str], DataStreamWriter]
+) -> str:
+    """Stream a whole table through ``job(stream, folder)``, and return the job's folder."""
+    replay = Replay.of_table(rows, key)
+    reader = rows.sparkSession.readStream.schema(rows.schema)
+    stream = reader.parquet(replay.inbox, recursiveFileLookup=True)
+    return replay.run(lambda folder: job(stream, folder))

@@ -36,6 +36,6 @@ def watch_probes(
     return with_progress(vectors, folder).foreachBatch(on_batch)
 
 
-def read_output(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows that a job of this module has appended."""
-    return spark.read.parquet(f"{folder}/output")
+def read_output(spark: SparkSession, folder: str, columns: str) -> DataFrame:
+    """These typed columns of all rows that a job of this module has appended, if any."""
+    return spark.read.schema(columns).parquet(f"{folder}/output")

@@ -22,7 +22,9 @@ def update_result(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         table = _result_table(batch.sparkSession, folder)
-        table.apply(f"batch-{number}", lambda stored: update(stored, batch, number))
+        if not table.apply(f"batch-{number}", lambda stored: update(stored, batch, number)):
+            # The result is there already, but only running the batch advances the stream's state.
+            batch.write.format("noop").mode("append").save()
 
     return with_progress(stream, folder).outputMode(mode).foreachBatch(on_batch)
 

@@ -2,23 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyplane.functions.text import LITERAL_TERMS, Tokenizer
 from tallyplane.operators.charts import top_tags
-from tallyplane.operators.moments import add_moments, column_variance, partial_moments
-from tallyplane.sources.outputs import replacing_writer
+from tallyplane.operators.moments import column_variance, partial_moments
+from tallyplane.operators.upsert import keep_best
 from tallyplane.streaming.sinks import replace_result, update_result
 
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
-
 
 def running_moments(values: DataFrame, column: str, folder: str) -> DataStreamWriter:
     """Keep the count, mean and variance of everything that has arrived."""
@@ -51,40 +44,20 @@ def with_idf(counts: DataFrame) -> DataFrame:
     return counts.where("term IS NOT NULL").withColumn("idf", F.log(documents / F.col("doc_freq")))
 
 
-def row_digest(schema: T.StructType) -> Column:
-    """A SHA-256 over these columns that is equal for equal rows, null equalling null."""
-    # Adding zero turns -0.0 into 0.0, which is equal to it but would be written differently.
-    values = [
-        (F.col(field.name) + 0.0).alias(field.name)
-        if isinstance(field.dataType, T.DoubleType | T.FloatType)
-        else F.col(field.name)
-        for field in schema
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), _EXACT_TIMES), 256))
-
-
 def daily_moments(
-    events: DataFrame, column: str, day: str, by: Sequence[str], digest: str, folder: str
+    events: DataFrame, column: str, day: str, by: Sequence[str], event_id: str, folder: str
 ) -> DataStreamWriter:
-    """Keep a summary per ``day`` and group, counting events with the same ``digest`` once.
+    """Keep a summary per ``day`` and group, counting events with the same ``event_id`` once.
 
-    A row may come, or come again, any time later, so no watermark could bound a state store.
-    Instead each batch's distinct events are kept as Parquet, and a later batch is checked against
-    those within its own range of days. Only new events are merged into the stored summaries.
+    A row may come, or come again, any time later, so there is no watermark and the state holds
+    every id. Keep ids short and run the job with :data:`tallyplane.settings.STATE_ON_DISK`.
     """
     keys = [day, *by]
-    seen_path = f"{folder}/seen"
+    dated = events.where(F.col(day).isNotNull()).select(event_id, *keys, column)
+    summaries = partial_moments(dated.dropDuplicates([event_id]), column, keys)
 
-    def add_batch(stored: DataFrame | None, batch: DataFrame, number: int) -> DataFrame:
-        distinct = batch.distinct().sortWithinPartitions(day)
-        replacing_writer(distinct, f"{seen_path}/batch={number}").format("parquet").save()
-        seen = batch.sparkSession.read.schema(batch.schema).parquet(seen_path)
-        arrived = seen.where(F.col("batch") == number)
-        if stored is not None:
-            first_day, last_day = arrived.agg(F.min(day), F.max(day)).first()
-            earlier = seen.where((F.col("batch") < number) & F.col(day).between(first_day, last_day))
-            arrived = arrived.join(earlier.select(digest), digest, "left_anti")
-        return add_moments(stored, partial_moments(arrived, column, keys), keys)
-
-    dated = events.where(F.col(day).isNotNull()).select(digest, *keys, column)
-    return update_result(dated, folder, add_batch)
+    def update_days(stored: DataFrame | None, changed: DataFrame, number: int) -> DataFrame:
+        # Counts only grow, so the summary of more values is the newer one.
+        return keep_best(stored, changed, keys, [F.desc("n")])
+
+    return update_result(summaries, folder, update_days, "update")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyplane.functions.text import quoted
 from tallyplane.sources.filesystem import StoragePath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -65,7 +66,7 @@ def measure(rows: DataFrame, **totals: Column) -> Measured:
 
 def row_bytes(schema: T.StructType) -> Column:
     """The approximate size in memory of a row with this schema."""
-    return _sum([_value_bytes(F.col(field.name), field.dataType) for field in schema])
+    return _sum([_value_bytes(F.col(quoted(field.name)), field.dataType) for field in schema])
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
