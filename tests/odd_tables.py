@@ -29,10 +29,11 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "array<double>": pa.list_(pa.float64()),
 }
-ODD_PRICES = ["", " ", "n/a", "$5", "1,200", " 7 ", "+8", "-3", "0", ".5", "5.", "1e2", "1d", "0x1p3"]
-ODD_PRICES += [None, "\t4", "4\n", "١٢", "1_0", "- 1", "."]
+ODD_PRICES = ["", " ", "n/a", "$5", "1,200", " 7 ", "+8", "-3", "0", ".5", "5.", "1e2"]
+ODD_PRICES += [None, "1d", "0x1p3", "\t4", "4\n", "١٢", "1_0", "- 1", "."]
 NOT_FINITE_PRICES = ["NaN", "-nan", "inf", "-Infinity", "1e999"]
 ODD_TEXTS = [None, "", " ", 'a "b", c', "back\\", '\\"', "#tag", " pad ", "é😀", "null", '"', "�"]
+BROKEN_LINES = ["two\nlines", "cr\r\nlf", "cr\ronly", "gap\n\nhere"]
 FILE_NAMES = ["007", "7", "a b+c%20.csv", "_hidden.csv", "é=1.csv.gz"]
 
 
@@ -88,7 +89,8 @@ def _mostly(rng: random.Random, usual, odd: list, share: float = 0.15):
 
 
 def _moment(rng: random.Random) -> datetime | None:
-    usual = datetime(2025, 2, 15) + timedelta(hours=rng.randrange(500), microseconds=rng.randrange(2))
+    offset = timedelta(hours=rng.randrange(500), microseconds=rng.randrange(2))
+    usual = datetime(2025, 2, 15) + offset
     return _mostly(rng, usual, [None, datetime(2025, 3, 1), datetime(2024, 12, 31, 23, 59, 59)])
 
 
@@ -97,7 +99,7 @@ def _listing(rng: random.Random, more_prices: list) -> tuple:
     price = _mostly(rng, rng.randrange(40, 80) * (3 if room == "whole home" else 1), [90_000], 0.02)
     return (
         _mostly(rng, FIRST_ID + rng.randrange(90), [-1], 0.3),
-        _mostly(rng, "flat", [*ODD_TEXTS, "two\nlines", "cr\r\nlf", "cr\ronly", "gap\n\nhere"], 0.4),
+        _mostly(rng, "flat", ODD_TEXTS + BROKEN_LINES, 0.4),
         _mostly(rng, rng.randrange(40), [None, 7, 7], 0.5),
         rng.choice(ODD_TEXTS),
         rng.choice(["north", "North", "north ", "", None]),

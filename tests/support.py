@@ -1,8 +1,11 @@
 """Helpers to build small inputs and compare results."""
 
+import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -44,6 +47,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert expected, "an empty result would prove nothing"
     assert frame.columns == columns
     assert_rows(frame, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
 
 
 def assert_rows(
@@ -57,10 +61,24 @@ def assert_rows(
     assert len(found) == len(wanted)
 
 
-def final_plan(frame: DataFrame) -> str:
-    """The physical plan as it was executed."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with the details of every step."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def write_files(folder: Path, contents: Mapping[str, str]) -> str:
+    """Write texts byte for byte into a folder, under the given relative paths."""
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def text_of_parts(folder: Path) -> str:
+    """The part files of a job's output, joined in the order of their names."""
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
 
 
 def _sort_key(row: tuple) -> tuple:

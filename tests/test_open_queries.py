@@ -15,8 +15,9 @@ from tests.support import assert_rows, run_sql, table_rows
 
 def _vectors(data_dir):
     rows = table_rows(data_dir, "feature_vectors")
-    usable = {row["vector_id"]: row["features"] for row in rows if brute.usable(row["features"], 64)}
-    return sorted(usable), np.array([usable[key] for key in sorted(usable)])
+    features = {row["vector_id"]: row["features"] for row in rows}
+    usable = [key for key in sorted(features) if brute.usable(features[key], 64)]
+    return usable, np.array([features[key] for key in usable])
 
 
 def _review_matrix(data_dir, size, drop_empty):

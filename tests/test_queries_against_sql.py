@@ -26,6 +26,7 @@ STATEMENTS = {
     exports.price_mean_job: exports_sql.MEAN_PRICE,
     exports.price_variance_job: exports_sql.PRICE_VARIANCES,
     exports.price_file_summaries: exports_sql.PRICE_SUMMARY_PER_FILE,
+    exports.price_moments_by_header: exports_sql.EXPORT_PRICE_MOMENTS,
     exports.listings_csv_ingest: exports_sql.WELL_FORMED_RECORDS,
     exports.file_head_and_tail: exports_sql.FILE_ENDS,
     exports.text_folder_copy: exports_sql.NUMBERED_LINES,
@@ -76,11 +77,12 @@ STATEMENTS = {
     vectors.exact_cosine_neighbors: vectors_sql.NEAREST_VECTORS_PER_PROBE,
     vectors.vector_norms_and_distances: vectors_sql.DISTANCES_TO_FIRST_PROBE,
     vectors.lsh_hash_agreement: vectors_sql.DISTANCE_BY_HASH_AGREEMENT,
+    vectors.lsh_neighbor_agreement: vectors_sql.AGREEMENT_WITH_TRUE_NEIGHBORS,
     vectors.lsh_recall_by_tables: vectors_sql.RECALL_PER_TABLE_COUNT,
     vectors.lsh_bucket_profile: vectors_sql.BUCKET_SIZES_PER_TABLE,
     vectors.lsh_index_append: vectors_sql.OLD_MATCH_PER_NEW_VECTOR,
     vectors.vector_label_from_neighbors: vectors_sql.MEAN_LABEL_OF_NEIGHBORS,
-    streams.stream_price_moments: streams_sql.EXPORT_PRICE_MOMENTS,
+    streams.stream_price_moments: exports_sql.EXPORT_PRICE_MOMENTS,
     streams.stream_daily_price_windows: streams_sql.DAILY_MOMENTS_WITHOUT_REDELIVERIES,
     streams.stream_top_tags: streams_sql.TEN_MOST_USED_TAGS,
     streams.stream_term_idf: streams_sql.IDF_OF_ALL_TERMS,

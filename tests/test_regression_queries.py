@@ -53,10 +53,8 @@ def _applicant_scores(data_dir):
 
 
 def _point_scores(data_dir, model):
-    return [
-        (row["point_id"], model @ [*row["features"], 1] if brute.usable(row["features"], 3) else None)
-        for row in table_rows(data_dir, "training_points")
-    ]
+    points = [(row["point_id"], row["features"]) for row in table_rows(data_dir, "training_points")]
+    return [(key, model @ [*x, 1] if brute.usable(x, 3) else None) for key, x in points]
 
 
 def test_train_and_score_job(spark, data_dir):
@@ -192,7 +190,8 @@ def test_term_weights(spark, data_dir):
 
 
 def _is_training_review(row):
-    return (row["posted_at"] or datetime.max) < datetime(2025, 3, 1) and row["rating"] in range(1, 6)
+    is_past = (row["posted_at"] or datetime.max) < datetime(2025, 3, 1)
+    return is_past and row["rating"] in range(1, 6)
 
 
 def test_every_other_review_gets_a_rating_that_follows_its_text(spark, data_dir):
@@ -232,7 +231,8 @@ def test_every_later_price_gets_a_finite_prediction(spark, data_dir):
 
 
 def test_price_model_beats_the_mean_and_ignores_later_prices(spark, sample_dir, tmp_path):
-    earlier = [row for row in _positive_prices(sample_dir) if row["delivered_on"] < date(2025, 3, 1)]
+    priced = _positive_prices(sample_dir)
+    earlier = [row for row in priced if row["delivered_on"] < date(2025, 3, 1)]
     mean = np.mean([math.log(row["price"]) for row in earlier])
     found = price_models.listing_price_regression(spark, sample_dir).collect()
     error = sum(abs(row.prediction - row.log_price) for row in found)
