@@ -96,7 +96,7 @@ def _print_queries() -> None:
 
 
 def _layout(args: argparse.Namespace) -> CsvFormat:
-    return CsvFormat(args.sep, multi_line=not args.single_line)
+    return CsvFormat(args.sep, not args.single_line, args.strict_quotes)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -119,6 +119,11 @@ def build_parser() -> argparse.ArgumentParser:
             action="store_true",
             help="no field holds a line break, so several tasks can share a large file",
         )
+        options.add_argument(
+            "--strict-quotes",
+            action="store_true",
+            help="quotes follow RFC 4180, so tasks can share a large file despite line breaks",
+        )
         return options
 
     for name, command in [("mean", _mean), ("variance", _variance), ("summaries", _summaries)]:

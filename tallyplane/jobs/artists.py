@@ -12,7 +12,7 @@ from tallyplane.operators.ranking import first_per_group
 from tallyplane.operators.upsert import replace_rows
 from tallyplane.sources.csv_files import MALFORMED, SINGLE_LINE_CSV, scan_csv
 from tallyplane.sources.delimited import create_delimited_table, load_table, typed
-from tallyplane.sources.file_order import scan_order, with_scan_place
+from tallyplane.sources.file_order import scan_order
 from tallyplane.sources.snapshots import SnapshotTable
 from tallyplane.sources.tables import SCHEMAS
 
@@ -57,7 +57,7 @@ def merge_dump(
     schema = T.StructType.fromDDL(SCHEMAS["artists"])
 
     def merged(stored: DataFrame | None) -> DataFrame:
-        records = with_scan_place(scan_csv(spark, dump, SINGLE_LINE_CSV, schema.names))
+        records = scan_csv(spark, dump, SINGLE_LINE_CSV, schema.names, places=True)
         valid = F.col(MALFORMED).isNull() & F.col("mbid").isNotNull()
         accepted = store_sorted_out(records, valid, staging).accepted
         last_first = [key.desc() for key in scan_order()]

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplane.functions.text import quoted
+from tallyplane.operators.ranking import with_row_id
 from tallyplane.operators.term_matrices import tfidf_matrix
 from tallyplane.sources.csv_files import ANY_CSV, CsvFormat, scan_csv
-from tallyplane.sources.file_order import number_in_file_order
+from tallyplane.sources.file_order import SCAN_PLACE, scan_order
 
 
 def csv_tfidf_matrix(
     spark: SparkSession, source: str, text: str, vocab_size: int = 100, layout: CsvFormat = ANY_CSV
 ) -> DataFrame:
     """The document-by-term matrix of a named column; ``doc_id`` numbers the records from 0."""
-    texts = scan_csv(spark, source, layout).select(F.col(quoted(text)).alias("text"))
-    docs = number_in_file_order(texts).frame.withColumnRenamed("pos", "doc_id")
+    records = scan_csv(spark, source, layout, places=True)
+    texts = records.select(F.col(quoted(text)).alias("text"), *SCAN_PLACE)
+    docs = with_row_id(texts, "doc_id", scan_order())
     return tfidf_matrix(docs, "doc_id", "text", vocab_size)

@@ -22,7 +22,7 @@ from tallyplane.plans.staging import export_files, new_path
 from tallyplane.sources.delimited import scratch_table
 from tallyplane.sources.snapshots import SnapshotTable
 from tallyplane.sources.tables import SCHEMAS, read_table
-from tallyplane.sources.text_files import concatenate_files, write_text_files
+from tallyplane.sources.text_files import write_joined_files
 
 
 def artists_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,7 @@ def artists_dump_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table.apply("base", lambda _: first_per_group(_artists(spark, data_dir), ["mbid"], most_heard))
 
     dump = new_path(spark, "dump")
-    lines = concatenate_files(read_table(spark, data_dir, "artist_lines"), "artists.csv")
-    write_text_files(lines, dump, repeat_header=True)
+    write_joined_files(read_table(spark, data_dir, "artist_lines"), dump)
     merge_dump(spark, dump, table, "dump", new_path(spark, "dump_records"))
     return table.read().select("mbid", ARTIST, LISTENERS, SCROBBLES, "outcome")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,14 @@ from tallyplane.functions.numbers import is_blank, require_number, to_number
 from tallyplane.functions.text import quoted
 from tallyplane.operators.ranking import Order
 from tallyplane.operators.reshape import computed_once
-from tallyplane.sources.file_order import FILE_NAME, number_in_file_order, with_file_name
+from tallyplane.sources.csv_records import scan_records
+from tallyplane.sources.file_order import (
+    FILE_NAME,
+    SCAN_PLACE,
+    number_in_file_order,
+    with_file_name,
+    with_scan_place,
+)
 from tallyplane.sources.outputs import replacing_writer
 from tallyplane.sources.text_files import scan_text
 
@@ -27,13 +35,14 @@ _TSV = {**_QUOTING, **_KEEP_PADDING, "sep": "\t", "nullValue": r"\N"}
 class CsvFormat:
     """How records are laid out in a file.
 
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file or part;
-    turn it off for large files that have none. Without a ``line_end``, each file's first line
-    break decides between LF and CRLF.
+    ``multi_line`` allows line breaks inside quotes, at the price of one task per file or part. For
+    a large file, either turn it off or promise ``strict_quotes``: that quotes occur only as RFC
+    4180 allows. Without a ``line_end``, each file's first line break decides between LF and CRLF.
     """
 
     sep: str = ","
     multi_line: bool = True
+    strict_quotes: bool = False
     line_end: str | None = None
 
     def options(self) -> dict[str, str | bool]:
@@ -55,17 +64,21 @@ def header_names(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, layout: CsvFormat = ANY_CSV, names: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    layout: CsvFormat = ANY_CSV,
+    names: Sequence[str] = (),
+    places: bool = False,
 ) -> DataFrame:
-    """Read CSV files with a header as text columns, plus ``file_name`` and ``malformed_record``.
+    """Read CSV files with a header as text columns, plus ``malformed_record`` and ``file_name``.
 
     Columns are named by the header unless ``names`` is given, and an empty field is null.
     ``malformed_record`` holds the raw text of a record with too few or too many fields, and is
-    null otherwise.
+    null otherwise. With ``places``, the columns that tell the stored order come along.
     """
-    options = dict(layout.options(), header=True, columnNameOfCorruptRecord=MALFORMED)
-    schema = _text_columns([*(names or header_names(spark, path, layout.sep)), MALFORMED])
-    return with_file_name(lambda s: spark.read.load(path, "csv", s, **options), schema)
+    columns = [*(names or header_names(spark, path, layout.sep)), MALFORMED]
+    records = _scan_fields(spark, path, _text_columns(columns), layout, header=True)
+    return records if places else records.drop(*SCAN_PLACE)
 
 
 def scan_csv_column(
@@ -75,8 +88,7 @@ def scan_csv_column(
 
     Headers arrive as data, and a record too short to have the field gives null.
     """
-    options, schema = layout.options(), _fields_up_to(index)
-    records = with_file_name(lambda s: spark.read.load(path, "csv", s, **options), schema)
+    records = _scan_fields(spark, path, _fields_up_to(index), layout, header=False)
     return records.select(FILE_NAME, "value")
 
 
@@ -142,6 +154,18 @@ def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _scan_fields(
+    spark: SparkSession, path: str, schema: T.StructType, layout: CsvFormat, header: bool
+) -> DataFrame:
+    options = dict(layout.options(), columnNameOfCorruptRecord=MALFORMED)
+    if layout.multi_line and layout.strict_quotes:
+        fields = F.from_csv("record", schema.toDDL(), options)
+        records = scan_records(spark, path, header).withColumn("fields", fields)
+        return records.select("fields.*", FILE_NAME, *SCAN_PLACE)
+    load = partial(spark.read.load, path, "csv", header=header, **options)
+    return with_scan_place(with_file_name(load, schema))
+
+
 def _fields_up_to(index: int) -> T.StructType:
     return _text_columns([*(f"_c{position}" for position in range(index)), "value"])
 

@@ -15,6 +15,8 @@ from tallyplane.operators.ranking import Numbered
 from tallyplane.workspace import measure
 
 FILE_NAME = "file_name"
+# A row's input split, as path and byte offset, and a number that rises within the split.
+SCAN_PLACE = ("_path", "_start", "_serial")
 
 
 def with_file_name(load: Callable[[T.StructType], DataFrame], schema: T.StructType) -> DataFrame:
@@ -34,7 +36,7 @@ def path_order(path: Column) -> Column:
 
 
 def with_scan_place(scan: DataFrame) -> DataFrame:
-    """Add ``_path``, ``_start`` and ``_serial``: the row's input split and its turn within it."""
+    """Add the ``SCAN_PLACE`` columns to a file scan."""
     return scan.withColumns(
         {
             "_path": F.col("_metadata.file_path"),
@@ -66,7 +68,7 @@ def number_in_file_order(scan: DataFrame, per_file: bool = False) -> Numbered:
     )
     numbered = join_per_key(stored.frame, splits, ["_path", "_start"], weight="_rows")
     numbered = numbered.withColumn("pos", F.col("_serial") + F.col("_shift"))
-    return Numbered(numbered.drop("_path", "_start", "_serial", "_rows", "_shift"), stored.rows)
+    return Numbered(numbered.drop(*SCAN_PLACE, "_rows", "_shift"), stored.rows)
 
 
 def _decoded(name: Column) -> Column:

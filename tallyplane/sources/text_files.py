@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,21 +37,17 @@ def write_text_files(
         lines = _with_headers(lines)
     order = [*folders, "line_id"]
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    text = F.col("line")
-    if repeat_header:
-        # Only the first row of a task can continue a file that another task began.
-        opens_task = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
-        continues = opens_task & (F.col("line_id") != F.col("_header_id"))
-        text = F.when(continues, F.concat_ws("\n", "_header", text)).otherwise(text)
+    text = _headed_line() if repeat_header else F.col("line")
     _write_parts(ordered.select(*folders, text.alias("line")), folders, folder)
 
 
-def concatenate_files(lines: DataFrame, name: str) -> DataFrame:
-    """Join files with a header into one file in ``line_id`` order, keeping the first header."""
-    first_line = lines.agg(F.min("line_id")).scalar()
-    wanted = (F.col("line_id") != F.col("_header_id")) | (F.col("line_id") == first_line)
-    kept = _with_headers(lines).where(wanted)
-    return kept.select(F.lit(name).alias(FILE_NAME), "line_id", "line")
+def write_joined_files(lines: DataFrame, folder: str) -> None:
+    """Store the records of all files as one series of parts, each with a header.
+
+    Unlike :func:`write_text_files`, this keeps the order of ``line_id`` across files too.
+    """
+    records = _with_headers(lines).where("line_id != _header_id").orderBy("line_id")
+    _write_parts(records.select(_headed_line().alias("line")), [], folder)
 
 
 def scan_text(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
@@ -120,5 +116,12 @@ def _with_headers(lines: DataFrame) -> DataFrame:
     return join_per_key(lines, headers, [FILE_NAME], weight="_lines").drop("_lines")
 
 
+def _headed_line() -> Column:
+    """The line, behind its header if it is a task's first and continues a file begun elsewhere."""
+    opens_task = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    continues = opens_task & (F.col("line_id") != F.col("_header_id"))
+    return F.when(continues, F.concat_ws("\n", "_header", "line")).otherwise(F.col("line"))
+
+
 def _write_parts(lines: DataFrame, folders: Sequence[str], path: str) -> None:
     lines.write.partitionBy(*folders).option("maxRecordsPerFile", 0).text(path)

@@ -1,5 +1,7 @@
 """Readers and writers on real files. The damaged records are made up for the tests."""
 
+import csv
+import io
 import math
 
 import pytest
@@ -7,33 +9,50 @@ from pyspark.sql import functions as F
 
 from tallyplane.jobs.csv_ingest import ingest_csv
 from tallyplane.jobs.csv_statistics import mean_job
+from tallyplane.operators.ranking import with_row_id
 from tallyplane.sources import csv_files, delimited, text_files
-from tallyplane.sources.file_order import path_order
+from tallyplane.sources.csv_files import ANY_CSV, SINGLE_LINE_CSV, CsvFormat
+from tallyplane.sources.file_order import SCAN_PLACE, path_order, scan_order
 from tallyplane.sources.tables import small_table
 from tests.support import assert_rows, text_of_parts, write_files
 
 LINES = "file_name string, line_id bigint, line string"
+STRICT_CSV = CsvFormat(strict_quotes=True)
 
 
-def test_ingest_follows_quotes_and_quarantines_the_wrong_length(spark, tmp_path):
+@pytest.mark.parametrize("layout", [ANY_CSV, STRICT_CSV])
+def test_ingest_follows_quotes_and_quarantines_the_wrong_length(spark, tmp_path, layout):
     text = 'id,name\n1,"a, ""b""\nc\\"\n\n2\n3,x,y\n4,\n'
     source = write_files(tmp_path / "in", {"a b+c.csv": text})
-    accepted, quarantined = ingest_csv(spark, source, str(tmp_path / "out"))
+    accepted, quarantined = ingest_csv(spark, source, str(tmp_path / "out"), layout)
     assert_rows(accepted, [("1", 'a, "b"\nc\\', "a b+c.csv"), ("4", None, "a b+c.csv")])
     found = quarantined.select("file_name", csv_files.MALFORMED)
     assert_rows(found, [("a b+c.csv", "2"), ("a b+c.csv", "3,x,y")])
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_field_by_position(spark, tmp_path, line_end, multi_line):
+@pytest.mark.parametrize("layout", [ANY_CSV, SINGLE_LINE_CSV, STRICT_CSV])
+def test_a_field_by_position(spark, tmp_path, line_end, layout):
     records = ["id,price", '"a,b",10', "short", "c, 20 ,extra", 'd,"30"', ""]
     source = write_files(tmp_path, {"a.csv": line_end.join(records)})
-    layout = csv_files.CsvFormat(multi_line=multi_line)
     found = csv_files.scan_csv_column(spark, source, 1, layout).select("value")
     assert_rows(found, [("price",), ("10",), (None,), (" 20 ",), ("30",)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_with_line_breaks_may_straddle_input_splits(cramped, tmp_path, line_end):
+    notes = ["plain", "two\nlines", '"\n"\n', "a\r\n\nb,c", 'say "hi"']
+    rows = [(str(n), notes[n % 5], notes[n % 3]) for n in range(600)]
+    rows[300] = ("300", "a field longer than a whole split\n" * 300, "end")
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([("id", "first note", "last"), *rows])
+    source = write_files(tmp_path, {"big.csv": text.getvalue()})
+    records = csv_files.scan_csv(cramped, source, STRICT_CSV, places=True)
+    assert records.select(*SCAN_PLACE[:2]).distinct().count() > 5
+    expected = [(*row, None, "big.csv", number) for number, row in enumerate(rows)]
+    assert_rows(with_row_id(records, "pos", scan_order()).drop(*SCAN_PLACE), expected)
+
+
 def test_numeric_csv_allows_gaps_and_odd_headers(spark, tmp_path):
     text = f"id,GRE Score,a.b \r\n{2**62 + 1},1.5,\r\n2,NaN,-inf\r\n"
     found = csv_files.scan_numeric_csv(spark, write_files(tmp_path, {"a.csv": text}), key="id")

@@ -6,9 +6,11 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyplane.plans import admissions, descent, price_models, reviews, streams, vectors
 from tallyplane.plans.prices_sql import WITH_PRICED
+from tallyplane.sources.tables import read_table
 from tests import brute_force as brute
 from tests.odd_tables import write_table
 from tests.support import assert_rows, run_sql, table_rows
@@ -157,11 +159,11 @@ def test_wide_least_squares(spark, data_dir):
     assert_rows(vectors.vector_ols_fit(spark, data_dir), expected)
 
 
-def test_wide_descent_resumed(spark, sample_dir):
-    x, y = _wide_points(sample_dir)
+def test_wide_descent_resumed(spark, data_dir):
+    x, y = _wide_points(data_dir)
     paused, finished = (brute.descent(x, y, steps, 0.05) for steps in (15, 40))
     expected = zip(range(65), paused, finished, strict=True)
-    assert_rows(vectors.gd_wide_fit_resumed(spark, sample_dir), expected)
+    assert_rows(vectors.gd_wide_fit_resumed(spark, data_dir), expected)
 
 
 def test_streamed_least_squares_equals_the_fit_at_rest(spark, data_dir):
@@ -179,6 +181,20 @@ def test_online_descent_approaches_least_squares(spark, sample_dir):
     assert model.mse_after <= model.mse_before
 
 
+def test_online_descent_steps_through_each_delivery_in_turn(spark, odd_dir):
+    dealt = read_table(spark, odd_dir, "training_points").withColumn(
+        "delivery", F.pmod(F.xxhash64("point_id"), 3)
+    )
+    rows, model = dealt.collect(), np.zeros(4)
+    for delivery in range(3):
+        arrived = [row for row in rows if row.delivery == delivery]
+        _, x, y = brute.labelled_points(arrived, "point_id", 3)
+        before, model = model, brute.descent(x, y, 100, 0.5, model)
+    errors = [((brute.with_ones(x) @ at - y) ** 2).mean() for at in (before, model)]
+    expected = (3, len(_points(odd_dir)[1]), *model, *errors)
+    assert_rows(streams.stream_gd_online_updates(spark, odd_dir), [expected])
+
+
 def test_term_weights(spark, data_dir):
     rows = table_rows(data_dir, "reviews")
     terms, matrix = brute.tfidf_matrix([row["review"] for row in rows], 5000, drop_empty=True)
