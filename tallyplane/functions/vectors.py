@@ -4,6 +4,7 @@ An operand is a column name or a constant sequence. When the length is known and
 product is written out term by term: Spark compiles that, whereas it interprets array lambdas.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
@@ -55,15 +56,16 @@ def sparse_dot(a: str, b: str) -> Column:
     return F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
 
 
-def vector_norm(a: Vector, size: int | None = None) -> Column:
+def vector_norm(a: Vector) -> Column:
     """The Euclidean norm."""
-    return F.sqrt(vector_dot(a, a, size))
+    if not isinstance(a, str):
+        return F.lit(math.hypot(*a))
+    return F.expr(f"sqrt(aggregate({quoted(a)}, 0D, (total, x) -> total + double(x) * x))")
 
 
 def cosine_distance(a: Vector, b: Vector, size: int | None = None) -> Column:
     """One minus the cosine of the angle between two vectors; see :func:`distance_from`."""
-    size = size or _constant_size(a, b)
-    return distance_from(vector_dot(a, b, size), vector_norm(a, size) * vector_norm(b, size))
+    return distance_from(vector_dot(a, b, size), vector_norm(a) * vector_norm(b))
 
 
 def distance_from(dot: Column, norms: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyplane.functions.vectors import as_doubles
+from tallyplane.functions.vectors import as_doubles, is_usable
 from tallyplane.ml.stages import SavedStage, param
 from tallyplane.operators import hashing, similarity
 from tallyplane.operators.features import usual_width
@@ -103,7 +103,9 @@ class HyperplaneLSHModel(_Columns, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self.transformSchema(dataset.schema)
         vectors = dataset.withColumn("_vector", as_doubles(dataset.schema, self.getInputCol()))
-        hashes = hashing.bucket_keys("_vector", self.getPlanes())
+        planes = self.getPlanes()
+        usable = F.when(is_usable("_vector", planes.shape[2]), F.col("_vector"))
+        hashes = hashing.bucket_keys(usable, planes)
         return vectors.withColumn(self.getOutputCol(), hashes).drop("_vector")
 
 

@@ -84,8 +84,8 @@ def checked_planes(planes: object) -> np.ndarray:
     return array
 
 
-def bucket_keys(column: str, planes: np.ndarray) -> Column:
-    """A vector's key in every table; null unless the vector is usable."""
+def bucket_keys(vector: Column | str, planes: np.ndarray) -> Column:
+    """A usable vector's key in every table; null for null."""
 
     @F.arrow_udf("array<bigint>")
     def hash_vectors(vectors: pa.Array) -> pa.Array:
@@ -95,7 +95,7 @@ def bucket_keys(column: str, planes: np.ndarray) -> Column:
             keys[present] = Block(to_matrix(vectors.drop_null())).buckets(planes)
         return to_lists(keys, absent=~present)
 
-    return hash_vectors(F.when(is_usable(column, planes.shape[2]), F.col(column)))
+    return hash_vectors(vector)
 
 
 def with_buckets(vectors: DataFrame, planes: np.ndarray) -> DataFrame:

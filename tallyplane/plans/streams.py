@@ -18,9 +18,10 @@ from tallyplane.plans.staging import new_path
 from tallyplane.plans.vector_inputs import given_model, usable_probes, usable_vectors
 from tallyplane.settings import STATE_ON_DISK, session_defaults
 from tallyplane.sources.csv_files import LF_CSV, stream_csv_column
-from tallyplane.sources.tables import read_spread, read_table
+from tallyplane.sources.filesystem import StoragePath
+from tallyplane.sources.tables import SCHEMAS, read_spread, read_table, table_path
 from tallyplane.streaming import learning, scoring, statistics
-from tallyplane.streaming.replay import Replay, replay_table
+from tallyplane.streaming.replay import BATCHES, Job, feed_files, feed_in_place, feed_rows, replay
 from tallyplane.streaming.sinks import read_result
 
 _COEFFICIENTS = [
@@ -30,11 +31,14 @@ _COEFFICIENTS = [
 
 def stream_price_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count, mean and variance of prices, once all CSV exports have landed."""
-    replay = Replay.of_files(read_table(spark, data_dir, "listing_lines"))
-    fields = stream_csv_column(spark, replay.inbox, PRICE_FIELD, LF_CSV)
-    prices = fields.select(to_number(F.col("value")).alias("price"))
-    folder = replay.run(lambda folder: statistics.running_moments(prices, "price", folder))
-    return read_result(spark, folder)
+
+    def job(fields: DataFrame, folder: str) -> DataStreamWriter:
+        prices = fields.select(to_number(F.col("value")).alias("price"))
+        return statistics.running_moments(prices, "price", folder)
+
+    lines = read_table(spark, data_dir, "listing_lines")
+    feed = feed_files(lines, lambda inbox: stream_csv_column(spark, inbox, PRICE_FIELD, LF_CSV))
+    return read_result(spark, replay(spark, feed, job))
 
 
 def stream_daily_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +51,7 @@ def stream_daily_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         return statistics.daily_moments(priced, "price", "seen_on", ["room_type"], "digest", folder)
 
     with session_defaults(spark, STATE_ON_DISK):
-        folder = replay_table(read_table(spark, data_dir, "listings"), "delivered_on", job)
-    return read_result(spark, folder)
+        return read_result(spark, _replay(spark, data_dir, "listings", "delivered_on", job))
 
 
 def stream_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ def stream_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(artists: DataFrame, folder: str) -> DataStreamWriter:
         return statistics.running_top_tags(artists, TAGS, 10, folder)
 
-    chart = read_result(spark, replay_table(read_table(spark, data_dir, "artists"), "mbid", job))
+    chart = read_result(spark, _replay(spark, data_dir, "artists", "mbid", job))
     placed = top_k(chart, highest_first("tag_cnt", "tag"), 10, "place")
     return placed.select("place", "tag", "tag_cnt")
 
@@ -68,7 +71,7 @@ def stream_term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(reviews: DataFrame, folder: str) -> DataStreamWriter:
         return statistics.running_document_frequency(reviews, "review", folder)
 
-    folder = replay_table(read_spread(spark, data_dir, "reviews"), "review_id", job)
+    folder = _replay(spark, data_dir, "reviews", "review_id", job)
     return statistics.with_idf(read_result(spark, folder))
 
 
@@ -78,12 +81,13 @@ def stream_applicant_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     training = assemble_features(read_table(spark, data_dir, "admissions"), admissions.FEATURES)
     estimator = LeastSquaresRegression(labelCol=admissions.LABEL, numFeatures=admissions.WIDTH)
     estimator.fit(training).save(path)
+    model = LinearModel.load(path)
 
     def job(applicants: DataFrame, folder: str) -> DataStreamWriter:
         assembled = assemble_features(applicants, admissions.FEATURES)
-        return scoring.score_stream(assembled, LinearModel.load(path), folder)
+        return scoring.score_stream(assembled.select("row_id", "features"), model, folder)
 
-    folder = replay_table(read_table(spark, data_dir, "applicants"), "row_id", job)
+    folder = _replay(spark, data_dir, "applicants", "row_id", job)
     output = scoring.read_output(spark, folder, "row_id bigint, prediction double, status string")
     return output.where("status = 'scored'").drop("status")
 
@@ -95,8 +99,8 @@ def stream_ols_refit(spark: SparkSession, data_dir: str) -> DataFrame:
         points = usable_points(rows, descent.WIDTH)
         return learning.running_least_squares(points, descent.WIDTH, folder)
 
-    folder = replay_table(read_table(spark, data_dir, "training_points"), "point_id", job)
-    return read_result(spark, folder).selectExpr("n", *_COEFFICIENTS)
+    model = read_result(spark, _replay(spark, data_dir, "training_points", "point_id", job))
+    return model.selectExpr("n", *_COEFFICIENTS)
 
 
 def stream_gd_online_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +110,9 @@ def stream_gd_online_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         points = usable_points(rows, descent.WIDTH)
         return learning.online_descent(points, descent.WIDTH, folder, step_size=0.5)
 
-    folder = replay_table(read_table(spark, data_dir, "training_points"), "point_id", job)
-    model = read_result(spark, folder)
+    # The model depends on the batches, so these follow the ids rather than the table's files.
+    feed = feed_rows(read_table(spark, data_dir, "training_points"), "point_id")
+    model = read_result(spark, replay(spark, feed, job))
     return model.selectExpr("batches", "n", *_COEFFICIENTS, "mse_before", "mse_after")
 
 
@@ -119,7 +124,15 @@ def stream_probe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(rows: DataFrame, folder: str) -> DataStreamWriter:
         return scoring.watch_probes(usable_vectors(rows), probes, planes, 0.2, folder)
 
-    folder = replay_table(read_table(spark, data_dir, "feature_vectors"), "vector_id", job)
+    folder = _replay(spark, data_dir, "feature_vectors", "vector_id", job)
     columns = "query_id bigint, match_id bigint, distance double"
     matches = scoring.read_output(spark, folder, columns)
     return matches.selectExpr("query_id AS probe_id", "match_id AS vector_id", "distance")
+
+
+def _replay(spark: SparkSession, data_dir: str, table: str, key: str, job: Job) -> str:
+    """Stream a whole table through a job. Only one with too few files for batches is copied."""
+    path = table_path(data_dir, table)
+    if StoragePath(spark, path).usage().files > BATCHES:
+        return replay(spark, feed_in_place(spark, path, SCHEMAS[table]), job)
+    return replay(spark, feed_rows(read_spread(spark, data_dir, table), key), job)

@@ -89,7 +89,7 @@ def vector_norms_and_distances(spark: SparkSession, data_dir: str) -> DataFrame:
         return small_table(spark, [], "vector_id bigint, norm double, dot double, distance double")
     products = _vectors(spark, data_dir).select(
         F.col("id").alias("vector_id"),
-        vector_norm("vector", DIMENSION).alias("norm"),
+        vector_norm("vector").alias("norm"),
         vector_dot("vector", key).alias("dot"),
     )
     distance = distance_from(F.col("dot"), F.col("norm") * vector_norm(key))

@@ -1,8 +1,15 @@
 """Folder operations on whatever file system Spark reads: local, HDFS or an object store."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    size: int
+
+
 class StoragePath:
     """A file or folder, resolved with the session's Hadoop configuration."""
 
@@ -27,10 +34,19 @@ class StoragePath:
         """The existing paths that this one stands for if it is read as a glob."""
         return [entry.getPath().toString() for entry in self._store.globStatus(self._path) or []]
 
-    def usage(self) -> tuple[int, int]:
+    def some_data_file(self) -> str:
+        """The name of any one file below this folder that Spark does not take for hidden."""
+        files = self._store.listFiles(self._path, True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+        raise FileNotFoundError(f"{self} holds no data files")
+
+    def usage(self) -> Usage:
         """The number of files at or below this path, and their total size in bytes."""
         summary = self._store.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def make_folder(self) -> None:
         self._store.mkdirs(self._path)

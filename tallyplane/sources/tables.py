@@ -43,19 +43,24 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _SMALLEST_TASK_BYTES = 256 * 2**10
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, be it one file or a folder of parts."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for heavy work per row on a table whose first column is unique.
+    """Like :func:`read_table`, for heavy work per row on a table whose first column is an id.
 
     A task reads at least one whole row group, so a table of a few row groups would leave cores
     idle and is shared out first. Any other table is returned as it is, without a shuffle.
     """
     table = read_table(spark, data_dir, name)
-    files, size = StoragePath(spark, f"{data_dir}/{name}.parquet").usage()
+    files, size = StoragePath(spark, table_path(data_dir, name)).usage()
     readers = max(files, size // _ROW_GROUP_BYTES)
     tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
     return table.repartition(tasks, table.columns[0]) if tasks > 2 * readers else table

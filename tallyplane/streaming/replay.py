@@ -1,9 +1,14 @@
-"""Feed stored data through a streaming job, to backfill it or to check it against a batch."""
+"""Feed stored data through a streaming job, to backfill it or to check it against a batch.
 
-from collections.abc import Callable
-from dataclasses import dataclass
+A *feed* yields one stream for each run of the job, with more files in it each time. The job stops
+between runs, so it has to go on from its saved progress, as it would after any outage.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+import re
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,96 +17,69 @@ from tallyplane.sources.filesystem import StoragePath
 from tallyplane.sources.text_files import write_text_files
 from tallyplane.workspace import scratch_folder
 
-_DELIVERY = "delivery"
-
-
-@dataclass(frozen=True)
-class Replay:
-    """Deliveries that wait in scratch storage until they are moved into ``inbox``, one by one.
-
-    Without any rows there is one empty delivery, so that the job still stores a result.
-    """
-
-    spark: SparkSession
-    folder: str
-    deliveries: int
-
-    @classmethod
-    def of_table(cls, rows: DataFrame, key: str, deliveries: int = 3) -> "Replay":
-        """Deal all rows out into Parquet deliveries; rows with the same ``key`` arrive together."""
-        replay = cls._empty(rows.sparkSession, deliveries)
-        dealt = rows.withColumn(_DELIVERY, replay._delivery_of(key))
-        dealt.write.partitionBy(_DELIVERY).parquet(replay._waiting)
-        if replay._has_nothing():
-            rows.write.parquet(str(replay._delivery(0)))
-        return replay
-
-    @classmethod
-    def of_files(cls, lines: DataFrame, deliveries: int = 3) -> "Replay":
-        """Deal a table of raw lines out as whole text files."""
-        replay = cls._empty(lines.sparkSession, deliveries)
-        dealt = lines.withColumn(_DELIVERY, replay._delivery_of(FILE_NAME))
-        write_text_files(dealt, replay._waiting, within=[_DELIVERY])
-        if replay._has_nothing():
-            lines.select("line").write.text(str(replay._delivery(0)))
-        return replay
-
-    @property
-    def inbox(self) -> str:
-        return f"{self.folder}/inbox"
-
-    def run(self, job: Callable[[str], DataStreamWriter]) -> str:
-        """Run ``job(its folder)`` over all deliveries, a batch each, and return that folder.
-
-        The last delivery arrives while the job is stopped, so the job has to pick it up from its
-        saved progress, as it would after any outage.
-        """
-        job_folder = f"{self.folder}/job"
-        self._process(job(job_folder), range(self.deliveries - 1))
-        self._deliver(self.deliveries - 1)
-        self._process(job(job_folder), range(0))
-        return job_folder
-
-    @classmethod
-    def _empty(cls, spark: SparkSession, deliveries: int) -> "Replay":
-        replay = cls(spark, scratch_folder(spark, "replay"), deliveries)
-        StoragePath(spark, replay.inbox).make_folder()
-        return replay
-
-    @property
-    def _waiting(self) -> str:
-        return f"{self.folder}/waiting"
-
-    def _delivery_of(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.deliveries))
-
-    def _process(self, writer: DataStreamWriter, arriving: range) -> None:
-        query = writer.start()
+Feed = Iterator[DataFrame]
+Job = Callable[[DataFrame, str], DataStreamWriter]
+
+BATCHES = 3
+
+
+def replay(spark: SparkSession, feed: Feed, job: Job) -> str:
+    """Run ``job(stream, folder)`` until it has seen the whole feed, and return its folder."""
+    folder = scratch_folder(spark, "job")
+    for stream in feed:
+        query = job(stream, folder).trigger(availableNow=True).start()
         try:
-            for number in arriving:
-                self._deliver(number)
-                query.processAllAvailable()
-            query.processAllAvailable()
+            query.awaitTermination()
         finally:
             query.stop()
+    return folder
+
+
+def feed_in_place(spark: SparkSession, folder: str, schema: str) -> Feed:
+    """A folder of Parquet files where they lie: one file, then the others in a few batches."""
+    table = StoragePath(spark, folder)
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=math.ceil(table.usage().files / (BATCHES - 1)),
+        # By default a stream passes over files that are a week older than the newest it has seen.
+        maxFileAge="36500d",
+    )
+    for pattern in (re.sub(r"\W", r"\\\g<0>", table.some_data_file()), "*"):
+        yield reader.parquet(folder, pathGlobFilter=pattern)
+
+
+def feed_rows(rows: DataFrame, key: str) -> Feed:
+    """Any table, dealt out into deliveries. Rows with the same ``key`` arrive together."""
+    spark = rows.sparkSession
+    waiting = f"{scratch_folder(spark, 'deliveries')}/waiting"
+    _dealt(rows, key).write.partitionBy("delivery").parquet(waiting)
+    if not _deliveries(spark, waiting):
+        rows.write.parquet(f"{waiting}/delivery=empty")
+    reader = spark.readStream.schema(rows.schema)
+    return (reader.parquet(inbox, recursiveFileLookup=True) for inbox in _arrivals(spark, waiting))
+
+
+def feed_files(lines: DataFrame, read: Callable[[str], DataFrame]) -> Feed:
+    """A table of raw lines as whole text files, which land in the folder that ``read`` streams."""
+    spark = lines.sparkSession
+    waiting = f"{scratch_folder(spark, 'deliveries')}/waiting"
+    write_text_files(_dealt(lines, FILE_NAME), waiting, within=["delivery"])
+    if not _deliveries(spark, waiting):
+        lines.select("line").write.text(f"{waiting}/delivery=empty")
+    return map(read, _arrivals(spark, waiting))
+
 
-    def _delivery(self, number: int) -> StoragePath:
-        return StoragePath(self.spark, f"{self._waiting}/{_DELIVERY}={number}")
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn("delivery", F.pmod(F.xxhash64(key), F.lit(BATCHES)))
 
-    def _has_nothing(self) -> bool:
-        return not any(self._delivery(number).exists() for number in range(self.deliveries))
 
-    def _deliver(self, number: int) -> None:
-        delivery = self._delivery(number)
-        if delivery.exists():
-            delivery.move_to(StoragePath(self.spark, f"{self.inbox}/{number}"))
+def _deliveries(spark: SparkSession, waiting: str) -> list[str]:
+    """An empty table gives none; it then gets an empty one, so that the job stores a result."""
+    return sorted(StoragePath(spark, f"{waiting}/delivery=*").matches())
 
 
-def replay_table(
-    rows: DataFrame, key: str, job: Callable[[DataFrame, str], DataStreamWriter]
-) -> str:
-    """Stream a whole table through ``job(stream, folder)``, and return the job's folder."""
-    replay = Replay.of_table(rows, key)
-    reader = rows.sparkSession.readStream.schema(rows.schema)
-    stream = reader.parquet(replay.inbox, recursiveFileLookup=True)
-    return replay.run(lambda folder: job(stream, folder))
+def _arrivals(spark: SparkSession, waiting: str) -> Iterator[str]:
+    """Move one delivery after another into an inbox, and yield the inbox each time."""
+    inbox = scratch_folder(spark, "inbox")
+    for number, delivery in enumerate(_deliveries(spark, waiting)):
+        StoragePath(spark, delivery).move_to(StoragePath(spark, f"{inbox}/{number}"))
+        yield inbox

@@ -74,7 +74,7 @@ def test_dot_norm_and_distance(spark, size):
     pairs = [([3, 4, 5, 6], [4, 3, 2, 1]), ([0] * 4, [0] * 4), ([1, 2, 2, 0], [3, 6, 6, 0])]
     found = small_table(spark, [*pairs, (None, [1] * 4)], "a array<int>, b array<float>").select(
         vectors.vector_dot("a", "b", size),
-        vectors.vector_norm("a", size),
+        vectors.vector_norm("a"),
         vectors.cosine_distance("a", "b", size),
     )
     first = (40.0, math.sqrt(86), 1 - 40 / math.sqrt(86 * 30))

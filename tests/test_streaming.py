@@ -1,6 +1,7 @@
 """Every streaming job is stopped after each batch, and made to run each batch a second time."""
 
 import math
+import os
 from datetime import date
 
 import numpy as np
@@ -8,12 +9,14 @@ import pytest
 
 from tallyplane.ml.linear import LinearModel
 from tallyplane.operators.hashing import no_planes
+from tallyplane.plans import streams, streams_sql
 from tallyplane.settings import STATE_ON_DISK, session_defaults
-from tallyplane.sources.tables import small_table
+from tallyplane.sources.tables import read_table, small_table, table_path
 from tallyplane.streaming import learning, scoring, statistics
-from tallyplane.streaming.sinks import read_result
+from tallyplane.streaming.replay import feed_in_place, feed_rows, replay
+from tallyplane.streaming.sinks import read_result, with_progress
 from tests import brute_force as brute
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 POINTS = "features array<double>, label double"
 
@@ -123,3 +126,27 @@ def test_each_probe_match_is_raised_once(spark, deliver):
     folder = deliver(job, schema, [(3, [2, 0])])
     output = scoring.read_output(spark, folder, "query_id int, match_id int, distance double")
     assert_rows(output.drop("batch"), [(7, 1, 0.4), (7, 3, 0.0)])
+
+
+@pytest.mark.parametrize("in_place", [True, False])
+def test_a_replay_hands_over_every_row_once_in_several_batches(spark, tmp_path, in_place):
+    table, batches = tmp_path / "table", []
+    spark.range(0, 50, numPartitions=5).write.parquet(str(table))
+    for year, part in enumerate(table.glob("part-*")):
+        os.utime(part, (0, year * 365 * 86400))
+
+    def job(stream, folder):
+        return with_progress(stream, folder).foreachBatch(lambda b, _: batches.append(b.collect()))
+
+    rows = spark.read.parquet(str(table))
+    feed = feed_in_place(spark, str(table), "id bigint") if in_place else feed_rows(rows, "id")
+    replay(spark, feed, job)
+    assert len(batches) == 3
+    assert sorted(row.id for batch in batches for row in batch) == list(range(50))
+
+
+def test_a_partitioned_table_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
+    listings = read_table(spark, odd_dir, "listings")
+    listings.write.partitionBy("delivered_on").parquet(table_path(str(tmp_path), "listings"))
+    found = streams.stream_daily_price_windows(spark, str(tmp_path))
+    assert_matches_sql(found, odd_dir, streams_sql.DAILY_MOMENTS_WITHOUT_REDELIVERIES)
