@@ -22,13 +22,12 @@ WIDTH = len(FEATURES)
 def admission_train_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's line in the prediction file that the train-and-score job writes."""
     train, test, output = (new_path(spark, name) for name in ("train", "test", "predictions"))
-    applicants = read_table(spark, data_dir, "applicants")
+    applicants = with_row_id(read_table(spark, data_dir, "applicants"), "pos", ["row_id"])
     write_csv(read_table(spark, data_dir, "admissions").orderBy("row_id").drop("row_id"), train)
-    write_csv(applicants.orderBy("row_id").drop("row_id"), test)
+    write_csv(applicants.drop("row_id", "pos"), test)
     train_and_score(spark, train, test, output)
 
-    positions = with_row_id(applicants.select("row_id"), "pos", ["row_id"])
-    lines = positions.select("row_id", (F.col("pos") + 1).alias("line_no"))
+    lines = applicants.select("row_id", (F.col("pos") + 1).alias("line_no"))
     scored = lines.join(read_predictions(spark, output), "line_no")
     return scored.select("row_id", "line_no", "prediction")
 
