@@ -49,13 +49,6 @@ def vector_dot(a: Vector, b: Vector, size: int | None = None) -> Column:
     return F.expr(f"if({unequal}, raise_error({message}), {_dot_sql(a, b, size)})")
 
 
-def sparse_dot(a: str, b: str) -> Column:
-    """The dot product of two sparse vectors, each a struct of ``indices`` and ``values``."""
-    left, right = (F.map_from_arrays(f"{quoted(v)}.indices", f"{quoted(v)}.values") for v in (a, b))
-    products = F.map_zip_with(left, right, lambda _, x, y: F.coalesce(x * y, F.lit(0.0)))
-    return F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
-
-
 def vector_norm(a: Vector) -> Column:
     """The Euclidean norm."""
     if not isinstance(a, str):

@@ -34,6 +34,11 @@ def from_packed(rows: pa.Array, kind: type = np.float64) -> np.ndarray:
     return np.frombuffer(cells, kind).reshape(len(rows), -1)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integer ranges with these starts and lengths, one after another."""
+    return np.arange(lengths.sum()) + (starts - (np.cumsum(lengths) - lengths)).repeat(lengths)
+
+
 def at_most(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into non-empty slices of at most ``rows`` rows."""
     for batch in batches:

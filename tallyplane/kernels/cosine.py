@@ -29,6 +29,10 @@ class Block:
     def units(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         return self.vectors[rows] / self._divisors[rows, None]
 
+    def directions(self) -> np.ndarray:
+        """Unit vectors as integers, just coarse enough to be equal for multiples of one vector."""
+        return np.rint(np.ldexp(self.units(), 44)).astype(np.int64)
+
     def distances(self, rows: np.ndarray, other: "Block", other_rows: np.ndarray) -> np.ndarray:
         """The distance of each listed pair. Unlike a matrix product, it ignores batch layout."""
         dots = np.einsum("ij,ij->i", self.vectors[rows], other.vectors[other_rows])

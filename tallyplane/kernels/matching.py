@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyplane.kernels.batches import from_packed, to_matrix, to_packed, whole_groups
+from tallyplane.kernels.batches import from_packed, ranges, to_matrix, to_packed, whole_groups
 from tallyplane.kernels.cosine import Block
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -20,25 +20,30 @@ _PRODUCT_CELLS = 2**20
 _PAIRS_AT_ONCE = 2**13
 # Buckets with up to this many pairs are handled together, since a product each would cost more.
 _SMALL_BUCKET = 64
-# Screening is this lenient, so that neither rounding nor a tie can cost an exact result.
-_SLACK = 1e-8
+# A matrix product may differ from the exact cosine by rounding, but never by this much.
+_SLACK = 1e-12
 
 
 class Side(NamedTuple):
-    """Vectors with their ids, and with their keys in all tables if those are known."""
+    """Vectors with their ids, and with their keys in all tables or in the first few."""
 
     ids: pa.Array
     block: Block
-    buckets: np.ndarray | None
+    buckets: np.ndarray
 
 
 class _Members(NamedTuple):
-    """Some ``rows`` of a block, in the ascending order of their bucket ``keys``."""
+    """Some ``rows`` of a side, in the order of their bucket ``keys`` and then of their ids."""
 
-    block: Block
+    side: Side
     rows: np.ndarray
     keys: np.ndarray
 
+    @classmethod
+    def of(cls, side: Side, rows: np.ndarray, keys: np.ndarray) -> "_Members":
+        ordered = rows[np.lexsort((pc.rank(side.ids.take(rows)).to_numpy(), keys[rows]))]
+        return cls(side, ordered, keys[ordered])
+
 
 @dataclass(frozen=True)
 class Wanted:
@@ -52,21 +57,25 @@ class Wanted:
     ascending: bool = False
 
     def screen(self, cosines: np.ndarray) -> Pairs:
-        """The cells of a queries-by-candidates matrix that may be wanted."""
+        """The cells of a queries-by-candidates matrix that may be wanted; ties go to the left."""
         close = cosines > 1 - self.threshold - _SLACK
         if self.k is not None and np.count_nonzero(close) > self.k * len(cosines):
-            close &= cosines >= np.partition(cosines, -self.k, axis=1)[:, [-self.k]] - _SLACK
+            close &= cosines >= np.partition(cosines, -self.k, axis=1)[:, [-self.k]] - 2e-9
+        if self.k is not None and np.count_nonzero(close) > 4 * self.k * len(cosines):
+            # Many tie at nine decimals. Keep those that at best beat the k-th one at its worst.
+            ties = np.arange(cosines.shape[1]) / cosines.shape[1]
+            best, worst = (np.rint((1 - cosines + off) * 1e9) + ties for off in (-_SLACK, _SLACK))
+            close &= best <= np.partition(worst, self.k - 1, axis=1)[:, [self.k - 1]]
         return np.divmod(np.flatnonzero(close), cosines.shape[1])
 
     def confirm(self, left: Side, right: Side, pairs: Pairs, tables: np.ndarray) -> pa.RecordBatch:
         """Rows for those pairs, met in ``tables``, that are wanted by their exact distance.
 
-        If the sides know their keys, a pair counts only in the first table that it shares.
+        A pair is passed over if its keys show that it has met in an earlier table.
         """
         i, j = pairs
-        new = np.ones(len(i), dtype=bool)
-        if left.buckets is not None:
-            new &= (left.buckets[i] == right.buckets[j]).argmax(axis=1) == tables
+        earlier = np.arange(left.buckets.shape[1]) < tables[:, None]
+        new = ~(earlier & (left.buckets[i] == right.buckets[j])).any(axis=1)
         if self.ascending:
             new &= np.asarray(pc.less(left.ids.take(i), right.ids.take(j)))
         i, j, tables = i[new], j[new], tables[new].astype(np.int32)
@@ -84,14 +93,16 @@ def match_probes(
     batches: Iterator[pa.RecordBatch], probes: Side, planes: np.ndarray, wanted: Wanted
 ) -> Iterator[pa.RecordBatch]:
     """Match batches of candidates with probes that every task holds."""
-    asking = [_by_bucket(probes, np.arange(len(probes.ids)), t) for t in range(len(planes))]
+    every_probe = np.arange(len(probes.ids))
+    asking = [_Members.of(probes, every_probe, keys) for keys in probes.buckets.T]
     for batch in batches:
         candidates = hashed_side(batch, planes)
-        offered = _without_spare_copies(candidates, wanted.k)
+        eligible = _without_spare_copies(candidates, wanted.k)
         for table, queries in enumerate(asking):
-            likely = _likely_pairs(queries, _by_bucket(candidates, offered, table), wanted)
-            for pairs in _evenly_sized(likely):
-                yield wanted.confirm(probes, candidates, pairs, np.full(len(pairs[0]), table))
+            offered = _Members.of(candidates, eligible, candidates.buckets[:, table])
+            tables = np.full(len(every_probe), table)
+            for i, j in _evenly_sized(_likely_pairs(queries, offered, tables, wanted)):
+                yield wanted.confirm(probes, candidates, (i, j), tables[i])
 
 
 def match_tiles(
@@ -106,11 +117,12 @@ def match_tiles(
             continue
         batch, tiles = arrived.filter(has_mates), all_tiles[has_mates]
         block, tables = Block(decode(batch["vector"])), batch["table_no"].to_numpy()
-        buckets = to_matrix(batch["buckets"]) if "buckets" in batch.schema.names else None
+        buckets = to_matrix(batch["buckets"])
         left, right = (Side(batch[ids], block, buckets) for ids in ("query_id", "match_id"))
-        playing = (np.flatnonzero(side.ids.is_valid()) for side in (left, right))
-        queries, candidates = (_Members(block, rows, tiles[rows]) for rows in playing)
-        for i, j in _evenly_sized(_likely_pairs(queries, candidates, wanted)):
+        queries, candidates = (
+            _Members.of(side, np.flatnonzero(side.ids.is_valid()), tiles) for side in (left, right)
+        )
+        for i, j in _evenly_sized(_likely_pairs(queries, candidates, tables, wanted)):
             apart = i != j
             yield wanted.confirm(left, right, (i[apart], j[apart]), tables[i[apart]])
 
@@ -131,17 +143,12 @@ def hashed_side(batch: pa.RecordBatch, planes: np.ndarray) -> Side:
     return Side(batch["id"], block, to_matrix(batch["buckets"]) if known else block.buckets(planes))
 
 
-def _by_bucket(side: Side, rows: np.ndarray, table: int) -> _Members:
-    ordered = rows[np.argsort(side.buckets[rows, table])]
-    return _Members(side.block, ordered, side.buckets[ordered, table])
-
-
 def _without_spare_copies(side: Side, k: int | None) -> np.ndarray:
-    """The rows that can be among anyone's ``k`` nearest: of equal vectors, the ``k`` lowest ids."""
+    """The rows that can be among anyone's ``k`` nearest: per direction, the ``k`` lowest ids."""
     if k is None:
         return np.arange(len(side.ids))
-    originals = to_packed(side.block.vectors).dictionary_encode().indices.to_numpy()
-    return _first_of_each(originals, [pc.rank(side.ids).to_numpy()], k)
+    alike = to_packed(np.hstack([side.block.directions(), side.buckets])).dictionary_encode()
+    return _first_of_each(alike.indices.to_numpy(), [pc.rank(side.ids).to_numpy()], k)
 
 
 def _first_of_each(groups: np.ndarray, order: list[np.ndarray], k: int) -> np.ndarray:
@@ -151,26 +158,43 @@ def _first_of_each(groups: np.ndarray, order: list[np.ndarray], k: int) -> np.nd
     return positions[np.arange(len(positions)) - np.searchsorted(in_order, in_order) < k]
 
 
-def _likely_pairs(queries: _Members, candidates: _Members, wanted: Wanted) -> Iterator[Pairs]:
-    """The row pairs with equal keys that are worth measuring exactly."""
+def _likely_pairs(
+    queries: _Members, candidates: _Members, tables: np.ndarray, wanted: Wanted
+) -> Iterator[Pairs]:
+    """The row pairs with equal keys that are worth measuring; ``tables`` goes by query row."""
+    left, right = queries.side, candidates.side
     keys, tops, heights = np.unique(queries.keys, return_index=True, return_counts=True)
     starts = np.searchsorted(candidates.keys, keys)
     widths = np.searchsorted(candidates.keys, keys, "right") - starts
     small = heights * widths <= _SMALL_BUCKET
 
     partners = (widths * small).repeat(heights)
-    skips = starts.repeat(heights) - (np.cumsum(partners) - partners)
-    positions = np.arange(partners.sum()) + skips.repeat(partners)
-    yield queries.rows.repeat(partners), candidates.rows[positions]
+    yield queries.rows.repeat(partners), candidates.rows[ranges(starts.repeat(heights), partners)]
 
     for top, height, start, width in np.column_stack([tops, heights, starts, widths])[~small]:
-        asking, offered = queries.rows[top : top + height], candidates.rows[start : start + width]
-        offered_units = candidates.block.units(offered).T
-        stripe_rows = max(_PRODUCT_CELLS // width, 1)
-        for first in range(0, height, stripe_rows):
-            stripe = asking[first : first + stripe_rows]
-            i, j = wanted.screen(queries.block.units(stripe) @ offered_units)
-            yield stripe[i], offered[j]
+        bucket = queries.rows[top : top + height], candidates.rows[start : start + width]
+        for asking, offered in _without_old_mates(left, right, bucket, tables[bucket[0][0]]):
+            offered_units = right.block.units(offered).T
+            stripes = math.ceil(len(asking) * len(offered) / _PRODUCT_CELLS)
+            for stripe in (asking[first::stripes] for first in range(min(stripes, len(asking)))):
+                i, j = wanted.screen(left.block.units(stripe) @ offered_units)
+                yield stripe[i], offered[j]
+
+
+def _without_old_mates(left: Side, right: Side, bucket: Pairs, table: int) -> list[Pairs]:
+    """A bucket as blocks of rows, less its largest block that shared an earlier table's bucket.
+
+    A tight family stays together in nearly every table, and need only be compared in the first.
+    """
+    asking, offered = bucket
+    if not table or len(asking) * len(offered) < _PRODUCT_CELLS:
+        return [bucket]
+    # A key that most rows have is also their middle key.
+    usual = np.sort(left.buckets[asking, :table], axis=0)[len(asking) // 2]
+    mine, theirs = left.buckets[asking, :table] == usual, right.buckets[offered, :table] == usual
+    earlier = np.argmax(mine.sum(axis=0) * theirs.sum(axis=0))
+    inside = mine[:, earlier]
+    return [(asking[~inside], offered), (asking[inside], offered[~theirs[:, earlier]])]
 
 
 def _evenly_sized(pieces: Iterator[Pairs]) -> Iterator[Pairs]:

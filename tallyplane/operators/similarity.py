@@ -19,16 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyplane.functions.digests import row_digest
 from tallyplane.functions.numbers import comparable
 from tallyplane.kernels import matching
 from tallyplane.kernels.batches import from_packed, to_matrix, to_packed
+from tallyplane.kernels.cosine import Block
 from tallyplane.kernels.matching import TILE_KEYS, Wanted, count_by_table
 from tallyplane.operators.hashing import with_buckets
 from tallyplane.operators.joins import referenced_rows
 from tallyplane.operators.ranking import top_k_per_group
 from tallyplane.operators.tiles import crowded_groups, split_into_tiles
-from tallyplane.settings import broadcast_bytes, tile_rows
-from tallyplane.workspace import checkpoint
+from tallyplane.settings import broadcast_bytes, task_count, tile_rows
+from tallyplane.workspace import checkpoint, measure
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def close_pairs(vectors: DataFrame, planes: np.ndarray, threshold: float) -> Dat
     """The pairs within one table that share a bucket below ``threshold``, lower id first."""
     hashed = _packed(vectors, planes, threshold)
     members = hashed.withColumn("query_id", F.col("id")).withColumnRenamed("id", "match_id")
-    return bucket_search(checkpoint(members), Wanted(threshold, ascending=True)).pairs()
+    return bucket_search(members, Wanted(threshold, ascending=True)).pairs()
 
 
 def cosine_self_join(vectors: DataFrame, planes: np.ndarray, threshold: float) -> DataFrame:
@@ -93,7 +95,7 @@ def neighbor_graph(vectors: DataFrame, planes: np.ndarray, k: int, threshold: fl
     members = hashed.withColumnRenamed("id", "query_id").join(
         offered, F.col("query_id") == F.col("match_id"), "left"
     )
-    return _nearest(bucket_search(checkpoint(members), Wanted(threshold, k + 1)).pairs(), k)
+    return _nearest(bucket_search(members, Wanted(threshold, k + 1)).pairs(), k)
 
 
 def mean_neighbor_label(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def searcher(
         members = left.withColumnRenamed("id", "query_id").unionByName(
             right.withColumnRenamed("id", "match_id"), allowMissingColumns=True
         )
-        return bucket_search(checkpoint(members), wanted)
+        return bucket_search(members, wanted)
 
     return by_bucket
 
@@ -135,20 +137,24 @@ def bucket_search(
     members: DataFrame,
     wanted: Wanted,
     decode: Callable[[pa.Array], np.ndarray] = from_packed,
-    once: bool = True,
+    keys_carried: int | None = None,
 ) -> Search:
     """Search rows of ``query_id``, ``match_id``, a packed ``vector`` and ``buckets``, by bucket.
 
-    A row plays the sides for which it has an id, but never meets itself. Without ``once``, the
-    keys stay behind, which lightens the shuffle, and a pair is reported for every table it shares.
-    ``members`` is read more than once, so it should be checkpointed.
+    A row plays the sides for which it has an id, but never meets itself. Its keys travel with it,
+    so that a pair is reported only in the first table it shares. Carrying just the first few
+    lightens the shuffle, but then a pair may come more than once.
     """
-    entries = members.select("*", F.posexplode("buckets").alias("table_no", "bucket"))
-    if not once:
-        entries = entries.drop("buckets")
+    spark = members.sparkSession
+    stored = measure(members, entries=F.sum(F.size("buckets")))
+    entries = stored.frame.select("*", F.posexplode("buckets").alias("table_no", "bucket"))
+    if keys_carried:
+        entries = entries.withColumn("buckets", F.slice("buckets", 1, keys_carried))
     grid = (["table_no", "bucket"], "query_id", "match_id")
-    crowded = crowded_groups(entries, *grid, tile_rows(members.sparkSession))
-    tiles = split_into_tiles(entries, crowded, *grid).repartition(*TILE_KEYS)
+    tiles = split_into_tiles(entries, crowded_groups(entries, *grid, tile_rows(spark)), *grid)
+    # Left to itself Spark would merge partitions by their size, which understates a tile's work.
+    tasks = task_count(spark, (stored.totals["entries"] or 0) // tile_rows(spark))
+    tiles = tiles.repartition(tasks, *TILE_KEYS)
     # Spark compares only the first sort key quickly, so that should be the one that varies most.
     return Search(
         tiles.sortWithinPartitions(F.xxhash64(*TILE_KEYS), *TILE_KEYS),
@@ -169,9 +175,16 @@ def _is_zero() -> Column:
     return F.expr("array_max(vector) = 0 AND array_min(vector) = 0")
 
 
-def _without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:
-    """Ties go to the lower id, so of many equal vectors only the first ``k`` can ever be chosen."""
-    return top_k_per_group(candidates, [F.xxhash64("vector"), "vector"], ["id"], k).drop("place")
+def _without_spare_copies(packed: DataFrame, k: int) -> DataFrame:
+    """Ties go to the lower id, so only the first ``k`` multiples of a vector can ever be chosen."""
+
+    @F.arrow_udf("binary")
+    def direction(vectors: pa.Array) -> pa.Array:
+        return to_packed(Block(from_packed(vectors)).directions())
+
+    directed = packed.withColumn("direction", direction("vector"))
+    keyed = directed.select(*packed.columns, row_digest("direction", "buckets").alias("alike"))
+    return top_k_per_group(keyed, ["alike.low", "alike.high"], ["id"], k).select(*packed.columns)
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:

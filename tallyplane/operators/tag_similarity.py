@@ -14,7 +14,8 @@ from tallyplane.operators.joins import Lookup, join_per_key
 from tallyplane.operators.ranking import top_k, top_k_per_group, with_row_id
 from tallyplane.operators.reshape import non_empty_items
 from tallyplane.operators.tiles import crowded_groups, split_into_tiles
-from tallyplane.workspace import checkpoint, measure
+from tallyplane.settings import task_count, tile_rows
+from tallyplane.workspace import Measured, checkpoint, measure
 
 
 def related_tags(
@@ -32,15 +33,16 @@ def related_tags(
     * Equal lists are unfolded once, and count as often as they occur.
     """
     sets = _tag_sets(rows, entity, tags)
-    long_lists = checkpoint(crowded_groups(sets, ["id"], "tag", "tag", tile_tags))
+    long_lists = checkpoint(crowded_groups(sets.frame, ["id"], "tag", "tag", tile_tags))
     longest = top_k(long_lists, highest_first("members", "id"), min(min_shared - 1, 62), "place")
     bits = checkpoint(longest.selectExpr("id", "shiftleft(1L, place) AS bit"))
-    marked = sets.join(F.broadcast(bits), "id", "left")
+    marked = sets.frame.join(F.broadcast(bits), "id", "left")
 
     usage = marked.groupBy("tag").agg(F.count("*").alias("uses"), F.bit_or("bit").alias("bits"))
     facts = Lookup.of(with_row_id(usage.where(F.col("uses") >= min_shared), "number"), "uses")
     numbered = facts.select("tag", "number").join(marked.where("bit IS NULL"), ["tag"])
-    pairs = _count_pairs(numbered.selectExpr("id", "number AS a", "number AS b"), long_lists)
+    members = numbered.selectExpr("id", "number AS a", "number AS b")
+    pairs = _count_pairs(members, sets.rows, long_lists)
     for side in "ab":
         about = [F.col(name).alias(f"{name}_{side}") for name in ("tag", "uses", "bits")]
         pairs = facts.select(F.col("number").alias(side), *about).join(pairs, [side])
@@ -72,7 +74,7 @@ def similar_entities(
     highest = top_k(tagged.frame, highest_first("metric", "id"), n_seeds, "place")
     seeds = F.broadcast(checkpoint(highest.selectExpr("id", "place - 1 AS seed")))
 
-    sets = _tag_sets(rows, entity, tags)
+    sets = _tag_sets(rows, entity, tags).frame
     words = [
         F.expr(f"bit_or(if(seed DIV 64 = {word}, shiftleft(1L, seed % 64), 0L))")
         for word in range(n_seeds // 64 + 1)
@@ -120,21 +122,21 @@ def distinctive_tags(uses: DataFrame, group: str, k: int = 5) -> DataFrame:
     return best.select(group, "place", "tag", "tf_idf")
 
 
-def _tag_sets(rows: DataFrame, entity: str, tags: str) -> DataFrame:
-    """One row per non-null entity ``id`` and distinct ``tag`` over all its rows, checkpointed."""
+def _tag_sets(rows: DataFrame, entity: str, tags: str) -> Measured:
+    """One row per non-null entity ``id`` and distinct ``tag`` over all its rows."""
     lists = rows.select(entity, tags).toDF("id", "tags").where("id IS NOT NULL")
-    return checkpoint(non_empty_items(lists, "tags", "tag").distinct())
+    return measure(non_empty_items(lists, "tags", "tag").distinct())
 
 
-def _count_pairs(members: DataFrame, long_lists: DataFrame) -> DataFrame:
+def _count_pairs(members: DataFrame, n_members: int, long_lists: DataFrame) -> DataFrame:
     """For tag numbers ``a < b``, the entities that have both, as ``counted``."""
     sides = [F.sort_array(F.collect_list(side)).alias(f"all_{side}") for side in "ab"]
-    tiles = split_into_tiles(members, long_lists, ["id"], "a", "b")
+    tiles = split_into_tiles(members, long_lists, ["id"], "a", "b").repartition("id", "tile")
+    lists = tiles.groupBy("id", "tile").agg(*sides).groupBy("all_a", "all_b").count()
+    # The lists are small beside the pairs in them, so Spark must not merge their partitions.
+    tasks = task_count(members.sparkSession, n_members // tile_rows(members.sparkSession))
     return (
-        tiles.groupBy("id", "tile")
-        .agg(*sides)
-        .groupBy("all_a", "all_b")
-        .count()
+        lists.repartition(tasks, "all_b", "all_a")
         .select(F.explode("all_a").alias("a"), "all_b", "count")
         .select("a", F.explode("all_b").alias("b"), "count")
         .where("a < b")

@@ -28,6 +28,12 @@ def tile_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_ROWS, "8192"))
 
 
+def task_count(spark: SparkSession, pieces: int) -> int:
+    """Tasks for some pieces of work: one per core at least, the shuffle partitions at most."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(pieces, spark.sparkContext.defaultParallelism), most)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session has not chosen itself."""

@@ -64,6 +64,21 @@ def test_neighbor_graph(any_limits):
     assert_rows(found, _nearest(others, 3))
 
 
+@pytest.mark.parametrize("jitter", [0, 1e-7])
+def test_a_family_that_ties_at_nine_decimals_is_ranked_by_id(any_limits, jitter):
+    rng = np.random.default_rng(4)
+    family = rng.uniform(1, 9, (150, 1)) * rng.normal([3.1, -1.7, 0.6, 2.3, 5.9], jitter, (150, 5))
+    tables = _table(any_limits, family[:20]), _table(any_limits, family)
+    found = similarity.nearest_neighbors(*tables, PLANES, 2)
+    assert_rows(found, _nearest(_mates(family[:20], family, math.inf), 2))
+
+
+def test_a_large_bucket_that_recurs_in_every_table_loses_no_pair(spark):
+    family = np.random.default_rng(6).normal([3.1, -1.7, 0.6, 2.3, 5.9], 1.5, (3000, 5))
+    expected = [pair for pair in _mates(family, family, 0.003) if pair[0] < pair[1]]
+    assert_rows(similarity.close_pairs(_table(spark, family), PLANES, 0.003), expected)
+
+
 def test_either_side_may_be_empty(any_limits):
     table = _table(any_limits, QUERIES)
     assert similarity.nearest_neighbors(table.limit(0), table, PLANES, 1).count() == 0
