@@ -9,6 +9,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyplane.kernels.cosine import RANK_STEPS
+
 _DECIMAL = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _INFINITY = r"(?i)\A *[+-]?inf(?:inity)? *\z"
 _NAN = r"(?i)\A *[+-]?nan *\z"
@@ -68,4 +70,4 @@ def to_boolean(text: Column) -> Column:
 def comparable(score: str) -> Column:
     """A sort key that keeps nine decimals, so that summation order cannot decide a ranking."""
     # Unlike round(), which goes through BigDecimal, this is two machine instructions.
-    return F.rint(F.col(score) * 1e9)
+    return F.rint(F.col(score) * RANK_STEPS)

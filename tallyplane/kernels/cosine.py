@@ -10,6 +10,13 @@ from tallyplane.kernels.batches import from_packed, to_matrix
 
 # A distance below this is rounding noise between vectors of one direction, and is reported as 0.
 ZERO_DISTANCE = 1e-12
+# Scores are ranked at nine decimals, so that summation order cannot decide a place.
+RANK_STEPS = 1e9
+
+
+def rank_key(scores: np.ndarray) -> np.ndarray:
+    """Scores as whole numbers, equal where they count as tied."""
+    return np.rint(scores * RANK_STEPS)
 
 
 class Block:

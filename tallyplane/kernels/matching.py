@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyplane.kernels.batches import from_packed, ranges, to_matrix, to_packed, whole_groups
-from tallyplane.kernels.cosine import Block
+from tallyplane.kernels.cosine import RANK_STEPS, Block, rank_key
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -57,15 +57,10 @@ class Wanted:
     ascending: bool = False
 
     def screen(self, cosines: np.ndarray) -> Pairs:
-        """The cells of a queries-by-candidates matrix that may be wanted; ties go to the left."""
+        """The cells of a queries-by-candidates matrix that may be wanted."""
         close = cosines > 1 - self.threshold - _SLACK
         if self.k is not None and np.count_nonzero(close) > self.k * len(cosines):
-            close &= cosines >= np.partition(cosines, -self.k, axis=1)[:, [-self.k]] - 2e-9
-        if self.k is not None and np.count_nonzero(close) > 4 * self.k * len(cosines):
-            # Many tie at nine decimals. Keep those that at best beat the k-th one at its worst.
-            ties = np.arange(cosines.shape[1]) / cosines.shape[1]
-            best, worst = (np.rint((1 - cosines + off) * 1e9) + ties for off in (-_SLACK, _SLACK))
-            close &= best <= np.partition(worst, self.k - 1, axis=1)[:, [self.k - 1]]
+            close &= _may_be_nearest(cosines, self.k)
         return np.divmod(np.flatnonzero(close), cosines.shape[1])
 
     def confirm(self, left: Side, right: Side, pairs: Pairs, tables: np.ndarray) -> pa.RecordBatch:
@@ -84,7 +79,7 @@ class Wanted:
         kept = np.flatnonzero(distances < self.threshold)
         if self.k is not None:
             ties = pc.rank(match_ids).to_numpy()
-            kept = kept[_first_of_each(i[kept], [distances[kept].round(9), ties[kept]], self.k)]
+            kept = kept[_first_of_each(i[kept], [rank_key(distances[kept]), ties[kept]], self.k)]
         columns = [left.ids.take(i), match_ids, distances, tables]
         return pa.record_batch(columns, ["query_id", "match_id", "distance", "table_no"]).take(kept)
 
@@ -143,6 +138,17 @@ def hashed_side(batch: pa.RecordBatch, planes: np.ndarray) -> Side:
     return Side(batch["id"], block, to_matrix(batch["buckets"]) if known else block.buckets(planes))
 
 
+def _may_be_nearest(cosines: np.ndarray, k: int) -> np.ndarray:
+    """The cells that may be among the ``k`` best of their row, where ties go to the left."""
+    near = cosines >= np.partition(cosines, -k, axis=1)[:, [-k]] - 2 / RANK_STEPS
+    if np.count_nonzero(near) <= 4 * k * len(cosines):
+        return near
+    # Many are tied. Keep those that at their best would beat the k-th at its worst.
+    ties = np.arange(cosines.shape[1]) / cosines.shape[1]
+    best, worst = (rank_key(1 - cosines + error) + ties for error in (-_SLACK, _SLACK))
+    return best <= np.partition(worst, k - 1, axis=1)[:, [k - 1]]
+
+
 def _without_spare_copies(side: Side, k: int | None) -> np.ndarray:
     """The rows that can be among anyone's ``k`` nearest: per direction, the ``k`` lowest ids."""
     if k is None:

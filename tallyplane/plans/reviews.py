@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.text import NON_EMPTY_TERMS, WHITESPACE_TERMS
 from tallyplane.ml.text import TextRegression, TextRegressionModel
-from tallyplane.operators import term_matrices, text_similarity, tfidf
+from tallyplane.operators import term_matrices, text_centres, text_similarity, tfidf
 from tallyplane.operators.descent import gd_fit
 from tallyplane.operators.ranking import with_row_id
 from tallyplane.operators.text_vectors import tfidf_features
@@ -98,7 +98,7 @@ def review_row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_typical_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel's most representative review: the closest to the mean of its TF-IDF vectors."""
     reviews = _reviews(spark, data_dir)
-    typical = text_similarity.typical_documents(reviews, "review_id", "review", "hotel_id")
+    typical = text_centres.typical_documents(reviews, "review_id", "review", "hotel_id")
     return typical.withColumnRenamed("n_docs", "n_reviews")
 
 
