@@ -16,7 +16,13 @@ from tallyplane.operators.reshape import parse_finite
 from tallyplane.plans import admissions, descent
 from tallyplane.plans.staging import new_path
 from tallyplane.plans.vector_inputs import given_model, usable_probes, usable_vectors
-from tallyplane.settings import STATE_ON_DISK, session_defaults
+from tallyplane.settings import (
+    SHUFFLE_PARTITIONS,
+    STATE_ON_DISK,
+    configured,
+    session_defaults,
+    task_count,
+)
 from tallyplane.sources.csv_files import LF_CSV, stream_csv_column
 from tallyplane.sources.filesystem import StoragePath
 from tallyplane.sources.tables import SCHEMAS, read_spread, read_table, table_path
@@ -24,6 +30,7 @@ from tallyplane.streaming import learning, scoring, statistics
 from tallyplane.streaming.replay import BATCHES, Job, feed_files, feed_in_place, feed_rows, replay
 from tallyplane.streaming.sinks import read_result
 
+_BYTES_PER_PARTITION = 16 * 2**20
 _COEFFICIENTS = [
     f"coefficients[{index}] AS {name}" for index, name in enumerate(["w1", "w2", "w3", "bias"])
 ]
@@ -133,6 +140,12 @@ def stream_probe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(spark: SparkSession, data_dir: str, table: str, key: str, job: Job) -> str:
     """Stream a whole table through a job. Only one with too few files for batches is copied."""
     path = table_path(data_dir, table)
-    if StoragePath(spark, path).usage().files > BATCHES:
-        return replay(spark, feed_in_place(spark, path, SCHEMAS[table]), job)
-    return replay(spark, feed_rows(read_spread(spark, data_dir, table), key), job)
+    files, size = StoragePath(spark, path).usage()
+    if files > BATCHES:
+        feed = feed_in_place(spark, path, SCHEMAS[table])
+    else:
+        feed = feed_rows(read_spread(spark, data_dir, table), key)
+    # Spark never merges the partitions of streaming state, so a small table should have few.
+    partitions = task_count(spark, size // _BYTES_PER_PARTITION)
+    with configured(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        return replay(spark, feed, job)

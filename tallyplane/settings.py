@@ -1,12 +1,13 @@
 """Tuning knobs, read from the session's configuration. None of them changes a result."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyplane.broadcastBytes"
 TILE_ROWS = "spark.tallyplane.tileRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Keeps streaming state in RocksDB instead of on the heap, and saves only its changes per batch.
 STATE_ON_DISK = {
@@ -30,18 +31,27 @@ def tile_rows(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession, pieces: int) -> int:
     """Tasks for some pieces of work: one per core at least, the shuffle partitions at most."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return min(max(pieces, spark.sparkContext.defaultParallelism), most)
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session has not chosen itself."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within the block, and put the session back as it was afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+    """Like :func:`configured`, but leave alone what the session has chosen itself."""
+    missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return configured(spark, missing)

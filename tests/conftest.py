@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyplane.session import build_session
-from tallyplane.settings import BROADCAST_BYTES, TILE_ROWS
+from tallyplane.settings import BROADCAST_BYTES, TILE_ROWS, configured
 from tests.odd_tables import write_odd_tables
-from tests.support import configured
 
 
 @pytest.fixture(scope="session")

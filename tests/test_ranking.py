@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyplane.operators import charts, ranking, reshape
+from tallyplane.settings import configured
 from tallyplane.sources.tables import small_table
-from tests.support import assert_rows, configured
+from tests.support import assert_rows
 
 BANDS = "name string, country string, tags string, plays int"
 

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyplane import workspace
-from tallyplane.settings import session_defaults
-from tests.support import configured
+from tallyplane.settings import configured, session_defaults
 
 
 def test_checkpoints_and_scratch_folders_lie_in_the_shared_folder(spark):
