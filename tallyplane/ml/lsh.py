@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyplane.functions.text import quoted
 from tallyplane.functions.vectors import as_doubles, is_usable
 from tallyplane.ml.stages import SavedStage, param
 from tallyplane.operators import hashing, similarity
 from tallyplane.operators.features import usual_width
+from tallyplane.operators.joins import referenced_rows
+from tallyplane.operators.ranking import with_row_id
 from tallyplane.sources.tables import small_table
+from tallyplane.workspace import checkpoint
 
 
 class _Columns(SavedStage, HasInputCol, HasOutputCol):
@@ -70,6 +74,29 @@ class HyperplaneLSHModel(_Columns, Model):
         return hashing.vector_table(dataset, idCol, self.getInputCol(), self.getPlanes().shape[2])
 
     def approxSimilarityJoin(
+        self, datasetA: DataFrame, datasetB: DataFrame, threshold: float, distCol: str = "distCol"
+    ) -> DataFrame:
+        """:meth:`pairsById` in the shape of Spark's own LSH models, for rows without an id.
+
+        The structs ``datasetA`` and ``datasetB`` hold the whole rows of a pair.
+        """
+        left = self._numbered(datasetA)
+        right = left if datasetB is datasetA else self._numbered(datasetB)
+        links = pairs = checkpoint(self.pairsById(left, right, threshold))
+        for key, name, rows in [("id_a", "datasetA", left), ("id_b", "datasetB", right)]:
+            table = rows.select("id", "row").toDF(key, name)
+            pairs = referenced_rows(links, table, key).join(pairs, [key])
+        return pairs.select("datasetA", "datasetB", F.col("distance").alias(distCol))
+
+    def approxNearestNeighbors(
+        self, dataset: DataFrame, key: Sequence[float], k: int, distCol: str = "distCol"
+    ) -> DataFrame:
+        """:meth:`neighborsById` as Spark's own LSH models give it: whole rows, nearest first."""
+        rows = self._numbered(dataset)
+        nearest = rows.join(self.neighborsById(rows, key, k), "id").orderBy("place")
+        return nearest.select("row.*", F.col("distance").alias(distCol))
+
+    def pairsById(
         self,
         datasetA: DataFrame,
         datasetB: DataFrame,
@@ -89,7 +116,7 @@ class HyperplaneLSHModel(_Columns, Model):
             pairs = similarity.cosine_join(left, right, self.getPlanes(), threshold)
         return pairs.toDF("id_a", "id_b", "distance")
 
-    def approxNearestNeighbors(
+    def neighborsById(
         self, dataset: DataFrame, key: Sequence[float], k: int, idCol: str = "id"
     ) -> DataFrame:
         """``place``, id and ``distance`` of up to ``k`` nearest rows in a bucket with ``key``."""
@@ -100,6 +127,11 @@ class HyperplaneLSHModel(_Columns, Model):
         nearest = similarity.nearest_neighbors(query, self.vectorTable(dataset, idCol), planes, k)
         return nearest.select("place", F.col("match_id").alias(idCol), "distance")
 
+    def _numbered(self, dataset: DataFrame) -> DataFrame:
+        """The input column, the whole ``row``, and an ``id`` that a checkpoint keeps stable."""
+        rows = dataset.select(quoted(self.getInputCol()), F.struct("*").alias("row"))
+        return checkpoint(with_row_id(rows, "id"))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self.transformSchema(dataset.schema)
         vectors = dataset.withColumn("_vector", as_doubles(dataset.schema, self.getInputCol()))

@@ -50,7 +50,7 @@ def lsh_model_reload_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsh_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probes and vectors that share a hash and lie within a cosine distance of 0.7."""
     probes = read_table(spark, data_dir, "probe_vectors")
-    pairs = given_model(spark, data_dir, "plain").approxSimilarityJoin(
+    pairs = given_model(spark, data_dir, "plain").pairsById(
         probes, _table(spark, data_dir), 0.7, "probe_id", "vector_id"
     )
     return pairs.toDF("probe_id", "vector_id", "distance")
@@ -60,7 +60,7 @@ def lsh_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered pairs of vectors that share a bucket and lie within a distance of 0.05."""
     table = _table(spark, data_dir)
     model = given_model(spark, data_dir, "banded")
-    return model.approxSimilarityJoin(table, table, 0.05, "vector_id")
+    return model.pairsById(table, table, 0.05, "vector_id")
 
 
 def lsh_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def lsh_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     if key is None:
         return small_table(spark, [], "place int, vector_id bigint, distance double")
     model = given_model(spark, data_dir, "plain")
-    return model.approxNearestNeighbors(_table(spark, data_dir), key, 10, "vector_id")
+    return model.neighborsById(_table(spark, data_dir), key, 10, "vector_id")
 
 
 def lsh_batch_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

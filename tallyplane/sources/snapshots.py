@@ -27,6 +27,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path.rstrip("/")
+        self._known: list[_Commit] = []
         self._schemas: dict[str, T.StructType] = {}
 
     def loads(self) -> list[str]:
@@ -47,13 +48,17 @@ class SnapshotTable:
         rows.write.parquet(f"{self._path}/{snapshot}")
         marker = f"{self._path}/commits/{snapshot}.{quote(load_id, safe='')}.done"
         StoragePath(self._spark, marker).make_marker()
+        self._known.append(_Commit(snapshot, load_id))
         self._schemas = {snapshot: rows.schema}
         return True
 
     def _commits(self) -> list[_Commit]:
-        markers = StoragePath(self._spark, f"{self._path}/commits").names()
-        parts = (marker.removesuffix(".done").partition(".") for marker in markers)
-        return [_Commit(snapshot, unquote(load_id)) for snapshot, _, load_id in parts]
+        """Markers are only ever added, so they are listed again only if their number changed."""
+        markers = StoragePath(self._spark, f"{self._path}/commits")
+        if (markers.usage().files if markers.exists() else 0) != len(self._known):
+            parts = (marker.removesuffix(".done").partition(".") for marker in markers.names())
+            self._known = [_Commit(snapshot, unquote(load_id)) for snapshot, _, load_id in parts]
+        return self._known
 
     def _newest(self, commits: list[_Commit]) -> DataFrame | None:
         if not commits:

@@ -19,9 +19,9 @@ def update_result(
     stream: DataFrame, folder: str, update: Update, mode: str = "append"
 ) -> DataStreamWriter:
     """After each batch, store ``update(earlier result or None, batch, batch number)``."""
+    table = _result_table(stream.sparkSession, folder)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        table = _result_table(batch.sparkSession, folder)
         if not table.apply(f"batch-{number}", lambda stored: update(stored, batch, number)):
             # The result is there already, but only running the batch advances the stream's state.
             batch.write.format("noop").mode("append").save()

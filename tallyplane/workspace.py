@@ -75,6 +75,11 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
         content = F.octet_length(value)
     elif isinstance(kind, T.ArrayType):
         content = F.aggregate(value, fixed, lambda n, x: n + _value_bytes(x, kind.elementType))
+    elif isinstance(kind, T.MapType):
+        parts = [(F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType)]
+        content = _sum([_value_bytes(part, T.ArrayType(element)) for part, element in parts])
+    elif isinstance(kind, T.UserDefinedType):
+        content = _value_bytes(F.unwrap_udt(value), kind.sqlType())
     elif isinstance(kind, T.StructType):
         content = _sum([_value_bytes(value[field.name], field.dataType) for field in kind])
     else:

@@ -54,30 +54,47 @@ def test_dense_and_sparse_ml_vectors_hash_like_arrays(spark):
     rows = spark.createDataFrame(enumerate(vectors), ["id", "features"])
     model = HyperplaneLSHModel(planes=[Vectors.dense(plane) for plane in PLANES])
     assert _hashes(model, rows) == [HASHES[0], [-1, 1, 0], None]
-    assert_rows(model.approxNearestNeighbors(rows, vectors[1], 1), [(1, 1, 0.0)])
+    assert_rows(model.neighborsById(rows, vectors[1], 1), [(1, 1, 0.0)])
 
 
 def test_a_self_join_gives_both_orders_and_each_row_with_itself(rows):
     exact = brute.distances(np.array(ROWS), np.array(ROWS))
     expected = [(a, b, exact[a, b]) for a in range(3) for b in range(3)]
     model = HyperplaneLSHModel(planes=PLANES)
-    assert_rows(model.approxSimilarityJoin(rows, rows, 1.0), expected)
-    assert_rows(model.approxSimilarityJoin(rows, rows.alias("other"), 1.0), expected)
+    assert_rows(model.pairsById(rows, rows, 1.0), expected)
+    assert_rows(model.pairsById(rows, rows.alias("other"), 1.0), expected)
+
+
+def test_rows_without_ids_come_back_whole(any_limits):
+    notes = [{"name": "first"}, {"name": "second"}, None]
+    content = list(zip(map(Vectors.dense, ROWS), notes, strict=True))
+    rows = any_limits.createDataFrame(content, ["features", "notes"]).coalesce(1)
+    model = HyperplaneLSHModel(planes=PLANES)
+    exact = brute.distances(np.array(ROWS), np.array(ROWS))
+
+    joined = model.approxSimilarityJoin(rows, rows, 0.55)
+    assert joined.columns == ["datasetA", "datasetB", "distCol"]
+    found = [(content.index(a), content.index(b), distance) for a, b, distance in joined.collect()]
+    assert_rows(found, [(int(a), int(b), exact[a, b]) for a, b in np.argwhere(exact < 0.55)])
+
+    nearest = model.approxNearestNeighbors(rows, ROWS[1], 2, "gap").collect()
+    assert [row[:2] for row in nearest] == [content[1], content[0]]
+    assert [row.gap for row in nearest] == pytest.approx([0, exact[0, 1]])
 
 
 def test_the_threshold_is_strict_and_a_zero_vector_is_at_distance_one(spark):
     rows = small_table(spark, enumerate([[1, 0, 0], [0, 1, 0], [0, 0, 0]]), VECTORS)
     model = HyperplaneLSHModel(planes=[[0, 0, 1]])
-    assert_rows(model.approxSimilarityJoin(rows, rows, 1.0), [(0, 0, 0.0), (1, 1, 0.0)])
+    assert_rows(model.pairsById(rows, rows, 1.0), [(0, 0, 0.0), (1, 1, 0.0)])
     everything = [(a, b, float(a != b or a == 2)) for a in range(3) for b in range(3)]
-    assert_rows(model.approxSimilarityJoin(rows, rows, 1.01), everything)
+    assert_rows(model.pairsById(rows, rows, 1.01), everything)
 
 
 def test_a_search_returns_only_bucket_mates(rows):
     model = HyperplaneLSHModel(planes=PLANES[:1])
-    assert_rows(model.approxNearestNeighbors(rows, [10, 2, 4], 3), [(1, 0, 0.0)])
+    assert_rows(model.neighborsById(rows, [10, 2, 4], 3), [(1, 0, 0.0)])
     with pytest.raises(ValueError, match="3 finite entries"):
-        model.approxNearestNeighbors(rows, [1, 2], 3)
+        model.neighborsById(rows, [1, 2], 3)
 
 
 def test_planes_follow_the_seed_and_the_usual_length(spark):
