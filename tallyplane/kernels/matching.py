@@ -49,12 +49,13 @@ class _Members(NamedTuple):
 class Wanted:
     """Pairs at a distance below ``threshold``.
 
-    With ``k``, only each query's nearest. With ``ascending``, only where the query's id is lower.
+    With ``k``, only each query's nearest. With ``unordered``, pairs within one table of vectors,
+    in just one of their two orders.
     """
 
     threshold: float = math.inf
     k: int | None = None
-    ascending: bool = False
+    unordered: bool = False
 
     def screen(self, cosines: np.ndarray) -> Pairs:
         """The cells of a queries-by-candidates matrix that may be wanted."""
@@ -71,8 +72,6 @@ class Wanted:
         i, j = pairs
         earlier = np.arange(left.buckets.shape[1]) < tables[:, None]
         new = ~(earlier & (left.buckets[i] == right.buckets[j])).any(axis=1)
-        if self.ascending:
-            new &= np.asarray(pc.less(left.ids.take(i), right.ids.take(j)))
         i, j, tables = i[new], j[new], tables[new].astype(np.int32)
 
         distances, match_ids = left.block.distances(i, right.block, j), right.ids.take(j)
@@ -117,9 +116,11 @@ def match_tiles(
         queries, candidates = (
             _Members.of(side, np.flatnonzero(side.ids.is_valid()), tiles) for side in (left, right)
         )
+        is_candidate = np.asarray(right.ids.is_valid())
         for i, j in _evenly_sized(_likely_pairs(queries, candidates, tables, wanted)):
-            apart = i != j
-            yield wanted.confirm(left, right, (i[apart], j[apart]), tables[i[apart]])
+            # A query that is a candidate too has met itself, and its mates in both orders.
+            kept = (i < j) | ~is_candidate[i] if wanted.unordered else i != j
+            yield wanted.confirm(left, right, (i[kept], j[kept]), tables[i[kept]])
 
 
 def count_by_table(matches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:

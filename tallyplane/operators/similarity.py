@@ -65,7 +65,13 @@ def close_pairs(vectors: DataFrame, planes: np.ndarray, threshold: float) -> Dat
     """The pairs within one table that share a bucket below ``threshold``, lower id first."""
     hashed = _packed(vectors, planes, threshold)
     members = hashed.withColumn("query_id", F.col("id")).withColumnRenamed("id", "match_id")
-    return bucket_search(members, Wanted(threshold, ascending=True)).pairs()
+    return lower_id_first(bucket_search(members, Wanted(threshold, unordered=True)).pairs())
+
+
+def lower_id_first(pairs: DataFrame) -> DataFrame:
+    """Turn each pair so that ``query_id`` is its lower id."""
+    ids = ("query_id", "match_id")
+    return pairs.withColumns({"query_id": F.least(*ids), "match_id": F.greatest(*ids)})
 
 
 def cosine_self_join(vectors: DataFrame, planes: np.ndarray, threshold: float) -> DataFrame:
@@ -151,7 +157,8 @@ def bucket_search(
     if keys_carried:
         entries = entries.withColumn("buckets", F.slice("buckets", 1, keys_carried))
     grid = (["table_no", "bucket"], "query_id", "match_id")
-    tiles = split_into_tiles(entries, crowded_groups(entries, *grid, tile_rows(spark)), *grid)
+    crowded = crowded_groups(entries, *grid, tile_rows(spark))
+    tiles = split_into_tiles(entries, crowded, *grid, mirrored=not wanted.unordered)
     # Left to itself Spark would merge partitions by their size, which understates a tile's work.
     tasks = task_count(spark, (stored.totals["entries"] or 0) // tile_rows(spark))
     tiles = tiles.repartition(tasks, *TILE_KEYS)

@@ -21,6 +21,7 @@ from tallyplane.operators.joins import join_per_key, null_safe_join
 from tallyplane.operators.ranking import top_k, top_k_per_group
 
 MAX_MODEL_TERMS = 100_000
+_RUN_SPANS = [4 * 8**step for step in range(6)]
 
 
 def tokenize(docs: DataFrame, text: str, tokenizer: Tokenizer = LITERAL_TERMS) -> DataFrame:
@@ -36,19 +37,19 @@ def tokenize(docs: DataFrame, text: str, tokenizer: Tokenizer = LITERAL_TERMS) -
 
 def term_frequency(docs: DataFrame, text: str, tokenizer: Tokenizer = LITERAL_TERMS) -> DataFrame:
     """One row per document and distinct ``term``, with its count ``cnt`` and share ``tf``."""
-    # In the sorted terms, each distinct term is a run; its count is the gap between run ends.
-    run_ends = """filter(
-        sequence(0, size(_terms)), i -> i > 0 AND NOT (get(_terms, i - 1) <=> get(_terms, i))
-    )"""
+    # In the sorted terms, each distinct term is a run. Its first token counts the run within a
+    # slice that is just long enough, which keeps the work linear and needs no interpreted lambda.
+    spans = " ".join(f"WHEN NOT get(_terms, _at + {n}) <=> term THEN {n}" for n in _RUN_SPANS)
+    ahead = f"slice(_terms, _at + 1, CASE {spans} ELSE size(_terms) END)"
     return (
         _with_terms(docs, text, tokenizer)
         .withColumn("_terms", F.sort_array("_terms"))
-        .withColumn("_ends", F.expr(run_ends))
-        .select("*", F.posexplode_outer("_ends").alias("_run", "_end"))
-        .where("_run IS NOT NULL")
-        .selectExpr("*", "_terms[_end - 1] AS term", "_end - nvl(get(_ends, _run - 1), 0L) AS cnt")
+        .select("*", F.posexplode_outer("_terms").alias("_at", "term"))
+        .where("NOT get(_terms, _at - 1) <=> term")
+        .selectExpr("*", f"if(get(_terms, _at + 1) <=> term, {ahead}, NULL) AS _ahead")
+        .selectExpr("*", "nvl(array_size(_ahead) - size(array_remove(_ahead, term)), 1L) AS cnt")
         .selectExpr("*", "cnt / size(_terms) AS tf")
-        .drop("_terms", "_ends", "_run", "_end")
+        .drop("_terms", "_at", "_ahead")
     )
 
 

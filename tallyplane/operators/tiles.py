@@ -29,12 +29,20 @@ def crowded_groups(
 
 
 def split_into_tiles(
-    members: DataFrame, crowded: DataFrame, group: Sequence[str], left: str, right: str
+    members: DataFrame,
+    crowded: DataFrame,
+    group: Sequence[str],
+    left: str,
+    right: str,
+    mirrored: bool = True,
 ) -> DataFrame:
     """Add ``tile``, copying the members of :func:`crowded_groups` into several tiles.
 
     A copy keeps an id only in the tiles where it plays that side, so every left member meets every
     right member in exactly one tile. Any other group stays whole, as tile 0.
+
+    Where every member is on both sides, half of the tiles mirror the others. Without ``mirrored``
+    these are left out: two members then meet once, or in both orders in a tile on the diagonal.
     """
     sized = join_per_key(members, crowded, group, weight="members", how="left")
 
@@ -53,5 +61,7 @@ def split_into_tiles(
         left: F.when(tile - tile % across == grid_row * across, F.col(left)),
         right: F.when(tile % across == grid_column, F.col(right)),
     }
-    placed = sized.withColumn("tile", F.explode(tiles)).withColumns(sides)
-    return placed.drop("members", "tiles_down", "tiles_across")
+    placed = sized.withColumn("tile", F.explode(tiles))
+    if not mirrored:
+        placed = placed.where(F.floor(tile / across) <= tile % across)
+    return placed.withColumns(sides).drop("members", "tiles_down", "tiles_across")

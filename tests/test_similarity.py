@@ -58,6 +58,11 @@ def test_nearest_neighbors(any_limits):
     assert_rows(found, _nearest(_mates(QUERIES, CANDIDATES, math.inf), 4))
 
 
+def test_close_pairs_come_once_with_the_lower_id_first(any_limits):
+    expected = [pair for pair in _mates(CANDIDATES, CANDIDATES, 0.41) if pair[0] < pair[1]]
+    assert_rows(similarity.close_pairs(_table(any_limits, CANDIDATES), PLANES, 0.41), expected)
+
+
 def test_neighbor_graph(any_limits):
     others = [pair for pair in _mates(CANDIDATES, CANDIDATES, 0.41) if pair[0] != pair[1]]
     found = similarity.neighbor_graph(_table(any_limits, CANDIDATES), PLANES, 3, 0.41)

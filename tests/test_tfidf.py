@@ -21,6 +21,13 @@ def test_null_texts_count_as_documents_and_idf_is_not_smoothed(docs):
     assert_rows(tfidf.tfidf(docs, "text"), expected)
 
 
+def test_terms_are_counted_however_often_they_repeat(spark):
+    counts = [1, 2, 3, 4, 5, 31, 32, 33, 256, 257, 3000, 131_072, 131_073]
+    text = " ".join(f"w{count}" for count in counts for _ in range(count))
+    found = tfidf.term_frequency(small_table(spark, [(text,)], "text string"), "text")
+    assert_rows(found, [(f"w{count}", count, count / sum(counts)) for count in counts])
+
+
 def test_the_vocabulary_goes_by_documents_and_other_terms_still_add_to_the_length(docs):
     assert_rows(tfidf.tfidf(docs, "text", vocab_size=1), [(0, "a", LN2 / 4), (1, "a", LN2)])
 
