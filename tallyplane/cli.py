@@ -90,9 +90,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store_table(result, args.output) if args.output else result
 
 
-def _print_queries() -> None:
-    for name, query in ready_made_queries().items():
-        print(f"{name}: {query.__doc__.splitlines()[0]}")
+def _query_list() -> str:
+    queries = ready_made_queries().items()
+    return "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in queries)
 
 
 def _layout(args: argparse.Namespace) -> CsvFormat:
@@ -157,7 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.command is None:
-        _print_queries()
+        print(_query_list())
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyplane").setLevel(logging.INFO)
