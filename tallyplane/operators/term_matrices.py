@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.functions.text import LITERAL_TERMS, Tokenizer, quoted
-from tallyplane.kernels.terms import as_vocabulary, dense_scores
+from tallyplane.kernels.terms import as_vocabulary, dense_scores, term_rows
 from tallyplane.operators.ranking import number_rows
 from tallyplane.operators.reshape import pivot_fill
 from tallyplane.operators.tfidf import tfidf, vocabulary_weights
@@ -28,9 +28,19 @@ def tfidf_matrix(
     The prefix gives the empty term a name and keeps terms from clashing with ``doc_id``.
     A document without any vocabulary term has no row.
     """
-    terms, vectors = _dense_scores(docs, doc_id, text, vocab_size, tokenizer)
-    cells = [f"scores[{place}] AS {quoted(prefix + term)}" for place, term in enumerate(terms)]
-    return vectors.where("matched").orderBy(doc_id).selectExpr(quoted(doc_id), *cells)
+    vocabulary = _dense_vocabulary(docs, text, vocab_size, tokenizer)
+
+    @F.arrow_udf("struct<scores: array<double>, matched: boolean>")
+    def score(terms: pa.Array) -> pa.Array:
+        return dense_scores(terms, vocabulary)
+
+    # The sort comes first and the scoring is marked, so that neither the sort's sampling pass nor
+    # the filter makes Spark score the documents a second time.
+    dense = score.asNondeterministic()(tokenizer(text)).alias("dense")
+    scored = docs.orderBy(doc_id).select(doc_id, dense).where("dense.matched")
+    terms = vocabulary["term"].to_pylist()
+    cells = [f"dense.scores[{at}] AS {quoted(prefix + term)}" for at, term in enumerate(terms)]
+    return scored.selectExpr(quoted(doc_id), *cells)
 
 
 def term_by_document_pages(
@@ -47,19 +57,14 @@ def term_by_document_pages(
     ``page`` has a row per vocabulary ``term``; ``doc_ids`` heads its columns and ``scores`` holds
     the cells, zero where the document lacks the term.
     """
-    terms, vectors = _dense_scores(docs, doc_id, text, vocab_size, tokenizer)
-    column = F.struct(F.col(doc_id).alias("doc_id"), "scores")
-    pages = (
-        number_rows(vectors.drop("matched"), [doc_id])
-        .frame.groupBy(F.expr(f"pos DIV {page_width}").alias("page"))
-        .agg(F.sort_array(F.collect_list(column)).alias("columns"))
-    )
-    rows = pages.select("*", F.posexplode(F.lit(terms).cast("array<string>")).alias("row", "term"))
-    return rows.selectExpr(
-        "page",
-        "term",
-        "columns.doc_id AS doc_ids",
-        "transform(columns, column -> column.scores[row]) AS scores",
+    vocabulary = _dense_vocabulary(docs, text, vocab_size, tokenizer)
+    numbered = number_rows(docs.select(doc_id, text), [doc_id]).frame
+    pages = numbered.withColumn("page", F.expr(f"pos DIV {page_width}")).repartition("page")
+    columns = pages.select("page", F.col(doc_id).alias("doc_id"), tokenizer(text).alias("terms"))
+    id_type = docs.schema[doc_id].dataType.simpleString()
+    return columns.groupBy("page").applyInArrow(
+        lambda page: term_rows(page, vocabulary),
+        f"page bigint, term string, doc_ids array<{id_type}>, scores array<double>",
     )
 
 
@@ -80,19 +85,7 @@ def mean_score_by_class(
     return wide.withColumnsRenamed({str(value): f"{label}_{value}" for value in classes})
 
 
-def _dense_scores(
-    docs: DataFrame, doc_id: str, text: str, vocab_size: int, tokenizer: Tokenizer
-) -> tuple[list[str], DataFrame]:
-    """The sorted vocabulary, and every document's ``scores`` in that order, without a shuffle."""
-    if vocab_size > MAX_TERM_COLUMNS:
+def _dense_vocabulary(docs: DataFrame, text: str, size: int, tokenizer: Tokenizer) -> pa.Table:
+    if size > MAX_TERM_COLUMNS:
         raise ValueError(f"a dense matrix can have at most {MAX_TERM_COLUMNS} terms")
-    idf = vocabulary_weights(docs, text, vocab_size, tokenizer)
-    vocabulary = as_vocabulary(idf)
-
-    @F.arrow_udf("struct<scores: array<double>, matched: boolean>")
-    def score(terms: pa.Array) -> pa.Array:
-        return dense_scores(terms, vocabulary)
-
-    # Marked so that a filter on the result does not make Spark evaluate it a second time.
-    scored = docs.select(doc_id, score.asNondeterministic()(tokenizer(text)).alias("dense"))
-    return list(idf), scored.select(doc_id, "dense.*")
+    return as_vocabulary(vocabulary_weights(docs, text, size, tokenizer))

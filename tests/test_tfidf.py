@@ -49,6 +49,12 @@ def test_the_classic_layout_continues_on_further_pages(docs):
     assert_rows(pages, [(0, "a", [0, 1, 2], [LN2 / 4, LN2, 0.0]), (1, "a", [3], [0.0])])
 
 
+def test_a_corpus_without_terms_gives_empty_matrices(docs):
+    silent = docs.where("text IS NULL")
+    assert term_matrices.tfidf_matrix(silent, "doc", "text").collect() == []
+    assert term_matrices.term_by_document_pages(silent, "doc", "text").collect() == []
+
+
 def test_a_vocabulary_held_in_memory_is_bounded(docs):
     with pytest.raises(ValueError, match="at most"):
         tfidf.vocabulary_weights(docs, "text", tfidf.MAX_MODEL_TERMS + 1)
