@@ -31,13 +31,14 @@ class Lookup:
     rare: DataFrame | None
 
     @classmethod
-    def of(cls, per_key: DataFrame, weight: str) -> "Lookup":
+    def of(cls, per_key: DataFrame, weight: str, budget_share: float = 1.0) -> "Lookup":
         """Compute and measure ``per_key``, whose column ``weight`` says how common each key is.
 
         In a table beyond the budget, a key is hot if its share of the weight exceeds its share of
         the budget. The shares of the weight add up to 1, so the hot keys fit together.
+        ``budget_share`` is the part of the session's broadcast budget that may be used.
         """
-        budget = broadcast_bytes(per_key.sparkSession)
+        budget = broadcast_bytes(per_key.sparkSession) * budget_share
         size = row_bytes(per_key.schema)
         stored = measure(per_key, size=F.sum(size), weight=F.sum(weight))
         if not stored.rows or stored.totals["size"] <= budget:

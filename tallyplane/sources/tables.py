@@ -54,13 +54,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for heavy work per row on a table whose first column is an id.
+    """Like :func:`read_table`, for heavy work per row on a table whose first column is an id."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def spread(table: DataFrame, path: str) -> DataFrame:
+    """Keep all cores busy on the Parquet table read from ``path``, whose first column is an id.
 
     A task reads at least one whole row group, so a table of a few row groups would leave cores
     idle and is shared out first. Any other table is returned as it is, without a shuffle.
     """
-    table = read_table(spark, data_dir, name)
-    files, size = StoragePath(spark, table_path(data_dir, name)).usage()
+    spark = table.sparkSession
+    files, size = StoragePath(spark, path).usage()
     readers = max(files, size // _ROW_GROUP_BYTES)
     tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
     return table.repartition(tasks, table.columns[0]) if tasks > 2 * readers else table

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from pathlib import Path
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyplane.functions.text import quoted
+from tallyplane.settings import configured
 from tallyplane.sources.filesystem import StoragePath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _FIELD_BYTES = 8
 
 
@@ -41,9 +44,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in shared storage for repeated reading."""
+    """Compute ``rows`` now and keep them in shared storage for repeated reading.
+
+    Nothing can need the shuffles behind them again, so Spark is told to free that disk at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with configured(rows.sparkSession, _FREE_SHUFFLES):
+        planned = rows.select("*")
+    return planned.checkpoint()
 
 
 @dataclass(frozen=True)
@@ -57,9 +65,30 @@ class Measured:
 
 def measure(rows: DataFrame, **totals: Column) -> Measured:
     """Checkpoint ``rows``, counting them and evaluating ``totals`` in the same pass."""
+    return _measured(rows, checkpoint, totals)
+
+
+def measure_step(rows: DataFrame, **totals: Column) -> Measured:
+    """Like :func:`measure`, for the state of a loop that joins it with itself.
+
+    The rows are written as a table, whose size Spark then knows. A checkpoint would pass on its
+    estimate instead, which every self-join squares until planning takes longer than the work.
+    """
+
+    def as_table(observed: DataFrame) -> DataFrame:
+        path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+        observed.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return _measured(rows, as_table, totals)
+
+
+def _measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], totals: dict[str, Column]
+) -> Measured:
     observation = Observation()
     aggregates = [total.alias(name) for name, total in totals.items()]
-    stored = checkpoint(rows.observe(observation, F.count(F.lit(1)).alias("_rows"), *aggregates))
+    stored = store(rows.observe(observation, F.count(F.lit(1)).alias("_rows"), *aggregates))
     observed = dict(observation.get)
     return Measured(stored, observed.pop("_rows"), observed)
 
