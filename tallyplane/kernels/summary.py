@@ -9,6 +9,7 @@ import numpy as np
 _COLLINEAR = 1e-11
 # A column counts as constant when its deviation is below this share of its mean.
 _CONSTANT = 1e-13
+_NARROW = 1e-4
 
 
 class FitError(ValueError):
@@ -29,16 +30,29 @@ class Summary:
     scatter: np.ndarray
 
     @classmethod
-    def from_products(cls, products: np.ndarray, origin: np.ndarray | float = 0.0) -> "Summary":
-        """From the summed outer products of the rows ``[[features..., label] - origin, 1]``."""
-        n, sums = int(products[-1, -1]), products[-1, :-1]
-        offset = sums / max(n, 1)
-        return cls(n, origin + offset, products[:-1, :-1] - np.outer(offset, sums))
+    def of(cls, values: np.ndarray) -> "Summary":
+        """The summary of the rows ``[features..., label]``."""
+        mean = values.sum(axis=0) / max(len(values), 1)
+        centred = values - mean
+        return cls(len(values), mean, centred.T @ centred)
+
+    @classmethod
+    def from_covariances(cls, n: int, mean: Sequence[float], upper: Sequence[float]) -> "Summary":
+        """From the population covariances on and above the diagonal, row by row."""
+        scatter, (rows, columns) = np.empty((len(mean), len(mean))), np.triu_indices(len(mean))
+        scatter[rows, columns] = scatter[columns, rows] = upper
+        return cls(n, np.array(mean), n * scatter)
 
     @property
     def width(self) -> int:
         return len(self.mean) - 1
 
+    @property
+    def is_far_from_origin(self) -> bool:
+        """Whether some column varies by so little of its mean that rounding costs many digits."""
+        spread = np.sqrt(self.scatter.diagonal().clip(min=0) / max(self.n, 1))
+        return bool(((spread > 0) & (spread < _NARROW * np.abs(self.mean))).any())
+
     def merge(self, other: "Summary") -> "Summary":
         if not self.n:
             return other
@@ -46,6 +60,16 @@ class Summary:
         scatter = self.scatter + other.scatter + self.n * share * np.outer(gap, gap)
         return Summary(self.n + other.n, self.mean + share * gap, scatter)
 
+    def less(self, products: np.ndarray) -> "Summary":
+        """For least squares on what is left after taking some amount off each label.
+
+        ``products`` sums these amounts times each centred feature, and then times 1.
+        """
+        mean, scatter = self.mean.copy(), self.scatter.copy()
+        mean[-1] -= products[-1] / self.n
+        scatter[-1, :-1] = scatter[:-1, -1] = self.scatter[:-1, -1] - products[:-1]
+        return Summary(self.n, mean, scatter)
+
     def keeping(self, features: Sequence[int]) -> "Summary":
         """The summary of the same points with only these features."""
         kept = [*features, self.width]

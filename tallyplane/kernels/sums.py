@@ -5,14 +5,18 @@ struct of ``indices`` and ``values``.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
 from tallyplane.kernels.batches import to_lists, to_matrix
 from tallyplane.kernels.sparse import entries
+from tallyplane.kernels.summary import Summary
 
 _STRIPE_CELLS = 2**10
+_STRIPE_ROWS = 16
 
 
 def task_total(
@@ -34,21 +38,48 @@ def stripe_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"start": start, "cells": to_lists(total[None, :])})
 
 
-def dense_products(batch: pa.RecordBatch, origin: np.ndarray, groups: int) -> np.ndarray:
-    """For each value of the column ``group``, the products for ``Summary.from_products``."""
-    values = np.column_stack([to_matrix(batch["features"]), batch["label"].to_numpy()]) - origin
-    rows = np.column_stack([values, np.ones(len(values))])
-    membership = batch["group"].to_numpy()
-    parts = (rows[membership == group] for group in range(groups))
-    return np.stack([part.T @ part for part in parts])
-
-
-def sparse_products(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    """The products for ``Summary.from_products``, about the origin."""
-    owners, indices, values = entries(batch["features"])
-    rows = np.zeros((batch.num_rows, width + 2))
-    rows[owners, indices], rows[:, -2], rows[:, -1] = values, batch["label"].to_numpy(), 1.0
-    return rows.T @ rows
+def summary_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's summary of each ``group``, with the scatter matrix cut into stripes of rows."""
+    summaries: dict[int, Summary] = {}
+    for batch in batches:
+        values = np.column_stack([to_matrix(batch["features"]), batch["label"].to_numpy()])
+        groups = batch["group"].to_numpy()
+        for group in np.unique(groups).tolist():
+            fresh = Summary.of(values[groups == group])
+            summaries[group] = summaries[group].merge(fresh) if group in summaries else fresh
+    for group, summary in summaries.items():
+        for top in range(0, len(summary.mean), _STRIPE_ROWS):
+            scatter = summary.scatter[top : top + _STRIPE_ROWS]
+            yield _stripe(group, top, summary.n, summary.mean, scatter)
+
+
+def merge_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the versions of one stripe that different tasks emitted, as ``Summary.merge`` does."""
+    n, mean, scatter = 0, 0.0, 0.0
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        top, share = part["top"], part["n"] / (n + part["n"])
+        gap = np.frombuffer(part["mean"]) - mean
+        between = n * share * np.outer(gap[top : top + _STRIPE_ROWS], gap)
+        scatter = scatter + np.frombuffer(part["scatter"]) + between.ravel()
+        n, mean = n + part["n"], mean + share * gap
+    yield _stripe(part["group"], top, n, mean, scatter)
+
+
+def from_stripes(stripes: pa.Table) -> dict[int, Summary]:
+    """Put the merged stripes of each group together."""
+    summaries = {}
+    in_order = stripes.sort_by([("group", "ascending"), ("top", "ascending")]).to_pylist()
+    for group, own in groupby(in_order, itemgetter("group")):
+        parts = list(own)
+        mean = np.frombuffer(parts[0]["mean"])
+        scatter = np.concatenate([np.frombuffer(part["scatter"]) for part in parts])
+        summaries[group] = Summary(parts[0]["n"], mean, scatter.reshape(len(mean), -1))
+    return summaries
+
+
+def _stripe(group: int, top: int, n: int, mean: np.ndarray, scatter: np.ndarray) -> pa.RecordBatch:
+    row = {"group": group, "top": top, "n": n, "mean": mean.tobytes(), "scatter": scatter.tobytes()}
+    return pa.RecordBatch.from_pylist([row])
 
 
 def dense_gradient(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarray:
@@ -61,11 +92,15 @@ def dense_gradient(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarra
 def sparse_gradient(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarray:
     """The sum of ``[features, 1] * (prediction - label)``."""
     owners, indices, values = entries(batch["features"])
-    residuals = sparse_predictions(batch["features"], coefficients) - batch["label"].to_numpy()
+    dots = np.bincount(owners, values * coefficients[indices], batch.num_rows)
+    residuals = dots + coefficients[-1] - batch["label"].to_numpy()
     by_feature = np.bincount(indices, values * residuals[owners], len(coefficients) - 1)
     return np.append(by_feature, residuals.sum())
 
 
-def sparse_predictions(features: pa.StructArray, coefficients: np.ndarray) -> np.ndarray:
-    owners, indices, values = entries(features)
-    return np.bincount(owners, values * coefficients[indices], len(features)) + coefficients[-1]
+def sparse_totals(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """For each of ``[features, 1]``: its sum, its summed square, and its sum times the label."""
+    owners, indices, values = entries(batch["features"])
+    labels = batch["label"].to_numpy()
+    sums = [np.bincount(indices, values * factor, width) for factor in (1, values, labels[owners])]
+    return np.column_stack([np.array(sums), [len(labels), len(labels), labels.sum()]])

@@ -6,9 +6,11 @@ from typing import Any
 
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLWritable, MLWriter
+from pyspark.sql import DataFrame
 
 from tallyplane.sources.filesystem import StoragePath
 from tallyplane.sources.tables import small_table
+from tallyplane.workspace import checkpoint
 
 
 def param(name: str, doc: str, converter: Any) -> Param:
@@ -17,12 +19,15 @@ def param(name: str, doc: str, converter: Any) -> Param:
 
 
 class SavedStage(Params, MLWritable, MLReadable):
-    """A stage whose whole state is its params, saved in Spark ML's usual JSON metadata.
+    """A stage whose params are saved in Spark ML's usual JSON metadata.
 
     Coefficients and planes are params too. JSON keeps doubles exactly, so a loaded model gives
-    the same results as the saved one, alone or inside a ``Pipeline`` or ``PipelineModel``.
+    the same results as the saved one, alone or inside a ``Pipeline`` or ``PipelineModel``. State
+    that grows with the data goes in ``table``, which is saved beside the params as Parquet.
     """
 
+    table: DataFrame | None = None
+
     def __init__(self, **settings: Any):
         super().__init__()
         self._setDefault(**self.defaults())
@@ -68,6 +73,8 @@ class _StageWriter(MLWriter):
         }
         line = small_table(self.sparkSession, [(json.dumps(metadata),)], "value string")
         line.write.text(f"{path}/metadata")
+        if stage.table is not None:
+            stage.table.write.parquet(f"{path}/table")
 
 
 class _StageReader(DefaultParamsReader):
@@ -77,6 +84,9 @@ class _StageReader(DefaultParamsReader):
             raise TypeError(f"{path} holds a {metadata['class']}, not a {self.cls.__name__}")
         stage = self.cls()._resetUid(metadata["uid"])
         self.getAndSetParams(stage, metadata)
+        if StoragePath(self.sparkSession, f"{path}/table").exists():
+            # A copy, so that the loaded stage outlives a save that replaces this folder.
+            stage.table = checkpoint(self.sparkSession.read.parquet(f"{path}/table"))
         return stage
 
 

@@ -1,20 +1,23 @@
-"""Predict a number from a text, with ridge regression on TF-IDF vectors."""
+"""Predict a number from a text, with ridge regression on TF-IDF vectors over all terms."""
 
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasPredictionCol
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.functions.numbers import is_finite
-from tallyplane.functions.text import NON_EMPTY_TERMS
+from tallyplane.functions.text import NON_EMPTY_TERMS, quoted
 from tallyplane.ml.stages import SavedStage, param
+from tallyplane.operators.descent import ridge_fit
 from tallyplane.operators.features import require_numeric
-from tallyplane.operators.sparse_regression import predict_sparse, ridge_fit
-from tallyplane.operators.text_vectors import tfidf_features
-from tallyplane.operators.tfidf import vocabulary_weights
+from tallyplane.operators.ranking import number_rows
+from tallyplane.operators.text_vectors import Vocabulary
+from tallyplane.operators.tfidf import fit_vocabulary
 
 
 class _Settings(SavedStage, HasInputCol, HasLabelCol, HasPredictionCol):
@@ -22,42 +25,58 @@ class _Settings(SavedStage, HasInputCol, HasLabelCol, HasPredictionCol):
 
 
 class TextRegressionModel(_Settings, Model):
-    """Vocabulary, idf and coefficients, saved together. Even a null text gets a prediction."""
+    """A bias and a ``table`` of every term's idf and weight, saved together.
 
-    terms = param("terms", "the vocabulary", TypeConverters.toListString)
-    idf = param("idf", "each term's inverse document frequency", TypeConverters.toListFloat)
-    coefficients = param("coefficients", "the term weights and a bias", TypeConverters.toListFloat)
+    Even a null text gets a prediction.
+    """
+
+    bias = param("bias", "the prediction for a text without known terms", TypeConverters.toFloat)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        idf = dict(zip(self.getOrDefault(self.terms), self.getOrDefault(self.idf), strict=True))
-        features = tfidf_features(NON_EMPTY_TERMS(self.getInputCol()), idf)
-        prediction = predict_sparse(features, self.getOrDefault(self.coefficients))
+        output = self.getPredictionCol()
+        scored = Vocabulary(self.table, NON_EMPTY_TERMS).dots(dataset, self.getInputCol(), output)
+        prediction = F.col(quoted(output)) + self.getOrDefault(self.bias)
         if self.isDefined(self.bounds):
             lowest, highest = map(F.lit, self.getOrDefault(self.bounds))
             prediction = F.least(F.greatest(prediction, lowest), highest)
-        return dataset.withColumn(self.getPredictionCol(), prediction)
+        return scored.withColumn(output, prediction)
 
 
 class TextRegression(_Settings, Estimator):
-    """Learns its vocabulary and its weights from the rows with a finite label."""
+    """Learns its vocabulary and its weights from the rows with a finite label.
+
+    No term is left out. The solver broadcasts its weights, so in a vocabulary beyond ``maxWeights``
+    the widespread terms keep half of them to themselves, and the rarer terms share the other half.
+    """
 
-    vocabSize = param("vocabSize", "how many widespread terms to use", TypeConverters.toInt)
+    maxWeights = param("maxWeights", "the most distinct weights to learn", TypeConverters.toInt)
     penalty = param("penalty", "the factor on the summed squared weights", TypeConverters.toFloat)
 
     def defaults(self) -> dict[str, Any]:
-        return {"vocabSize": 1000, "penalty": 1.0}
+        return {"maxWeights": 2**22, "penalty": 1.0}
 
     def _fit(self, dataset: DataFrame) -> TextRegressionModel:
         require_numeric(dataset.schema, self.getLabelCol())
-        label = F.col(self.getLabelCol()).cast("double")
+        label = F.col(quoted(self.getLabelCol())).cast("double")
         docs = dataset.where(is_finite(label)).select(
-            F.col(self.getInputCol()).alias("text"), label.alias("label")
-        )
-        idf = vocabulary_weights(docs, "text", self.getOrDefault(self.vocabSize), NON_EMPTY_TERMS)
-        points = docs.withColumn("features", tfidf_features(NON_EMPTY_TERMS("text"), idf))
-        model = TextRegressionModel(
-            terms=list(idf),
-            idf=list(idf.values()),
-            coefficients=ridge_fit(points, len(idf), self.getOrDefault(self.penalty)),
+            F.col(quoted(self.getInputCol())).alias("text"), label.alias("label")
         )
+        frequencies = fit_vocabulary(docs, "text", None, NON_EMPTY_TERMS)
+        ranked = number_rows(frequencies, [F.desc("doc_freq"), "term"])
+        terms = ranked.frame.withColumnRenamed("pos", "index")
+        width = min(ranked.rows, self.getOrDefault(self.maxWeights))
+
+        def slot(index: Column) -> Column:
+            own = width // 2
+            return F.when(index < own, index).otherwise(own + (index - own) % (width - own))
+
+        points = Vocabulary(terms, NON_EMPTY_TERMS).vectors(docs, "text")
+        if ranked.rows > width:
+            shared = F.col("features").withField("indices", F.transform("features.indices", slot))
+            points = points.withColumn("features", shared)
+        coefficients = ridge_fit(points, width, self.getOrDefault(self.penalty))
+
+        weight = F.arrow_udf(lambda slots: pa.array(coefficients[np.asarray(slots)]), "double")
+        model = TextRegressionModel(bias=float(coefficients[-1]))
+        model.table = terms.withColumn("weight", weight(slot(F.col("index"))))
         return self._copyValues(model)

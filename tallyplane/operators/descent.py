@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyplane.kernels.summary import FitError
-from tallyplane.kernels.sums import dense_gradient, sparse_gradient
+from tallyplane.kernels.sums import dense_gradient, sparse_gradient, sparse_totals
 from tallyplane.operators.array_sums import sum_over_batches
 from tallyplane.operators.regression import MAX_SUMMARY_WIDTH, predict, summarize
 from tallyplane.workspace import measure
@@ -91,6 +91,39 @@ def gd_fit(
     return descend(gradient, np.zeros(width + 1), step_size, max_iter).coefficients
 
 
+def ridge_fit(
+    points: DataFrame, width: int, penalty: float, max_iter: int = 50, tol: float = 0.01
+) -> np.ndarray:
+    """Least squares with a bias and ``penalty * |weights|^2`` on sparse points; zeros if none.
+
+    Conjugate gradients on the centred normal equations take one scan per step and never form a
+    matrix. Each weight is scaled by its own curvature, so rare features converge like common ones.
+    The steps end when the scaled gradient has fallen to ``tol`` of its first length.
+    """
+    stored = measure(points.select("features", "label"), last_task=F.max(F.spark_partition_id()))
+    if not stored.rows:
+        return np.zeros(width + 1)
+    total = partial(sum_over_batches, tasks=stored.totals["last_task"] + 1)
+    totals = total(stored.frame, partial(sparse_totals, width=width), (3, width + 1))
+    (sums, squares, products), mean_label = totals[:, :-1], totals[2, -1] / stored.rows
+    means, unlabelled = sums / stored.rows, stored.frame.withColumn("label", F.lit(0.0))
+    curvature = np.maximum(squares - sums * means + penalty, np.finfo(float).eps)
+
+    weights, downhill = np.zeros(width), products - sums * mean_label
+    direction = downhill / curvature
+    first = length = downhill @ direction
+    for _ in range(max_iter):
+        if length <= tol**2 * first:
+            break
+        along = partial(sparse_gradient, coefficients=np.append(direction, -means @ direction))
+        bend = total(unlabelled, along, (width + 1,))[:-1] + penalty * direction
+        step = length / (direction @ bend)
+        weights, downhill = weights + step * direction, downhill - step * bend
+        before, length = length, downhill @ (downhill / curvature)
+        direction = downhill / curvature + length / before * direction
+    return np.append(weights, mean_label - means @ weights)
+
+
 def mean_gradient(points: DataFrame, coefficients: Sequence[float]) -> DataFrame:
     """``pos``, ``gradient`` and ``n``: the mean of ``[features, 1] * (prediction - label)``."""
     factors = [*(f"features[{index}]" for index in range(len(coefficients) - 1)), "1"]

@@ -5,7 +5,8 @@ features. Coefficients are arrays ``[weights..., bias]``.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.functions.vectors import double_sql, linear_sql
+from tallyplane.kernels import sums
 from tallyplane.kernels.summary import FitError, Summary
-from tallyplane.kernels.sums import dense_products
-from tallyplane.operators.array_sums import sum_over_batches
 
 MAX_SUMMARY_WIDTH = 2048
-# Up to here the products are compiled SQL sums; beyond it, matrix products per batch are faster.
+# Up to here the covariances are SQL aggregates; beyond it, matrix products per batch are faster.
 _MAX_SQL_WIDTH = 10
+_STRIPE = "group long, top long, n long, mean binary, scatter binary"
 
 
 def summarize(points: DataFrame, width: int) -> Summary:
@@ -28,20 +29,27 @@ def summarize(points: DataFrame, width: int) -> Summary:
 
 
 def summarize_groups(points: DataFrame, width: int, group: Column, groups: int) -> list[Summary]:
-    """One summary for each value of ``group``, which runs from 0 to ``groups - 1``, in one pass."""
+    """One summary for each value of ``group``, which runs from 0 to ``groups - 1``.
+
+    Every partial result is centred on its own mean, so a wild point affects only its own group,
+    wherever it is stored. This takes one pass. Only if a mean is so large beside its spread that
+    its rounding would show does a second pass follow, over the deviations from it.
+    """
     if width > MAX_SUMMARY_WIDTH:
         raise FitError(f"over {MAX_SUMMARY_WIDTH} features are too many to fit in closed form")
-    # Sums are taken about one of the points, so that a large mean does not drown a small spread.
-    first = points.select("features", "label").first()
-    origin = np.append(*first) if first else np.zeros(width + 1)
-    grouped = points.select("features", "label", group.alias("group"))
-    shape = (groups, width + 2, width + 2)
-    if width <= _MAX_SQL_WIDTH:
-        products = _sql_products(grouped, origin, shape)
-    else:
-        contribution = partial(dense_products, origin=origin, groups=groups)
-        products = sum_over_batches(grouped, contribution, shape)
-    return [Summary.from_products(part, origin) for part in products]
+    grouped = points.select("features", "label", group.cast("int").alias("group"))
+    summaries = _summaries(grouped, width, groups)
+    if not any(summary.is_far_from_origin for summary in summaries):
+        return summaries
+    origin = np.median([summary.mean for summary in summaries if summary.n], axis=0)
+    *features, label = map(double_sql, origin)
+    deviations = grouped.selectExpr(
+        f"zip_with(features, array({', '.join(features)}), (x, mean) -> x - mean) AS features",
+        f"label - {label} AS label",
+        "group",
+    )
+    refined = _summaries(deviations, width, groups)
+    return [replace(summary, mean=summary.mean + origin) for summary in refined]
 
 
 def ols_fit(points: DataFrame, width: int, intercept: bool = False) -> np.ndarray:
@@ -67,15 +75,9 @@ def ols_fit_per_group(
     They are null if the group has under ``min_rows`` rows or its fit is not unique. Points are
     reduced to covariances before the shuffle, so the size of a group does not matter.
     """
-    columns = _columns_sql(width)
-    means = ", ".join(f"avg({column})" for column in columns)
-    # Naming each pair in one order lets Spark compute its covariance once for both cells.
-    cells = [sorted([a, b]) for a in columns for b in columns]
-    covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in cells)
-    figures = F.expr(f"struct(count(*) AS n, array({means}) AS mean, array({covariances}) AS cov)")
 
     def fit(n: int, mean: list[float], cov: list[float]) -> np.ndarray | None:
-        summary = Summary(n, np.array(mean), n * np.reshape(cov, (len(mean), len(mean))))
+        summary = Summary.from_covariances(n, mean, cov)
         try:
             return summary.least_squares(intercept=True) if n >= min_rows else None
         except FitError:
@@ -85,21 +87,24 @@ def ols_fit_per_group(
     def fit_each(groups: pa.Array) -> pa.Array:
         return pa.array([fit(**group) for group in groups.to_pylist()], pa.list_(pa.float64()))
 
-    summaries = points.groupBy(*by).agg(figures.alias("figures"))
+    summaries = points.groupBy(*by).agg(_figures(width).alias("figures"))
     return summaries.select(*by, "figures.n", fit_each("figures").alias("coefficients"))
 
 
-def _columns_sql(width: int) -> list[str]:
-    return [*(f"features[{index}]" for index in range(width)), "label"]
+def _summaries(grouped: DataFrame, width: int, groups: int) -> list[Summary]:
+    if width <= _MAX_SQL_WIDTH:
+        figures = grouped.groupBy("group").agg(_figures(width)).collect()
+        found = {number: Summary.from_covariances(*values) for number, values in figures}
+    else:
+        stripes = grouped.mapInArrow(sums.summary_stripes, _STRIPE).groupBy("group", "top")
+        found = sums.from_stripes(stripes.applyInArrow(sums.merge_stripe, _STRIPE).toArrow())
+    return [found.get(number) or Summary.of(np.empty((0, width + 1))) for number in range(groups)]
 
 
-def _sql_products(points: DataFrame, origin: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
-    columns = _columns_sql(len(origin) - 1)
-    values = [f"{column} - {double_sql(at)}" for column, at in zip(columns, origin, strict=True)]
-    shifted = points.selectExpr("group", *(f"{v} AS v{i}" for i, v in enumerate([*values, "1D"])))
-    rows, cols = np.triu_indices(shape[-1])
-    sums = ", ".join(f"sum(v{i} * v{j})" for i, j in zip(rows, cols, strict=True))
-    products = np.zeros(shape)
-    for group, cells in shifted.groupBy("group").agg(F.expr(f"array({sums})")).collect():
-        products[group, rows, cols] = products[group, cols, rows] = cells
-    return products
+def _figures(width: int) -> Column:
+    """The aggregate that :meth:`Summary.from_covariances` takes."""
+    columns = [*(f"features[{index}]" for index in range(width)), "label"]
+    means = ", ".join(f"avg({column})" for column in columns)
+    pairs = combinations_with_replacement(columns, 2)
+    covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in pairs)
+    return F.expr(f"struct(count(*) AS n, array({means}) AS mean, array({covariances}) AS cov)")

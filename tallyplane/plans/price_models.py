@@ -4,37 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplane.functions.numbers import is_finite
+from tallyplane.operators.level_effects import fit_effects
 from tallyplane.operators.regression import ols_fit_per_group
 from tallyplane.operators.reshape import parse_finite
-from tallyplane.operators.sparse_regression import TabularEncoder, predict_sparse, ridge_fit
 from tallyplane.plans.staging import CUTOFF
 from tallyplane.sources.tables import read_table
 
 _ACTIVITY = ("minimum_nights", "number_of_reviews", "reviews_per_month", "availability_365")
-_CATEGORIES = ("neighbourhood_group", "neighbourhood", "room_type")
+_CATEGORIES = ("room_type", "neighbourhood_group", "neighbourhood")
 
 
 def listing_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log prices of newer deliveries, predicted from place, room type and activity.
 
-    The model is a ridge regression on the earlier deliveries. Categories are compared without
-    case and padding. Activity counts are heavy-tailed, so they enter as logarithms, with zero
-    standing in for a missing or nonsensical one.
+    The model is fitted to the earlier deliveries, with an effect for every place and room type.
+    These are compared without case and padding. Activity counts are heavy-tailed, so they enter
+    as logarithms, with zero standing in for a missing or nonsensical one.
     """
-    sightings = _with_log_price(spark, data_dir)
-    earlier = F.col("delivered_on") < CUTOFF
     counts = [F.col(name).cast("double") for name in _ACTIVITY]
-    encoder = TabularEncoder(
-        sightings.where(earlier),
-        numbers=[F.when(is_finite(n) & (n > 0), F.log1p(n)).otherwise(0.0) for n in counts],
-        categories=[F.lower(F.trim(name)) for name in _CATEGORIES],
+    numbers = [F.when(is_finite(n) & (n > 0), F.log1p(n)).otherwise(0.0) for n in counts]
+    sightings = _with_log_price(spark, data_dir).withColumns(
+        {"features": F.array(*numbers), **{name: F.lower(F.trim(name)) for name in _CATEGORIES}}
     )
-    model = ridge_fit(encoder.encode(sightings.where(earlier)), encoder.width, penalty=1.0)
-    return encoder.encode(sightings.where(~earlier)).select(
-        "listing_id",
-        "delivered_on",
-        F.col("label").alias("log_price"),
-        predict_sparse(F.col("features"), model).alias("prediction"),
+    earlier = F.col("delivered_on") < CUTOFF
+    model = fit_effects(sightings.where(earlier), len(numbers), _CATEGORIES)
+    return model.predict(sightings.where(~earlier)).select(
+        "listing_id", "delivered_on", F.col("label").alias("log_price"), "prediction"
     )
 
 
