@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tallyplane.functions.text import quoted
 from tallyplane.kernels.cosine import ZERO_DISTANCE
+from tallyplane.kernels.ml_vectors import to_ml_vectors
 
 Vector = str | Sequence[float]
 
@@ -35,6 +36,12 @@ def as_doubles(schema: T.StructType, column: str) -> Column:
     raise TypeError(f"column {column!r} must hold numeric vectors, not {kind.simpleString()}")
 
 
+def as_ml_vector(array: Column) -> Column:
+    """An array of doubles as an ML vector, which is sparse if any entry is zero; null for null."""
+    # Marked so that a filter on its result does not make Spark evaluate it a second time.
+    return F.arrow_udf(to_ml_vectors, VectorUDT()).asNondeterministic()(array)
+
+
 def is_usable(column: str, size: int) -> Column:
     """Whether the array has exactly ``size`` entries, none of them null, NaN or infinite."""
     return F.expr(_usable_sql(column, size))
@@ -71,9 +78,15 @@ def distance_from(dot: Column, norms: Column) -> Column:
 
 
 def hash_agreement(a: Column | str, b: Column | str) -> Column:
-    """The share of hash tables in which two signatures are equal: 1 for equal signatures."""
-    agreeing = F.array_remove(F.zip_with(a, b, lambda x, y: x == y), False)
-    return F.try_divide(F.size(agreeing), F.size(a))
+    """The share of hash tables in which two signatures are equal: 1 for equal signatures.
+
+    A null hash agrees with nothing. Signatures of unequal length fail the job.
+    """
+    sizes = F.array_size(a), F.array_size(b)
+    agreeing = F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda equal: equal)
+    unequal = F.raise_error(F.format_string("signatures of unequal length: %d and %d", *sizes))
+    share = F.try_divide(F.array_size(agreeing), sizes[0])
+    return F.when(sizes[0] != sizes[1], unequal).otherwise(share)
 
 
 def linear_sql(features: str, weights: Sequence[float], bias: float) -> str:

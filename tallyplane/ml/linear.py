@@ -19,10 +19,12 @@ from pyspark.ml.param.shared import (
     HasTol,
 )
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyplane.functions.text import quoted
 from tallyplane.functions.vectors import as_doubles, linear_sql
+from tallyplane.kernels.ml_vectors import linear_scores
 from tallyplane.ml.stages import SavedStage, param
 from tallyplane.operators.descent import descend, squared_loss
 from tallyplane.operators.features import require_numeric, usable_points, usual_width
@@ -82,16 +84,26 @@ class LinearModel(_Columns, Model):
         return vectors.withColumn(self.getPredictionCol(), prediction).drop("_vector")
 
 
-def register_predictor(spark: SparkSession, model: LinearModel, name: str | None = None) -> str:
+def register_predictor(
+    spark: SparkSession, model: LinearModel, name: str | None = None, arrays_only: bool = False
+) -> str:
     """Make a model callable from SQL as ``name(features)``, by default ``<uid>_transform``.
 
-    The function is defined in SQL, so Spark inlines and compiles it. Returns its name.
+    The function takes ML vectors, dense or sparse, and numeric arrays. With ``arrays_only`` it is
+    defined in SQL instead, which cannot name the vector type but which Spark inlines and compiles.
+    Returns its name.
     """
     name = name or f"{model.uid}_transform"
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}(features ARRAY<DOUBLE>) "
-        f"RETURNS DOUBLE RETURN {linear_sql('features', model.getWeights(), model.getBias())}"
-    )
+    if arrays_only:
+        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {quoted(name)}")
+        spark.sql(
+            f"CREATE TEMPORARY FUNCTION {quoted(name)}(features ARRAY<DOUBLE>) "
+            f"RETURNS DOUBLE RETURN {linear_sql('features', model.getWeights(), model.getBias())}"
+        )
+    else:
+        coefficients = np.array(model.getCoefficients())
+        score = F.arrow_udf(lambda vectors: linear_scores(vectors, coefficients), "double")
+        spark.udf.register(name, score)
     return name
 
 

@@ -22,7 +22,7 @@ from tallyplane.ml.stages import SavedStage, param
 from tallyplane.operators import hashing, similarity
 from tallyplane.operators.features import usual_width
 from tallyplane.operators.joins import referenced_rows
-from tallyplane.operators.ranking import with_row_id
+from tallyplane.operators.ranking import top_k, with_row_id
 from tallyplane.sources.tables import small_table
 from tallyplane.workspace import checkpoint
 
@@ -91,10 +91,16 @@ class HyperplaneLSHModel(_Columns, Model):
     def approxNearestNeighbors(
         self, dataset: DataFrame, key: Sequence[float], k: int, distCol: str = "distCol"
     ) -> DataFrame:
-        """:meth:`neighborsById` as Spark's own LSH models give it: whole rows, nearest first."""
-        rows = self._numbered(dataset)
-        nearest = rows.join(self.neighborsById(rows, key, k), "id").orderBy("place")
-        return nearest.select("row.*", F.col("distance").alias(distCol))
+        """:meth:`neighborsById` as Spark's own LSH models give it: whole rows, nearest first.
+
+        This is one scan, in which each task keeps its best ``k``. Ties are settled arbitrarily.
+        """
+        planes, vector = self.getPlanes(), as_doubles(dataset.schema, self.getInputCol())
+        rows = dataset.select(F.struct("*").alias("row"), vector.alias("vector"))
+        usable = F.when(is_usable("vector", planes.shape[2]), F.col("vector"))
+        distance = hashing.distance_to_mate(usable, self._checked_key(key), planes)
+        mates = rows.select("row", distance.alias("distance")).where("distance IS NOT NULL")
+        return top_k(mates, ["distance"], k).select("row.*", F.col("distance").alias(distCol))
 
     def pairsById(
         self,
@@ -120,13 +126,17 @@ class HyperplaneLSHModel(_Columns, Model):
         self, dataset: DataFrame, key: Sequence[float], k: int, idCol: str = "id"
     ) -> DataFrame:
         """``place``, id and ``distance`` of up to ``k`` nearest rows in a bucket with ``key``."""
-        planes, vector = self.getPlanes(), np.array(key, dtype=float)
-        if vector.shape != planes.shape[2:] or not np.isfinite(vector).all():
-            raise ValueError(f"the key must have {planes.shape[2]} finite entries")
+        planes, vector = self.getPlanes(), self._checked_key(key)
         query = small_table(dataset.sparkSession, [(0, vector)], "id int, vector array<double>")
         nearest = similarity.nearest_neighbors(query, self.vectorTable(dataset, idCol), planes, k)
         return nearest.select("place", F.col("match_id").alias(idCol), "distance")
 
+    def _checked_key(self, key: Sequence[float]) -> np.ndarray:
+        vector, dimension = np.array(key, dtype=float), self.getPlanes().shape[2]
+        if vector.shape != (dimension,) or not np.isfinite(vector).all():
+            raise ValueError(f"the key must have {dimension} finite entries")
+        return vector
+
     def _numbered(self, dataset: DataFrame) -> DataFrame:
         """The input column, the whole ``row``, and an ``id`` that a checkpoint keeps stable."""
         rows = dataset.select(quoted(self.getInputCol()), F.struct("*").alias("row"))

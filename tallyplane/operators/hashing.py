@@ -98,6 +98,23 @@ def bucket_keys(vector: Column | str, planes: np.ndarray) -> Column:
     return hash_vectors(vector)
 
 
+def distance_to_mate(vector: Column, key: np.ndarray, planes: np.ndarray) -> Column:
+    """A usable vector's cosine distance to ``key`` if they share a bucket; else null."""
+    sought = Block(key[None, :])
+
+    @F.arrow_udf("double")
+    def measure(vectors: pa.Array) -> pa.Array:
+        present, distances = np.flatnonzero(vectors.is_valid()), np.full(len(vectors), np.nan)
+        if len(present):
+            block = Block(to_matrix(vectors.drop_null()))
+            mates = np.flatnonzero((block.buckets(planes) == sought.buckets(planes)).any(axis=1))
+            distances[present[mates]] = block.distances(mates, sought, np.zeros_like(mates))
+        return pa.array(distances, mask=np.isnan(distances))
+
+    # Marked so that a filter on its result does not make Spark evaluate it a second time.
+    return measure.asNondeterministic()(vector)
+
+
 def with_buckets(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
     """Add ``buckets`` to a vector table, unless it has them already."""
     if "buckets" in vectors.columns:

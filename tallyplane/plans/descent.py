@@ -53,7 +53,8 @@ def gd_model_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's prediction, from a SQL statement that calls the fitted model by name."""
     points = _table(spark, data_dir)
-    name = register_predictor(spark, GradientDescentRegression(numFeatures=WIDTH).fit(points))
+    model = GradientDescentRegression(numFeatures=WIDTH).fit(points)
+    name = register_predictor(spark, model, arrays_only=True)
     statement = f"SELECT point_id, {name}(features) AS prediction FROM {{points}}"
     return spark.sql(statement, points=points)
 

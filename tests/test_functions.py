@@ -100,3 +100,10 @@ def test_hash_agreement_is_the_share_of_equal_tables(spark):
     table = small_table(spark, pairs, "a array<int>, b array<int>")
     found = table.select(vectors.hash_agreement("a", "b"))
     assert_rows(found, [(1 / 3,), (1.0,), (0.0,), (None,)])
+
+
+def test_null_hashes_disagree_and_unequal_signatures_fail(spark):
+    table = small_table(spark, [([1, None], [1])], "a array<int>, b array<int>")
+    assert_rows(table.select(vectors.hash_agreement("a", "a")), [(0.5,)])
+    with pytest.raises(Exception, match="unequal length: 1 and 2"):
+        table.select(vectors.hash_agreement("b", "a")).collect()

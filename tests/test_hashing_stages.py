@@ -12,7 +12,7 @@ from tallyplane.ml.linear import LinearModel
 from tallyplane.ml.lsh import HyperplaneLSH, HyperplaneLSHModel
 from tallyplane.sources.tables import small_table
 from tests import brute_force as brute
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 VECTORS = "id int, features array<double>"
 PLANES = [[1, 0, -1], [0, 1, 1], [-1, -1, 0]]
@@ -145,3 +145,11 @@ def test_a_model_of_another_kind_is_not_loaded(spark, tmp_path):
     LinearModel(weights=[1]).save(str(tmp_path / "saved"))
     with pytest.raises(TypeError, match="LinearModel"):
         HyperplaneLSHModel.load(str(tmp_path / "saved"))
+
+
+def test_nearest_rows_take_one_scan_and_store_nothing(spark):
+    table = spark.range(50).selectExpr("id", "array(1D, id, 2D) AS features")
+    nearest = HyperplaneLSHModel(planes=PLANES).approxNearestNeighbors(table, [1, 7, 2], 3)
+    assert [row.id for row in nearest.collect()] == [7, 8, 6]
+    assert "Range" in plan_of(nearest)
+    assert "Exchange" not in plan_of(nearest) and "ExistingRDD" not in plan_of(nearest)

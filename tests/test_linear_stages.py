@@ -7,9 +7,11 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import DenseVector, SparseVector, Vectors
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
+from tallyplane.functions.vectors import as_ml_vector
 from tallyplane.kernels.summary import FitError
 from tallyplane.ml.linear import (
     GradientDescentModel,
@@ -20,7 +22,7 @@ from tallyplane.ml.linear import (
 )
 from tallyplane.operators.descent import gd_fit
 from tallyplane.operators.features import assemble_features
-from tallyplane.operators.regression import MAX_SUMMARY_WIDTH, ols_fit, summarize
+from tallyplane.operators.regression import MAX_SUMMARY_WIDTH, ols_fit, summarize, summarize_groups
 from tallyplane.operators.validation import kfold_assign
 from tallyplane.sources.tables import small_table
 from tests import brute_force as brute
@@ -172,10 +174,11 @@ def test_resuming_repeats_no_step(spark):
     assert finished.getCoefficients() == pytest.approx(gd_fit(points, 1, 8), rel=1e-14)
 
 
-def test_the_sql_function_agrees_with_the_model(spark):
+@pytest.mark.parametrize("arrays_only", [False, True])
+def test_the_sql_function_agrees_with_the_model(spark, arrays_only):
     model = LinearModel(weights=[2, -1], bias=0.5)
     assert register_predictor(spark, model) == f"{model.uid}_transform"
-    register_predictor(spark, model, "guess")
+    register_predictor(spark, model, "guess", arrays_only)
     calls = "guess(array(3, 1)), guess(array(3)), guess(array(3, NULL)), guess(NULL)"
     assert_rows(spark.sql(f"SELECT {calls}"), [(5.5, None, None, None)])
 
@@ -192,3 +195,29 @@ def test_leftover_rows_belong_to_no_fold(spark):
     assert [row.fold for row in folds.orderBy("id").collect()] == [0, 0, 1, 1, 2, 2, -1]
     with pytest.raises(FitError, match="cannot cut 4 usable rows into 5 folds"):
         kfold_assign(spark.range(4), ["id"])
+
+
+def test_the_sql_function_scores_dense_and_sparse_ml_vectors(spark):
+    register_predictor(spark, LinearModel(weights=[2, -1], bias=0.5), "guess")
+    usable = [Vectors.dense(3, 1), Vectors.sparse(2, {1: 4}), Vectors.sparse(2, {})]
+    unusable = [None, Vectors.dense(1, 2, 3), Vectors.sparse(9, {8: 1}), Vectors.dense(1, math.nan)]
+    table = spark.createDataFrame([(vector,) for vector in unusable + usable], ["v"]).coalesce(1)
+    scores = spark.sql("SELECT guess(v) FROM {table}", table=table).collect()
+    assert [score for (score,) in scores] == [None] * 4 + [5.5, -3.5, 0.5]
+
+
+def test_arrays_with_a_zero_become_sparse_vectors(spark):
+    table = small_table(spark, [([1, 2],), (None,), ([0, 3],)], "x array<double>")
+    found = [repr(vector) for (vector,) in table.select(as_ml_vector(F.col("x"))).collect()]
+    assert found == list(map(repr, [DenseVector([1, 2]), None, SparseVector(2, {1: 3})]))
+
+
+@pytest.mark.parametrize("width", [3, 40])
+def test_a_wild_point_affects_only_the_summary_of_its_group(any_limits, width):
+    values = np.random.default_rng(0).normal(100, 1, (300, width + 1))
+    values[0, 0] = 1e12
+    rows = [(row[:-1], row[-1], number % 2) for number, row in enumerate(values)]
+    points = small_table(any_limits, rows, f"{POINTS}, part int")
+    _, tame, unused = summarize_groups(points, width, F.col("part"), 3)
+    assert (tame.n, unused.n) == (150, 0)
+    assert tame.scatter == pytest.approx(149 * np.cov(values[1::2].T), abs=1e-9)
