@@ -6,12 +6,13 @@
 import numpy as np
 import pyarrow as pa
 
-from tallyplane.kernels.batches import from_packed, to_matrix
+from tallyplane.kernels.batches import from_packed, to_matrix, to_packed
 
 # A distance below this is rounding noise between vectors of one direction, and is reported as 0.
 ZERO_DISTANCE = 1e-12
 # Scores are ranked at nine decimals, so that summation order cannot decide a place.
 RANK_STEPS = 1e9
+_CODE_STEPS = 2**15 - 1
 
 
 def rank_key(scores: np.ndarray) -> np.ndarray:
@@ -78,6 +79,24 @@ def signature_totals(batch: pa.RecordBatch, planes: np.ndarray) -> np.ndarray:
     return totals
 
 
+def to_codes(vectors: pa.Array) -> pa.Array:
+    """Packed vectors at a quarter of the size: their directions in 16 bits per entry."""
+    return to_packed(np.rint(Block(from_packed(vectors)).units() * _CODE_STEPS).astype(np.int16))
+
+
+def from_codes(codes: pa.Array) -> np.ndarray:
+    return from_packed(codes, np.int16).astype(np.float64)
+
+
+def code_error(dimension: int) -> float:
+    """The most that the distance between two codes can differ from that between their vectors.
+
+    Rounding moves each entry of a unit vector by at most half a step, which bounds the angle by
+    which either vector turns. A cosine changes no faster than its angle.
+    """
+    return 2 * float(np.arcsin(np.sqrt(dimension) / 2 / _CODE_STEPS))
+
+
 def unpack_signs(signatures: pa.Array) -> np.ndarray:
     """Packed bit signatures as vectors of 1 and -1."""
     return np.unpackbits(from_packed(signatures, np.uint8), axis=1).astype(np.float32) * 2 - 1

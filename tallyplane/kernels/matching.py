@@ -16,12 +16,16 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 TILE_KEYS = ("table_no", "bucket", "tile")
 
+_MATCH = ["query_id", "match_id", "distance", "table_no"]
 _PRODUCT_CELLS = 2**20
 _PAIRS_AT_ONCE = 2**13
 # Buckets with up to this many pairs are handled together, since a product each would cost more.
 _SMALL_BUCKET = 64
 # A matrix product may differ from the exact cosine by rounding, but never by this much.
 _SLACK = 1e-12
+# A query with more doubtful mates than this for each one it wants is left to the full vectors.
+_DOUBTFUL_PER_PLACE = 16
+_BLOCK_ROWS = 512
 
 
 class Side(NamedTuple):
@@ -50,37 +54,56 @@ class Wanted:
     """Pairs at a distance below ``threshold``.
 
     With ``k``, only each query's nearest. With ``unordered``, pairs within one table of vectors,
-    in just one of their two orders.
+    in just one of their two orders. With an ``error``, distances are known only that closely, and
+    every pair is kept that its true distance could make wanted.
     """
 
     threshold: float = math.inf
     k: int | None = None
     unordered: bool = False
+    error: float = 0.0
+
+    @property
+    def doubt(self) -> float:
+        """How far behind a query's k-th nearest a mate may seem and still beat it."""
+        return 2 * self.error + 2 / RANK_STEPS
 
     def screen(self, cosines: np.ndarray) -> Pairs:
-        """The cells of a queries-by-candidates matrix that may be wanted."""
-        close = cosines > 1 - self.threshold - _SLACK
-        if self.k is not None and np.count_nonzero(close) > self.k * len(cosines):
-            close &= _may_be_nearest(cosines, self.k)
-        return np.divmod(np.flatnonzero(close), cosines.shape[1])
+        """The cells of a queries-by-candidates matrix that may be wanted.
 
-    def confirm(self, left: Side, right: Side, pairs: Pairs, tables: np.ndarray) -> pa.RecordBatch:
-        """Rows for those pairs, met in ``tables``, that are wanted by their exact distance.
+        A query that the error leaves with very many gets just the column -1 instead.
+        """
+        close = cosines > 1 - self.threshold - self.error - _SLACK
+        unsettled = np.zeros(len(cosines), bool)
+        if self.k is not None and np.count_nonzero(close) > self.k * len(cosines):
+            close &= cosines >= np.partition(cosines, -self.k, axis=1)[:, [-self.k]] - self.doubt
+            if self.error:
+                unsettled = np.count_nonzero(close, axis=1) > _DOUBTFUL_PER_PLACE * self.k
+                close[unsettled] = False
+            elif np.count_nonzero(close) > 4 * self.k * len(cosines):
+                close &= _may_win_ties(cosines, self.k)
+        rows, columns = np.divmod(np.flatnonzero(close), cosines.shape[1])
+        marked = np.flatnonzero(unsettled)
+        return np.append(rows, marked), np.append(columns, np.full_like(marked, -1))
+
+    def confirm(
+        self, left: Side, right: Side, pairs: Pairs, tables: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both rows and the distance of those pairs, met in ``tables``, that are wanted.
 
         A pair is passed over if its keys show that it has met in an earlier table.
         """
         i, j = pairs
         earlier = np.arange(left.buckets.shape[1]) < tables[:, None]
         new = ~(earlier & (left.buckets[i] == right.buckets[j])).any(axis=1)
-        i, j, tables = i[new], j[new], tables[new].astype(np.int32)
+        i, j = i[new], j[new]
 
-        distances, match_ids = left.block.distances(i, right.block, j), right.ids.take(j)
-        kept = np.flatnonzero(distances < self.threshold)
-        if self.k is not None:
-            ties = pc.rank(match_ids).to_numpy()
+        distances = left.block.distances(i, right.block, j)
+        kept = np.flatnonzero(distances < self.threshold + self.error)
+        if self.k is not None and not self.error:
+            ties = pc.rank(right.ids.take(j)).to_numpy()
             kept = kept[_first_of_each(i[kept], [rank_key(distances[kept]), ties[kept]], self.k)]
-        columns = [left.ids.take(i), match_ids, distances, tables]
-        return pa.record_batch(columns, ["query_id", "match_id", "distance", "table_no"]).take(kept)
+        return i[kept], j[kept], distances[kept]
 
 
 def match_probes(
@@ -94,17 +117,21 @@ def match_probes(
         eligible = _without_spare_copies(candidates, wanted.k)
         for table, queries in enumerate(asking):
             offered = _Members.of(candidates, eligible, candidates.buckets[:, table])
-            tables = np.full(len(every_probe), table)
-            for i, j in _evenly_sized(_likely_pairs(queries, offered, tables, wanted)):
-                yield wanted.confirm(probes, candidates, (i, j), tables[i])
+            tables = np.full(len(every_probe), table, np.int32)
+            for pairs in _evenly_sized(_likely_pairs(queries, offered, tables, wanted)):
+                i, j, distances = wanted.confirm(probes, candidates, pairs, tables[pairs[0]])
+                columns = [probes.ids.take(i), candidates.ids.take(j), distances, tables[i]]
+                yield pa.record_batch(columns, _MATCH)
 
 
 def match_tiles(
-    batches: Iterator[pa.RecordBatch],
-    wanted: Wanted,
-    decode: Callable[[pa.Array], np.ndarray] = from_packed,
+    batches: Iterator[pa.RecordBatch], wanted: Wanted, decode: Callable[[pa.Array], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """Match queries with the other rows' candidates in each tile; rows come tile after tile."""
+    """Match queries ``a`` with the other rows' candidates ``b``; rows come tile after tile.
+
+    Pairs of one bucket with the same ``block`` involve few members. ``b`` is null for a query that
+    :meth:`Wanted.screen` left unsettled.
+    """
     for arrived, all_tiles in whole_groups(batches, TILE_KEYS):
         has_mates = np.bincount(all_tiles)[all_tiles] > 1
         if not has_mates.any():
@@ -119,8 +146,22 @@ def match_tiles(
         is_candidate = np.asarray(right.ids.is_valid())
         for i, j in _evenly_sized(_likely_pairs(queries, candidates, tables, wanted)):
             # A query that is a candidate too has met itself, and its mates in both orders.
-            kept = (i < j) | ~is_candidate[i] if wanted.unordered else i != j
-            yield wanted.confirm(left, right, (i[kept], j[kept]), tables[i[kept]])
+            kept = (j >= 0) & ((i < j) | ~is_candidate[i] if wanted.unordered else i != j)
+            yield _met(batch, *wanted.confirm(left, right, (i[kept], j[kept]), tables[i[kept]]))
+            yield _met(batch, i[j < 0], j[j < 0], np.zeros(np.count_nonzero(j < 0)))
+
+
+def measure_blocks(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The pairs below ``threshold``. Each ``block`` lists its pairs and the members they need."""
+    for batch, _ in whole_groups(batches, ["block"]):
+        members, pairs = (batch.filter(batch[name].is_valid()) for name in ("member", "a"))
+        vectors = Block(from_packed(members["vector"]))
+        rows = (pc.index_in(pairs[side], members["member"]).to_numpy() for side in "ab")
+        steps = 1 + len(pairs) // _PAIRS_AT_ONCE
+        for i, j, tables in np.array_split(np.stack([*rows, pairs["table_no"]]), steps, axis=1):
+            distances = vectors.distances(i, vectors, j)
+            ids = members["query_id"].take(i), members["match_id"].take(j)
+            yield pa.record_batch([*ids, distances, tables], _MATCH).filter(distances < threshold)
 
 
 def count_by_table(matches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -139,12 +180,24 @@ def hashed_side(batch: pa.RecordBatch, planes: np.ndarray) -> Side:
     return Side(batch["id"], block, to_matrix(batch["buckets"]) if known else block.buckets(planes))
 
 
-def _may_be_nearest(cosines: np.ndarray, k: int) -> np.ndarray:
-    """The cells that may be among the ``k`` best of their row, where ties go to the left."""
-    near = cosines >= np.partition(cosines, -k, axis=1)[:, [-k]] - 2 / RANK_STEPS
-    if np.count_nonzero(near) <= 4 * k * len(cosines):
-        return near
-    # Many are tied. Keep those that at their best would beat the k-th at its worst.
+def _met(
+    batch: pa.RecordBatch, i: np.ndarray, j: np.ndarray, distances: np.ndarray
+) -> pa.RecordBatch:
+    tiles = batch["tile"].to_numpy()[i].astype(np.int64)
+    return pa.record_batch(
+        {
+            "a": batch["member"].take(i),
+            "b": batch["member"].take(pa.array(j, mask=j < 0)),
+            "distance": distances,
+            "table_no": batch["table_no"].take(i),
+            "bucket": batch["bucket"].take(i),
+            "block": tiles << 32 | i // _BLOCK_ROWS << 16 | j // _BLOCK_ROWS,
+        }
+    )
+
+
+def _may_win_ties(cosines: np.ndarray, k: int) -> np.ndarray:
+    """The cells that at their best beat the k-th of their row at its worst; ties go to the left."""
     ties = np.arange(cosines.shape[1]) / cosines.shape[1]
     best, worst = (rank_key(1 - cosines + error) + ties for error in (-_SLACK, _SLACK))
     return best <= np.partition(worst, k - 1, axis=1)[:, [k - 1]]
@@ -185,7 +238,7 @@ def _likely_pairs(
             stripes = math.ceil(len(asking) * len(offered) / _PRODUCT_CELLS)
             for stripe in (asking[first::stripes] for first in range(min(stripes, len(asking)))):
                 i, j = wanted.screen(left.block.units(stripe) @ offered_units)
-                yield stripe[i], offered[j]
+                yield stripe[i], np.where(j < 0, j, offered[j])
 
 
 def _without_old_mates(left: Side, right: Side, bucket: Pairs, table: int) -> list[Pairs]:

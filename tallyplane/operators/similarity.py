@@ -4,7 +4,7 @@ Inputs are vector tables (see :mod:`tallyplane.operators.hashing`). Results have
 ``match_id`` and the exact ``distance``, each pair once. There are two ways to the same result:
 
 * Queries that fit the broadcast budget travel to the candidates, which are never shuffled.
-* Otherwise both sides are shuffled by bucket, and crowded buckets are cut into tiles.
+* Otherwise short codes of both sides are shuffled by bucket; see :mod:`.bucket_search`.
 
 Either way a task compares whole blocks by matrix product and emits only the wanted pairs.
 """
@@ -24,13 +24,13 @@ from tallyplane.functions.numbers import comparable
 from tallyplane.kernels import matching
 from tallyplane.kernels.batches import from_packed, to_matrix, to_packed
 from tallyplane.kernels.cosine import Block
-from tallyplane.kernels.matching import TILE_KEYS, Wanted, count_by_table
+from tallyplane.kernels.matching import Wanted, count_by_table
+from tallyplane.operators.bucket_search import blocks_to_measure
 from tallyplane.operators.hashing import with_buckets
 from tallyplane.operators.joins import referenced_rows
 from tallyplane.operators.ranking import top_k_per_group
-from tallyplane.operators.tiles import crowded_groups, split_into_tiles
-from tallyplane.settings import broadcast_bytes, task_count, tile_rows
-from tallyplane.workspace import checkpoint, measure
+from tallyplane.settings import broadcast_bytes
+from tallyplane.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -63,13 +63,11 @@ def cosine_join(
 
 def close_pairs(vectors: DataFrame, planes: np.ndarray, threshold: float) -> DataFrame:
     """The pairs within one table that share a bucket below ``threshold``, lower id first."""
+    if search := _broadcast_searcher(vectors, planes, Wanted(threshold)):
+        return search(vectors).pairs().where("query_id < match_id")
     hashed = _packed(vectors, planes, threshold)
     members = hashed.withColumn("query_id", F.col("id")).withColumnRenamed("id", "match_id")
-    return lower_id_first(bucket_search(members, Wanted(threshold, unordered=True)).pairs())
-
-
-def lower_id_first(pairs: DataFrame) -> DataFrame:
-    """Turn each pair so that ``query_id`` is its lower id."""
+    pairs = _shuffled_search(members, planes, Wanted(threshold, unordered=True)).pairs()
     ids = ("query_id", "match_id")
     return pairs.withColumns({"query_id": F.least(*ids), "match_id": F.greatest(*ids)})
 
@@ -96,12 +94,15 @@ def nearest_neighbors(
 
 def neighbor_graph(vectors: DataFrame, planes: np.ndarray, k: int, threshold: float) -> DataFrame:
     """Each vector's ``k`` nearest bucket mates other than itself."""
+    wanted = Wanted(threshold, k + 1)
+    if search := _broadcast_searcher(vectors, planes, wanted):
+        return _nearest(search(vectors).pairs().where("query_id != match_id"), k)
     hashed = checkpoint(_packed(vectors, planes, threshold))
     offered = _without_spare_copies(hashed, k + 1).select(F.col("id").alias("match_id"))
     members = hashed.withColumnRenamed("id", "query_id").join(
         offered, F.col("query_id") == F.col("match_id"), "left"
     )
-    return _nearest(bucket_search(members, Wanted(threshold, k + 1)).pairs(), k)
+    return _nearest(_shuffled_search(members, planes, wanted).pairs(), k)
 
 
 def mean_neighbor_label(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
@@ -119,13 +120,6 @@ def searcher(
     queries: DataFrame, planes: np.ndarray, wanted: Wanted
 ) -> Callable[[DataFrame], Search]:
     """Check the size of ``queries`` once, and return a function that searches any candidates."""
-    tables, _, dimension = planes.shape
-    most = broadcast_bytes(queries.sparkSession) // (8 * (1 + tables + dimension))
-    too_many = queries.select("id").offset(most).take(1)
-    if not too_many and (batches := queries.toArrow().to_batches()):
-        probes = matching.hashed_side(pa.concat_batches(batches), planes)
-        match = partial(matching.match_probes, probes=probes, planes=planes, wanted=wanted)
-        return lambda rows: Search(rows, match, (_type(queries, "id"), _type(rows, "id")))
 
     def by_bucket(candidates: DataFrame) -> Search:
         left, right = (_packed(side, planes, wanted.threshold) for side in (queries, candidates))
@@ -134,38 +128,28 @@ def searcher(
         members = left.withColumnRenamed("id", "query_id").unionByName(
             right.withColumnRenamed("id", "match_id"), allowMissingColumns=True
         )
-        return bucket_search(members, wanted)
-
-    return by_bucket
-
-
-def bucket_search(
-    members: DataFrame,
-    wanted: Wanted,
-    decode: Callable[[pa.Array], np.ndarray] = from_packed,
-    keys_carried: int | None = None,
-) -> Search:
-    """Search rows of ``query_id``, ``match_id``, a packed ``vector`` and ``buckets``, by bucket.
-
-    A row plays the sides for which it has an id, but never meets itself. Its keys travel with it,
-    so that a pair is reported only in the first table it shares. Carrying just the first few
-    lightens the shuffle, but then a pair may come more than once.
-    """
-    spark = members.sparkSession
-    stored = measure(members, entries=F.sum(F.size("buckets")))
-    entries = stored.frame.select("*", F.posexplode("buckets").alias("table_no", "bucket"))
-    if keys_carried:
-        entries = entries.withColumn("buckets", F.slice("buckets", 1, keys_carried))
-    grid = (["table_no", "bucket"], "query_id", "match_id")
-    crowded = crowded_groups(entries, *grid, tile_rows(spark))
-    tiles = split_into_tiles(entries, crowded, *grid, mirrored=not wanted.unordered)
-    # Left to itself Spark would merge partitions by their size, which understates a tile's work.
-    tasks = task_count(spark, (stored.totals["entries"] or 0) // tile_rows(spark))
-    tiles = tiles.repartition(tasks, *TILE_KEYS)
-    # Spark compares only the first sort key quickly, so that should be the one that varies most.
+        return _shuffled_search(members, planes, wanted)
+
+    return _broadcast_searcher(queries, planes, wanted) or by_bucket
+
+
+def _broadcast_searcher(
+    queries: DataFrame, planes: np.ndarray, wanted: Wanted
+) -> Callable[[DataFrame], Search] | None:
+    """A search that takes the queries to the candidates, if there are some and they fit."""
+    tables, _, dimension = planes.shape
+    most = broadcast_bytes(queries.sparkSession) // (8 * (1 + tables + dimension))
+    if queries.select("id").offset(most).take(1) or not (batches := queries.toArrow().to_batches()):
+        return None
+    probes = matching.hashed_side(pa.concat_batches(batches), planes)
+    match = partial(matching.match_probes, probes=probes, planes=planes, wanted=wanted)
+    return lambda rows: Search(rows, match, (_type(queries, "id"), _type(rows, "id")))
+
+
+def _shuffled_search(members: DataFrame, planes: np.ndarray, wanted: Wanted) -> Search:
     return Search(
-        tiles.sortWithinPartitions(F.xxhash64(*TILE_KEYS), *TILE_KEYS),
-        partial(matching.match_tiles, wanted=wanted, decode=decode),
+        blocks_to_measure(members, planes.shape[2], wanted),
+        partial(matching.measure_blocks, threshold=wanted.threshold),
         (_type(members, "query_id"), _type(members, "match_id")),
     )
 

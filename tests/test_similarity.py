@@ -3,9 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyplane.operators import hashing, similarity, text_similarity
+from tallyplane.kernels.batches import to_lists
+from tallyplane.kernels.sparse import sampled_keys
+from tallyplane.operators import bucket_search, hashing, similarity, text_similarity
+from tallyplane.settings import BROADCAST_BYTES, configured
 from tallyplane.sources.tables import small_table
 from tests import brute_force as brute
 from tests.support import assert_rows, plan_of
@@ -115,3 +119,61 @@ def test_edited_texts_are_found_right_up_to_the_threshold(spark):
     found = text_similarity.similar_documents(docs, "doc", "text", 0.2).collect()
     assert_rows(found, {(a, b, exact[a, b]) for a, b, _ in found if a < b and exact[a, b] < 0.2})
     assert len(found) >= 0.98 * np.triu(exact < 0.2, 1).sum() > 200
+
+
+def test_texts_that_differ_only_in_their_term_counts_are_found(spark):
+    # Made-up pairs with 13 terms of their own, of which each text doubles another five.
+    texts = []
+    for pair in range(500):
+        terms = [f"p{pair}t{n}" for n in range(13)]
+        texts += [" ".join(terms + terms[:5]), " ".join(terms + terms[5:10])]
+    docs = small_table(spark, enumerate(texts), "doc int, text string")
+    assert text_similarity.similar_documents(docs, "doc", "text", 0.2).count() >= 0.95 * 500
+
+
+@pytest.mark.parametrize("documents", [10**3, 10**6, 10**8])
+@pytest.mark.parametrize("counts", [[2] * 5 + [1] * 8, [1.99, 1], [1] * 5 + [1e-3], [3, 5, 6, 8]])
+def test_close_texts_share_a_bucket_in_a_corpus_of_any_size(documents, counts):
+    salts = text_similarity.sampling_salts(documents, threshold=0.2, recall=0.95)
+    weights = np.array(counts, float)
+    assert 0.8 < weights @ weights[::-1] / (weights @ weights) < 0.83
+    indices = to_lists(np.arange(1000 * len(weights)).reshape(1000, -1))
+    vectors = (
+        pa.StructArray.from_arrays([indices, to_lists(np.tile(side, (1000, 1)))], ["i", "v"])
+        for side in (weights, weights[::-1])
+    )
+    first, second = (sampled_keys(side, salts) for side in vectors)
+    assert (first == second).any(axis=1).mean() >= 0.95
+
+
+def test_no_bucket_entry_carries_a_full_vector_or_all_keys(cramped, monkeypatch):
+    carried, original = [], bucket_search.tile_matches
+
+    def watched(entries, *arguments):
+        carried.extend(entries.selectExpr("max(length(vector))", "max(size(buckets))").collect())
+        assert [kind for _, kind in entries.dtypes].count("binary") == 1
+        return original(entries, *arguments)
+
+    monkeypatch.setattr(bucket_search, "tile_matches", watched)
+    table = _table(cramped, np.random.default_rng(0).normal(size=(60, 64)))
+    planes = hashing.ternary_planes(tables=20, depth=3, dimension=64, seed=0)
+    similarity.close_pairs(table, planes, 0.8)
+    similarity.neighbor_graph(table, planes, 2, 0.8)
+    similarity.nearest_neighbors(table, table, planes, 2)
+    assert carried == [(2 * 64, 3)] * 3
+
+
+def test_pairs_within_the_error_of_their_codes_are_judged_exactly(cramped):
+    angles = np.arccos(0.9) + np.linspace(-1e-6, 1e-6, 40)
+    axes = np.linalg.qr(np.random.default_rng(1).normal(size=(5, 2))).Q.T
+    ring = _table(cramped, np.column_stack([np.cos(angles), np.sin(angles)]) @ axes)
+    found = similarity.cosine_join(ring, _table(cramped, axes[:1]), hashing.no_planes(5), 0.1)
+    assert_rows(found.select("query_id"), [(_name(row),) for row in range(20)])
+
+
+def test_a_family_too_tight_for_its_codes_is_ranked_by_the_full_vectors(spark):
+    family = np.random.default_rng(7).normal([3.1, -1.7, 0.6, 2.3, 5.9], 0.01, (300, 5))
+    others = [pair for pair in _mates(family, family, 0.1) if pair[0] != pair[1]]
+    with configured(spark, {BROADCAST_BYTES: "300"}):
+        found = similarity.neighbor_graph(_table(spark, family), PLANES, 2, 0.1)
+    assert_rows(found, _nearest(others, 2))
