@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyplane.functions.text import quoted
 from tallyplane.kernels.cosine import RANK_STEPS
 
 _DECIMAL = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
@@ -47,6 +48,17 @@ def require_number(text: Column, name: Column | str) -> Column:
     return F.coalesce(to_number(text), F.raise_error(message))
 
 
+def number_sql(name: str) -> str:
+    """SQL for :func:`require_number` on a named column, but null for blank text."""
+    text, label = quoted(name), f"string(X'{name.encode().hex()}')"
+    return f"""CASE
+        WHEN {text} RLIKE r'{_DECIMAL}' OR {text} RLIKE r'{_INFINITY}' THEN double({text})
+        WHEN {text} RLIKE r'{_NAN}' THEN double('nan')
+        WHEN trim({text}) != ''
+            THEN raise_error(concat({label}, ' is not a number: ', chr(39), {text}, chr(39)))
+    END"""
+
+
 def number_status(text: Column) -> Column:
     """Classify the text as ``ok``, ``missing``, ``not_finite`` or ``invalid``."""
     return (

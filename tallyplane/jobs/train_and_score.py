@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyplane.operators.features import assemble_features, split_features_label, usable_points
 from tallyplane.operators.regression import predict
-from tallyplane.operators.validation import CrossValidation, folds_by_position, least_squares
+from tallyplane.operators.validation import CrossValidation, folds_in_file_order, least_squares
 from tallyplane.sources.csv_files import scan_numeric_csv, write_predictions
-from tallyplane.sources.file_order import number_in_file_order, scan_order, with_scan_place
+from tallyplane.sources.file_order import scan_order, with_scan_place
 from tallyplane.sources.outputs import require_apart
 from tallyplane.sources.tables import small_table
 
@@ -30,8 +30,8 @@ def train_and_score(
     if len(test.columns) != width:
         raise ValueError(f"the test data has {len(test.columns)} columns for {width} features")
 
-    points = number_in_file_order(usable_points(split_features_label(train), width))
-    validation = CrossValidation(folds_by_position(points, folds), width, folds)
+    points = usable_points(split_features_label(train), width)
+    validation = CrossValidation(folds_in_file_order(points, folds), width, folds)
     errors = validation.errors([least_squares()]).drop("learner")
     scores = sorted(errors.collect())
     for score in scores:

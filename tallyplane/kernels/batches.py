@@ -46,15 +46,6 @@ def at_most(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
             yield batch.slice(start, rows)
 
 
-def run_starts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Flag each value that differs from the one before it in the task."""
-    previous = None
-    for batch in batches:
-        values = batch.to_numpy()
-        yield pa.array(np.append(values[0] != previous, values[1:] != values[:-1]))
-        previous = values[-1]
-
-
 def whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -13,26 +13,28 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.vectors import vector_dot
 from tallyplane.kernels.summary import FitError, Summary
-from tallyplane.operators.ranking import Numbered, Order, number_rows
+from tallyplane.operators.ranking import Order, number_rows
 from tallyplane.operators.regression import mean_absolute_error, summarize_groups
+from tallyplane.sources.file_order import runs_in_file_order, with_scan_place
 from tallyplane.sources.tables import small_table
+from tallyplane.workspace import measure
 
 Learner = Callable[[Summary], np.ndarray]
 
 LEFTOVER = -1
 
 
-def folds_by_position(numbered: Numbered, k: int = 5) -> DataFrame:
-    """Add ``fold`` to rows that already have their position."""
-    if not 2 <= k <= numbered.rows:
-        raise FitError(f"cannot cut {numbered.rows} usable rows into {k} folds")
-    fold = F.expr(f"pos DIV {numbered.rows // k}")
-    return numbered.frame.withColumn("fold", F.when(fold < k, fold.cast("int")).otherwise(LEFTOVER))
-
-
 def kfold_assign(rows: DataFrame, order_by: Order, k: int = 5) -> DataFrame:
     """Add each row's ``pos`` in the given order, and its ``fold``."""
-    return folds_by_position(number_rows(rows, order_by), k)
+    numbered = number_rows(rows, order_by)
+    return _with_fold(numbered.frame, f"pos DIV {_fold_rows(numbered.rows, k)}", k)
+
+
+def folds_in_file_order(scan: DataFrame, k: int = 5) -> DataFrame:
+    """Store the rows of a (possibly filtered) file scan, and add ``fold`` without a shuffle."""
+    stored = measure(with_scan_place(scan))
+    runs = runs_in_file_order(stored.frame, _fold_rows(stored.rows, k), k)
+    return _with_fold(runs, "run", k).drop("run")
 
 
 def folds_by_key(rows: DataFrame, key: str, k: int = 5) -> DataFrame:
@@ -99,3 +101,13 @@ def cross_validate(points: DataFrame, width: int, key: str, k: int = 5) -> DataF
     """The error in each fold of least squares without an intercept."""
     validation = CrossValidation(folds_by_key(points, key, k), width, k)
     return validation.errors([least_squares()]).drop("learner")
+
+
+def _fold_rows(rows: int, k: int) -> int:
+    if not 2 <= k <= rows:
+        raise FitError(f"cannot cut {rows} usable rows into {k} folds")
+    return rows // k
+
+
+def _with_fold(rows: DataFrame, run: str, k: int) -> DataFrame:
+    return rows.withColumn("fold", F.expr(f"if({run} < {k}, int({run}), {LEFTOVER})"))

@@ -1,5 +1,7 @@
 """Read and write quoted CSV, numeric CSV, tab-separated results and prediction files."""
 
+import csv
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -8,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyplane.functions.numbers import is_blank, require_number, to_number
+from tallyplane.functions.numbers import number_sql, to_number
 from tallyplane.functions.text import quoted
 from tallyplane.operators.ranking import Order
-from tallyplane.operators.reshape import computed_once
 from tallyplane.sources.csv_records import scan_records
 from tallyplane.sources.file_order import (
     FILE_NAME,
@@ -58,9 +59,12 @@ LF_CSV = CsvFormat(line_end="\n")
 
 
 def header_names(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
-    """The column names in the header of one of the CSV files under ``path``."""
-    reader = spark.read.options(**_QUOTING, sep=sep, header=True, recursiveFileLookup=True)
-    return reader.csv(path).columns
+    """The fields of the first record of one of the CSV files under ``path``."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    first = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").first()
+    if first is None:
+        raise ValueError(f"there is no CSV header in {path}")
+    return next(csv.reader([first["value"]], delimiter=sep))
 
 
 def scan_csv(
@@ -72,12 +76,14 @@ def scan_csv(
 ) -> DataFrame:
     """Read CSV files with a header as text columns, plus ``malformed_record`` and ``file_name``.
 
-    Columns are named by the header unless ``names`` is given, and an empty field is null.
+    Columns are named by the header, and a file whose header differs from the others' fails the
+    job. Given ``names``, they are taken by position instead. An empty field is null.
     ``malformed_record`` holds the raw text of a record with too few or too many fields, and is
     null otherwise. With ``places``, the columns that tell the stored order come along.
     """
-    columns = [*(names or header_names(spark, path, layout.sep)), MALFORMED]
-    records = _scan_fields(spark, path, _text_columns(columns), layout, header=True)
+    header = () if names else header_names(spark, path, layout.sep)
+    schema = _text_columns([*(names or _usable_names(header)), MALFORMED])
+    records = _scan_fields(spark, path, schema, layout, header)
     return records if places else records.drop(*SCAN_PLACE)
 
 
@@ -88,7 +94,7 @@ def scan_csv_column(
 
     Headers arrive as data, and a record too short to have the field gives null.
     """
-    records = _scan_fields(spark, path, _fields_up_to(index), layout, header=False)
+    records = _scan_fields(spark, path, _fields_up_to(index), layout, header=None)
     return records.select(FILE_NAME, "value")
 
 
@@ -108,19 +114,13 @@ def scan_numeric_csv(
     Text that is neither a number, NaN nor infinity fails the job, as does a record of the wrong
     length. The column named by ``key`` is read as a 64-bit integer, which a double cannot hold.
     """
-    names = header_names(spark, path, sep)
+    header = header_names(spark, path, sep)
+    names = _usable_names(header)
     options = dict(_QUOTING, sep=sep, header=True, mode="FAILFAST", recursiveFileLookup=True)
-    texts = spark.read.load(path, "csv", _text_columns(names), **options)
-    numbers = F.zip_with(
-        F.array(*map(quoted, names)),
-        F.lit(names),
-        lambda text, name: F.when(~is_blank(text), require_number(text, name)),
-    )
-    columns = [
-        f"bigint({quoted(name)})" if name == key else f"_numbers[{place}]"
-        for place, name in enumerate(names)
-    ]
-    return computed_once(texts, "_numbers", numbers).selectExpr(*columns).toDF(*names)
+    texts = spark.read.load(path, "csv", _text_columns(names), **options, **_checking(header))
+    columns = [f"bigint({quoted(name)})" if name == key else number_sql(name) for name in names]
+    # Spark does not push later filters through a generator, so each field is parsed once.
+    return texts.selectExpr(f"stack(1, {', '.join(columns)})").toDF(*names)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -148,22 +148,48 @@ def write_predictions(
 
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """``line_no`` from 1 and ``prediction`` for each line that :func:`write_predictions` wrote."""
-    lines = number_in_file_order(scan_text(spark, folder).select("line")).frame
+    lines = number_in_file_order(with_scan_place(scan_text(spark, folder).select("line"))).frame
     return lines.select(
         (F.col("pos") + 1).alias("line_no"), to_number(F.col("line")).alias("prediction")
     )
 
 
 def _scan_fields(
-    spark: SparkSession, path: str, schema: T.StructType, layout: CsvFormat, header: bool
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    layout: CsvFormat,
+    header: Sequence[str] | None,
 ) -> DataFrame:
+    """``header`` is what each file must start with: anything if it is empty, a record if None."""
     options = dict(layout.options(), columnNameOfCorruptRecord=MALFORMED)
-    if layout.multi_line and layout.strict_quotes:
-        fields = F.from_csv("record", schema.toDDL(), options)
-        records = scan_records(spark, path, header).withColumn("fields", fields)
-        return records.select("fields.*", FILE_NAME, *SCAN_PLACE)
-    load = partial(spark.read.load, path, "csv", header=header, **options)
-    return with_scan_place(with_file_name(load, schema))
+    if not (layout.multi_line and layout.strict_quotes):
+        options |= {"header": header is not None, **_checking(header)}
+        load = partial(spark.read.load, path, "csv", **options)
+        return with_scan_place(with_file_name(load, schema))
+    fields = F.from_csv("record", schema.toDDL(), options)
+    records = scan_records(spark, path, layout.sep)
+    if header is not None:
+        expected = [F.lit(name or None).cast("string") for name in (*header, None)]
+        matches = fields == F.struct(*expected) if header else F.lit(True)
+        message = F.format_string("CSV header does not conform in %s: %s", "_path", "record")
+        is_header = F.when(matches, True).otherwise(F.raise_error(message))
+        records = records.where(~F.when(F.col("_opens_file"), is_header).otherwise(False))
+    return records.withColumn("fields", fields).select("fields.*", FILE_NAME, *SCAN_PLACE)
+
+
+def _usable_names(header: Sequence[str]) -> list[str]:
+    """The names with empty and repeated ones numbered by position, as Spark's reader does."""
+    uses = Counter(name.lower() for name in header)
+    return [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{position}"
+        for position, name in enumerate(header)
+    ]
+
+
+def _checking(header: Sequence[str] | None) -> dict[str, bool]:
+    """Have Spark compare every file's header with the column names, if those are the header."""
+    return {"enforceSchema": not header or _usable_names(header) != header}
 
 
 def _fields_up_to(index: int) -> T.StructType:

@@ -2,9 +2,12 @@
 
 Under RFC 4180 quotes come in pairs within a record. A line with an odd number of them therefore
 opens or closes a record of several lines, and counting such lines tells which. A stray quote inside
-an unquoted field would throw the count off for the rest of its file.
+an unquoted field would throw the count off for the rest of its file, so it fails the job, as does a
+quote that is never closed.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +15,15 @@ from tallyplane.operators.joins import join_per_key
 from tallyplane.sources.file_order import FILE_NAME, with_scan_place
 from tallyplane.sources.text_files import scan_text
 
+_LONGEST_RECORD_BYTES = 256 * 2**20
+
 
-def scan_records(spark: SparkSession, path: str, header: bool) -> DataFrame:
+def scan_records(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """The raw text of each non-blank ``record``, with its ``file_name`` and scan place.
 
-    With ``header``, the first record of every file and part is left out.
+    ``_opens_file`` marks the first record of every file and part.
     """
-    lines = _with_odd_lines_before(with_scan_place(scan_text(spark, path)))
+    lines = _with_odd_lines_before(with_scan_place(scan_text(spark, path)), sep)
     is_whole = F.expr("_odd = 0 AND _odd_before % 2 = 0")
     piece = ["_start", "_serial", "_opens_file", "line"]
     joined = (
@@ -33,24 +38,42 @@ def scan_records(spark: SparkSession, path: str, header: bool) -> DataFrame:
         )
     )
     records = lines.where(is_whole).select(FILE_NAME, "_path", *piece).unionByName(joined)
-    if header:
-        records = records.where("NOT _opens_file")
     records = records.withColumn("record", F.rtrim("line", F.lit("\r")))
-    return records.where("record != ''").drop("line", "_opens_file")
+    return records.where("record != ''").drop("line")
 
 
-def _with_odd_lines_before(lines: DataFrame) -> DataFrame:
+def _with_odd_lines_before(lines: DataFrame, sep: str) -> DataFrame:
     """Count within each input split, and add the totals of the file's earlier splits."""
     split = ["_path", "_start"]
     marked = lines.withColumn("_odd", F.regexp_count("line", F.lit('"')) % 2)
-    totals = marked.groupBy(*split).agg(F.sum("_odd").alias("total"), F.count("*").alias("_lines"))
-    earlier = F.sum("total").over(Window.partitionBy("_path").orderBy("_start")) - F.col("total")
-    splits = totals.select(*split, "_lines", earlier.alias("_earlier"))
-
     in_split = Window.partitionBy(*split).orderBy("_serial")
-    return join_per_key(marked, splits, split, weight="_lines").withColumns(
+    counted = join_per_key(marked, _splits(marked), split, weight="_lines").withColumns(
         {
             "_odd_before": F.col("_earlier") + F.sum("_odd").over(in_split) - F.col("_odd"),
             "_opens_file": (F.col("_start") == 0) & (F.row_number().over(in_split) == 1),
         }
     )
+    open_field, comma = '"(?:[^"]++|"")*+', re.escape(sep)
+    leaves_field_open = rf'\A(?:(?:{open_field}"|[^"{comma}]*+){comma})*+{open_field}\z'
+    stray = F.expr("_odd = 1 AND _odd_before % 2 = 0") & ~F.col("line").rlike(leaves_field_open)
+    complaint = F.format_string("a stray quote in %s: %s", "_path", F.left("line", F.lit(200)))
+    checked = F.when(stray, F.raise_error(complaint)).otherwise(F.col("_odd_before"))
+    return counted.withColumn("_odd_before", checked)
+
+
+def _splits(marked: DataFrame) -> DataFrame:
+    """Each split's ``_lines`` and the odd lines ``_earlier`` in its file, which must pair up."""
+    totals = marked.groupBy("_path", "_start").agg(
+        F.sum("_odd").alias("odd"),
+        F.count("*").alias("_lines"),
+        F.sum(F.octet_length("line")).alias("size"),
+    )
+    in_file = Window.partitionBy("_path")
+    earlier = F.sum("odd").over(in_file.orderBy("_start")) - F.col("odd")
+    inside_field = F.expr("if(odd = 0 AND earlier % 2 = 1, size, 0)")
+    runaway = F.sum(inside_field).over(Window.partitionBy("_path", "earlier"))
+    unclosed = (F.sum("odd").over(in_file) % 2 == 1) | (runaway > _LONGEST_RECORD_BYTES)
+    complaint = F.format_string("a stray quote in %s is not closed", "_path")
+    checked = F.when(unclosed, F.raise_error(complaint)).otherwise(F.col("earlier"))
+    placed = totals.withColumn("earlier", earlier)
+    return placed.select("_path", "_start", "_lines", checked.alias("_earlier"))

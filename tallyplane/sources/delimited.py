@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tallyplane.functions.numbers import to_boolean, to_integer, to_number
 from tallyplane.functions.text import split_items
-from tallyplane.sources.text_files import scan_text_body
+from tallyplane.sources.text_files import text_body
 from tallyplane.workspace import scratch_folder
 
 
@@ -33,11 +33,9 @@ def typed(text: Column, field: T.StructField) -> Column:
     return value.alias(field.name)
 
 
-def scan_delimited(
-    spark: SparkSession, path: str, schema: T.StructType, sep: str = ","
-) -> DataFrame:
-    """One typed row for every line after the header, blank lines included."""
-    records = scan_text_body(spark, path).select(split_items("line", sep).alias("fields"))
+def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """One typed row for every ``line``, blank ones included."""
+    records = lines.select(split_items("line", sep).alias("fields"))
     return records.select(
         *[typed(F.get("fields", position), field) for position, field in enumerate(schema)]
     )
@@ -55,7 +53,8 @@ def load_table(
     spark: SparkSession, path: str, name: str, sep: str = ",", overwrite: bool = True
 ) -> DataFrame:
     """Load delimited files with a header into a declared table, and return the table."""
-    scan_delimited(spark, path, spark.table(name).schema, sep).write.insertInto(name, overwrite)
+    with text_body(spark, path) as lines:
+        parse_delimited(lines, spark.table(name).schema, sep).write.insertInto(name, overwrite)
     return spark.table(name)
 
 

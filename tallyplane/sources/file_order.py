@@ -51,24 +51,49 @@ def scan_order() -> list[Column]:
     return [path_order(F.col("_path")), F.col("_start"), F.col("_serial")]
 
 
-def number_in_file_order(scan: DataFrame, per_file: bool = False) -> Numbered:
-    """Number the rows of a (possibly filtered) file scan in the order they are stored.
+def number_in_file_order(placed: DataFrame, per_file: bool = False) -> Numbered:
+    """Number the (possibly filtered) rows of :func:`with_scan_place` in the order they are stored.
 
     Files follow one another by path; with ``per_file``, each ``file_name`` starts again at 0.
     The rows are not shuffled: only one count per input split takes part in the running total.
     """
-    stored = measure(with_scan_place(scan))
-    files = [FILE_NAME] if per_file else []
+    stored = measure(placed)
+    splits = _splits(stored.frame, [FILE_NAME] if per_file else [])
+    numbered = join_per_key(stored.frame, splits, ["_path", "_start"], weight="_rows")
+    numbered = numbered.withColumn("pos", F.expr("_serial - _first + _before"))
+    return Numbered(numbered.drop(*SCAN_PLACE, "_rows", "_first", "_before"), stored.rows)
+
+
+def runs_in_file_order(stored: DataFrame, length: int, runs: int) -> DataFrame:
+    """Add the number of the ``run`` of ``length`` rows that a row is in; ``runs`` after the last.
+
+    ``stored`` is a checkpoint of :func:`with_scan_place`. Only the place at which each run starts
+    is collected, so nothing has to be joined to the rows.
+    """
+    first, last = f"(_before + {length - 1}) DIV {length}", f"(_before + _rows - 1) DIV {length}"
+    starts = (
+        _splits(stored, [])
+        .where(f"{first} <= least({last}, {runs})")
+        .selectExpr("*", f"explode(sequence({first}, least({last}, {runs}))) AS run")
+        .withColumn("_serial", F.expr(f"_first + run * {length} - _before"))
+    )
+    passed = [
+        f"int(_place >= struct(string(X'{path.encode().hex()}'), {start}L, {serial}L))"
+        for path, start, serial in starts.select(*scan_order()).collect()
+    ]
+    placed = stored.withColumn("_place", F.struct(*scan_order()))
+    return placed.withColumn("run", F.expr(" + ".join(passed)) - 1).drop("_place", *SCAN_PLACE)
+
+
+def _splits(stored: DataFrame, files: list[str]) -> DataFrame:
+    """Per input split: its ``_rows``, its ``_first`` serial, and the rows ``_before`` it."""
     so_far = Window.partitionBy(*files).orderBy(path_order(F.col("_path")), "_start")
-    shift = F.sum("_rows").over(so_far) - F.col("_rows") - F.col("_first")
-    splits = (
-        stored.frame.groupBy(*files, "_path", "_start")
+    before = (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_before")
+    return (
+        stored.groupBy(*files, "_path", "_start")
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select("_path", "_start", "_rows", shift.alias("_shift"))
+        .select("_path", "_start", "_rows", "_first", before)
     )
-    numbered = join_per_key(stored.frame, splits, ["_path", "_start"], weight="_rows")
-    numbered = numbered.withColumn("pos", F.col("_serial") + F.col("_shift"))
-    return Numbered(numbered.drop(*SCAN_PLACE, "_rows", "_shift"), stored.rows)
 
 
 def _decoded(name: Column) -> Column:

@@ -1,13 +1,14 @@
 """Write, read and copy UTF-8 text files, keeping every line and its place."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyplane.kernels.batches import run_starts
 from tallyplane.operators.joins import join_per_key
+from tallyplane.settings import configured
 from tallyplane.sources.file_order import (
     FILE_NAME,
     number_in_file_order,
@@ -16,11 +17,17 @@ from tallyplane.sources.file_order import (
     with_scan_place,
 )
 from tallyplane.sources.outputs import require_apart
+from tallyplane.workspace import measure
 
 _TEXT = T.StructType([T.StructField("line", T.StringType())])
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
 _ROWS_PER_PARTITION = 2**33
+_ONE_SPLIT_PER_TASK = {
+    "spark.sql.files.openCostInBytes": str(2**36),
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
 
 def write_text_files(
@@ -58,26 +65,22 @@ def scan_text(spark: SparkSession, path: str, line_sep: str | None = "\n") -> Da
     return with_file_name(lambda s: spark.read.schema(s).text(path, lineSep=line_sep), _TEXT)
 
 
-def scan_text_body(spark: SparkSession, path: str) -> DataFrame:
+@contextmanager
+def text_body(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     """``line`` and ``file_name`` for all but the first line of every file and part.
 
-    Spark's CSV reader can skip headers, but it also skips blank lines. Here each task notes where
-    a new input split begins, which takes one pass and sends one number per row to Python.
+    Spark's CSV reader can skip headers, but it also skips blank lines. Consume the rows within
+    the ``with`` block, where each task reads one input split and so knows its first line.
     """
-    start = F.col("_metadata.file_block_start")
-    opens_split = F.arrow_udf(run_starts, "boolean").asNondeterministic()
-    marked = scan_text(spark, path, line_sep=None).select(
-        "line",
-        FILE_NAME,
-        (start == 0).alias("_first_split"),
-        opens_split(F.xxhash64("_metadata.file_path", start)).alias("_opens_split"),
-    )
-    return marked.where(~(F.col("_first_split") & F.col("_opens_split"))).select("line", FILE_NAME)
+    with configured(spark, _ONE_SPLIT_PER_TASK):
+        lines = scan_text(spark, path, line_sep=None).withColumn("_header", _opens_file())
+        yield lines.where("NOT _header").select("line", FILE_NAME)
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` from 1, and ``line`` for every line."""
-    numbered = number_in_file_order(scan_text(spark, path), per_file=True).frame
+    """``file_name``, ``line_no`` from 1, and the exact ``line`` for every line."""
+    with _exact_lines(spark, path) as lines:
+        numbered = number_in_file_order(lines, per_file=True).frame
     return numbered.select(FILE_NAME, (F.col("pos") + 1).alias("line_no"), "line")
 
 
@@ -94,16 +97,41 @@ def copy_text(spark: SparkSession, source: str, destination: str) -> None:
     so_far = Window.partitionBy(FILE_NAME).orderBy(path_order(F.col("_path")))
     bytes_before = (F.sum("length").over(so_far) - F.col("length")).alias("_before")
 
-    lines = join_per_key(
-        with_scan_place(scan_text(spark, source)),
-        parts.select("_path", "length", bytes_before),
-        ["_path"],
-        weight="length",
-    )
+    offsets = parts.select("_path", "length", bytes_before)
     offset = F.lpad((F.col("_before") + F.col("_start")).cast("string"), 16, "0")
     folders = [FILE_NAME, "offset"]
-    ordered = lines.withColumn("offset", offset).sortWithinPartitions(*folders, "_serial")
-    _write_parts(ordered.select(*folders, "line"), folders, destination)
+    with _exact_lines(spark, source) as lines:
+        placed = join_per_key(lines, offsets, ["_path"], weight="length")
+        ordered = placed.withColumn("offset", offset).sortWithinPartitions(*folders, "_serial")
+        _write_parts(ordered.select(*folders, "line"), folders, destination)
+
+
+@contextmanager
+def _exact_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """The lines and their scan places, with the U+FEFF that the reader strips from a file's start.
+
+    That character leaves its file three bytes longer than the lines and their ends account for.
+    """
+    scan = with_scan_place(scan_text(spark, path))
+    unread = F.max("_metadata.file_size") - F.sum(F.octet_length("line") + 1)
+    files = scan.groupBy("_path").agg(unread.alias("_unread"), F.count("*").alias("_lines"))
+    marked = measure(files.where(F.col("_unread").isin(2, 3) & ~F.col("_path").rlike(_COMPRESSED)))
+    if not marked.rows:
+        yield scan
+        return
+    with configured(spark, _ONE_SPLIT_PER_TASK):
+        flagged = scan.withColumn("_opens", _opens_file())
+        lines = join_per_key(flagged, marked.frame, ["_path"], weight="_lines", how="left")
+        lost = F.when(F.col("_opens") & F.isnotnull("_unread"), "\ufeff").otherwise("")
+        yield lines.withColumn("line", F.concat(lost, "line")).select(*scan.columns)
+
+
+def _opens_task() -> Column:
+    return F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+
+
+def _opens_file() -> Column:
+    return _opens_task() & (F.col("_metadata.file_block_start") == 0)
 
 
 def _with_headers(lines: DataFrame) -> DataFrame:
@@ -118,8 +146,7 @@ def _with_headers(lines: DataFrame) -> DataFrame:
 
 def _headed_line() -> Column:
     """The line, behind its header if it is a task's first and continues a file begun elsewhere."""
-    opens_task = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
-    continues = opens_task & (F.col("line_id") != F.col("_header_id"))
+    continues = _opens_task() & (F.col("line_id") != F.col("_header_id"))
     return F.when(continues, F.concat_ws("\n", "_header", "line")).otherwise(F.col("line"))
 
 

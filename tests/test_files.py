@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyplane.jobs.csv_ingest import ingest_csv
 from tallyplane.jobs.csv_statistics import mean_job
 from tallyplane.operators.ranking import with_row_id
+from tallyplane.operators.validation import folds_in_file_order
 from tallyplane.sources import csv_files, delimited, text_files
 from tallyplane.sources.csv_files import ANY_CSV, SINGLE_LINE_CSV, CsvFormat
 from tallyplane.sources.file_order import SCAN_PLACE, path_order, scan_order
@@ -114,7 +115,8 @@ def test_a_file_read_in_many_splits_keeps_its_order_and_one_header(cramped, tmp_
     source = write_files(tmp_path / "in", {k: "\n".join(v) + "\n" for k, v in files.items()})
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     body = [(line, name) for name, number, line in expected if number > 1]
-    assert_rows(text_files.scan_text_body(cramped, source), body)
+    with text_files.text_body(cramped, source) as found:
+        assert_rows(found, body)
 
     text_files.copy_text(cramped, source, str(tmp_path / "copy"))
     assert len(list((tmp_path / "copy").rglob("part-*"))) > 5
@@ -135,3 +137,49 @@ def test_part_files_sort_by_number(spark):
     paths = [("/out/part-00009-a",), ("/out/part-99999-a",), ("/out/part-100000-a",)]
     table = small_table(spark, paths[::-1], "path string")
     assert table.orderBy(path_order(F.col("path"))).collect() == paths
+
+
+@pytest.mark.parametrize("layout", [ANY_CSV, SINGLE_LINE_CSV, STRICT_CSV])
+def test_files_whose_headers_differ_in_order_are_refused(spark, tmp_path, layout):
+    files = {"a.csv": "price,nights\n100,2\n", "b.csv": "nights,price\n2,100\n"}
+    source = write_files(tmp_path, files)
+    tables = csv_files.scan_csv(spark, source, layout), csv_files.scan_numeric_csv(spark, source)
+    for table in tables:
+        with pytest.raises(Exception, match="header does not conform"):
+            table.select("price").collect()
+
+
+@pytest.mark.parametrize("layout", [ANY_CSV, SINGLE_LINE_CSV, STRICT_CSV])
+@pytest.mark.parametrize(
+    ("header", "names"), [(",a,A", ["_c0", "a1", "A2"]), ('\ufeffa,"b,", c', ["a", "b,", " c"])]
+)
+def test_odd_headers_give_usable_names(spark, tmp_path, layout, header, names):
+    source = write_files(tmp_path, {"a.csv": f"{header}\n1,2,3\n"})
+    records = csv_files.scan_csv(spark, source, layout)
+    assert records.columns[:3] == names
+    assert_rows(records, [("1", "2", "3", None, "a.csv")])
+
+
+@pytest.mark.parametrize("damage", ['1,5" nail\n2,x\n3,7" nail\n', '1,"never closed\n2,x\n'])
+def test_a_stray_quote_fails_a_strict_scan(spark, tmp_path, damage):
+    source = write_files(tmp_path, {"a.csv": f"id,name\n{damage}"})
+    with pytest.raises(Exception, match="a stray quote in .*a.csv"):
+        csv_files.scan_csv(spark, source, STRICT_CSV).collect()
+
+
+def test_a_leading_byte_order_mark_is_copied_and_read_back(any_limits, tmp_path):
+    files = {"ended": "\ufeffa\n\ufeffb\n" * 900, "open": "\ufeff\ufeffa\nb", "plain": "a\n\n"}
+    source = write_files(tmp_path / "in", files)
+    text_files.copy_text(any_limits, source, str(tmp_path / "copy"))
+    lines = [(name, *line) for name in files for line in enumerate(files[name].splitlines(), 1)]
+    assert_rows(text_files.read_text_files(any_limits, str(tmp_path / "copy")), lines)
+    parts = sorted((tmp_path / "copy" / "file_name=ended").rglob("part-*"))
+    assert b"".join(part.read_bytes() for part in parts) == files["ended"].encode()
+
+
+def test_folds_follow_the_order_of_files_and_splits(cramped, tmp_path):
+    parts = {"a.csv": range(7), "b.csv": range(7, 2999), "c.csv": range(2999, 3004)}
+    files = {name: "\n".join(["n", *map(str, numbers)]) for name, numbers in parts.items()}
+    rows = csv_files.scan_numeric_csv(cramped, write_files(tmp_path, files)).where("n % 2 = 0")
+    expected = [(2.0 * n, n // 300 if n < 1500 else -1) for n in range(1502)]
+    assert_rows(folds_in_file_order(rows), expected)
