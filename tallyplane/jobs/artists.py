@@ -8,13 +8,14 @@ from pyspark.sql import types as T
 
 from tallyplane.jobs.csv_ingest import store_sorted_out
 from tallyplane.operators import charts
-from tallyplane.operators.ranking import first_per_group
+from tallyplane.operators.ranking import first_per_group, top_k
 from tallyplane.operators.upsert import replace_rows
 from tallyplane.sources.csv_files import MALFORMED, SINGLE_LINE_CSV, scan_csv
 from tallyplane.sources.delimited import create_delimited_table, load_table, typed
 from tallyplane.sources.file_order import scan_order
 from tallyplane.sources.snapshots import SnapshotTable
 from tallyplane.sources.tables import SCHEMAS
+from tallyplane.workspace import checkpoint
 
 ARTIST = "artist_lastfm"
 COUNTRY = "country_lastfm"
@@ -31,10 +32,11 @@ def load_artists(spark: SparkSession, dump: str, table: str) -> DataFrame:
 
 def popularity_report(artists: DataFrame) -> DataFrame:
     """The four popularity charts as rows of ``report``, ``item`` and ``amount``."""
+    top_tags = checkpoint(charts.top_tags(artists, TAGS, 10))
     answers = {
         "top_artist": charts.top_entity(artists, ARTIST, SCROBBLES),
-        "top_tag": charts.top_tags(artists, TAGS),
-        "tag_artists": charts.top_entities_in_top_tags(artists, ARTIST, LISTENERS, TAGS),
+        "top_tag": top_k(top_tags, charts.highest_first("tag_cnt", "tag"), 1),
+        "tag_artists": charts.top_entities_in_chart(artists, ARTIST, LISTENERS, TAGS, top_tags),
         "countries": charts.top_n_distribution(artists, COUNTRY, LISTENERS, ties=["mbid"]),
     }
     sections = [

@@ -48,9 +48,23 @@ def top_entities_in_top_tags(
     An entity with several of those tags fills several ``places``, so fewer than ``n_rows``
     entities may come back. For a separate chart within each tag, see :func:`top_entities_per_tag`.
     """
+    popular = top_tags(rows, tags, n_tags, sep)
+    return top_entities_in_chart(rows, entity, metric, tags, popular, n_rows, sep)
+
+
+def top_entities_in_chart(
+    rows: DataFrame,
+    entity: str,
+    metric: str,
+    tags: str,
+    chart: DataFrame,
+    n_rows: int = 10,
+    sep: str = ";",
+) -> DataFrame:
+    """:func:`top_entities_in_top_tags` for a ``chart`` that :func:`top_tags` has made already."""
     uses = non_empty_items(rows.select(entity, metric, tags), tags, "tag", sep)
-    popular = F.broadcast(top_tags(rows, tags, n_tags, sep))
-    best = top_k(uses.join(popular, "tag", "left_semi"), highest_first(metric, entity), n_rows)
+    charted = uses.join(F.broadcast(chart), "tag", "left_semi")
+    best = top_k(charted, highest_first(metric, entity), n_rows)
     return best.groupBy(entity).agg(F.count("*").alias("places"))
 
 

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,15 +76,15 @@ def number_rows(rows: DataFrame, order: Order) -> Numbered:
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    ranges = sorted(stored.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
-    total = 0
-    for index, size, first_serial in ranges:
-        shifts[index] = total - first_serial
-        total += size
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_range]")
-    numbered = stored.withColumn("pos", F.col("_serial") + shift)
-    return Numbered(numbered.drop("_range", "_serial"), total)
+    sizes = stored.groupBy("_range").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
+    ranges = sizes.toArrow().sort_by("_range")
+    counts = ranges["n"].to_numpy()
+    shifts = np.cumsum(counts) - counts - ranges["first"].to_numpy()
+    # Twelve bytes per shuffle partition, whatever the number of rows.
+    offsets = rows.sparkSession.createDataFrame(pa.table({"_of": ranges["_range"], "_by": shifts}))
+    joined = stored.join(F.broadcast(offsets), F.col("_range") == F.col("_of"))
+    numbered = joined.withColumn("pos", F.col("_serial") + F.col("_by"))
+    return Numbered(numbered.drop("_range", "_serial", "_of", "_by"), int(counts.sum()))
 
 
 def with_row_id(rows: DataFrame, name: str = "doc_id", order_by: Order = ()) -> DataFrame:

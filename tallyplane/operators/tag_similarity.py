@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyplane.functions.digests import row_digest
 from tallyplane.functions.numbers import comparable
 from tallyplane.functions.text import has_items
 from tallyplane.kernels.sparse import best_per_seed
@@ -26,22 +27,23 @@ def related_tags(
     Returns ``n_shared`` and the ``cosine`` of the two tags' entity sets. Exact reductions keep
     long and often repeated tag lists affordable:
 
-    * A tag with fewer than ``min_shared`` entities is in no pair, and is dropped first.
+    * Entities with equal lists are merged before any list is unfolded, and count as many.
+    * A tag with fewer than ``min_shared`` entities is in no pair, and is dropped.
     * Every reported pair also occurs outside any ``min_shared - 1`` entities. So the entities with
       the longest lists form no pairs; they become bits on each tag and are counted by AND.
     * Other lists of over ``tile_tags`` tags are cut into tiles that different tasks count.
-    * Equal lists are unfolded once, and count as often as they occur.
     """
-    sets = _tag_sets(rows, entity, tags)
-    long_lists = checkpoint(crowded_groups(sets.frame, ["id"], "tag", "tag", tile_tags))
-    longest = top_k(long_lists, highest_first("members", "id"), min(min_shared - 1, 62), "place")
+    sets = _merged_tag_sets(rows, entity, tags)
+    long_lists = checkpoint(crowded_groups(sets.frame, ["id", "copies"], "tag", "tag", tile_tags))
+    lone, spared = long_lists.where("copies = 1"), min(min_shared - 1, 62)
+    longest = top_k(lone, highest_first("members", "id"), spared, "place")
     bits = checkpoint(longest.selectExpr("id", "shiftleft(1L, place) AS bit"))
     marked = sets.frame.join(F.broadcast(bits), "id", "left")
 
-    usage = marked.groupBy("tag").agg(F.count("*").alias("uses"), F.bit_or("bit").alias("bits"))
+    usage = marked.groupBy("tag").agg(F.sum("copies").alias("uses"), F.bit_or("bit").alias("bits"))
     facts = Lookup.of(with_row_id(usage.where(F.col("uses") >= min_shared), "number"), "uses")
     numbered = facts.select("tag", "number").join(marked.where("bit IS NULL"), ["tag"])
-    members = numbered.selectExpr("id", "number AS a", "number AS b")
+    members = numbered.selectExpr("id", "copies", "number AS a", "number AS b")
     pairs = _count_pairs(members, sets.rows, long_lists)
     for side in "ab":
         about = [F.col(name).alias(f"{name}_{side}") for name in ("tag", "uses", "bits")]
@@ -128,11 +130,24 @@ def _tag_sets(rows: DataFrame, entity: str, tags: str) -> Measured:
     return measure(non_empty_items(lists, "tags", "tag").distinct())
 
 
+def _merged_tag_sets(rows: DataFrame, entity: str, tags: str) -> Measured:
+    """:func:`_tag_sets` of one entity for all ``copies`` that have the same lists."""
+    lists = rows.select(entity, tags).toDF("id", "tags").where("id IS NOT NULL AND tags != ''")
+    distinct = checkpoint(lists.distinct())
+    halves = [F.bit_xor(row_digest("tags")[half]).alias(half) for half in ("low", "high")]
+    entities = distinct.groupBy("id").agg(F.count("*").alias("lists"), *halves)
+    alike = entities.groupBy("lists", "low", "high")
+    standing_in = alike.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    chosen = join_per_key(distinct, standing_in, ["id"], weight="lists").drop("lists")
+    return measure(non_empty_items(chosen, "tags", "tag").distinct())
+
+
 def _count_pairs(members: DataFrame, n_members: int, long_lists: DataFrame) -> DataFrame:
     """For tag numbers ``a < b``, the entities that have both, as ``counted``."""
     sides = [F.sort_array(F.collect_list(side)).alias(f"all_{side}") for side in "ab"]
-    tiles = split_into_tiles(members, long_lists, ["id"], "a", "b").repartition("id", "tile")
-    lists = tiles.groupBy("id", "tile").agg(*sides).groupBy("all_a", "all_b").count()
+    tiles = split_into_tiles(members, long_lists, ["id", "copies"], "a", "b")
+    listed = tiles.repartition("id", "tile").groupBy("id", "tile", "copies").agg(*sides)
+    lists = listed.groupBy("all_a", "all_b").agg(F.sum("copies").alias("count"))
     # The lists are small beside the pairs in them, so Spark must not merge their partitions.
     tasks = task_count(members.sparkSession, n_members // tile_rows(members.sparkSession))
     return (
