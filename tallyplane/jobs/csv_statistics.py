@@ -1,7 +1,9 @@
 """Mean and variance of one field of raw CSV exports, written as tab-separated text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyplane.functions.moments import variance_or_zero
 from tallyplane.functions.numbers import to_number
 from tallyplane.functions.text import quoted
 from tallyplane.operators import moments
@@ -54,9 +56,23 @@ def variance_job(
 
 
 def merge_summaries_job(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Like :func:`variance_job`, from the outputs of :func:`summaries_job` that a glob matches."""
-    summaries = csv_files.read_tsv(spark, source, _FILE_SUMMARY)
-    return _publish(moments.merge_variances(summaries), source, output)
+    """Like :func:`variance_job`, from the outputs of :func:`summaries_job` that a glob matches.
+
+    The result also has ``within_variance``, the count-weighted mean of the summaries' variances,
+    and the number of lines ``merged`` and ``skipped``. A line is skipped if it counts no value or
+    lacks a figure; a single value needs no variance.
+    """
+    lines = csv_files.read_tsv(spark, source, _FILE_SUMMARY)
+    n, spread = F.col("n"), variance_or_zero(F.col("n"), F.col("variance"))
+    complete = (n > 0) & F.isnotnull("mean") & spread.isNotNull()
+    tally = lines.agg(
+        (F.sum(F.when(complete, n * spread)) / F.sum(F.when(complete, n))).alias("within_variance"),
+        F.count_if(complete).alias("merged"),
+        (F.count("*") - F.count_if(complete)).alias("skipped"),
+    )
+    merged = moments.merge_variances(lines.where(complete))
+    both = merged.withColumn("tally", tally.select(F.struct("*")).scalar())
+    return _publish(both.select(*merged.columns, "tally.*"), source, output)
 
 
 def named_column_moments(

@@ -1,39 +1,47 @@
-"""Keep stored tables current as deliveries come in. Each load takes effect exactly once."""
+"""Keep stored tables current as deliveries come in.
+
+Each load takes effect exactly once, and costs its own size: append it to one of these tables.
+"""
 
 from collections.abc import Iterator, Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyplane.operators.moments import add_moments, partial_moments
-from tallyplane.operators.ranking import Order
-from tallyplane.operators.upsert import keep_best
+from tallyplane.operators.moments import pool_moments
+from tallyplane.operators.ranking import Order, first_per_group
+from tallyplane.sources.filesystem import StoragePath
 from tallyplane.sources.snapshots import SnapshotTable
+from tallyplane.workspace import scratch_folder
+
+_MONTH = "load_month"
 
 
 def monthly_loads(rows: DataFrame, day: str) -> Iterator[tuple[str, DataFrame]]:
     """The rows as one named load per calendar month of the date ``day``, oldest first.
 
-    A table without rows gives one empty load, so that the target table comes to exist.
+    The rows are read once and staged by month, so select only the columns that are needed. A table
+    without rows gives one empty load, so that the target table comes to exist.
+    """
+    spark = rows.sparkSession
+    staging = f"{scratch_folder(spark, 'loads')}/months"
+    dated = rows.where(F.col(day).isNotNull()).withColumn(_MONTH, F.date_format(day, "yyyy-MM"))
+    dated.write.partitionBy(_MONTH).parquet(staging)
+    folders = [name for name in StoragePath(spark, staging).names() if name.startswith(_MONTH)]
+    for name in folders:
+        yield name.partition("=")[2], spark.read.schema(rows.schema).parquet(f"{staging}/{name}")
+    if not folders:
+        yield "empty", rows.limit(0)
+
+
+def moments_table(spark: SparkSession, path: str, by: Sequence[str]) -> SnapshotTable:
+    """One summary per group, to which the summaries of each load are appended."""
+    return SnapshotTable(spark, path, lambda summaries: pool_moments(summaries, by))
+
+
+def upsert_table(spark: SparkSession, path: str, key: Sequence[str], order: Order) -> SnapshotTable:
+    """Per key, the row that comes first in ``order`` among all rows that were ever appended.
+
+    If ``order`` covers every column, neither the sequence of loads nor their repetition matters.
     """
-    months = rows.agg(F.collect_set(F.trunc(day, "month"))).first()[0]
-    for first in sorted(months):
-        following = (first + timedelta(days=31)).replace(day=1)
-        yield f"{first:%Y-%m}", rows.where((F.col(day) >= first) & (F.col(day) < following))
-    if not months:
-        yield "empty", rows
-
-
-def merge_moments(
-    table: SnapshotTable, load_id: str, load: DataFrame, column: str, by: Sequence[str]
-) -> None:
-    """Add a load's values to the stored summaries, without reading earlier loads."""
-    table.apply(load_id, lambda stored: add_moments(stored, partial_moments(load, column, by), by))
-
-
-def upsert_load(
-    table: SnapshotTable, load_id: str, load: DataFrame, key: Sequence[str], order: Order
-) -> None:
-    """Insert a load's new keys, and update known ones where its row comes first in ``order``."""
-    table.apply(load_id, lambda stored: keep_best(stored, load, key, order))
+    return SnapshotTable(spark, path, lambda rows: first_per_group(rows, key, order))

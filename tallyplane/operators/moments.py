@@ -74,13 +74,11 @@ def merge_variances(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def add_moments(stored: DataFrame | None, fresh: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge two tables that each hold at most one summary per group."""
-    if stored is None:
-        return fresh
-    both = stored.unionByName(fresh).where(F.col("n") > 0)
-    paired = both.groupBy(*by).agg(F.collect_list(F.struct(*MOMENTS)).alias("_both"))
-    return paired.withColumn("_pooled", pool("_both")).select(*by, "_pooled.*")
+def pool_moments(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge a handful of summaries per group, such as one from each layer of a stored table."""
+    filled = summaries.where(F.col("n") > 0)
+    listed = filled.groupBy(*by).agg(F.collect_list(F.struct(*MOMENTS)).alias("_parts"))
+    return listed.withColumn("_pooled", pool("_parts")).select(*by, "_pooled.*")
 
 
 def rollup_moments(rows: DataFrame, column: str, levels: Sequence[str]) -> DataFrame:

@@ -5,18 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyplane.operators.ranking import Order, first_per_group
-
-
-def keep_best(
-    stored: DataFrame | None, load: DataFrame, key: Sequence[str], order: Order
-) -> DataFrame:
-    """Per key, the row that comes first in ``order``, whichever side it is on.
-
-    If ``order`` covers every column, neither the sequence of loads nor their repetition matters.
-    """
-    return first_per_group(load if stored is None else stored.unionByName(load), key, order)
-
 
 def replace_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each changed row replace the whole stored row with its non-null key, nulls included.

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.moments import MOMENTS, variance_or_zero
 from tallyplane.functions.numbers import is_finite, number_status
-from tallyplane.jobs.deliveries import merge_moments, monthly_loads, upsert_load
+from tallyplane.jobs.csv_statistics import merge_summaries_job
+from tallyplane.jobs.deliveries import moments_table, monthly_loads, upsert_table
 from tallyplane.operators import moments, sketches
 from tallyplane.operators.reshape import parse_finite, pivot_fill
 from tallyplane.plans.staging import new_path
+from tallyplane.settings import SHUFFLE_PARTITIONS
+from tallyplane.sources.csv_files import write_tsv
 from tallyplane.sources.outputs import store_table
-from tallyplane.sources.snapshots import SnapshotTable
 from tallyplane.sources.tables import read_table
 
 _ROOM_COLUMNS = {
@@ -46,6 +48,15 @@ def chunk_variance_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.withColumnRenamed("variance", "sample_variance")
 
 
+def price_summaries_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One count, mean and variance, merged from the chunk summaries as tab-separated files."""
+    chunks = read_table(spark, data_dir, "price_chunks").drop("market")
+    stored, files = new_path(spark, "chunk_summaries"), int(spark.conf.get(SHUFFLE_PARTITIONS))
+    write_tsv(chunks.distinct().repartition(max(files, 2), "chunk_id"), stored)
+    merged = merge_summaries_job(spark, stored, new_path(spark, "merged_summary"))
+    return merged.select("merged", "skipped", *MOMENTS, "within_variance", "chunked_variance")
+
+
 def host_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact row and distinct counts per host. No shuffle of raw rows is keyed by the host alone."""
     listings = read_table(spark, data_dir, "listings")
@@ -80,9 +91,11 @@ def price_moments_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_moments_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price summaries per district, built up by merging one month of deliveries at a time."""
-    table = SnapshotTable(spark, new_path(spark, "daily_prices"))
-    for month, load in monthly_loads(read_table(spark, data_dir, "listings"), "delivered_on"):
-        merge_moments(table, month, _with_prices(load), "price", ["seen_on", "neighbourhood_group"])
+    groups, needed = ["seen_on", "neighbourhood_group"], ["price", "scraped_at", "delivered_on"]
+    sightings = read_table(spark, data_dir, "listings").select("neighbourhood_group", *needed)
+    table = moments_table(spark, new_path(spark, "daily_prices"), groups)
+    for month, load in monthly_loads(sightings, "delivered_on"):
+        table.append(month, moments.partial_moments(_with_prices(load), "price", groups))
     return table.read()
 
 
@@ -113,9 +126,9 @@ def listings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     precedence = ["scraped_at", "delivered_on", "price", "neighbourhood", "room_type"]
     newest_first = [F.desc_nulls_last(column) for column in precedence]
     sightings = read_table(spark, data_dir, "listings").select("listing_id", *precedence)
-    table = SnapshotTable(spark, new_path(spark, "current_listings"))
+    table = upsert_table(spark, new_path(spark, "current_listings"), ["listing_id"], newest_first)
     for month, load in monthly_loads(sightings, "delivered_on"):
-        upsert_load(table, month, load, ["listing_id"], newest_first)
+        table.append(month, load)
     return table.read()
 
 

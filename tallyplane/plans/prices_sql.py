@@ -49,6 +49,24 @@ SELECT market, sum(k)::BIGINT AS n, max(centre) AS mean,
 FROM centred GROUP BY market
 """
 
+ALL_CHUNKS_MERGED = """
+WITH lines AS (
+    SELECT DISTINCT chunk_id, price_count AS k, price_mean AS m,
+        CASE WHEN price_count = 1 THEN 0 ELSE price_variance END AS v
+    FROM price_chunks
+),
+centred AS (
+    SELECT *, sum(k * m) OVER () / sum(k) OVER () AS centre
+    FROM lines WHERE k > 0 AND m IS NOT NULL AND v IS NOT NULL
+)
+SELECT count(*) AS merged, (SELECT count(*) FROM lines) - count(*) AS skipped,
+    coalesce(sum(k), 0)::BIGINT AS n, max(centre) AS mean,
+    sum((k - 1) * v + k * (m - centre) ** 2) / nullif(sum(k) - 1, 0) AS variance,
+    sum(k * v) / sum(k) AS within_variance,
+    sum(k * v + k * (m - centre) ** 2) / sum(k) AS chunked_variance
+FROM centred
+"""
+
 COUNTS_PER_HOST = """
 SELECT host_id, count(*) AS n_rows, count(DISTINCT listings) AS distinct_rows,
     count(last_review) AS reviewed_rows, count(DISTINCT listing_id) AS n_listings,

@@ -67,7 +67,8 @@ def stream_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(artists: DataFrame, folder: str) -> DataStreamWriter:
         return statistics.running_top_tags(artists, TAGS, 10, folder)
 
-    chart = read_result(spark, _replay(spark, data_dir, "artists", "mbid", job))
+    with session_defaults(spark, STATE_ON_DISK):
+        chart = read_result(spark, _replay(spark, data_dir, "artists", "mbid", job))
     placed = top_k(chart, highest_first("tag_cnt", "tag"), 10, "place")
     return placed.select("place", "tag", "tag_cnt")
 
@@ -79,7 +80,7 @@ def stream_term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
         return statistics.running_document_frequency(reviews, "review", folder)
 
     folder = _replay(spark, data_dir, "reviews", "review_id", job)
-    return statistics.with_idf(read_result(spark, folder))
+    return statistics.read_idf(spark, folder)
 
 
 def stream_applicant_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -10,23 +11,40 @@ from pyspark.sql import types as T
 
 from tallyplane.sources.filesystem import StoragePath
 
+Combine = Callable[[DataFrame], DataFrame]
+
+_LAYERS_BEFORE_MERGING = 8
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class _Commit(NamedTuple):
-    snapshot: str
+    """A finished load. Its folder is named ``<number>-<random>-<first load that it includes>``."""
+
+    folder: str
     load_id: str
 
+    @property
+    def first(self) -> int:
+        return int([*self.folder.split("-"), 0][2])
+
 
 class SnapshotTable:
-    """A table kept as a series of snapshots, for one writer and any number of readers.
+    """A table kept as a series of folders, for one writer and any number of readers.
+
+    A load writes a new folder and then an empty marker file that names the folder and the load.
+    Readers follow the markers, so a load that stops midway changes nothing, and a load that
+    already has a marker is skipped.
 
-    A load writes a new snapshot folder and then an empty marker file that names the snapshot and
-    the load. Readers follow the newest marker, so a load that stops midway changes nothing, and a
-    load that already has a marker is skipped.
+    :meth:`apply` replaces the whole table. :meth:`append` writes only the load, as a layer on top.
+    The table is then what ``combine`` makes of the rows of all layers, such as a sum or the newest
+    row per key. It must give the same result whether or not some of them were combined before.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, combine: Combine = keep_all):
+        self._spark, self._path, self._combine = spark, path.rstrip("/"), combine
         self._known: list[_Commit] = []
         self._schemas: dict[str, T.StructType] = {}
 
@@ -34,35 +52,73 @@ class SnapshotTable:
         """The ids of the finished loads, oldest first."""
         return [commit.load_id for commit in self._commits()]
 
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows. Any other may go once its readers are done."""
+        return [self._location(layer) for layer in self._layers()]
+
     def read(self) -> DataFrame | None:
         """The current rows, or ``None`` before the first load."""
-        return self._newest(self._commits())
+        layers = self._layers()
+        if len(layers) > 1:
+            return self._combine(self._scan(layers))
+        return self._scan(layers) if layers else None
 
     def apply(self, load_id: str, update: Callable[[DataFrame | None], DataFrame]) -> bool:
         """Store ``update(current rows)`` unless this load is done already; say whether it ran."""
-        commits = self._commits()
-        if any(commit.load_id == load_id for commit in commits):
+        if load_id in self.loads():
             return False
-        rows = update(self._newest(commits))
-        snapshot = f"{len(commits):010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._path}/{snapshot}")
-        marker = f"{self._path}/commits/{snapshot}.{quote(load_id, safe='')}.done"
-        StoragePath(self._spark, marker).make_marker()
-        self._known.append(_Commit(snapshot, load_id))
-        self._schemas = {snapshot: rows.schema}
+        self._commit(load_id, update(self.read()), first=0)
         return True
 
+    def append(self, load_id: str, rows: DataFrame) -> bool:
+        """Add rows as a layer unless this load is done already; say whether it ran.
+
+        Once there are many layers, the newest are merged into this one, back to the oldest that is
+        no larger than those above it. A row is thus rewritten only when its layer has doubled.
+        """
+        if load_id in self.loads():
+            return False
+        merged = self._due_for_merging(self._layers())
+        together = reduce(DataFrame.unionByName, (self._scan([layer]) for layer in merged), rows)
+        first = merged[0].first if merged else len(self._known)
+        self._commit(load_id, self._combine(together), first)
+        return True
+
+    def _due_for_merging(self, layers: list[_Commit]) -> list[_Commit]:
+        if len(layers) < _LAYERS_BEFORE_MERGING:
+            return []
+        sizes = [StoragePath(self._spark, self._location(layer)).usage().size for layer in layers]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return layers[next(outgrown, len(layers)) :]
+
+    def _commit(self, load_id: str, rows: DataFrame, first: int) -> None:
+        commit = _Commit(f"{len(self._known):010d}-{uuid.uuid4().hex[:8]}-{first}", load_id)
+        rows.write.parquet(self._location(commit))
+        marker = f"{self._path}/commits/{commit.folder}.{quote(load_id, safe='')}.done"
+        StoragePath(self._spark, marker).make_marker()
+        self._known.append(commit)
+        self._schemas = {commit.folder: rows.schema}
+
     def _commits(self) -> list[_Commit]:
         """Markers are only ever added, so they are listed again only if their number changed."""
         markers = StoragePath(self._spark, f"{self._path}/commits")
         if (markers.usage().files if markers.exists() else 0) != len(self._known):
             parts = (marker.removesuffix(".done").partition(".") for marker in markers.names())
-            self._known = [_Commit(snapshot, unquote(load_id)) for snapshot, _, load_id in parts]
+            self._known = [_Commit(folder, unquote(load_id)) for folder, _, load_id in parts]
         return self._known
 
-    def _newest(self, commits: list[_Commit]) -> DataFrame | None:
-        if not commits:
-            return None
-        snapshot = commits[-1].snapshot
-        location = f"{self._path}/{snapshot}"
-        return self._spark.read.load(location, "parquet", self._schemas.get(snapshot))
+    def _layers(self) -> list[_Commit]:
+        """The commits that no later one includes, oldest first."""
+        commits, layers = self._commits(), []
+        end = len(commits)
+        while end:
+            layers.insert(0, commits[end - 1])
+            end = layers[0].first
+        return layers
+
+    def _scan(self, layers: list[_Commit]) -> DataFrame:
+        locations = list(map(self._location, layers))
+        return self._spark.read.load(locations, "parquet", self._schemas.get(layers[-1].folder))
+
+    def _location(self, commit: _Commit) -> str:
+        return f"{self._path}/{commit.folder}"

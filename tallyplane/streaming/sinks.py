@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyplane.sources.snapshots import SnapshotTable
+from tallyplane.sources.snapshots import Combine, SnapshotTable, keep_all
 
 Update = Callable[[DataFrame | None, DataFrame, int], DataFrame]
 
@@ -21,12 +21,21 @@ def update_result(
     """After each batch, store ``update(earlier result or None, batch, batch number)``."""
     table = _result_table(stream.sparkSession, folder)
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        if not table.apply(f"batch-{number}", lambda stored: update(stored, batch, number)):
-            # The result is there already, but only running the batch advances the stream's state.
-            batch.write.format("noop").mode("append").save()
+    def store(batch: DataFrame, number: int) -> bool:
+        return table.apply(f"batch-{number}", lambda stored: update(stored, batch, number))
 
-    return with_progress(stream, folder).outputMode(mode).foreachBatch(on_batch)
+    return _once_per_batch(stream, folder, store, mode)
+
+
+def append_result(stream: DataFrame, folder: str, combine: Combine) -> DataStreamWriter:
+    """Store each batch as a layer of the result, at a cost that follows the batch alone.
+
+    Read the result with the same ``combine``; see :class:`SnapshotTable`.
+    """
+    table = _result_table(stream.sparkSession, folder, combine)
+    return _once_per_batch(
+        stream, folder, lambda batch, number: table.append(f"batch-{number}", batch), "append"
+    )
 
 
 def replace_result(aggregate: DataFrame, folder: str) -> DataStreamWriter:
@@ -34,10 +43,21 @@ def replace_result(aggregate: DataFrame, folder: str) -> DataStreamWriter:
     return update_result(aggregate, folder, lambda stored, current, number: current, "complete")
 
 
-def read_result(spark: SparkSession, folder: str) -> DataFrame | None:
-    """What :func:`update_result` or :func:`replace_result` stored last; ``None`` before that."""
-    return _result_table(spark, folder).read()
+def read_result(spark: SparkSession, folder: str, combine: Combine = keep_all) -> DataFrame | None:
+    """What the sinks of this module have stored so far; ``None`` before the first batch."""
+    return _result_table(spark, folder, combine).read()
+
+
+def _once_per_batch(
+    stream: DataFrame, folder: str, store: Callable[[DataFrame, int], bool], mode: str
+) -> DataStreamWriter:
+    def on_batch(batch: DataFrame, number: int) -> None:
+        if not store(batch, number):
+            # The result is there already, but only running the batch advances the stream's state.
+            batch.write.format("noop").mode("append").save()
+
+    return with_progress(stream, folder).outputMode(mode).foreachBatch(on_batch)
 
 
-def _result_table(spark: SparkSession, folder: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{folder}/result")
+def _result_table(spark: SparkSession, folder: str, combine: Combine = keep_all) -> SnapshotTable:
+    return SnapshotTable(spark, f"{folder}/result", combine)

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyplane.functions.text import LITERAL_TERMS, Tokenizer
 from tallyplane.operators.charts import top_tags
 from tallyplane.operators.moments import column_variance, partial_moments
-from tallyplane.operators.upsert import keep_best
-from tallyplane.streaming.sinks import replace_result, update_result
+from tallyplane.operators.ranking import first_per_group
+from tallyplane.streaming.sinks import append_result, read_result, replace_result, update_result
 
 
 def running_moments(values: DataFrame, column: str, folder: str) -> DataStreamWriter:
@@ -19,27 +19,30 @@ def running_moments(values: DataFrame, column: str, folder: str) -> DataStreamWr
 
 
 def running_top_tags(rows: DataFrame, tags: str, k: int, folder: str) -> DataStreamWriter:
-    """Keep the chart of the ``k`` most used tags. All tags are counted, so any can enter later."""
+    """Keep the chart of the ``k`` most used tags. All tags are counted, so any can enter later.
+
+    That state grows with the tags; run the job with :data:`tallyplane.settings.STATE_ON_DISK`.
+    """
     return replace_result(top_tags(rows, tags, k), folder)
 
 
 def running_document_frequency(
     docs: DataFrame, text: str, folder: str, tokenizer: Tokenizer = LITERAL_TERMS
 ) -> DataStreamWriter:
-    """Keep every term's ``doc_freq``. The null term stands for all documents, with text or not."""
+    """Keep every term's ``doc_freq``. Each batch writes the counts of its own terms only.
+
+    The null term stands for all documents, with text or not. :func:`read_idf` gives the totals.
+    """
     held = F.coalesce(F.array_distinct(tokenizer(text)), F.array())
     terms = docs.select(F.explode(F.array_append(held, F.lit(None).cast("string"))).alias("term"))
+    return append_result(terms.withColumn("doc_freq", F.lit(1)), folder, _sum_per_term)
 
-    def add_batch(stored: DataFrame | None, batch: DataFrame, number: int) -> DataFrame:
-        counts = batch.withColumn("doc_freq", F.lit(1))
-        both = counts if stored is None else counts.unionByName(stored)
-        return both.groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"))
 
-    return update_result(terms, folder, add_batch)
-
-
-def with_idf(counts: DataFrame) -> DataFrame:
+def read_idf(spark: SparkSession, folder: str) -> DataFrame | None:
     """The terms that :func:`running_document_frequency` stored, with their current ``idf``."""
+    counts = read_result(spark, folder, _sum_per_term)
+    if counts is None:
+        return None
     documents = counts.where("term IS NULL").select("doc_freq").scalar()
     return counts.where("term IS NOT NULL").withColumn("idf", F.log(documents / F.col("doc_freq")))
 
@@ -58,6 +61,11 @@ def daily_moments(
 
     def update_days(stored: DataFrame | None, changed: DataFrame, number: int) -> DataFrame:
         # Counts only grow, so the summary of more values is the newer one.
-        return keep_best(stored, changed, keys, [F.desc("n")])
+        both = changed if stored is None else stored.unionByName(changed)
+        return first_per_group(both, keys, [F.desc("n")])
 
     return update_result(summaries, folder, update_days, "update")
+
+
+def _sum_per_term(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"))

@@ -56,7 +56,7 @@ def test_adding_summaries_keeps_null_keys_and_single_values(spark):
 
     old, new = summaries([(None, 1), ("old", 2)]), summaries([(None, 3), (None, 5), ("new", 4)])
     expected = [(None, 3, 3.0, 4.0), ("old", 1, 2.0, None), ("new", 1, 4.0, None)]
-    assert_rows(moments.add_moments(old, new, ["key"]), expected)
+    assert_rows(moments.pool_moments(old.union(new), ["key"]), expected)
 
 
 def test_rollup_tells_a_null_key_from_a_total(spark):

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyplane.jobs.artists import merge_dump
-from tallyplane.jobs.deliveries import merge_moments, upsert_load
+from tallyplane.jobs.deliveries import moments_table, monthly_loads, upsert_table
 from tallyplane.jobs.vector_index import VectorIndex
 from tallyplane.ml.lsh import HyperplaneLSHModel
+from tallyplane.operators.moments import partial_moments
 from tallyplane.sources.snapshots import SnapshotTable
 from tallyplane.sources.tables import small_table
 from tests.support import assert_rows, write_files
@@ -18,16 +19,16 @@ def test_a_stopped_load_is_invisible_and_a_finished_one_is_skipped(spark, tmp_pa
     january = small_table(spark, [("a", 1), ("a", 3)], LOAD)
     february = small_table(spark, [("a", 5), ("b", 2)], LOAD)
     broken = spark.range(9).selectExpr("'a' AS key", "if(id < 8, 1D, raise_error('outage')) AS x")
-    table = SnapshotTable(spark, str(tmp_path))
+    table = moments_table(spark, str(tmp_path), ["key"])
     assert table.read() is None
-    merge_moments(table, "2025/01", january, "x", ["key"])
+    table.append("2025/01", partial_moments(january, "x", ["key"]))
     with pytest.raises(Exception, match="outage"):
-        merge_moments(table, "2025.02", broken, "x", ["key"])
+        table.append("2025.02", partial_moments(broken, "x", ["key"]))
 
-    reopened = SnapshotTable(spark, str(tmp_path))
+    reopened = moments_table(spark, str(tmp_path), ["key"])
     assert_rows(reopened.read(), [("a", 2, 2.0, 2.0)])
-    merge_moments(reopened, "2025/01", broken, "x", ["key"])
-    merge_moments(reopened, "2025.02", february, "x", ["key"])
+    reopened.append("2025/01", partial_moments(broken, "x", ["key"]))
+    reopened.append("2025.02", partial_moments(february, "x", ["key"]))
     assert reopened.loads() == ["2025/01", "2025.02"]
     assert_rows(reopened.read(), [("a", 3, 3.0, 4.0), ("b", 1, 2.0, None)])
 
@@ -35,13 +36,41 @@ def test_a_stopped_load_is_invisible_and_a_finished_one_is_skipped(spark, tmp_pa
 @pytest.mark.parametrize("sequence", [(0, 1), (1, 0, 1, 0)])
 def test_upserts_ignore_the_order_and_repetition_of_loads(spark, tmp_path, sequence):
     loads = [[("a", 1), ("a", 4), ("b", None)], [("a", 2), ("b", 3), ("c", None)]]
-    table = SnapshotTable(spark, str(tmp_path))
+    table = upsert_table(spark, str(tmp_path), ["key"], [F.desc("x")])
     for turn, number in enumerate(sequence):
-        load = small_table(spark, loads[number], LOAD)
-        upsert_load(table, str(turn), load, ["key"], [F.desc("x")])
+        table.append(str(turn), small_table(spark, loads[number], LOAD))
     assert_rows(table.read(), [("a", 4.0), ("b", 3.0), ("c", None)])
 
 
+def test_small_loads_are_merged_but_leave_a_large_table_alone(spark, tmp_path):
+    def opened():
+        return upsert_table(spark, str(tmp_path), ["key"], [F.desc("x")])
+
+    opened().append("base", spark.range(50_000).selectExpr("string(id) AS key", "rand(1) AS x"))
+    (base,) = opened().folders()
+    for turn in range(1, 18):
+        opened().append(str(turn), small_table(spark, [(str(turn % 5), turn)], LOAD))
+        oldest, *newer = opened().folders()
+        assert oldest == base and len(newer) < 9 and spark.read.parquet(newer[-1]).count() <= 5
+    assert opened().read().count() == 50_000
+    assert_rows(opened().read().where("x >= 1"), [(str(n % 5), float(n)) for n in range(13, 18)])
+
+
+def test_the_source_is_read_once_however_many_months_it_spans(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    days = spark.range(365).selectExpr("date_add(DATE'2025-01-01', int(id)) AS day")
+    loads = monthly_loads(days.mapInArrow(counted, days.schema), "day")
+    sizes = [(month, load.count()) for month, load in loads]
+    assert sizes[:2] == [("2025-01", 31), ("2025-02", 28)] and len(sizes) == 12
+    assert seen.value == 365
+
+
 def test_merging_a_dump_twice_keeps_the_columns_and_quarantines_bad_lines(spark, tmp_path):
     # The artists and their broken lines are made up for the test.
     lines = ["head", "x,,old,,,,,1,1,true", 'x,,"new, name",,,,,2,n/a,', ",,no id,,,,,1,1,", "y,1"]

@@ -67,8 +67,8 @@ def test_running_idf(spark, deliver):
         return statistics.running_document_frequency(docs, "text", folder)
 
     deliver(job, "text string", [("a a b",), (None,)])
-    counts = read_result(spark, deliver(job, "text string", [("a",)]))
-    assert_rows(statistics.with_idf(counts), [("a", 2, math.log(1.5)), ("b", 1, math.log(3))])
+    terms = statistics.read_idf(spark, deliver(job, "text string", [("a",)]))
+    assert_rows(terms, [("a", 2, math.log(1.5)), ("b", 1, math.log(3))])
 
 
 def test_late_rows_join_their_day_and_redelivered_ones_do_not(spark, deliver):
