@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyplane.jobs import artists, csv_statistics
 from tallyplane.jobs.csv_ingest import ingest_csv
-from tallyplane.jobs.tfidf_export import csv_tfidf_matrix
+from tallyplane.jobs.tfidf_export import tfidf_job
 from tallyplane.jobs.train_and_score import train_and_score
 from tallyplane.operators.ranking import preview
 from tallyplane.plans.catalog import ready_made_queries
@@ -77,9 +77,8 @@ def _train_and_score(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 def _tfidf(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the document-by-term TF-IDF matrix of a CSV column as Parquet."""
-    require_apart(spark, args.output, args.source)
-    matrix = csv_tfidf_matrix(spark, args.source, args.column, args.terms, _layout(args))
-    return store_table(matrix, args.output).orderBy("doc_id")
+    matrix = tfidf_job(spark, args.source, args.column, args.output, args.terms, _layout(args))
+    return matrix.orderBy("doc_id")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -7,14 +7,25 @@ from tallyplane.functions.text import quoted
 from tallyplane.operators.ranking import with_row_id
 from tallyplane.operators.term_matrices import tfidf_matrix
 from tallyplane.sources.csv_files import ANY_CSV, CsvFormat, scan_csv
-from tallyplane.sources.file_order import SCAN_PLACE, scan_order
+from tallyplane.sources.file_order import FILE_NAME, SCAN_PLACE, scan_order
+from tallyplane.sources.outputs import require_apart, store_table
 
 
-def csv_tfidf_matrix(
-    spark: SparkSession, source: str, text: str, vocab_size: int = 100, layout: CsvFormat = ANY_CSV
+def tfidf_job(
+    spark: SparkSession,
+    source: str,
+    text: str,
+    output: str,
+    vocab_size: int = 100,
+    layout: CsvFormat = ANY_CSV,
 ) -> DataFrame:
-    """The document-by-term matrix of a named column; ``doc_id`` numbers the records from 0."""
+    """Write the document-by-term matrix of a named column as Parquet, and return it as stored.
+
+    ``doc_id`` numbers the records from 0, by file name and then in stored order, and the rows are
+    sorted by it. The column ``t_<term>`` holds a term's scores. Earlier output is replaced.
+    """
+    require_apart(spark, output, source)
     records = scan_csv(spark, source, layout, places=True)
-    texts = records.select(F.col(quoted(text)).alias("text"), *SCAN_PLACE)
-    docs = with_row_id(texts, "doc_id", scan_order())
-    return tfidf_matrix(docs, "doc_id", "text", vocab_size)
+    texts = records.select(F.col(quoted(text)).alias("text"), FILE_NAME, *SCAN_PLACE)
+    docs = with_row_id(texts, "doc_id", [FILE_NAME, *scan_order()])
+    return store_table(tfidf_matrix(docs, "doc_id", "text", vocab_size, is_sorted=True), output)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.text import LITERAL_TERMS, Tokenizer, quoted
 from tallyplane.kernels.terms import as_vocabulary, dense_scores, term_rows
+from tallyplane.operators.joins import join_per_key
 from tallyplane.operators.ranking import number_rows
 from tallyplane.operators.reshape import pivot_fill
 from tallyplane.operators.tfidf import tfidf, vocabulary_weights
@@ -22,11 +23,13 @@ def tfidf_matrix(
     vocab_size: int = 100,
     tokenizer: Tokenizer = LITERAL_TERMS,
     prefix: str = "t_",
+    is_sorted: bool = False,
 ) -> DataFrame:
     """One row per document, by id, and one zero-filled column ``<prefix><term>`` per term.
 
     The prefix gives the empty term a name and keeps terms from clashing with ``doc_id``.
-    A document without any vocabulary term has no row.
+    A document without any vocabulary term has no row. Documents that are already in order, as
+    ``is_sorted`` promises, are not shuffled.
     """
     vocabulary = _dense_vocabulary(docs, text, vocab_size, tokenizer)
 
@@ -37,10 +40,19 @@ def tfidf_matrix(
     # The sort comes first and the scoring is marked, so that neither the sort's sampling pass nor
     # the filter makes Spark score the documents a second time.
     dense = score.asNondeterministic()(tokenizer(text)).alias("dense")
-    scored = docs.orderBy(doc_id).select(doc_id, dense).where("dense.matched")
+    scored = (docs if is_sorted else docs.orderBy(doc_id)).select(doc_id, dense)
     terms = vocabulary["term"].to_pylist()
     cells = [f"dense.scores[{at}] AS {quoted(prefix + term)}" for at, term in enumerate(terms)]
-    return scored.selectExpr(quoted(doc_id), *cells)
+    return scored.where("dense.matched").selectExpr(quoted(doc_id), *cells)
+
+
+def matrix_cells(matrix: DataFrame, doc_id: str, prefix: str = "t_") -> DataFrame:
+    """A :func:`tfidf_matrix` as one row per cell, with ``term`` and ``tf_idf``."""
+    names = matrix.drop(doc_id).columns
+    terms = F.lit([name.removeprefix(prefix) for name in names]).cast("array<string>")
+    scores = F.array(*map(quoted, names)).cast("array<double>")
+    cells = matrix.select(quoted(doc_id), F.posexplode(scores).alias("_at", "tf_idf"))
+    return cells.select(quoted(doc_id), terms[F.col("_at")].alias("term"), "tf_idf")
 
 
 def term_by_document_pages(
@@ -58,8 +70,9 @@ def term_by_document_pages(
     the cells, zero where the document lacks the term.
     """
     vocabulary = _dense_vocabulary(docs, text, vocab_size, tokenizer)
-    numbered = number_rows(docs.select(doc_id, text), [doc_id]).frame
-    pages = numbered.withColumn("page", F.expr(f"pos DIV {page_width}")).repartition("page")
+    numbered = number_rows(docs.select(doc_id), [doc_id]).frame
+    places = numbered.selectExpr(quoted(doc_id), f"pos DIV {page_width} AS page", "1 AS _rows")
+    pages = join_per_key(docs.select(doc_id, text), places, [doc_id], "_rows").repartition("page")
     columns = pages.select("page", F.col(doc_id).alias("doc_id"), tokenizer(text).alias("terms"))
     id_type = docs.schema[doc_id].dataType.simpleString()
     return columns.groupBy("page").applyInArrow(

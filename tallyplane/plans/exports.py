@@ -41,6 +41,8 @@ def price_file_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_moments_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean and variance of the column headed ``price``, to check the merged figures."""
+    if read_table(spark, data_dir, "listing_lines").isEmpty():
+        return small_table(spark, [(0, None, None)], "n bigint, mean double, variance double")
     exports = export_files(spark, data_dir, "listing_lines", repeat_header=True)
     return named_column_moments(spark, exports, "price")
 

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplane.functions.text import NON_EMPTY_TERMS, WHITESPACE_TERMS
+from tallyplane.jobs.tfidf_export import tfidf_job
 from tallyplane.ml.text import TextRegression, TextRegressionModel
 from tallyplane.operators import term_matrices, text_centres, text_similarity, tfidf
 from tallyplane.operators.descent import gd_fit
 from tallyplane.operators.ranking import with_row_id
+from tallyplane.operators.text_search import best_matches
 from tallyplane.operators.text_vectors import tfidf_features
-from tallyplane.plans.staging import CUTOFF, new_path
+from tallyplane.plans.staging import CUTOFF, export_files, new_path
 from tallyplane.sources.outputs import store_table
 from tallyplane.sources.tables import read_spread, read_table, small_table
 
@@ -42,6 +44,15 @@ def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_matrices.tfidf_matrix(_reviews(spark, data_dir), "review_id", "review")
 
 
+def review_csv_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the TF-IDF matrix that is written for the raw review exports."""
+    if read_table(spark, data_dir, "review_lines").isEmpty():
+        return small_table(spark, [], "doc_id bigint, term string, tf_idf double")
+    exports = export_files(spark, data_dir, "review_lines", repeat_header=True)
+    matrix = tfidf_job(spark, exports, "Review", new_path(spark, "review_matrix"))
+    return term_matrices.matrix_cells(matrix, "doc_id")
+
+
 def review_term_by_document_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scores with one row per term and one column per review, 1,000 reviews to a page."""
     pages = term_matrices.term_by_document_pages(_reviews(spark, data_dir), "review_id", "review")
@@ -55,6 +66,13 @@ def document_tfidf_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", "term", "lang", "tf_idf")
 
 
+def document_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark text, by cosine of TF-IDF vectors."""
+    searches = read_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "id")
+    documents = read_spread(spark, data_dir, "documents").withColumnRenamed("doc_id", "id")
+    return best_matches(searches, documents).withColumnRenamed("search_id", "item_id")
+
+
 def review_tfidf_saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF of newer reviews, against a stored vocabulary that past reviews gave."""
     reviews = _reviews(spark, data_dir)

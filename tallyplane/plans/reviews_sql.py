@@ -1,5 +1,7 @@
 """The results of :mod:`tallyplane.plans.reviews`, stated in DuckDB SQL."""
 
+from tallyplane.plans.common_sql import AFTER_HEADER, CSV_FIELDS
+
 _NOT_KEPT = r"'[^a-zA-Z0-9\s\v]'"
 _TERMS = f"string_split(trim(lower(regexp_replace(review, {_NOT_KEPT}, '', 'g')), ' '), ' ')"
 
@@ -37,6 +39,50 @@ WIDESPREAD_VOCABULARY = f"{WITH_LITERAL_TERMS} SELECT * FROM vocabulary WHERE pl
 
 TFIDF_SCORES = f"{WITH_LITERAL_TERMS} SELECT review_id, term, tf_idf FROM scores WHERE widespread"
 
+MATRIX_OF_EXPORTED_REVIEWS = f"""
+WITH records AS (SELECT * FROM review_lines {AFTER_HEADER}),
+reviews AS (
+    SELECT row_number() OVER (ORDER BY file_name, line_id) - 1 AS review_id,
+        ({CSV_FIELDS})[2] AS review, NULL AS hotel_id, NULL AS posted_at, NULL AS rating
+    FROM records WHERE line != ''
+),
+split AS (SELECT *, {_TERMS} AS terms FROM reviews), {_STATISTICS}
+SELECT review_id AS doc_id, term, coalesce(tf_idf, 0) AS tf_idf
+FROM (SELECT DISTINCT review_id FROM scores WHERE widespread)
+    CROSS JOIN (SELECT term FROM vocabulary WHERE place <= 100)
+    LEFT JOIN scores USING (review_id, term)
+"""
+
+BEST_DOCUMENTS_PER_SEARCH = rf"""
+WITH texts AS (
+    SELECT true AS is_search, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+),
+tokens AS (
+    SELECT is_search, id,
+        unnest(string_split_regex(lower(regexp_replace(text, {_NOT_KEPT}, '', 'g')), '[\s\v]')) term
+    FROM texts
+),
+counts AS (SELECT *, count(*) AS cnt FROM tokens WHERE term != '' GROUP BY ALL),
+vocabulary AS (
+    SELECT term, ln((SELECT count(*) FROM documents) / count(*)) AS idf
+    FROM counts WHERE NOT is_search GROUP BY term
+),
+units AS (
+    SELECT is_search, id, term,
+        cnt * idf / sqrt(sum((cnt * idf) ** 2) OVER (PARTITION BY is_search, id)) AS weight
+    FROM counts JOIN vocabulary USING (term) WHERE idf > 0
+),
+cosines AS (
+    SELECT s.id AS item_id, d.id AS doc_id, sum(s.weight * d.weight) AS cosine
+    FROM units s JOIN units d USING (term) WHERE s.is_search AND NOT d.is_search GROUP BY ALL
+)
+SELECT item_id,
+    row_number() OVER (PARTITION BY item_id ORDER BY round(cosine, 9) DESC, doc_id)::INT AS place,
+    doc_id, cosine
+FROM cosines QUALIFY place <= 10
+"""
+
 TFIDF_PER_LANGUAGE = rf"""
 WITH tokens AS (
     SELECT doc_id, lang,

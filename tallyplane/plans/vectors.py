@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplane.functions.numbers import is_finite
-from tallyplane.functions.vectors import distance_from, vector_dot, vector_norm
+from tallyplane.functions.vectors import (
+    as_ml_vector,
+    distance_from,
+    is_usable,
+    vector_dot,
+    vector_norm,
+)
 from tallyplane.jobs.vector_index import VectorIndex
-from tallyplane.ml.linear import GradientDescentModel, GradientDescentRegression
+from tallyplane.ml.linear import GradientDescentModel, GradientDescentRegression, register_predictor
 from tallyplane.ml.lsh import HyperplaneLSH, HyperplaneLSHModel
 from tallyplane.operators import hash_quality, hashing, similarity
 from tallyplane.operators.features import usable_points
@@ -194,6 +200,15 @@ def gd_wide_fit_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "pos int, weight_at_stop double, weight double")
 
 
+def sql_vector_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's prediction, from a SQL call of a model on a column of ML vectors."""
+    usable = F.when(is_usable("features", DIMENSION), F.col("features"))
+    vectors = _table(spark, data_dir).withColumn("features", as_ml_vector(usable))
+    name = register_predictor(spark, GradientDescentRegression(numFeatures=DIMENSION).fit(vectors))
+    statement = f"SELECT vector_id, {name}(features) AS prediction FROM {{vectors}}"
+    return spark.sql(statement, vectors=vectors)
+
+
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_vectors")
 

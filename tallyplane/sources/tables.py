@@ -31,6 +31,8 @@ SCHEMAS = {
     "training_points": "point_id bigint, features array<double>, label double",
     "reviews": """review_id bigint, hotel_id bigint, posted_at timestamp_ntz, review string,
         rating int""",
+    "review_lines": "line_id bigint, file_name string, line string",
+    "benchmark": "item_id bigint, text string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "feature_vectors": """vector_id bigint, features array<double>, label double,
         added_at timestamp_ntz""",

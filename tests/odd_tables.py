@@ -66,6 +66,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         "feature_vectors": _with_ids(rng, _feature_vectors(rng, probes)),
         "probe_vectors": _with_ids(rng, [(v,) for v in [*probes, probes[0], *_odd_vectors(64)]]),
         "hyperplanes": _with_ids(rng, _hyperplanes(rng)),
+        "review_lines": _lines(rng, ["Hotel", "Review", "Rating"], lambda: (3, _text(rng), 5)),
+        "benchmark": _with_ids(rng, [(t,) for t in (None, "?", "unseen W3", "w2 w1", _text(rng))]),
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)

@@ -20,6 +20,11 @@ from tests.support import assert_rows
 
 RESULTS = {
     exports.price_variance_job: [(0, None, None, None)],
+    exports.price_moments_by_header: [(0, None, None)],
+    prices.price_summaries_merge_job: [(0, 0, 0, None, None, None, None)],
+    reviews.review_csv_tfidf_job: [],
+    reviews.document_text_search: [],
+    artists.tag_pair_similarity: [],
     exports.listings_csv_ingest: [],
     exports.text_folder_copy: [],
     prices.price_moments_incremental: [],

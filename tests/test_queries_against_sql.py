@@ -33,6 +33,7 @@ STATEMENTS = {
     prices.listing_price_parse: prices_sql.PRICE_STATUS,
     prices.chunk_mean_merge: prices_sql.MARKET_MEANS,
     prices.chunk_variance_merge: prices_sql.MARKET_VARIANCES,
+    prices.price_summaries_merge_job: prices_sql.ALL_CHUNKS_MERGED,
     prices.host_listing_counts: prices_sql.COUNTS_PER_HOST,
     prices.price_pivot_by_room_type: prices_sql.MEAN_PRICE_BY_ROOM_TYPE,
     prices.price_moments_rollup: prices_sql.MOMENTS_AT_EACH_LEVEL,
@@ -63,6 +64,8 @@ STATEMENTS = {
     reviews.review_tfidf_saved_vocabulary: reviews_sql.TFIDF_AGAINST_PAST_VOCABULARY,
     reviews.term_rating_matrix: reviews_sql.MEAN_TFIDF_PER_RATING,
     reviews.review_top_keywords: reviews_sql.KEYWORDS_PER_REVIEW,
+    reviews.review_csv_tfidf_job: reviews_sql.MATRIX_OF_EXPORTED_REVIEWS,
+    reviews.document_text_search: reviews_sql.BEST_DOCUMENTS_PER_SEARCH,
     reviews.term_top_reviews: reviews_sql.BEST_REVIEWS_PER_TERM,
     reviews.hotel_typical_review: reviews_sql.TYPICAL_REVIEW_PER_HOTEL,
     admissions.admission_feature_assembly: admissions_sql.ASSEMBLED_FEATURES,

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyplane.ml.text import TextRegression
 from tallyplane.plans import admissions, descent, price_models, reviews, streams, vectors
 from tallyplane.plans.prices_sql import WITH_PRICED
-from tallyplane.sources.tables import read_table
+from tallyplane.sources.tables import read_table, small_table
 from tests import brute_force as brute
 from tests.odd_tables import write_table
 from tests.support import assert_rows, run_sql, table_rows
@@ -277,3 +278,51 @@ def test_neighbourhood_models(spark, data_dir):
         expected.append((name, len(y), *(brute.least_squares(x, y) if fits else [None] * 4)))
     assert any(row[2] is not None for row in expected)
     assert_rows(price_models.neighbourhood_price_models(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("direction", [1, -1], ids=["stored first", "stored last"])
+def test_a_wild_row_does_not_disturb_the_model_of_its_fold(spark, sample_dir, tmp_path, direction):
+    rows = sorted(table_rows(sample_dir, "admissions"), key=lambda row: row["row_id"])
+    next(row for row in rows if brute.finite(row.values()))["gre_score"] = 999_999_999.0
+    write_table(tmp_path, "admissions", [row.values() for row in rows[::direction]])
+    ids, x, y = _admissions(tmp_path)
+    held = next(iter(brute.fold_masks(len(y))))
+    predicted = x[held] @ brute.least_squares(x[~held], y[~held])
+
+    found = admissions.admission_out_of_fold_predictions(spark, str(tmp_path)).where("fold = 0")
+    assert_rows(found.select("row_id", "prediction"), zip(ids, predicted, strict=False))
+    errors = sorted(admissions.admission_cross_validation(spark, str(tmp_path)).collect())
+    assert [row.mae for row in errors] == pytest.approx(_fold_errors(x, y), rel=1e-6)
+    ablation = admissions.admission_feature_ablation(spark, str(tmp_path)).where("dropped = 'none'")
+    assert ablation.first().worst_mae == pytest.approx(errors[0].mae)
+
+
+def test_every_one_of_many_neighbourhoods_has_its_effect(spark, sample_dir, tmp_path):
+    rng, template, rows = np.random.default_rng(0), table_rows(sample_dir, "listings")[0], []
+    for place, level in enumerate(rng.normal(5, 1, 8000)):
+        for turn, noise in enumerate(rng.normal(0, 0.2, 11)):
+            seen = {"neighbourhood": str(place), "delivered_on": date(2025, 2 + turn // 10, 1)}
+            rows.append(template | seen | {"price": str(math.exp(level + noise))})
+    write_table(tmp_path, "listings", [row.values() for row in rows])
+    found = price_models.listing_price_regression(spark, str(tmp_path))
+    errors = found.selectExpr("avg(abs(prediction - log_price)) / avg(abs(5 - log_price))")
+    assert errors.first()[0] < 0.3
+
+
+@pytest.mark.parametrize(("weights", "worst_error"), [(10**6, 0.4), (2400, 0.9)])
+def test_ratings_are_learnt_from_terms_outside_the_widespread(spark, weights, worst_error):
+    # Made-up reviews: 1,200 common words that say nothing, and 1,500 rare ones that say it all.
+    filler = " ".join(f"common{n}" for n in range(1200))
+    stars = np.random.default_rng(0).choice([1, 5], 1500).tolist()
+    telling = [(f"rare{n}", rating) for n, rating in enumerate(stars)]
+    table = small_table(spark, [(filler, 3)] * 9 + telling * 5, "text string, label int")
+    model = TextRegression(inputCol="text", maxWeights=weights).fit(table)
+    (error,) = model.transform(table).selectExpr("avg(abs(prediction - label))").first()
+    assert model.table.count() == 2700 and error < worst_error
+
+
+def test_ml_vectors_are_scored_from_sql(spark, sample_dir):
+    model = brute.descent(*_wide_points(sample_dir), 1000, 0.1)
+    rows = [(r["vector_id"], r["features"]) for r in table_rows(sample_dir, "feature_vectors")]
+    expected = [(key, model @ [*x, 1] if brute.usable(x, 64) else None) for key, x in rows]
+    assert_rows(vectors.sql_vector_scoring_job(spark, sample_dir), expected)
