@@ -79,22 +79,25 @@ def train_locally(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[p
     A row of the report holds the change of a weight row times its precision, then its new uses.
     Reports of any number of tasks add up; see :func:`apply_updates`.
     """
-    weights, uses, priors = model["weights"].copy(), model["uses"].copy(), _priors(model)
+    # Unlike copies, these get NumPy's own dtypes back after pickling, which its fast scatter needs.
+    weights, uses = model["weights"].astype(np.float32), model["uses"].astype(np.float64)
+    priors = _priors(model)
     # Adding weights two at a time, as complex numbers, halves the scattered writes.
-    pairs, lanes = weights.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
+    columns = weights.view(np.complex64).T
     for batch in in_slices(batches):
         rows, nodes, outcomes = _decisions(model, _Tokens(batch["text"]))
         strides = len(nodes) // _MINIBATCH + 1
         for part in (slice(first, None, strides) for first in range(strides)):
-            active = np.ascontiguousarray(rows[:, part])
+            active = rows[:, part].astype(np.intp)
             odds, totals = _odds(weights, priors, active, nodes[part])
             odds /= -totals[:, None]
             odds[np.arange(len(odds)), outcomes[part]] += 1
+            slopes = odds.view(np.complex64).T.copy().view(np.float32)
             np.add.at(uses, active.ravel(), 1.0)
             for feature in active:
-                step = odds / _precision(uses[feature]).astype(np.float32)[:, None]
-                cells = feature[:, None] * len(lanes) + lanes
-                np.add.at(pairs, cells.ravel(), step.view(np.complex64).ravel())
+                rates = (1 / _precision(uses[feature])).astype(np.float32).repeat(2)
+                for column, slope in zip(columns, slopes, strict=True):
+                    np.add.at(column, feature, (slope * rates).view(np.complex64))
 
     evidence = (weights - model["weights"]) * _precision(uses).astype(np.float32)[:, None]
     report = np.column_stack([evidence, (uses - model["uses"]).astype(np.float32)])
