@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from tallyplane.functions.text import quoted
 from tallyplane.llm.kernels import suffixes
 from tallyplane.llm.kernels.spans import CUT_FIELDS
-from tallyplane.llm.rows import column, document_key, per_text, text_of, unpack
+from tallyplane.llm.rows import KEY_TYPE, column, document_key, per_text, text_of, unpack
 from tallyplane.operators.ranking import first_per_group
 from tallyplane.workspace import checkpoint
 
-_DOC = "doc struct<id: long, digest: long>"
+_DOC = f"doc {KEY_TYPE}"
 
 
 def find_repeated_passages(

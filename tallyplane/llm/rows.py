@@ -11,6 +11,8 @@ from tallyplane.functions.text import quoted
 from tallyplane.llm.kernels.words import SLICE_BYTES, by_slice
 from tallyplane.operators.joins import Lookup
 
+KEY_TYPE = "struct<id: long, digest: long>"
+
 _AFTER_ALL_IDS = 2**63 - 1
 _HOT_KEY_SHARE = 1 / 32
 
@@ -34,7 +36,8 @@ def document_key(docs: DataFrame, id_col: str, *content: Column) -> Column:
     if not isinstance(kind, T.IntegralType | T.NullType):
         raise TypeError(f"{id_col} must hold integers, not {kind.simpleString()}")
     number = F.coalesce(column(id_col).cast("long"), F.lit(_AFTER_ALL_IDS))
-    return F.struct(number.alias("id"), F.xxhash64(*content).alias("digest"))
+    # Keys whose fields differed in nullability would be cast for a join, and so shuffled again.
+    return F.struct(number, F.xxhash64(*content)).cast(KEY_TYPE)
 
 
 def per_text(
