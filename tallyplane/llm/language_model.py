@@ -24,7 +24,7 @@ from tallyplane.workspace import Measured, checkpoint, measure
 
 _SCORED = "n_tokens long, log_context double, log_counts double, rare array<long>"
 _COUNT_THRESHOLDS = [2**power for power in range(40)]
-_LEAST_TASK_TOKENS, _MOST_TASK_TOKENS = 2**18, 2**25
+_MOST_TASK_TOKENS = 2**25
 
 
 @dataclass(frozen=True)
@@ -137,9 +137,12 @@ def _untrained(vocabulary: DataFrame, frequent: pa.Table, rows: int) -> maxent.M
 
 
 def _trained(model: maxent.Model, texts: DataFrame, tokens: int) -> maxent.Model:
-    """One distributed update. Tasks are made large, since each sends a model's worth of data."""
+    """One distributed update.
+
+    Each task sends a change for every weight, so it is given at least as many tokens as that.
+    """
     context = texts.sparkSession.sparkContext
-    busy = min(context.defaultParallelism, tokens // _LEAST_TASK_TOKENS)
+    busy = min(context.defaultParallelism, tokens // model["weights"].size)
     current, report = context.broadcast(model), "block long, update binary"
     updates = texts.coalesce(max(1, busy, tokens // _MOST_TASK_TOKENS)).mapInArrow(
         lambda batches: maxent.train_locally(batches, current.value), report
