@@ -9,17 +9,19 @@ The weights have a fixed size and are broadcast. The word counts grow with the c
 table: only the frequent ones are broadcast, and the others are joined.
 """
 
+import io
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplane.llm.kernels import maxent
 from tallyplane.llm.rows import column, per_text, text_of, unpack
+from tallyplane.sources.tables import small_table
 from tallyplane.workspace import Measured, checkpoint, measure
 
 _SCORED = "n_tokens long, log_context double, log_counts double, rare array<long>"
@@ -36,6 +38,21 @@ class LanguageModel:
     tokens: int
     distinct: int
 
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder, as two Parquet tables."""
+        self.rare_words.write.parquet(f"{folder}/rare_words")
+        arrays = [(name, _to_bytes(array)) for name, array in self.shared.value.items()]
+        arrays.append(("totals", _to_bytes(np.array([self.tokens, self.distinct]))))
+        table = small_table(self.rare_words.sparkSession, arrays, "name string, array binary")
+        table.write.parquet(f"{folder}/arrays")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        stored = spark.read.parquet(f"{folder}/arrays").collect()
+        arrays = {name: np.load(io.BytesIO(content)) for name, content in stored}
+        totals, rare_words = arrays.pop("totals"), spark.read.parquet(f"{folder}/rare_words")
+        return cls(spark.sparkContext.broadcast(arrays), rare_words, *totals.tolist())
+
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Replace the text by ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -111,6 +128,12 @@ def train_language_model(
     )
 
 
+def _to_bytes(array: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.save(buffer, array)
+    return buffer.getvalue()
+
+
 def _vocabulary(texts: DataFrame) -> Measured:
     counts = texts.mapInArrow(maxent.word_counts, "word long, spelling int, count long")
     sizes = {f"from_{least}": F.count_if(F.col("count") >= least) for least in _COUNT_THRESHOLDS}

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tallyplane.llm.language_model import train_language_model
+from tallyplane.llm.language_model import LanguageModel, train_language_model
 from tallyplane.llm.queries import language_model_scores
 from tests.llm import texts
 from tests.llm.texts import documents, prose
@@ -84,3 +84,21 @@ def test_empty_tables(spark):
     assert model.score(documents(spark, [])).collect() == []
     (row,) = model.score(documents(spark, ["a b"]).select("text")).collect()
     assert row[:3] == (3, 0, 0.0) and row.score == pytest.approx(3 * math.log10(1 / 256))
+
+
+def test_many_tasks_learn_nearly_as_much_as_one(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    training, held_out = docs.where("doc_id % 5 > 0"), docs.where("doc_id % 5 = 0")
+
+    def gain(tasks: int) -> float:
+        model = train_language_model(training.repartition(tasks, "doc_id"), hash_bits=10)
+        return model.score(held_out).selectExpr("sum(score - base_score)").first()[0]
+
+    assert gain(6) > 0.9 * gain(1) > 0
+
+
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    docs = documents(spark, [prose(seed, 200, vocabulary=300) for seed in range(10)])
+    model = train_language_model(docs, hash_bits=10, steps=1, frequent_words=50)
+    model.save(str(tmp_path))
+    assert_rows(LanguageModel.load(spark, str(tmp_path)).score(docs), model.score(docs).collect())
