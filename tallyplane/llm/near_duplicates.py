@@ -11,10 +11,13 @@ A class is whatever links connect.
 3. Groups are verified on the full shingle bags in tiles of bounded size. A tile returns a spanning
    forest of its links, never the pairs.
 4. A group beyond one tile is first dealt into random tiles, which connects a large family of near
-   copies in linear work. Only texts outside its largest class then meet the rest, block by block.
+   copies in linear work.
+5. Texts that crowd a group only by a common passage leave it, since too much of them is their own
+   for any link. Of the others, only those outside the largest class meet the rest, block by block.
    No candidate is left out.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,11 +27,12 @@ from pyspark.sql import functions as F
 from tallyplane.functions.digests import row_digest
 from tallyplane.llm.components import connected_components
 from tallyplane.llm.kernels import minhash
-from tallyplane.llm.rows import column, document_key, hot_and_rare, per_text, text_of
+from tallyplane.llm.rows import KEY_TYPE, column, document_key, hot_and_rare, per_text, text_of
 from tallyplane.operators.ranking import first_per_group
 from tallyplane.workspace import checkpoint, measure
 
 _BYTES_PER_PLACE = 4096
+_ROUNDING_ERROR = 1e-9
 
 
 @dataclass(frozen=True)
@@ -134,24 +138,41 @@ def _groups(distinct: DataFrame) -> DataFrame:
 def _verified_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Link each member ``node`` to the first document of its class, its ``parent``."""
     candidates = checkpoint(texts.join(members.select("doc"), "doc", "left_semi").distinct())
-    key = candidates.schema["doc"].dataType.simpleString()
     link = partial(minhash.tile_links, length=likeness.shingle_words, threshold=likeness.threshold)
 
     def verify(placed: DataFrame) -> DataFrame:
         tiles = placed.join(candidates, "doc").repartition("tile")
         ordered = tiles.sortWithinPartitions("tile", "doc")
-        return ordered.mapInArrow(link, f"node {key}, parent {key}")
+        return ordered.mapInArrow(link, f"node {KEY_TYPE}, parent {KEY_TYPE}")
 
     sizes = members.groupBy("leader").agg(F.sum("places").alias("size"))
     crowded = hot_and_rare(sizes.where(F.col("size") > likeness.tile_texts), "size")
-    sized = measure(crowded.join(members, ["leader"], "left"), crowded=F.count("size"))
+    places = F.sum(F.when(F.isnotnull("size"), F.col("places")))
+    sized = measure(crowded.join(members, ["leader"], "left"), crowded=places)
     links = connected_components(verify(_random_tiles(sized.frame, likeness.tile_texts)))
     if not sized.totals["crowded"]:
         return links
-    unsettled = _crossing_tiles(sized.frame.where("size IS NOT NULL"), links, likeness.tile_texts)
+
+    crowd = sized.frame.where("size IS NOT NULL")
+    bins = math.ceil(sized.totals["crowded"] / likeness.tile_texts)
+    loners = _loners(candidates.join(crowd, "doc", "left_semi"), bins, likeness)
+    hopeful = checkpoint(crowd.join(loners, "doc", "left_anti"))
+    unsettled = _crossing_tiles(hopeful, links, likeness.tile_texts)
     return connected_components(links.unionByName(verify(unsettled)))
 
 
+def _loners(texts: DataFrame, bins: int, likeness: Likeness) -> DataFrame:
+    """The texts that can have no link among these: similarity never exceeds the weight shared."""
+    parcels = texts.mapInArrow(
+        partial(minhash.shingle_parcels, length=likeness.shingle_words, bins=bins),
+        f"bin long, shingles array<long>, parts array<double>, docs array<{KEY_TYPE}>",
+    )
+    bins_of_hashes = parcels.groupBy("bin")
+    parts = bins_of_hashes.applyInArrow(minhash.private_parts, f"doc {KEY_TYPE}, part double")
+    private = parts.groupBy("doc").agg(F.sum("part").alias("part"))
+    return private.where(F.col("part") > 1 - likeness.threshold + _ROUNDING_ERROR).select("doc")
+
+
 def _random_tiles(members: DataFrame, tile_texts: int) -> DataFrame:
     """One tile per group that fits. A larger one is dealt out twice, so that its tiles overlap."""
     blocks = F.ceil(F.col("size") / tile_texts)
