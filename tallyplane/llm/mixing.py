@@ -41,7 +41,7 @@ class Recipe:
 def cycled_weights(
     docs: DataFrame, cycle: Sequence[float], source_col: str = "source"
 ) -> DataFrame:
-    """A ``weight`` per ``source``, going round ``cycle`` in code point order with null last."""
+    """A ``weight`` per ``source``, repeating ``cycle`` in code point order with null last."""
     sources = docs.select(column(source_col).alias("source")).distinct()
     numbered = number_rows(sources, [F.asc_nulls_last("source")]).frame
     weight = F.get(F.lit(list(map(float, cycle))), (F.col("pos") % len(cycle)).cast("int"))

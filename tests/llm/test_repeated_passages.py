@@ -1,9 +1,11 @@
 import random
+import re
 
 import pytest
 
 from tallyplane.llm.queries import documents_without_repeats
 from tallyplane.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
+from tallyplane.sources.outputs import store_table
 from tests.llm import texts
 from tests.llm.texts import documents, edited, prose, words_of
 from tests.support import assert_rows, table_rows
@@ -61,3 +63,12 @@ def test_odd_texts_ids_and_columns(spark):
 def test_tables_without_any_passage(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
     assert_rows(find_repeated_passages(documents(spark, ["a b"])), [(0, "a b", 2, 0, [])])
+
+
+def test_the_texts_are_shuffled_once(cramped, tmp_path):
+    docs = store_table(documents(cramped, [prose(1, 900)] * 2), str(tmp_path))
+    cut = find_repeated_passages(docs)
+    cut.collect()
+    plan = cut._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"ReusedExchange \[doc#\d+, text#", plan)) == 2
+    assert "hashpartitioning(cast(" not in plan
