@@ -4,8 +4,12 @@ Each stage takes the session, the documents that the stage before it kept, and t
 Parquet tables. It returns documents with the columns it was given, whatever their names. A stage
 that shortens texts keeps ``n_chars`` true. Null texts count as empty, and an empty table passes
 through empty; the operators state what becomes of null ids and repeated rows.
+
+Run it with ``spark-submit corpus_pipeline.py <folder of tables> <output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from tallyplane.llm.mixing import cycled_weights, mix_sources
 from tallyplane.llm.near_duplicates import drop_near_duplicates
 from tallyplane.llm.queries import RECIPE, SOURCE_WEIGHTS, quality_model, read_corpus
 from tallyplane.llm.repeated_passages import remove_repeated_passages
-from tallyplane.sources.outputs import store_table
+from tallyplane.session import build_session
+from tallyplane.sources.outputs import require_apart, store_table
 from tallyplane.sources.tables import table_path
 from tallyplane.workspace import scratch_folder
 
@@ -63,7 +68,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a folder for the mix, as Parquet")
+    args = parser.parse_args()
+    spark = build_session()
+    require_apart(spark, args.output, args.tables)
+    store_table(run(spark, args.tables), args.output)
+
+
 def _with_true_length(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
