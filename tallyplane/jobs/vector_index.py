@@ -1,40 +1,88 @@
-"""A stored hash index, so that vectors are hashed once and searched many times."""
+"""A stored hash index, so that vectors are hashed once and searched many times.
+
+The index has two parts: the vectors, clustered by id, and their short codes, clustered by table
+and bucket. Searching and adding join a batch to these where they lie, so only the batch moves.
+"""
 
 import math
+import uuid
 
+from pyspark.ml.param import TypeConverters
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyplane.kernels.matching import Wanted
 from tallyplane.ml.lsh import HyperplaneLSHModel
+from tallyplane.ml.stages import param
+from tallyplane.operators import bucket_search, similarity
 from tallyplane.operators.hashing import with_buckets
-from tallyplane.operators.similarity import nearest_neighbors
+from tallyplane.settings import task_count
+from tallyplane.sources.bucketed import BucketedFolder
+from tallyplane.sources.filesystem import StoragePath
+from tallyplane.workspace import checkpoint, measure
 
+_VECTORS_PER_SHARD = 100_000
 
-class VectorIndex:
-    """A model's planes, and one Parquet row per vector with its bucket in every table.
 
-    Methods take vector tables (see :mod:`tallyplane.operators.hashing`).
-    """
+class _Layout(HyperplaneLSHModel):
+    idType = param("idType", "the SQL type of the ids", TypeConverters.toString)
+    shards = param("shards", "the tasks that share a search", TypeConverters.toInt)
+
+
+class VectorIndex:
+    """An index for one writer. Methods take vector tables (:mod:`tallyplane.operators.hashing`)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._entries = spark, f"{path}/entries"
-        self._planes = HyperplaneLSHModel.load(f"{path}/model").getPlanes()
+        layout = _Layout.load(f"{path}/model")
+        id_type, shards = layout.getOrDefault(layout.idType), layout.getOrDefault(layout.shards)
+        vectors = f"id {id_type}, vector array<double>, buckets array<long>, load string"
+        codes = f"{bucket_search.slice_schema(id_type)}, load string"
+        self._spark, self._loads, self._planes = spark, f"{path}/loads", layout.getPlanes()
+        self._vectors = BucketedFolder(spark, f"{path}/entries", vectors, ["id"], shards)
+        self._codes = BucketedFolder(spark, f"{path}/codes", codes, bucket_search.SLICE, shards)
 
     @classmethod
-    def create(cls, vectors: DataFrame, model: HyperplaneLSHModel, path: str) -> "VectorIndex":
-        """Build an index in a new folder."""
-        with_buckets(vectors, model.getPlanes()).write.parquet(f"{path}/entries")
-        model.save(f"{path}/model")
-        return cls(vectors.sparkSession, path)
+    def create(
+        cls, vectors: DataFrame, model: HyperplaneLSHModel, path: str, shards: int | None = None
+    ) -> "VectorIndex":
+        """Build an index in a new folder. Give ``shards`` if it is to grow far beyond this size."""
+        spark, hashed = vectors.sparkSession, measure(with_buckets(vectors, model.getPlanes()))
+        _Layout(
+            planes=model.getPlanes(),
+            idType=vectors.schema["id"].dataType.simpleString(),
+            shards=shards or task_count(spark, hashed.rows // _VECTORS_PER_SHARD),
+        ).save(f"{path}/model")
+        index = cls(spark, path)
+        index._store(hashed.frame)
+        return index
 
     def entries(self) -> DataFrame:
         """``id``, ``vector`` and ``buckets`` of the vectors that are in the index right now."""
-        return self._spark.read.parquet(self._entries)
+        return self._finished(self._vectors)
 
     def nearest(self, queries: DataFrame, k: int, threshold: float = math.inf) -> DataFrame:
         """Each query's ``k`` nearest bucket mates, using the stored buckets."""
-        return nearest_neighbors(queries, self.entries(), self._planes, k, threshold)
+        planes, wanted = self._planes, Wanted(threshold, k)
+        if search := similarity.broadcast_searcher(queries, planes, wanted):
+            return similarity.keep_nearest(search(self.entries()).pairs(), k)
+        slices = self._finished(self._codes)
+        sides = similarity.packed(queries, planes, threshold), self.entries()
+        blocks = bucket_search.blocks_against_slices(*sides, slices, planes.shape[2], wanted)
+        return similarity.keep_nearest(similarity.Search.of_blocks(blocks, wanted).pairs(), k)
 
     def add(self, vectors: DataFrame) -> None:
         """Append the vectors whose id is new, so a repeated or resumed batch adds nothing twice."""
-        unknown = vectors.join(self.entries().select("id"), "id", "left_anti")
-        with_buckets(unknown, self._planes).write.parquet(self._entries, mode="append")
+        unknown = vectors.join(self.entries().select("id").hint("merge"), "id", "left_anti")
+        self._store(checkpoint(with_buckets(unknown, self._planes)))
+
+    def _store(self, hashed: DataFrame) -> None:
+        """Write both parts. They count only once the load's marker exists."""
+        load = uuid.uuid4().hex
+        members = similarity.packed(hashed, self._planes).withColumnRenamed("id", "member")
+        self._vectors.append(hashed.withColumn("load", F.lit(load)))
+        self._codes.append(bucket_search.code_slices(members).withColumn("load", F.lit(load)))
+        StoragePath(self._spark, f"{self._loads}/{load}").make_marker()
+
+    def _finished(self, part: BucketedFolder) -> DataFrame:
+        loads = StoragePath(self._spark, self._loads).names()
+        return part.read().where(F.col("load").isin(loads)).drop("load")

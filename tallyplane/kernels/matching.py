@@ -156,7 +156,10 @@ def measure_blocks(batches: Iterator[pa.RecordBatch], threshold: float) -> Itera
     for batch, _ in whole_groups(batches, ["block"]):
         members, pairs = (batch.filter(batch[name].is_valid()) for name in ("member", "a"))
         vectors = Block(from_packed(members["vector"]))
-        rows = (pc.index_in(pairs[side], members["member"]).to_numpy() for side in "ab")
+        rows = [
+            pc.index_in(pairs[side], pc.if_else(members[role].is_valid(), members["member"], None))
+            for side, role in [("a", "query_id"), ("b", "match_id")]
+        ]
         steps = 1 + len(pairs) // _PAIRS_AT_ONCE
         for i, j, tables in np.array_split(np.stack([*rows, pairs["table_no"]]), steps, axis=1):
             distances = vectors.distances(i, vectors, j)

@@ -5,22 +5,22 @@
 2. The pairs that pass are made distinct.
 3. The full vectors are fetched for those pairs alone, once per block of pairs found together.
 
-*Members* are rows with a unique ``member`` number, a packed ``vector``, ``buckets``, and the ids
-``query_id`` and ``match_id``. A member plays the sides for which it has an id, but never meets
-itself.
+*Members* are rows with a ``member`` key, a packed ``vector``, ``buckets``, and the ids ``query_id``
+and ``match_id``. A member plays the sides for which it has an id, but never meets itself. The
+blocks that this module returns are the input of ``matching.measure_blocks``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyplane.kernels import matching
-from tallyplane.kernels.batches import from_packed
+from tallyplane.kernels.batches import from_packed, to_matrix, to_packed
 from tallyplane.kernels.cosine import code_error, from_codes, to_codes
 from tallyplane.kernels.matching import TILE_KEYS, Wanted
 from tallyplane.operators.joins import join_per_key
@@ -29,24 +29,73 @@ from tallyplane.settings import task_count, tile_rows
 from tallyplane.workspace import measure
 
 _BUCKET = ["table_no", "bucket"]
+SLICE = [*_BUCKET, "slice"]
+
 _KEYS_CARRIED = 3
 
+Decoder = Callable[[pa.Array], np.ndarray]
+
 
 def blocks_to_measure(vectors: DataFrame, dimension: int, wanted: Wanted) -> DataFrame:
-    """The input of ``matching.measure_blocks`` for members that are not yet numbered."""
-    spark = vectors.sparkSession
-    code = F.arrow_udf(to_codes, "binary")("vector")
-    numbered = vectors.withColumns({"member": F.monotonically_increasing_id(), "code": code})
+    """The blocks for members that have no key yet. The codes of both sides are shuffled."""
+    numbered = vectors.withColumns({"member": F.monotonically_increasing_id(), "code": _code()})
     stored = measure(numbered, entries=F.sum(F.size("buckets")))
-    members, entries = stored.frame, stored.totals["entries"] or 0
+    sides = [f"nvl2({side}, member, NULL) AS {side}" for side in ("query_id", "match_id")]
+    coded = stored.frame.selectExpr("member", *sides, "code AS vector", "buckets")
+    entries, screen = stored.totals["entries"] or 0, replace(wanted, error=code_error(dimension))
+    found = tile_matches(bucket_entries(coded), entries, screen, from_codes)
+    return _blocks(found, {"ab": stored.frame.drop("code")}, entries, screen)
+
+
+def blocks_against_slices(
+    queries: DataFrame, candidates: DataFrame, slices: DataFrame, dimension: int, wanted: Wanted
+) -> DataFrame:
+    """The blocks for two sides of ``id``, ``vector`` and ``buckets`` whose ids have one type.
+
+    ``slices`` holds the :func:`code_slices` of the candidates. They stay in place if they are
+    stored clustered by ``SLICE``, and so do the candidates if they are clustered by id.
+    """
+    stored = measure(_as_members(queries, "query_id"), entries=F.sum(F.size("buckets")))
+    asking = code_slices(stored.frame).select(*_BUCKET, F.col("codes").alias("asking"))
+    further = slices.where("slice > 0").select(*SLICE).distinct()
+    everywhere = asking.withColumn("slice", F.lit(0)).unionByName(asking.join(further, _BUCKET))
+    tiles = everywhere.join(slices.hint("merge"), SLICE).withColumns(
+        {"tile": F.monotonically_increasing_id(), "queries": F.size("asking")}
+    )
+    entries = tiles.select("*", F.posexplode(F.concat("asking", "codes"))).selectExpr(
+        *TILE_KEYS,
+        "col.*",
+        "if(pos < queries, col.member, NULL) AS query_id",
+        "if(pos < queries, NULL, col.member) AS match_id",
+    )
     screen = replace(wanted, error=code_error(dimension))
-    pairs = measure(_likely_pairs(members, entries, wanted, screen))
+    members = {"a": stored.frame, "b": _as_members(candidates, "match_id")}
+    found = _matches(entries, screen, from_codes)
+    return _blocks(found, members, stored.totals["entries"] or 0, screen)
+
+
+def code_slices(members: DataFrame) -> DataFrame:
+    """The members' ``codes`` as one list per bucket, or per ``slice`` of a crowded bucket."""
+    entries = bucket_entries(members.select("member", _code().alias("vector"), "buckets"))
+    crowded = crowded_groups(entries, _BUCKET, "member", "member", tile_rows(members.sparkSession))
+    sized = join_per_key(entries, crowded, _BUCKET, weight="members", how="left")
+    sliced = sized.withColumn("slice", F.expr("int(pmod(xxhash64(member), nvl(tiles_down, 1)))"))
+    code = F.struct("member", "vector", "buckets")
+    return sliced.groupBy(*SLICE).agg(F.collect_list(code).alias("codes"))
+
+
+def slice_schema(member_type: str) -> str:
+    """The columns of :func:`code_slices`."""
+    code = f"struct<member: {member_type}, vector: binary, buckets: array<long>>"
+    return f"table_no int, bucket long, slice int, codes array<{code}>"
 
-    needed = pairs.frame.select("block", F.explode(F.array("a", "b")).alias("member")).distinct()
-    fetched = needed.join(members.drop("code", "buckets").hint("merge"), "member")
-    both = pairs.frame.unionByName(fetched, allowMissingColumns=True)
-    tasks = task_count(spark, pairs.rows // tile_rows(spark))
-    return both.repartition(tasks, "block").sortWithinPartitions("block")
+
+def with_packed_vector(rows: DataFrame) -> DataFrame:
+    """Turn ``vector`` from an array into bytes, which move faster, unless it is packed already."""
+    if dict(rows.dtypes)["vector"] == "binary":
+        return rows
+    pack = F.arrow_udf(lambda lists: to_packed(to_matrix(lists)), "binary")
+    return rows.withColumn("vector", pack("vector"))
 
 
 def bucket_entries(members: DataFrame) -> DataFrame:
@@ -59,9 +108,7 @@ def bucket_entries(members: DataFrame) -> DataFrame:
     return entries.withColumn("buckets", F.slice("buckets", 1, _KEYS_CARRIED))
 
 
-def tile_matches(
-    entries: DataFrame, count: int, wanted: Wanted, decode: Callable[[pa.Array], np.ndarray]
-) -> DataFrame:
+def tile_matches(entries: DataFrame, count: int, wanted: Wanted, decode: Decoder) -> DataFrame:
     """The members ``a`` and ``b`` that are close within a bucket, among about ``count`` entries."""
     spark = entries.sparkSession
     grid = (_BUCKET, "query_id", "match_id")
@@ -69,31 +116,52 @@ def tile_matches(
     tiles = split_into_tiles(entries, crowded, *grid, mirrored=not wanted.unordered)
     # Left to itself Spark would merge partitions by their size, which understates a tile's work.
     tiles = tiles.repartition(task_count(spark, count // tile_rows(spark)), *TILE_KEYS)
-    member = entries.schema["member"].dataType.simpleString()
     # Spark compares only the first sort key quickly, so that should be the one that varies most.
-    return tiles.sortWithinPartitions(F.xxhash64(*TILE_KEYS), *TILE_KEYS).mapInArrow(
+    return _matches(tiles.sortWithinPartitions(F.xxhash64(*TILE_KEYS), *TILE_KEYS), wanted, decode)
+
+
+def _matches(tiles: DataFrame, wanted: Wanted, decode: Decoder) -> DataFrame:
+    member = tiles.schema["member"].dataType.simpleString()
+    return tiles.mapInArrow(
         partial(matching.match_tiles, wanted=wanted, decode=decode),
         f"a {member}, b {member}, distance double, table_no int, bucket long, block long",
     )
 
 
-def _likely_pairs(members: DataFrame, entries: int, wanted: Wanted, screen: Wanted) -> DataFrame:
+def _blocks(
+    found: DataFrame, members: Mapping[str, DataFrame], entries: int, screen: Wanted
+) -> DataFrame:
+    """The distinct pairs with the members they need. ``members`` has a table for ``a`` and one for
+    ``b``, or one for ``ab``.
+    """
+    spark, union = found.sparkSession, partial(DataFrame.unionByName, allowMissingColumns=True)
+    if screen.k is not None:
+        everyone = reduce(union, map(with_packed_vector, members.values()))
+        found = _with_ties_settled(found, everyone, entries, replace(screen, error=0.0))
+    pairs = measure(_distinct_pairs(found, screen))
+
+    def fetched(sides: str) -> DataFrame:
+        needed = pairs.frame.select("block", F.explode(F.array(*sides)).alias("member")).distinct()
+        vectors = members[sides].drop("buckets").hint("merge")
+        return with_packed_vector(needed.join(vectors, "member"))
+
+    both = reduce(union, map(fetched, members), pairs.frame)
+    tasks = task_count(spark, pairs.rows // tile_rows(spark))
+    return both.repartition(tasks, "block").sortWithinPartitions("block")
+
+
+def _distinct_pairs(found: DataFrame, screen: Wanted) -> DataFrame:
     """Each pair that may be wanted, once, with the first table it shares and a ``block``."""
-    sides = [f"nvl2({side}, member, NULL) AS {side}" for side in ("query_id", "match_id")]
-    coded = members.selectExpr("member", *sides, "code AS vector", "buckets")
-    found = tile_matches(bucket_entries(coded), entries, screen, from_codes)
-    if wanted.k is not None:
-        found = _with_ties_settled(found, members.drop("code"), entries, wanted)
-    if wanted.unordered:
+    if screen.unordered:
         found = found.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
     pairs = found.groupBy("a", "b").agg(
         F.min("distance").alias("distance"),
         F.min("table_no").alias("table_no"),
         F.min_by(F.xxhash64(*_BUCKET, "block"), "table_no").alias("block"),
     )
-    if wanted.k is not None:
+    if screen.k is not None:
         so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
-        kth = F.nth_value("distance", wanted.k).over(so_far.partitionBy("a").orderBy("distance"))
+        kth = F.nth_value("distance", screen.k).over(so_far.partitionBy("a").orderBy("distance"))
         behind = F.col("distance") - F.coalesce(kth, "distance")
         pairs = pairs.withColumn("behind", behind).where(F.col("behind") <= screen.doubt)
     return pairs.select("a", "b", "table_no", "block")
@@ -110,3 +178,11 @@ def _with_ties_settled(
     again = join_per_key(bucket_entries(members), buckets, _BUCKET, "count").drop("count")
     settled = tile_matches(again, entries, wanted, from_packed)
     return screened.frame.where("b IS NOT NULL").unionByName(settled)
+
+
+def _as_members(side: DataFrame, role: str) -> DataFrame:
+    return side.selectExpr("id AS member", f"id AS {role}", "vector", "buckets")
+
+
+def _code() -> Column:
+    return F.arrow_udf(to_codes, "binary")("vector")

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from tallyplane.functions.digests import row_digest
 from tallyplane.functions.numbers import comparable
 from tallyplane.kernels import matching
-from tallyplane.kernels.batches import from_packed, to_matrix, to_packed
+from tallyplane.kernels.batches import from_packed, to_packed
 from tallyplane.kernels.cosine import Block
 from tallyplane.kernels.matching import Wanted, count_by_table
-from tallyplane.operators.bucket_search import blocks_to_measure
+from tallyplane.operators.bucket_search import blocks_to_measure, with_packed_vector
 from tallyplane.operators.hashing import with_buckets
 from tallyplane.operators.joins import referenced_rows
 from tallyplane.operators.ranking import top_k_per_group
@@ -41,6 +41,12 @@ class Search:
     match: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
     id_types: tuple[str, str]
 
+    @classmethod
+    def of_blocks(cls, blocks: DataFrame, wanted: Wanted) -> "Search":
+        """The exact measurement of what :mod:`.bucket_search` has screened."""
+        measure = partial(matching.measure_blocks, threshold=wanted.threshold)
+        return cls(blocks, measure, (_type(blocks, "query_id"), _type(blocks, "match_id")))
+
     def pairs(self) -> DataFrame:
         schema = "query_id {}, match_id {}, distance double, table_no int".format(*self.id_types)
         return self.rows.mapInArrow(self.match, schema).drop("table_no")
@@ -63,9 +69,9 @@ def cosine_join(
 
 def close_pairs(vectors: DataFrame, planes: np.ndarray, threshold: float) -> DataFrame:
     """The pairs within one table that share a bucket below ``threshold``, lower id first."""
-    if search := _broadcast_searcher(vectors, planes, Wanted(threshold)):
+    if search := broadcast_searcher(vectors, planes, Wanted(threshold)):
         return search(vectors).pairs().where("query_id < match_id")
-    hashed = _packed(vectors, planes, threshold)
+    hashed = packed(vectors, planes, threshold)
     members = hashed.withColumn("query_id", F.col("id")).withColumnRenamed("id", "match_id")
     pairs = _shuffled_search(members, planes, Wanted(threshold, unordered=True)).pairs()
     ids = ("query_id", "match_id")
@@ -89,20 +95,20 @@ def nearest_neighbors(
     threshold: float = math.inf,
 ) -> DataFrame:
     """Each query's ``k`` nearest bucket mates, with their ``place``; ties go to the lower id."""
-    return _nearest(searcher(queries, planes, Wanted(threshold, k))(candidates).pairs(), k)
+    return keep_nearest(searcher(queries, planes, Wanted(threshold, k))(candidates).pairs(), k)
 
 
 def neighbor_graph(vectors: DataFrame, planes: np.ndarray, k: int, threshold: float) -> DataFrame:
     """Each vector's ``k`` nearest bucket mates other than itself."""
     wanted = Wanted(threshold, k + 1)
-    if search := _broadcast_searcher(vectors, planes, wanted):
-        return _nearest(search(vectors).pairs().where("query_id != match_id"), k)
-    hashed = checkpoint(_packed(vectors, planes, threshold))
+    if search := broadcast_searcher(vectors, planes, wanted):
+        return keep_nearest(search(vectors).pairs().where("query_id != match_id"), k)
+    hashed = checkpoint(packed(vectors, planes, threshold))
     offered = _without_spare_copies(hashed, k + 1).select(F.col("id").alias("match_id"))
     members = hashed.withColumnRenamed("id", "query_id").join(
         offered, F.col("query_id") == F.col("match_id"), "left"
     )
-    return _nearest(_shuffled_search(members, planes, wanted).pairs(), k)
+    return keep_nearest(_shuffled_search(members, planes, wanted).pairs(), k)
 
 
 def mean_neighbor_label(neighbors: DataFrame, labels: DataFrame) -> DataFrame:
@@ -122,7 +128,7 @@ def searcher(
     """Check the size of ``queries`` once, and return a function that searches any candidates."""
 
     def by_bucket(candidates: DataFrame) -> Search:
-        left, right = (_packed(side, planes, wanted.threshold) for side in (queries, candidates))
+        left, right = (packed(side, planes, wanted.threshold) for side in (queries, candidates))
         if wanted.k is not None:
             right = _without_spare_copies(right, wanted.k)
         members = left.withColumnRenamed("id", "query_id").unionByName(
@@ -130,10 +136,10 @@ def searcher(
         )
         return _shuffled_search(members, planes, wanted)
 
-    return _broadcast_searcher(queries, planes, wanted) or by_bucket
+    return broadcast_searcher(queries, planes, wanted) or by_bucket
 
 
-def _broadcast_searcher(
+def broadcast_searcher(
     queries: DataFrame, planes: np.ndarray, wanted: Wanted
 ) -> Callable[[DataFrame], Search] | None:
     """A search that takes the queries to the candidates, if there are some and they fit."""
@@ -147,38 +153,34 @@ def _broadcast_searcher(
 
 
 def _shuffled_search(members: DataFrame, planes: np.ndarray, wanted: Wanted) -> Search:
-    return Search(
-        blocks_to_measure(members, planes.shape[2], wanted),
-        partial(matching.measure_blocks, threshold=wanted.threshold),
-        (_type(members, "query_id"), _type(members, "match_id")),
-    )
+    return Search.of_blocks(blocks_to_measure(members, planes.shape[2], wanted), wanted)
 
 
-def _packed(vectors: DataFrame, planes: np.ndarray, threshold: float) -> DataFrame:
+def packed(vectors: DataFrame, planes: np.ndarray, threshold: float = math.inf) -> DataFrame:
     """Hashed and packed, and without zero vectors where their distance of 1 is too far anyway."""
     if threshold <= 1:
         vectors = vectors.where(~_is_zero())
-    pack = F.arrow_udf(lambda lists: to_packed(to_matrix(lists)), "binary")
-    return with_buckets(vectors, planes).withColumn("vector", pack("vector"))
+    return with_packed_vector(with_buckets(vectors, planes))
 
 
 def _is_zero() -> Column:
     return F.expr("array_max(vector) = 0 AND array_min(vector) = 0")
 
 
-def _without_spare_copies(packed: DataFrame, k: int) -> DataFrame:
+def _without_spare_copies(rows: DataFrame, k: int) -> DataFrame:
     """Ties go to the lower id, so only the first ``k`` multiples of a vector can ever be chosen."""
 
     @F.arrow_udf("binary")
     def direction(vectors: pa.Array) -> pa.Array:
         return to_packed(Block(from_packed(vectors)).directions())
 
-    directed = packed.withColumn("direction", direction("vector"))
-    keyed = directed.select(*packed.columns, row_digest("direction", "buckets").alias("alike"))
-    return top_k_per_group(keyed, ["alike.low", "alike.high"], ["id"], k).select(*packed.columns)
+    directed = rows.withColumn("direction", direction("vector"))
+    keyed = directed.select(*rows.columns, row_digest("direction", "buckets").alias("alike"))
+    return top_k_per_group(keyed, ["alike.low", "alike.high"], ["id"], k).select(*rows.columns)
 
 
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+def keep_nearest(pairs: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` closest pairs, with their ``place``; ties go to the lower id."""
     return top_k_per_group(pairs, ["query_id"], [comparable("distance"), "match_id"], k)
 
 

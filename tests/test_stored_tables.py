@@ -1,5 +1,8 @@
 """Loads take effect once, and a load that stops midway changes nothing."""
 
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,10 +10,13 @@ from tallyplane.jobs.artists import merge_dump
 from tallyplane.jobs.deliveries import moments_table, monthly_loads, upsert_table
 from tallyplane.jobs.vector_index import VectorIndex
 from tallyplane.ml.lsh import HyperplaneLSHModel
+from tallyplane.operators import bucket_search, hashing, similarity
 from tallyplane.operators.moments import partial_moments
+from tallyplane.settings import BROADCAST_BYTES, configured
+from tallyplane.sources.filesystem import StoragePath
 from tallyplane.sources.snapshots import SnapshotTable
 from tallyplane.sources.tables import small_table
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, plan_of, write_files
 
 LOAD = "key string, x double"
 
@@ -95,3 +101,33 @@ def test_an_index_holds_each_vector_once(any_limits, tmp_path):
     index.add(batch)
     assert_rows(index.entries().drop("vector"), [(1, [1, 1]), (2, [1, 1]), (3, [-1, 0])])
     assert_rows(index.nearest(batch, k=1), [(2, 1, 0.0, 1), (3, 3, 0.0, 1)])
+
+
+def test_a_large_batch_moves_to_an_index_that_stays_in_place(cramped, tmp_path, monkeypatch):
+    matrix = np.random.default_rng(0).normal(size=(300, 6))
+    matrix[::3] = matrix[0]
+    table = small_table(cramped, enumerate(matrix), "id long, vector array<double>")
+    first, second, batch = (table.where(f"id % 4 {rest}") for rest in ("< 2", "= 2", "= 3"))
+    planes = hashing.ternary_planes(tables=5, depth=2, dimension=6, seed=1)
+    index = VectorIndex.create(first, HyperplaneLSHModel(planes=planes), str(tmp_path))
+    before = set(tmp_path.rglob("part-*"))
+    with monkeypatch.context() as stopped_at_the_last_moment:
+        stopped_at_the_last_moment.setattr(StoragePath, "make_marker", lambda path: None)
+        index.add(second)
+    assert index.entries().count() == 150
+    index.add(second)
+    assert index.entries().count() == 225 and before < set(tmp_path.rglob("part-*"))
+
+    plans, measure = [], bucket_search.measure
+
+    def watched(rows, **totals):
+        plans.append(plan_of(rows))
+        return measure(rows, **totals)
+
+    monkeypatch.setattr(bucket_search, "measure", watched)
+    found = index.nearest(batch, k=3)
+    with configured(cramped, {BROADCAST_BYTES: "1000000"}):
+        expected = similarity.nearest_neighbors(batch, first.union(second), planes, 3).collect()
+    assert_rows(found, expected)
+    in_place = re.findall(r"Bucketed: true\nLocation: .*/(\w+)]", plan_of(found) + "".join(plans))
+    assert set(in_place) == {"codes", "entries"}
