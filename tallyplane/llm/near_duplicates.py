@@ -32,6 +32,7 @@ from tallyplane.operators.ranking import first_per_group
 from tallyplane.workspace import checkpoint, measure
 
 _BYTES_PER_PLACE = 4096
+_RANDOM_TILE_TEXTS = 64
 _ROUNDING_ERROR = 1e-9
 
 
@@ -174,8 +175,11 @@ def _loners(texts: DataFrame, bins: int, likeness: Likeness) -> DataFrame:
 
 
 def _random_tiles(members: DataFrame, tile_texts: int) -> DataFrame:
-    """One tile per group that fits. A larger one is dealt out twice, so that its tiles overlap."""
-    blocks = F.ceil(F.col("size") / tile_texts)
+    """One tile per group that fits. A larger one is dealt out twice, so that its tiles overlap.
+
+    Small tiles connect a family just as well, and are shared out among the tasks more evenly.
+    """
+    blocks = F.ceil(F.col("size") / min(tile_texts, _RANDOM_TILE_TEXTS))
     dealt = F.array(*(F.xxhash64("leader", F.lit(deal), _block(deal, blocks)) for deal in (1, 2)))
     tiles = F.when(F.col("size").isNull(), F.array(F.xxhash64("leader"))).otherwise(dealt)
     return members.select("doc", F.explode(tiles).alias("tile"))
