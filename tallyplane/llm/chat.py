@@ -60,11 +60,12 @@ def format_branches(
     and are in no branch. Null roles and texts are empty, and null is a tree or message id like any
     other. Of rows with the same tree and message id, the one with the best score counts.
     """
-    message_type = messages.select("message_id").schema[0].dataType
-    parent = F.col("parent_id").cast(message_type)
+    # With the very type that stored nodes have, a join needs no cast and so no further shuffle.
+    node_type = messages.select("tree_id", "message_id").schema.toNullable()
+    parent = F.struct("tree_id", "parent_id").cast(node_type)
     rows = messages.select(
-        _node(F.col("message_id")).alias("node"),
-        F.when(parent.isNotNull(), _node(parent)).alias("up"),
+        F.struct("tree_id", "message_id").cast(node_type).alias("node"),
+        F.when(F.isnotnull("parent_id"), parent).alias("up"),
         F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
         text_of("role").alias("role"),
         text_of("text").alias("text"),
@@ -104,10 +105,6 @@ def masked_texts(text: Column, spans: Column) -> Column:
     return F.transform(F.array(text.cast("binary")), covered)[0]
 
 
-def _node(message: Column) -> Column:
-    return F.struct("tree_id", message.alias("message_id"))
-
-
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each leaf with the ``depth`` and ``score`` of its branch, and the tables of jumps.
 
@@ -158,19 +155,21 @@ def _unfold(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 
 def _render(turns: DataFrame, trained_role: str) -> DataFrame:
     head = F.concat(F.lit(_OPEN), _escape(F.col("role")), F.lit(_TEXT))
-    escaped = turns.withColumns({"head": head, "text": _escape(F.col("text"))})
+    escaped = turns.select(
+        "branch.*", "place", "role", head.alias("head"), _escape(F.col("text")).alias("text")
+    )
     size = F.octet_length("head") + F.octet_length("text") + len(_CLOSE)
-    so_far = Window.partitionBy("branch").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    in_branch = Window.partitionBy("tree_id", "rank").orderBy("place")
+    so_far = in_branch.rowsBetween(Window.unboundedPreceding, 0)
     placed = escaped.withColumn("end", (F.sum(size).over(so_far) - len(_CLOSE)).cast("int"))
 
     written = F.struct("place", F.concat("head", "text", F.lit(_CLOSE)).alias("turn"))
     span = F.struct((F.col("end") - F.octet_length("text")).alias("start"), "end")
     trained = F.when(F.col("role") == trained_role, span)
-    conversations = placed.groupBy("branch").agg(
+    return placed.groupBy("tree_id", "rank", "leaf_id", "score").agg(
         F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("text"),
         F.sort_array(F.collect_list(trained)).alias("loss_spans"),
     )
-    return conversations.select("branch.*", "text", "loss_spans")
 
 
 def _escape(text: Column) -> Column:
