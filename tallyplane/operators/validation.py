@@ -11,12 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyplane.functions.vectors import vector_dot
+from tallyplane.functions.vectors import double_sql, vector_dot
 from tallyplane.kernels.summary import FitError, Summary
 from tallyplane.operators.ranking import Order, number_rows
 from tallyplane.operators.regression import mean_absolute_error, summarize_groups
 from tallyplane.sources.file_order import runs_in_file_order, with_scan_place
-from tallyplane.sources.tables import small_table
 from tallyplane.workspace import measure
 
 Learner = Callable[[Summary], np.ndarray]
@@ -65,15 +64,21 @@ class CrossValidation:
 
     def predictions(self, learners: Sequence[Learner]) -> DataFrame:
         """Each validated point once per ``learner`` (its index), with its ``prediction``."""
-        fitted = []
-        for index, learner in enumerate(learners):
-            for fold, summary in enumerate(self._training):
-                *weights, bias = learner(summary)
-                fitted.append((index, fold, summary.n, weights, bias))
-        schema = "learner int, fold int, train_rows bigint, weights array<double>, bias double"
-        models = F.broadcast(small_table(self._points.sparkSession, fitted, schema))
+
+        def model_sql(index: int, summary: Summary) -> str:
+            *weights, bias = map(double_sql, learners[index](summary))
+            return (
+                f"struct({index} AS learner, {summary.n}L AS train_rows, "
+                f"array({', '.join(weights)}) AS weights, {bias} AS bias)"
+            )
+
+        by_fold = ", ".join(
+            f"array({', '.join(model_sql(index, summary) for index in range(len(learners)))})"
+            for summary in self._training
+        )
+        paired = self._points.selectExpr("*", f"inline(get(array({by_fold}), fold))")
         prediction = vector_dot("features", "weights", self._width) + F.col("bias")
-        scored = self._points.join(models, "fold").withColumn("prediction", prediction)
+        scored = paired.withColumn("prediction", prediction)
         return scored.drop("weights", "bias")
 
     def errors(self, learners: Sequence[Learner]) -> DataFrame:

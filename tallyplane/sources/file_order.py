@@ -89,11 +89,11 @@ def _splits(stored: DataFrame, files: list[str]) -> DataFrame:
     """Per input split: its ``_rows``, its ``_first`` serial, and the rows ``_before`` it."""
     so_far = Window.partitionBy(*files).orderBy(path_order(F.col("_path")), "_start")
     before = (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_before")
-    return (
-        stored.groupBy(*files, "_path", "_start")
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select("_path", "_start", "_rows", "_first", before)
+    sizes = stored.groupBy(*files, "_path", "_start").agg(
+        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
     )
+    gathered = sizes if files else sizes.coalesce(1)
+    return gathered.select("_path", "_start", "_rows", "_first", before)
 
 
 def _decoded(name: Column) -> Column:
