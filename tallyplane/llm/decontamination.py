@@ -5,7 +5,7 @@ index, locates their occurrences and merges them into spans. No document is shuf
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyplane.llm.kernels import fm_index
 from tallyplane.llm.kernels.spans import CUT_FIELDS, SPANS_TYPE
+from tallyplane.llm.kernels.words import SLICE_BYTES
 from tallyplane.llm.rows import column, per_text, text_of, unpack
 from tallyplane.settings import broadcast_bytes
 from tallyplane.workspace import checkpoint, measure, row_bytes
@@ -27,7 +28,7 @@ def find_contamination(
     item_col: str = "item_id",
     item_text_col: str = "text",
     window: int = 10,
-    shard_bytes: int = 2**20,
+    shard_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``spans``, ``items`` and ``clean_text`` to every row.
 
@@ -41,17 +42,56 @@ def find_contamination(
 
     A benchmark beyond the broadcast budget is searched in parts, with one pass for each.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
-    items = benchmark.select(column(item_col).alias("item"), text_of(item_text_col).alias("text"))
+    items = _items(benchmark, item_col, item_text_col)
+    state = _search(docs, text_col, items, _phrase_tables(items, window), shard_bytes)
+    results = {
+        "n_words": F.col("found.n_words"),
+        "n_hit": F.col("found.n_removed"),
+        "spans": F.col("found.spans"),
+        "items": F.sort_array("items"),
+        "clean_text": _clean_text(text_col),
+    }
+    return unpack(state, results)
+
+
+def remove_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    window: int = 10,
+    shard_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Cut the spans of :func:`find_contamination` out of the texts; the columns stay as they are.
+
+    A document goes if all its words were hit, or if the cuts bring together the words of another
+    window. Documents without a hit are returned unchanged, null and empty ones too.
+    """
+    items = _items(benchmark, item_col, item_text_col)
+    tables = list(_phrase_tables(items, window))
+    kept = _search(docs, text_col, items, tables, shard_bytes).where(
+        "found.n_removed = 0 OR (found.n_removed < found.n_words AND NOT found.fused)"
+    )
+    if len(tables) > 1:
+        # The final cuts have been checked against the last part of the benchmark only.
+        cut = checkpoint(kept.select("row", "found", "found.remainder"))
+        again = _search(cut, "remainder", items, tables[:-1], shard_bytes)
+        kept = again.where("found.n_removed = 0").select("row.*")
+    return unpack(kept, {text_col: _clean_text(text_col)})
+
+
+def _search(
+    docs: DataFrame, text_col: str, items: DataFrame, tables: Iterable[Broadcast], shard_bytes: int
+) -> DataFrame:
+    """Each ``row``, what was ``found`` in it over all tables, and the ``items`` that occur."""
     items_type = f"array<{items.schema['item'].dataType.simpleString()}>"
-    text = F.col("row")[text_col].cast("string")
 
     def search(phrases: Broadcast) -> Column:
         return per_text(
-            lambda texts, spans: fm_index.search_shard(phrases.value, texts, spans),
-            f"{CUT_FIELDS}, items {items_type}",
-            text,
+            lambda texts, spans: fm_index.search_and_recheck(phrases.value, texts, spans),
+            f"{CUT_FIELDS}, items {items_type}, fused boolean",
+            F.col("row")[text_col].cast("string"),
             F.col("found.spans"),
             size=shard_bytes,
         )
@@ -61,37 +101,24 @@ def find_contamination(
         F.struct(F.array().cast(SPANS_TYPE).alias("spans")).alias("found"),
         F.array().cast(items_type).alias("items"),
     )
-    for part, phrases in enumerate(_phrase_tables(items, window)):
+    for part, phrases in enumerate(tables):
         state = (checkpoint(state) if part else state).withColumn("found", search(phrases))
         state = state.withColumn("items", F.array_union("items", "found.items"))
-    results = {
-        "n_words": F.col("found.n_words"),
-        "n_hit": F.col("found.n_removed"),
-        "spans": F.col("found.spans"),
-        "items": F.sort_array("items"),
-        "clean_text": F.coalesce("found.remainder", text),
-    }
-    return unpack(state, results)
+    return state
 
 
-def remove_contamination(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options
-) -> DataFrame:
-    """Cut the spans of :func:`find_contamination` out of the texts; the columns stay as they are.
+def _clean_text(text_col: str) -> Column:
+    return F.coalesce("found.remainder", F.col("row")[text_col].cast("string"))
 
-    A document goes if all its words were hit, or if the cuts bring together the words of another
-    window. Documents without a hit are returned unchanged, null and empty ones too.
-    """
-    rows = docs.select(F.struct("*").alias("source_row"), column(text_col).alias("text"))
-    found = find_contamination(rows, benchmark, **options).where("n_hit = 0 OR n_hit < n_words")
-    cut = found.select("source_row", F.when(F.col("n_hit") > 0, F.col("clean_text")).alias("text"))
-    clean = find_contamination(cut, benchmark, **options).where("n_hit = 0")
-    text = F.coalesce("text", F.col("row")[text_col])
-    return unpack(clean.withColumnRenamed("source_row", "row"), {text_col: text})
+
+def _items(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
+    return benchmark.select(column(item_col).alias("item"), text_of(text_col).alias("text"))
 
 
 def _phrase_tables(items: DataFrame, window: int) -> Iterator[Broadcast]:
     """The benchmark's windows, in as many parts as it takes for each to fit the budget."""
+    if window < 1:
+        raise ValueError("a window has at least one word")
     spark = items.sparkSession
     stored = measure(items.distinct(), size=F.sum(row_bytes(items.schema)))
     size = (stored.totals["size"] or 1) * _TABLE_BYTES_PER_TEXT_BYTE

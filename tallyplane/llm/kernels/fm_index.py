@@ -161,6 +161,16 @@ def search_shard(
     )
 
 
+def search_and_recheck(
+    phrases: dict[str, Any], texts: pa.Array, known_spans: pa.Array
+) -> pa.StructArray:
+    """Like :func:`search_shard`, and whether the cuts ``fused`` the words of another phrase."""
+    found = search_shard(phrases, texts, known_spans)
+    again = search_shard(phrases, found.field("remainder"), pa.nulls(len(texts), known_spans.type))
+    fields = dict(zip(found.type.names, found.flatten(), strict=True))
+    return to_struct(**fields, fused=pc.greater(again.field("n_removed"), 0))
+
+
 def _items_per_text(
     phrases: dict[str, Any], owners: np.ndarray, found: np.ndarray, rows: int
 ) -> pa.Array:

@@ -78,6 +78,14 @@ def test_removal_leaves_no_window_behind(spark):
     assert_rows(cleaned.select("doc_id", "text"), expected)
 
 
+def test_removal_rechecks_against_every_part_of_a_large_benchmark(spark):
+    items = [f"a{n} b{n}" for n in range(4)]
+    corpus = [f"a{n} {item} b{n}" for n in range(4) for item in items] + ["c a0 b0 a3 b3 d"]
+    with configured(spark, {BROADCAST_BYTES: "100"}):
+        cleaned = remove_contamination(documents(spark, corpus), _benchmark(spark, items))
+    assert_rows(cleaned, [(16, "c d")])
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), _benchmark(spark, ["a"])).collect() == []
     found = find_contamination(documents(spark, ["a b"]), _benchmark(spark, []))

@@ -17,7 +17,7 @@ ODD_TEXTS = [None, "", " ", "\n\t", "?!", "a", "É é ß 😀 漢字", "a\x00b
 
 # Names that the operators use for their own work, and some that need quoting.
 CLASHING_NAMES = (
-    *("doc", "id", "row", "source_row", "node", "tile", "found", "cut", "number", "weight", "rows"),
+    *("doc", "id", "row", "remainder", "node", "tile", "found", "cut", "number", "weight", "rows"),
     *("shared", "crowded", "content", "payload", "first", "y", "up", "_", "a.b", "with space"),
 )
 
