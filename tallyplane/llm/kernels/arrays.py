@@ -85,3 +85,11 @@ def from_ragged(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def to_struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def to_parcels(bins: np.ndarray, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """One row of lists per ``bin``. Spark moves these far faster than a row for every value."""
+    order = np.argsort(bins, kind="stable")
+    used, rows = np.unique(bins[order], return_inverse=True)
+    lists = {name: to_ragged(part.take(order), rows, len(used)) for name, part in columns.items()}
+    return pa.record_batch({"bin": used.astype(np.int64), **lists})

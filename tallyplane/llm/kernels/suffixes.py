@@ -20,6 +20,7 @@ from tallyplane.llm.kernels.arrays import (
     hash_runs,
     is_new,
     mix,
+    to_parcels,
     to_ragged,
     to_struct,
 )
@@ -149,18 +150,31 @@ def extend_matches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
 
 
 def crowded_windows(
-    batches: Iterator[pa.RecordBatch], window: int, seed: int
+    batches: Iterator[pa.RecordBatch], window: int, seed: int, bins: int
 ) -> Iterator[pa.RecordBatch]:
-    """The hash of each window around a ``crowded`` anchor, with its first holder in the slice."""
+    """Parcels of the ``windows`` around ``crowded`` anchors, with their first holder in a slice."""
     for batch in in_slices(batches):
         words = Words(batch["text"], ALPHANUMERIC)
         starts = _Anchors(words, window, seed).window_starts(batch["crowded"])
-        hashes, rows = hash_runs(words.hashes, window)[starts], words.owners[starts]
+        hashes, rows = hash_runs(words.hashes, window)[starts].view(np.int64), words.owners[starts]
         docs = _document_ranks(batch["doc"])[rows]
         first = docs == _group_minimum(hashes, docs)
-        yield pa.record_batch(
-            {"window": hashes[first].view(np.int64), "doc": batch["doc"].take(rows[first])}
-        )
+        holders = batch["doc"].take(rows[first])
+        yield to_parcels(hashes[first] % bins, windows=hashes[first], docs=holders)
+
+
+def first_holders(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document, the windows of one bin that no earlier document holds."""
+    kept, names = [], ["windows", "docs"]
+    for batch in parcels:
+        held = pa.concat_batches([*kept, pa.record_batch({n: batch[n].flatten() for n in names})])
+        docs = _document_ranks(held["docs"])
+        first = np.flatnonzero(docs == _group_minimum(held["windows"].to_numpy(), docs))
+        kept = [held.take(first[np.argsort(docs[first])])]
+    for held in kept:
+        opens = is_new(_document_ranks(held["docs"]))
+        owned = to_ragged(held["windows"], np.cumsum(opens) - 1, opens.sum())
+        yield pa.record_batch({"doc": held["docs"].filter(opens), "owned": owned})
 
 
 def cut_repeats(

@@ -22,9 +22,11 @@ from tallyplane.llm.kernels import suffixes
 from tallyplane.llm.kernels.spans import CUT_FIELDS
 from tallyplane.llm.rows import KEY_TYPE, column, document_key, per_text, text_of, unpack
 from tallyplane.operators.ranking import first_per_group
-from tallyplane.workspace import checkpoint
+from tallyplane.workspace import Measured, checkpoint, measure
 
 _DOC = f"doc {KEY_TYPE}"
+_OWNED = f"{_DOC}, owned array<long>"
+_RUNS_PER_BIN = 128
 
 
 def find_repeated_passages(
@@ -56,9 +58,10 @@ def find_repeated_passages(
 
     # These three uses of the texts are alike, so Spark shuffles them only once.
     distinct = first_per_group(texts, ["doc"], ["doc"])
-    anchors = _shared_anchors(texts, sizes, run_size)
+    stored = _shared_anchors(texts, sizes, run_size)
+    anchors, bins = stored.frame, 1 + (stored.totals["crowded"] or 0) // (_RUNS_PER_BIN * run_size)
     spans = _matched_spans(_listed(anchors, "shared").join(distinct, "doc"), sizes)
-    owned = _owned_windows(_listed(anchors, "crowded").join(distinct, "doc"), sizes)
+    owned = _owned_windows(_listed(anchors, "crowded").join(distinct, "doc"), sizes, bins)
     marked = distinct
     for marks in (spans, _listed(anchors, "crowded"), owned):
         marked = marked.join(marks, "doc", "left")
@@ -91,7 +94,7 @@ def _without_text(text_col: str) -> Column:
     return F.struct("*").withField(quoted(text_col), blank).alias("row")
 
 
-def _shared_anchors(texts: DataFrame, sizes: dict[str, int], run_size: int) -> DataFrame:
+def _shared_anchors(texts: DataFrame, sizes: dict[str, int], run_size: int) -> Measured:
     """Per document, the positions of the kept suffixes that others share, in two lists."""
     lists = "keys array<long>, positions array<int>"
     selected = per_text(partial(suffixes.select_anchors, **sizes), lists, F.col("text"))
@@ -102,12 +105,11 @@ def _shared_anchors(texts: DataFrame, sizes: dict[str, int], run_size: int) -> D
     ordered = kept.repartitionByRange("key", "doc").sortWithinPartitions("key", "doc")
     compare = partial(suffixes.shared_anchors, crowd=run_size)
     shared = ordered.mapInArrow(compare, f"{_DOC}, position int, crowded boolean")
-    return checkpoint(
-        shared.groupBy("doc").agg(
-            F.collect_set(F.when(~F.col("crowded"), F.col("position"))).alias("shared"),
-            F.collect_set(F.when(F.col("crowded"), F.col("position"))).alias("crowded"),
-        )
+    listed = shared.groupBy("doc").agg(
+        F.collect_set(F.when(~F.col("crowded"), F.col("position"))).alias("shared"),
+        F.collect_set(F.when(F.col("crowded"), F.col("position"))).alias("crowded"),
     )
+    return measure(listed, crowded=F.sum(F.size("crowded")))
 
 
 def _listed(anchors: DataFrame, kind: str) -> DataFrame:
@@ -125,7 +127,10 @@ def _matched_spans(texts: DataFrame, sizes: dict[str, int]) -> DataFrame:
     return spans.groupBy("doc").agg(F.collect_list("span").alias("spans"))
 
 
-def _owned_windows(texts: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    windows = texts.mapInArrow(partial(suffixes.crowded_windows, **sizes), f"window long, {_DOC}")
-    firsts = windows.groupBy("window").agg(F.min("doc").alias("doc"))
-    return firsts.groupBy("doc").agg(F.collect_list("window").alias("owned"))
+def _owned_windows(texts: DataFrame, sizes: dict[str, int], bins: int) -> DataFrame:
+    parcels = texts.mapInArrow(
+        partial(suffixes.crowded_windows, **sizes, bins=bins),
+        f"bin long, windows array<long>, docs array<{KEY_TYPE}>",
+    )
+    firsts = parcels.groupBy("bin").applyInArrow(suffixes.first_holders, _OWNED)
+    return firsts.groupBy("doc").agg(F.flatten(F.collect_list("owned")).alias("owned"))
