@@ -19,7 +19,7 @@ from tallyplane.llm.kernels.arrays import (
     hash_runs,
     mix,
     owners_of,
-    to_ragged,
+    to_parcels,
     to_struct,
 )
 from tallyplane.llm.kernels.words import ALPHANUMERIC, Words, in_slices, slice_bounds
@@ -135,14 +135,12 @@ def shingle_parcels(
         owners = owners_of(bounds)
         parts = weights / np.bincount(owners, weights)[owners]
         distinct, firsts, holders = np.unique(shingles, return_index=True, return_counts=True)
-        used, rows = np.unique(distinct // -(-(2**_HASH_BITS) // bins), return_inverse=True)
-        lists = {
-            "shingles": distinct.view(np.int64),
-            "parts": parts[firsts] * (holders == 1),
-            "docs": batch["doc"].take(owners[firsts]),
-        }
-        parcels = {name: to_ragged(values, rows, len(used)) for name, values in lists.items()}
-        yield pa.record_batch({"bin": used.view(np.int64), **parcels})
+        yield to_parcels(
+            distinct // -(-(2**_HASH_BITS) // bins),
+            shingles=distinct.view(np.int64),
+            parts=parts[firsts] * (holders == 1),
+            docs=batch["doc"].take(owners[firsts]),
+        )
 
 
 def private_parts(parcels: pa.Table) -> pa.Table:

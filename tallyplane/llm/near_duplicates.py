@@ -32,6 +32,7 @@ from tallyplane.operators.ranking import first_per_group
 from tallyplane.workspace import checkpoint, measure
 
 _BYTES_PER_PLACE = 4096
+_BLOCKS_PER_BIN = 4
 _RANDOM_TILE_TEXTS = 64
 _ROUNDING_ERROR = 1e-9
 
@@ -155,7 +156,7 @@ def _verified_links(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         return links
 
     crowd = sized.frame.where("size IS NOT NULL")
-    bins = math.ceil(sized.totals["crowded"] / likeness.tile_texts)
+    bins = math.ceil(sized.totals["crowded"] / (_BLOCKS_PER_BIN * likeness.tile_texts))
     loners = _loners(candidates.join(crowd, "doc", "left_semi"), bins, likeness)
     hopeful = checkpoint(crowd.join(loners, "doc", "left_anti"))
     unsettled = _crossing_tiles(hopeful, links, likeness.tile_texts)
