@@ -17,6 +17,7 @@ from tallyplane.llm.kernels.arrays import (
     GOLDEN,
     bounds_of,
     hash_runs,
+    is_new,
     mix,
     owners_of,
     to_parcels,
@@ -91,6 +92,15 @@ def band_keys(texts: pa.Array, length: int, bands: int, band_size: int) -> pa.Ar
     return to_lists(keys.view(np.int64), absent=np.diff(bounds) == 0)
 
 
+def with_mates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``bucket``, those with an equal neighbour or at the edge of a batch."""
+    for batch in batches:
+        opens = is_new(batch["bucket"].to_numpy())
+        alone = opens & np.roll(opens, -1)
+        alone[[0, -1]] = False
+        yield batch.filter(~alone)
+
+
 def probability_jaccard(first: Bag, second: Bag) -> float:
     """The sum, over shared shingles i, of 1 / sum over all j of max(x[j] / x[i], y[j] / y[i])."""
     _, here, there = np.intersect1d(first[0], second[0], assume_unique=True, return_indices=True)

@@ -130,8 +130,13 @@ def _classify(docs: DataFrame, id_col: str, text_col: str, likeness: Likeness) -
 
 
 def _groups(distinct: DataFrame) -> DataFrame:
-    """The members of all shared buckets, once for each ``leader`` that such buckets have."""
-    entries = distinct.select("doc", "places", F.explode("buckets").alias("bucket"))
+    """The members of all shared buckets, once for each ``leader`` that such buckets have.
+
+    Most buckets hold one text. A single sort, whose ranges divide a hot bucket, gets rid of these.
+    """
+    every = distinct.select("doc", "places", F.explode("buckets").alias("bucket"))
+    ordered = every.repartitionByRange("bucket", "doc").sortWithinPartitions("bucket")
+    entries = checkpoint(ordered.mapInArrow(minhash.with_mates, every.schema))
     buckets = entries.groupBy("bucket").agg(F.min("doc").alias("leader"), F.count("*").alias("n"))
     members = hot_and_rare(buckets.where("n > 1"), "n").join(entries, ["bucket"])
     return checkpoint(members.select("leader", "doc", "places").distinct())
