@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyplane.llm import near_duplicates
 from tallyplane.llm.components import connected_components
 from tallyplane.llm.kernels import minhash
 from tallyplane.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
@@ -77,6 +78,21 @@ def test_no_link_is_lost_in_groups_beyond_a_tile(cramped):
     assert_rows(found.select("doc_id", "class_id"), enumerate(_classes(corpus)))
 
 
+def test_a_common_passage_alone_causes_no_work_between_blocks(cramped, monkeypatch):
+    sharing = [prose(1, 100) + prose(seed, 30) for seed in range(200, 260)]
+    corpus = [" ".join(words) for words in [*sharing, sharing[0][:-5], sharing[1] + ["more"]]]
+    compared, crossing_tiles = set(), near_duplicates._crossing_tiles
+
+    def watched(members, *arguments):
+        compared.update(row.id for row in members.select("doc.id").collect())
+        return crossing_tiles(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_crossing_tiles", watched)
+    found = near_duplicate_classes(documents(cramped, corpus), likeness=Likeness(tile_texts=4))
+    assert_rows(found.where("is_duplicate"), [(60, 0, True), (61, 1, True)])
+    assert compared == {0, 1, 60, 61}
+
+
 def test_odd_texts_ids_and_columns(spark):
     long, short = " ".join(prose(1, 60_000)), " ".join(prose(2, 40))
     corpus = [*texts.ODD_TEXTS, long, long.upper() + " end", "A!", *[short] * 3, "b", "c", "c"]
