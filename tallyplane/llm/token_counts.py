@@ -13,14 +13,13 @@ from pathlib import PurePath
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyplane.llm.kernels import pretokens
 from tallyplane.llm.rows import per_text, text_of
 from tallyplane.workspace import measure
 
 _SUMMARY = "pretokens array<binary>, counts array<long>"
-_SUMMARIES_PER_MERGE = 32
+_SUMMARIES_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
