@@ -57,23 +57,34 @@ _PAGES_PER_ARCHIVE = 200_000
 _BATCH_ROWS, _BATCH_BYTES = 1024, 8 * 2**20
 
 
-def write_archives(
+def write_drafts(
     batches: Iterator[pa.RecordBatch], folder: str, captured_at: datetime, archive_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Write a task's pages into as many archives as they fill, and report each one's path.
+    """Write a task's pages into as many archives as they fill, under hidden names of its own.
 
-    An archive is written under a hidden name and then renamed. Its final name depends only on the
-    task's partition, so another attempt at the task replaces it.
+    Each ``draft`` is reported with the path that it is to have as an ``archive``.
     """
-    store, base = _resolve(folder)
     pages = _rows(batches)
     for number, first in enumerate(pages):
-        draft = f"{base}/_{uuid.uuid4().hex}"
-        with store.open_output_stream(draft) as file, zipfile.ZipFile(file, "w") as package:
+        draft = f"{folder}/_{uuid.uuid4().hex}"
+        store, path = _resolve(draft)
+        with store.open_output_stream(path) as file, zipfile.ZipFile(file, "w") as package:
             _fill_archive(package, chain([first], pages), captured_at, archive_bytes)
-        name = f"part-{TaskContext.get().partitionId():05d}-{number:03d}.wacz"
-        store.move(draft, f"{base}/{name}")
-        yield pa.record_batch({"archive": [f"{folder}/{name}"]})
+        archive = f"{folder}/part-{TaskContext.get().partitionId():05d}-{number:03d}.wacz"
+        yield pa.record_batch({"draft": [draft], "archive": [archive]})
+
+
+def publish_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rename each ``draft`` to its ``archive``, unless an earlier attempt has done so."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            (store, draft), (_, archive) = _resolve(row["draft"]), _resolve(row["archive"])
+            try:
+                store.move(draft, archive)
+            except OSError:
+                if not store.get_file_info(archive).is_file:
+                    raise
+        yield batch
 
 
 def list_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

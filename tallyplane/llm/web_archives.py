@@ -41,6 +41,9 @@ def write_archives(
     ``min_revisit_bytes``, the one with the largest id is a response and the others are revisits of
     it; a null id is the smallest. Repeated rows give repeated records. A null URL is written as
     ``about:blank``, and characters that a URL may not hold are percent-encoded.
+
+    Packages become visible only when all are written, and only those of one finished attempt at
+    each task. Whatever a lost or speculative attempt wrote stays under a hidden name.
     """
     target = StoragePath(pages.sparkSession, folder)
     if target.names():
@@ -68,12 +71,13 @@ def write_archives(
         F.col("original.url").alias("original_url"),
     )
     write = partial(
-        wacz.write_archives,
+        wacz.write_drafts,
         folder=str(target),
         captured_at=(captured_at or datetime.now()).astimezone(UTC),
         archive_bytes=archive_bytes,
     )
-    written = decided.mapInArrow(write, "archive string").count()
+    drafts = checkpoint(decided.mapInArrow(write, "draft string, archive string"))
+    written = drafts.mapInArrow(wacz.publish_drafts, drafts.schema).count()
     StoragePath(pages.sparkSession, f"{target}/_SUCCESS").make_marker()
     return written
 

@@ -7,6 +7,7 @@ import zipfile
 import pyarrow as pa
 import pytest
 
+from tallyplane.llm.kernels import wacz
 from tallyplane.llm.kernels.warc import format_record
 from tallyplane.llm.kernels.zip_directory import members
 from tallyplane.llm.queries import archived_pages
@@ -54,6 +55,22 @@ def test_the_sample_comes_back(spark, sample_dir):
     assert_rows(archived_pages(spark, sample_dir), expected)
 
 
+def test_only_one_attempt_at_a_task_is_published(spark, tmp_path, monkeypatch):
+    write_drafts, publish_drafts = wacz.write_drafts, wacz.publish_drafts
+
+    def write_beside_a_lost_attempt(batches, **options):
+        held = list(batches)
+        yield from write_drafts(iter(held), **options)
+        list(write_drafts(iter(held), **options | {"archive_bytes": 1}))
+
+    monkeypatch.setattr(wacz, "write_drafts", write_beside_a_lost_attempt)
+    monkeypatch.setattr(wacz, "publish_drafts", lambda rows: publish_drafts(publish_drafts(rows)))
+    pages = small_table(spark, [(n, None, f"page {n}") for n in range(5)], _PAGES).coalesce(1)
+    assert write_archives(pages, str(tmp_path)) == 1
+    found = read_records(read_index(spark, str(tmp_path))).select("page_id")
+    assert_rows(found, [(str(n),) for n in range(5)])
+
+
 def test_odd_pages_come_back_byte_for_byte(any_limits, tmp_path):
     # The last page and its address are made up to look like parts of a record.
     bodies = [*texts.ODD_TEXTS[1:], "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"]
