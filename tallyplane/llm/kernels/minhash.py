@@ -10,19 +10,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tallyplane.kernels.batches import ranges, to_lists, whole_groups
-from tallyplane.llm.kernels.arrays import (
-    GOLDEN,
-    bounds_of,
-    hash_runs,
-    is_new,
-    mix,
-    owners_of,
-    to_parcels,
-    to_struct,
-)
+from tallyplane.llm.kernels.arrays import GOLDEN, bounds_of, hash_runs, is_new, mix, owners_of
 from tallyplane.llm.kernels.words import ALPHANUMERIC, Words, in_slices, slice_bounds
 
 _HASH_BITS = 51
@@ -121,7 +111,7 @@ def tile_links(
     many of its pairs are similar.
     """
     for batch, tiles in whole_groups(batches, ["tile"]):
-        bags = _bags(batch["text"], length)
+        bags = shingle_bags(batch["text"], length)
         roots = np.concatenate(
             [
                 start + _classes([next(bags) for _ in range(start, end)], threshold)
@@ -133,38 +123,8 @@ def tile_links(
         yield pa.record_batch({"node": docs.take(linked), "parent": docs.take(roots[linked])})
 
 
-def shingle_parcels(
-    batches: Iterator[pa.RecordBatch], length: int, bins: int
-) -> Iterator[pa.RecordBatch]:
-    """The distinct shingles of each slice as one row per range of hashes, its ``bin``.
-
-    Each comes with a holder and its part of that one's weight, or 0 if the slice has more holders.
-    """
-    for batch in in_slices(batches):
-        shingles, weights, bounds = weighted_shingles(batch["text"], length)
-        owners = owners_of(bounds)
-        parts = weights / np.bincount(owners, weights)[owners]
-        distinct, firsts, holders = np.unique(shingles, return_index=True, return_counts=True)
-        yield to_parcels(
-            distinct // -(-(2**_HASH_BITS) // bins),
-            shingles=distinct.view(np.int64),
-            parts=parts[firsts] * (holders == 1),
-            docs=batch["doc"].take(owners[firsts]),
-        )
-
-
-def private_parts(parcels: pa.Table) -> pa.Table:
-    """Per document, the ``part`` of its weight on shingles of this bin that no other one holds."""
-    shingles, parts, docs = (pc.list_flatten(parcels[name]) for name in parcels.column_names[1:])
-    _, firsts, holders = np.unique(shingles.to_numpy(), return_index=True, return_counts=True)
-    keys = pa.Table.from_struct_array(docs)
-    private = keys.append_column("part", parts).take(firsts[holders == 1])
-    sums = private.group_by(keys.column_names, use_threads=False).aggregate([("part", "sum")])
-    doc = to_struct(**{name: sums[name].combine_chunks() for name in keys.column_names})
-    return pa.table({"doc": doc, "part": sums["part_sum"]})
-
-
-def _bags(texts: pa.Array, length: int) -> Iterator[Bag]:
+def shingle_bags(texts: pa.Array, length: int) -> Iterator[Bag]:
+    """Each text's sorted distinct shingles and their counts."""
     for first, last in slice_bounds(texts):
         shingles, weights, bounds = weighted_shingles(texts[first:last], length)
         for start, end in pairwise(bounds):

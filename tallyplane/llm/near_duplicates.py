@@ -12,9 +12,8 @@ A class is whatever links connect.
    forest of its links, never the pairs.
 4. A group beyond one tile is first dealt into random tiles, which connects a large family of near
    copies in linear work.
-5. Texts that crowd a group only by a common passage leave it, since too much of them is their own
-   for any link. Of the others, only those outside the largest class meet the rest, block by block.
-   No candidate is left out.
+5. Exact bounds then rule out most other pairs of such a group, and the rest meet block by block;
+   see :mod:`tallyplane.llm.crowded_groups`. No candidate is left out.
 """
 
 import math
@@ -26,15 +25,15 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.digests import row_digest
 from tallyplane.llm.components import connected_components
+from tallyplane.llm.crowded_groups import crossing_tiles, narrow_groups
 from tallyplane.llm.kernels import minhash
 from tallyplane.llm.rows import KEY_TYPE, column, document_key, hot_and_rare, per_text, text_of
 from tallyplane.operators.ranking import first_per_group
 from tallyplane.workspace import checkpoint, measure
 
 _BYTES_PER_PLACE = 4096
-_BLOCKS_PER_BIN = 4
+_BLOCKS_PER_LOT = 4
 _RANDOM_TILE_TEXTS = 64
-_ROUNDING_ERROR = 1e-9
 
 
 @dataclass(frozen=True)
@@ -161,23 +160,14 @@ def _verified_links(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         return links
 
     crowd = sized.frame.where("size IS NOT NULL")
-    bins = math.ceil(sized.totals["crowded"] / (_BLOCKS_PER_BIN * likeness.tile_texts))
-    loners = _loners(candidates.join(crowd, "doc", "left_semi"), bins, likeness)
-    hopeful = checkpoint(crowd.join(loners, "doc", "left_anti"))
-    unsettled = _crossing_tiles(hopeful, links, likeness.tile_texts)
-    return connected_components(links.unionByName(verify(unsettled)))
-
-
-def _loners(texts: DataFrame, bins: int, likeness: Likeness) -> DataFrame:
-    """The texts that can have no link among these: similarity never exceeds the weight shared."""
-    parcels = texts.mapInArrow(
-        partial(minhash.shingle_parcels, length=likeness.shingle_words, bins=bins),
-        f"bin long, shingles array<long>, parts array<double>, docs array<{KEY_TYPE}>",
+    crowd_texts = candidates.join(crowd, "doc", "left_semi")
+    classed = crowd_texts.join(links, F.col("doc") == F.col("node"), "left").select(
+        "doc", "text", F.xxhash64(F.coalesce("parent", "doc")).alias("class")
     )
-    bins_of_hashes = parcels.groupBy("bin")
-    parts = bins_of_hashes.applyInArrow(minhash.private_parts, f"doc {KEY_TYPE}, part double")
-    private = parts.groupBy("doc").agg(F.sum("part").alias("part"))
-    return private.where(F.col("part") > 1 - likeness.threshold + _ROUNDING_ERROR).select("doc")
+    lots = math.ceil(sized.totals["crowded"] / (_BLOCKS_PER_LOT * likeness.tile_texts))
+    hopeful = narrow_groups(crowd, classed, lots, likeness.shingle_words, likeness.threshold)
+    unsettled = crossing_tiles(hopeful, likeness.threshold, likeness.tile_texts)
+    return connected_components(links.unionByName(verify(unsettled)))
 
 
 def _random_tiles(members: DataFrame, tile_texts: int) -> DataFrame:
@@ -191,26 +181,5 @@ def _random_tiles(members: DataFrame, tile_texts: int) -> DataFrame:
     return members.select("doc", F.explode(tiles).alias("tile"))
 
 
-def _crossing_tiles(members: DataFrame, links: DataFrame, tile_texts: int) -> DataFrame:
-    """Tiles in which any two members of a group meet, unless both are in its largest class."""
-    classed = members.join(links, F.col("doc") == F.col("node"), "left").select(
-        "leader", "doc", "places", F.coalesce("parent", "doc").alias("class")
-    )
-    classes = classed.groupBy("leader", "class").agg(F.sum("places").alias("size"))
-    grids = classes.groupBy("leader").agg(
-        F.max(F.struct("size", "class"))["class"].alias("largest"),
-        F.ceil(F.max("size") / tile_texts).alias("inner"),
-        F.ceil((F.sum("size") - F.max("size")) / tile_texts).alias("outer"),
-        F.sum("size").alias("size"),
-    )
-    inner, outer, inside = F.col("inner"), F.col("outer"), F.col("class") == F.col("largest")
-    own = F.when(inside, outer + _block(3, inner)).otherwise(_block(3, outer))
-    others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    meetings = hot_and_rare(grids.where("outer > 0"), "size").join(classed, ["leader"])
-    meetings = meetings.select("leader", "doc", own.alias("own"), F.explode(others).alias("other"))
-    tile = F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other"))
-    return meetings.where("own != other").select("doc", tile.alias("tile"))
-
-
 def _block(deal: int, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(deal), "leader", "doc"), blocks)

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -8,9 +8,11 @@ import pytest
 
 from tallyplane.llm import near_duplicates
 from tallyplane.llm.components import connected_components
+from tallyplane.llm.crowded_groups import crossing_tiles, narrow_groups
 from tallyplane.llm.kernels import minhash
 from tallyplane.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from tallyplane.llm.queries import document_classes
+from tallyplane.llm.rows import KEY_TYPE
 from tallyplane.sources.tables import small_table
 from tests.llm import texts
 from tests.llm.texts import documents, edited, prose
@@ -42,6 +44,17 @@ def _classes(corpus: list[str | None]) -> list[int]:
     return roots
 
 
+def _pairs_left(spark, corpus: list[list[str]], classes: list[int]) -> set[tuple[int, int]]:
+    """The pairs that share a tile if these texts form one crowded group, in blocks of three."""
+    rows = [((at, 0), " ".join(words), classes[at]) for at, words in enumerate(corpus)]
+    classed = small_table(spark, rows, f"doc {KEY_TYPE}, text string, class long")
+    members = classed.selectExpr("0 AS leader", "doc", "1 AS places")
+    tiles = defaultdict(list)
+    for doc, tile in crossing_tiles(narrow_groups(members, classed, 5, 5, 0.8), 0.8, 3).collect():
+        tiles[tile].append(doc.id)
+    return {pair for docs in tiles.values() for pair in combinations(sorted(docs), 2)}
+
+
 def test_signatures_estimate_the_probability_jaccard_similarity():
     pairs = [
         (prose(1, 200), edited(prose(1, 200), 2, 8)),
@@ -81,18 +94,44 @@ def test_no_link_is_lost_in_groups_beyond_a_tile(cramped):
 def test_a_common_passage_alone_causes_no_work_between_blocks(cramped, monkeypatch):
     sharing = [prose(1, 100) + prose(seed, 30) for seed in range(200, 260)]
     corpus = [" ".join(words) for words in [*sharing, sharing[0][:-5], sharing[1] + ["more"]]]
-    compared, crossing_tiles = set(), near_duplicates._crossing_tiles
+    compared = set()
 
     def watched(members, *arguments):
         compared.update(row.id for row in members.select("doc.id").collect())
         return crossing_tiles(members, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "_crossing_tiles", watched)
+    monkeypatch.setattr(near_duplicates, "crossing_tiles", watched)
     found = near_duplicate_classes(documents(cramped, corpus), likeness=Likeness(tile_texts=4))
     assert_rows(found.where("is_duplicate"), [(60, 0, True), (61, 1, True)])
     assert compared == {0, 1, 60, 61}
 
 
+def test_the_bounds_rule_out_no_similar_pair(spark):
+    """Pages of a template, edits and excerpts, with many pairs at or around the threshold."""
+    template, original = prose(1, 84), prose(2, 104)
+    corpus = [template + prose(100 + own, own) for own in range(26)]
+    corpus += [template + prose(3, 6) * repeats for repeats in range(1, 6)]
+    corpus += [edited(original, seed, seed % 4) for seed in range(20)]
+    corpus += [original[start : start + length] for start in (0, 9, 20) for length in (70, 83, 84)]
+    bags = [_bag(" ".join(words)) for words in corpus]
+    pairs = combinations(range(len(corpus)), 2)
+    similar = {(i, j) for i, j in pairs if _similarity(bags[i], bags[j]) >= 0.8 - 1e-12}
+    assert {(0, 20), (9, 11)} <= similar <= _pairs_left(spark, corpus, list(range(len(corpus))))
+
+
+def test_families_and_pages_of_a_template_do_not_all_meet(spark):
+    passage, template = prose(1, 120), prose(2, 170)
+    originals = [passage + prose(seed, 80) for seed in (3, 4)]
+    families = [edited(originals[seed // 50], seed, 1) for seed in range(100)]
+    outliers = [edited(originals[seed % 2], seed, 6) for seed in range(100, 110)]
+    pages = [template + prose(seed, 30) for seed in range(200, 400)]
+    classes = [at // 50 for at in range(100)] + list(range(100, 311))
+    left = _pairs_left(spark, [*families, *outliers, *pages, template], classes)
+    assert not any(i < 50 <= j < 100 for i, j in left)
+    assert all((page, 310) in left for page in range(110, 310))
+    assert sum(i >= 110 for i, _ in left) < 4 * len(pages)
+
+
 def test_odd_texts_ids_and_columns(spark):
     long, short = " ".join(prose(1, 60_000)), " ".join(prose(2, 40))
     corpus = [*texts.ODD_TEXTS, long, long.upper() + " end", "A!", *[short] * 3, "b", "c", "c"]
