@@ -1,9 +1,11 @@
 """Train least squares on one numeric CSV data set, and score another with it."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyplane.concurrency import side_by_side
 from tallyplane.operators.features import assemble_features, split_features_label, usable_points
 from tallyplane.operators.regression import predict
 from tallyplane.operators.validation import CrossValidation, folds_in_file_order, least_squares
@@ -25,7 +27,8 @@ def train_and_score(
     such a test row gets a blank line. Logs and returns each fold's mean absolute error.
     """
     require_apart(spark, output_path, train_path, test_path)
-    train, test = scan_numeric_csv(spark, train_path), scan_numeric_csv(spark, test_path)
+    scans = (partial(scan_numeric_csv, spark, path) for path in (train_path, test_path))
+    train, test = side_by_side(spark, *scans)
     width = len(train.columns) - 1
     if len(test.columns) != width:
         raise ValueError(f"the test data has {len(test.columns)} columns for {width} features")
@@ -33,12 +36,15 @@ def train_and_score(
     points = usable_points(split_features_label(train), width)
     validation = CrossValidation(folds_in_file_order(points, folds), width, folds)
     errors = validation.errors([least_squares()]).drop("learner")
-    scores = sorted(errors.collect())
+    weights = validation.everything.least_squares(intercept=False)
+
+    def score_test_rows() -> None:
+        rows = assemble_features(with_scan_place(test), test.columns)
+        scored = rows.withColumn("prediction", predict(weights))
+        write_predictions(scored, output_path, scan_order())
+
+    scores, _ = side_by_side(spark, lambda: sorted(errors.collect()), score_test_rows)
     for score in scores:
         logger.info("fold %d has a mean absolute error of %s", score["fold"], score["mae"])
-
-    prediction = predict(validation.everything.least_squares(intercept=False))
-    scored = assemble_features(with_scan_place(test), test.columns)
-    write_predictions(scored.withColumn("prediction", prediction), output_path, scan_order())
     logger.info("wrote the predictions for %s to %s", test_path, output_path)
     return small_table(spark, scores, errors.schema)

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyplane.concurrency import side_by_side
 from tallyplane.jobs.train_and_score import train_and_score
 from tallyplane.operators import validation
 from tallyplane.operators.descent import descend
@@ -11,6 +12,7 @@ from tallyplane.operators.features import assemble_features, split_features_labe
 from tallyplane.operators.ranking import with_row_id
 from tallyplane.operators.regression import mean_absolute_error, predict, summarize
 from tallyplane.plans.staging import new_path
+from tallyplane.settings import SHUFFLE_PARTITIONS
 from tallyplane.sources.csv_files import read_predictions, scan_numeric_csv, write_csv
 from tallyplane.sources.tables import read_table, small_table
 
@@ -22,9 +24,11 @@ WIDTH = len(FEATURES)
 def admission_train_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's line in the prediction file that the train-and-score job writes."""
     train, test, output = (new_path(spark, name) for name in ("train", "test", "predictions"))
-    applicants = with_row_id(read_table(spark, data_dir, "applicants"), "pos", ["row_id"])
-    write_csv(read_table(spark, data_dir, "admissions").orderBy("row_id").drop("row_id"), train)
-    write_csv(applicants.drop("row_id", "pos"), test)
+    applicants, _ = side_by_side(
+        spark,
+        lambda: _export_applicants(spark, data_dir, test),
+        lambda: _export_admissions(spark, data_dir, train),
+    )
     train_and_score(spark, train, test, output)
 
     lines = applicants.select("row_id", (F.col("pos") + 1).alias("line_no"))
@@ -88,6 +92,20 @@ def admission_gd_until_converged(spark: SparkSession, data_dir: str) -> DataFram
     return small_table(spark, rows, "feature string, weight double, n_steps int")
 
 
+def _export_applicants(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Write the applicants as CSV in the order of their ids, and return them with their ``pos``."""
+    applicants = with_row_id(read_table(spark, data_dir, "applicants"), "pos", ["row_id"])
+    write_csv(applicants.drop("row_id", "pos"), folder)
+    return applicants
+
+
+def _export_admissions(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write the training rows as CSV in the order of their ids, a part per shuffle partition."""
+    parts = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    ranges = read_table(spark, data_dir, "admissions").repartitionByRange(parts, "row_id")
+    write_csv(ranges.sortWithinPartitions("row_id").drop("row_id"), folder)
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     admissions = read_table(spark, data_dir, "admissions").select("row_id", *FEATURES, LABEL)
     return usable_points(split_features_label(admissions, keep=["row_id"]), WIDTH)
