@@ -14,7 +14,7 @@ from tallyplane.operators.ranking import preview
 from tallyplane.plans.catalog import ready_made_queries
 from tallyplane.session import build_session
 from tallyplane.sources.csv_files import CsvFormat
-from tallyplane.sources.outputs import require_apart, store_table
+from tallyplane.sources.outputs import require_apart, require_empty, store_new_table
 from tallyplane.sources.text_files import copy_text, read_text_files
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -85,8 +85,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""
     if args.output:
         require_apart(spark, args.output, args.tables)
+        require_empty(spark, args.output)
     result = ready_made_queries()[args.name](spark, args.tables)
-    return store_table(result, args.output) if args.output else result
+    return store_new_table(result, args.output) if args.output else result
 
 
 def _query_list() -> str:
@@ -148,7 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     querying = add("query", _query)
     querying.add_argument("name", choices=ready_made_queries(), metavar="name")
     querying.add_argument("tables")
-    querying.add_argument("--output", help="a folder in which to store the result as Parquet")
+    querying.add_argument("--output", help="a new or empty folder for the result, as Parquet")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     return parser
 

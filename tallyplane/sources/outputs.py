@@ -22,6 +22,19 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_new_table(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`store_table`, but into a new or empty folder, so that nothing is removed."""
+    require_empty(rows.sparkSession, path)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def require_empty(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is absent or an empty folder."""
+    if StoragePath(spark, path).names():
+        raise FileExistsError(f"{path} is not empty")
+
+
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Fail if the output folder is, holds, or lies within one of the input paths or globs."""
     target = str(StoragePath(spark, output))

@@ -92,3 +92,10 @@ def test_a_listed_query_can_be_run_and_stored(spark, run, capsys, odd_dir, tmp_p
     assert "\ntag_most_popular: The most used tag" in capsys.readouterr().out
     ((tag, count),) = run("query", "tag_most_popular", odd_dir, "--output", tmp_path)
     assert_rows(spark.read.parquet(str(tmp_path)), [(tag, int(count))])
+
+
+def test_a_query_does_not_replace_an_earlier_table(run, odd_dir, tmp_path):
+    write_files(tmp_path, {"part-00000": "earlier"})
+    with pytest.raises(FileExistsError, match="not empty"):
+        run("query", "tag_most_popular", odd_dir, "--output", tmp_path)
+    assert text_of_parts(tmp_path) == "earlier"
