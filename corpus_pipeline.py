@@ -19,7 +19,7 @@ from tallyplane.llm.near_duplicates import drop_near_duplicates
 from tallyplane.llm.queries import RECIPE, SOURCE_WEIGHTS, quality_model, read_corpus
 from tallyplane.llm.repeated_passages import remove_repeated_passages
 from tallyplane.session import build_session
-from tallyplane.sources.outputs import require_apart, store_table
+from tallyplane.sources.outputs import require_apart, require_empty, store_new_table
 from tallyplane.sources.tables import table_path
 from tallyplane.workspace import scratch_folder
 
@@ -64,18 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = store_new_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output", help="a folder for the mix, as Parquet")
+    parser.add_argument("output", help="a new or empty folder for the mix, as Parquet")
     args = parser.parse_args()
     spark = build_session()
     require_apart(spark, args.output, args.tables)
-    store_table(run(spark, args.tables), args.output)
+    require_empty(spark, args.output)
+    store_new_table(run(spark, args.tables), args.output)
 
 
 def _with_true_length(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tallyplane.llm.kernels import wacz
 from tallyplane.llm.rows import column, hot_and_rare, text_of
 from tallyplane.settings import task_count
 from tallyplane.sources.filesystem import StoragePath
+from tallyplane.sources.outputs import require_empty
 from tallyplane.workspace import checkpoint, measure
 
 _STRETCH_BYTES = 4 * 2**20
@@ -45,9 +46,8 @@ def write_archives(
     Packages become visible only when all are written, and only those of one finished attempt at
     each task. Whatever a lost or speculative attempt wrote stays under a hidden name.
     """
+    require_empty(pages.sparkSession, folder)
     target = StoragePath(pages.sparkSession, folder)
-    if target.names():
-        raise FileExistsError(f"{folder} is not empty")
     target.make_folder()
 
     payload = text_of(html_col).cast("binary")
