@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyplane.llm.rows import column, document_key, hot_and_rare, text_of, unpack
 from tallyplane.operators.joins import null_safe_join
 from tallyplane.operators.ranking import first_per_group, number_rows
+from tallyplane.settings import SHUFFLE_PARTITIONS, tile_rows
 from tallyplane.workspace import checkpoint, measure
 
 
@@ -66,10 +67,9 @@ def plan_mix(
     The result depends on the rows and the seed, not on their order or partitioning. Rows equal in
     id, source and text each count, and share their copies evenly. Ids may be null or recur.
     """
-    plan = _plan(docs, weights, recipe, id_col, text_col, source_col)
-    each = plan.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
-    copies = F.expr("(copies + repeat) div rows")
-    return each.select(
+    plan, most_rows = _plan(docs, weights, recipe, id_col, text_col, source_col)
+    copies = F.expr("(copies + copy - 1) div rows")
+    return _copied(plan, F.col("rows"), most_rows).select(
         F.col("id").alias(id_col),
         F.col("source").alias(source_col),
         "size",
@@ -89,11 +89,24 @@ def mix_sources(
     source_col: str = "source",
 ) -> DataFrame:
     """Each document as often as :func:`plan_mix` says, numbered from 1 in the column ``copy``."""
-    plan = _plan(docs, weights, recipe, id_col, text_col, source_col).where("copies > 0")
+    plan, most_rows = _plan(docs, weights, recipe, id_col, text_col, source_col)
     key = _key(docs, id_col, text_col, source_col)
     rows = first_per_group(docs.select(key, F.struct("*").alias("row")), ["doc"], ["doc"])
-    copy = F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
-    return unpack(rows.join(plan, "doc").select("row", copy), {"copy": F.col("copy")})
+    taken = rows.join(plan.where("copies > 0"), "doc")
+    copied = _copied(taken, F.col("copies"), most_rows * recipe.max_epochs)
+    return unpack(copied, {"copy": F.col("copy")})
+
+
+def _copied(rows: DataFrame, times: Column, most: int) -> DataFrame:
+    """Each row 1 to ``most`` ``times``, numbered in ``copy``. Tasks share a long run of copies."""
+    spark, first = rows.sparkSession, F.col("first")
+    length = F.lit(tile_rows(spark)).cast("long")
+    runs = rows.withColumn("first", F.explode(F.sequence(F.lit(1), times, length)))
+    if most > tile_rows(spark):
+        tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        dealt = runs.where(times > length).repartition(tasks, "doc", "first")
+        runs = runs.where(times <= length).union(dealt)
+    return runs.withColumn("copy", F.explode(F.sequence(first, F.least(first + length - 1, times))))
 
 
 def _key(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> Column:
@@ -102,15 +115,17 @@ def _key(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> Column
 
 def _plan(
     docs: DataFrame, weights: DataFrame, recipe: Recipe, id_col: str, text_col: str, source_col: str
-) -> DataFrame:
-    """The ``copies`` of each distinct document, which stands for ``rows`` equal rows."""
+) -> tuple[DataFrame, int]:
+    """Each distinct document with its ``copies`` and equal ``rows``, and the most such rows."""
     sized = docs.select(
         _key(docs, id_col, text_col, source_col),
         column(id_col).alias("id"),
         column(source_col).alias("source"),
         F.regexp_count(text_of(text_col), F.lit(r"\S+")).cast("long").alias("size"),
     )
-    units = checkpoint(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
+    counted = sized.groupBy(*sized.columns).agg(F.count("*").alias("rows"))
+    stored = measure(counted, most=F.max("rows"))
+    units, most_rows = stored.frame, stored.totals["most"] or 0
     sources = units.groupBy("source").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("units")
     )
@@ -121,7 +136,7 @@ def _plan(
     planned = planned.withColumns({"whole": F.floor(expected), "fraction": expected % 1})
     winners = _rounded_up(planned.where("fraction > 0"), recipe).withColumn("extra", F.lit(1))
     copies = F.col("whole") + F.coalesce("extra", F.lit(0))
-    return planned.join(winners, "doc", "left").withColumn("copies", copies)
+    return planned.join(winners, "doc", "left").withColumn("copies", copies), most_rows
 
 
 def _targets(sources: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:

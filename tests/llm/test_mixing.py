@@ -64,6 +64,16 @@ def test_odd_rows_in_a_deep_tree(cramped):
     assert Counter(row.doc_id for row in mixed) == planned and texts.kept_clashing_columns(mixed)
 
 
+def test_the_copies_of_a_very_common_row_are_shared_among_tasks(cramped):
+    docs = small_table(cramped, [(1, "a", "same")] * 200 + [(2, "a", "other")], _DOCS)
+    weights, recipe = small_table(cramped, [("a", 1.0)], _WEIGHTS), Recipe(2, max_epochs=2)
+    mixed = mix_sources(docs, weights, recipe).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([(r.doc_id, r.copy) for r in mixed if r.doc_id == 2], [(2, 1), (2, 2)])
+    common = [row for row in mixed if row.doc_id == 1]
+    assert sorted(row.copy for row in common) == list(range(1, 401))
+    assert len({row.task for row in common}) == 3
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     rows = [(n, "only", "word " * (1, 30)[n % 2]) for n in range(8000)] + [(-1, "unwanted", "a")]
     weights = small_table(spark, [("only", 1.0), ("absent", 5.0), ("unwanted", None)], _WEIGHTS)
