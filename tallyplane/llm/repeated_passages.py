@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyplane.functions.text import quoted
 from tallyplane.llm.kernels import suffixes
 from tallyplane.llm.kernels.spans import CUT_FIELDS
-from tallyplane.llm.rows import KEY_TYPE, column, document_key, per_text, text_of, unpack
+from tallyplane.llm.rows import KEY_TYPE, column, document_key, per_text, text_of, to_rows, unpack
 from tallyplane.operators.ranking import first_per_group
 from tallyplane.workspace import Measured, checkpoint, measure
 
@@ -56,9 +56,13 @@ def find_repeated_passages(
     texts = docs.select(key, text_of(text_col).alias("text"))
     sizes = {"window": min_words, "seed": max(min_words // 3, 1)}
 
+    lists = "keys array<long>, positions array<int>"
+    selected = per_text(partial(suffixes.select_anchors, **sizes), lists, F.col("text"))
+    anchored = checkpoint(texts.select("doc", selected.alias("anchors")))
+
     # These three uses of the texts are alike, so Spark shuffles them only once.
     distinct = first_per_group(texts, ["doc"], ["doc"])
-    stored = _shared_anchors(texts, sizes, run_size)
+    stored = _shared_anchors(anchored, run_size)
     anchors, bins = stored.frame, 1 + (stored.totals["crowded"] or 0) // (_RUNS_PER_BIN * run_size)
     spans = _matched_spans(_listed(anchors, "shared").join(distinct, "doc"), sizes)
     owned = _owned_windows(_listed(anchors, "crowded").join(distinct, "doc"), sizes, bins)
@@ -66,7 +70,7 @@ def find_repeated_passages(
     for marks in (spans, _listed(anchors, "crowded"), owned):
         marked = marked.join(marks, "doc", "left")
 
-    rows = marked.join(docs.select(key, _without_text(text_col)), "doc")
+    rows = to_rows(marked, docs.select(key, _without_text(text_col)), anchored.select("doc"))
     inputs = map(F.col, ("text", "spans", "crowded", "owned"))
     cut = per_text(partial(suffixes.cut_repeats, **sizes), CUT_FIELDS, *inputs)
     remainder = F.when(F.col("row")[text_col].isNotNull(), F.coalesce("cut.remainder", "text"))
@@ -94,12 +98,9 @@ def _without_text(text_col: str) -> Column:
     return F.struct("*").withField(quoted(text_col), blank).alias("row")
 
 
-def _shared_anchors(texts: DataFrame, sizes: dict[str, int], run_size: int) -> Measured:
+def _shared_anchors(anchored: DataFrame, run_size: int) -> Measured:
     """Per document, the positions of the kept suffixes that others share, in two lists."""
-    lists = "keys array<long>, positions array<int>"
-    selected = per_text(partial(suffixes.select_anchors, **sizes), lists, F.col("text"))
-    stored = checkpoint(texts.select("doc", selected.alias("anchors")))
-    kept = stored.select(
+    kept = anchored.select(
         "doc", F.inline(F.arrays_zip("anchors.keys", "anchors.positions")).alias("key", "position")
     )
     ordered = kept.repartitionByRange("key", "doc").sortWithinPartitions("key", "doc")

@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from tallyplane.functions.text import quoted
 from tallyplane.llm.kernels.words import SLICE_BYTES, by_slice
 from tallyplane.operators.joins import Lookup
+from tallyplane.settings import tile_rows
+from tallyplane.workspace import measure
 
 KEY_TYPE = "struct<id: long, digest: long>"
 
@@ -79,5 +81,23 @@ def hot_and_rare(per_key: DataFrame, weight: str) -> Lookup:
     return Lookup.of(per_key, weight, _HOT_KEY_SHARE)
 
 
+def to_rows(per_doc: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Join a table of one row per ``doc`` to its rows, whose ``keys`` are cheaper to count.
+
+    A document with very many equal rows is salted, so that these stay about as spread out as they
+    were read.
+    """
+    most = tile_rows(rows.sparkSession)
+    repeated = measure(keys.groupBy("doc").count().where(F.col("count") > most))
+    if not repeated.rows:
+        return per_doc.join(rows, "doc")
+    counts = hot_and_rare(repeated.frame, "count")
+    one, many = (counts.join(side, ["doc"], "left") for side in (per_doc, rows))
+    salts = F.ceil(F.coalesce("count", F.lit(1)) / most)
+    one = one.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    many = many.withColumn("salt", F.spark_partition_id() % salts)
+    return one.drop("count").join(many.drop("count"), ["doc", "salt"]).drop("salt")
+
+
 def _spare_name(taken: Sequence[str]) -> str:
     return "_" * (1 + max(map(len, taken), default=0))

@@ -2,9 +2,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyplane.llm.queries import documents_without_repeats
 from tallyplane.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
+from tallyplane.settings import BROADCAST_BYTES, configured
 from tallyplane.sources.outputs import store_table
 from tests.llm import texts
 from tests.llm.texts import documents, edited, prose, words_of
@@ -60,6 +62,15 @@ def test_odd_texts_ids_and_columns(spark):
     assert_rows([row[:2] for row in rows], expected)
 
 
+def test_a_very_common_row_is_shared_among_tasks(cramped):
+    passage = " ".join(prose(1, 50))
+    docs = documents(cramped, [passage, *[f"{passage} again"] * 200], [1, *[2] * 200])
+    with configured(cramped, {BROADCAST_BYTES: "10000"}):
+        rows = remove_repeated_passages(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:2] for row in rows], [(1, passage), *[(2, "again")] * 200])
+    assert len({row.task for row in rows if row.doc_id == 2}) > 1
+
+
 def test_tables_without_any_passage(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
     assert_rows(find_repeated_passages(documents(spark, ["a b"])), [(0, "a b", 2, 0, [])])
