@@ -19,7 +19,7 @@ from tallyplane.operators.hashing import with_buckets
 from tallyplane.settings import task_count
 from tallyplane.sources.bucketed import BucketedFolder
 from tallyplane.sources.filesystem import StoragePath
-from tallyplane.workspace import checkpoint, measure
+from tallyplane.workspace import Measured, measure
 
 _VECTORS_PER_SHARD = 100_000
 
@@ -53,7 +53,7 @@ class VectorIndex:
             shards=shards or task_count(spark, hashed.rows // _VECTORS_PER_SHARD),
         ).save(f"{path}/model")
         index = cls(spark, path)
-        index._store(hashed.frame)
+        index._store(hashed)
         return index
 
     def entries(self) -> DataFrame:
@@ -73,14 +73,15 @@ class VectorIndex:
     def add(self, vectors: DataFrame) -> None:
         """Append the vectors whose id is new, so a repeated or resumed batch adds nothing twice."""
         unknown = vectors.join(self.entries().select("id").hint("merge"), "id", "left_anti")
-        self._store(checkpoint(with_buckets(unknown, self._planes)))
+        self._store(measure(with_buckets(unknown, self._planes)))
 
-    def _store(self, hashed: DataFrame) -> None:
+    def _store(self, hashed: Measured) -> None:
         """Write both parts. They count only once the load's marker exists."""
         load = uuid.uuid4().hex
-        members = similarity.packed(hashed, self._planes).withColumnRenamed("id", "member")
-        self._vectors.append(hashed.withColumn("load", F.lit(load)))
-        self._codes.append(bucket_search.code_slices(members).withColumn("load", F.lit(load)))
+        members = similarity.packed(hashed.frame, self._planes).withColumnRenamed("id", "member")
+        self._vectors.append(hashed.frame.withColumn("load", F.lit(load)))
+        slices = bucket_search.code_slices(members, hashed.rows * len(self._planes))
+        self._codes.append(slices.withColumn("load", F.lit(load)))
         StoragePath(self._spark, f"{self._loads}/{load}").make_marker()
 
     def _finished(self, part: BucketedFolder) -> DataFrame:

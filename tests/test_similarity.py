@@ -5,11 +5,12 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyplane.kernels.batches import to_lists
 from tallyplane.kernels.sparse import sampled_keys
 from tallyplane.operators import bucket_search, hashing, similarity, text_similarity
-from tallyplane.settings import BROADCAST_BYTES, configured
+from tallyplane.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS, TILE_ROWS, configured
 from tallyplane.sources.tables import small_table
 from tests import brute_force as brute
 from tests.support import assert_rows, plan_of
@@ -146,6 +147,35 @@ def test_close_texts_share_a_bucket_in_a_corpus_of_any_size(documents, counts):
     assert (first == second).any(axis=1).mean() >= 0.95
 
 
+def test_a_task_holds_few_bucket_entries_however_few_the_partitions(spark, monkeypatch):
+    # Made-up texts: 400 pairs and a family of 40, whose members differ in one of 21 terms.
+    families = [*range(400), *range(400), *[400] * 40]
+    texts = [
+        " ".join([*(f"f{family}t{n}" for n in range(20)), f"own{doc}"])
+        for doc, family in enumerate(families)
+    ]
+    docs = small_table(spark, enumerate(texts), "doc int, text string").coalesce(1)
+    expected = text_similarity.similar_documents(docs, "doc", "text", 0.2).collect()
+    largest = {}
+
+    def watch(step):
+        original = getattr(bucket_search, step)
+
+        def watched(rows, *arguments, **options):
+            tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+            largest[step] = max(task["count"] for task in tasks)
+            return original(rows, *arguments, **options)
+
+        monkeypatch.setattr(bucket_search, step, watched)
+
+    for step in ("crowded_groups", "split_into_tiles", "_matches"):
+        watch(step)
+    with configured(spark, {TILE_ROWS: "16", SHUFFLE_PARTITIONS: "2"}):
+        assert_rows(text_similarity.similar_documents(docs, "doc", "text", 0.2), expected)
+    assert len(expected) > 1000
+    assert len(largest) == 3 and max(largest.values()) < 2000, largest
+
+
 def test_no_bucket_entry_carries_a_full_vector_or_all_keys(cramped, monkeypatch):
     carried, original = [], bucket_search.tile_matches
 

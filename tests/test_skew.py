@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyplane.operators.joins import Lookup, referenced_rows
 from tallyplane.operators.tag_similarity import related_tags
-from tallyplane.operators.tiles import crowded_groups, split_into_tiles
+from tallyplane.operators.tiles import crowded_groups, possibly_crowded, split_into_tiles
 from tallyplane.settings import broadcast_bytes
 from tallyplane.sources.tables import small_table
 from tallyplane.workspace import row_bytes
@@ -74,6 +74,17 @@ def test_tiles_are_small_and_cover_each_pair_once(spark):
     assert max(map(len, tiles.values())) <= 35
 
 
+@pytest.mark.parametrize("size", [40, 41])
+def test_crowded_groups_are_found_exactly_without_counting_the_tiny_ones(spark, size):
+    crowds = [row for i in range(size) for row in [("left", i, None), (None, None, i)]]
+    rows = [*crowds, *((f"tiny{i}", i, i) for i in range(2000))]
+    members, grid = small_table(spark, rows, "group string, a int, b int"), (["group"], "a", "b")
+    counted = possibly_crowded(members, *grid, 40, len(rows))
+    expected = [("left", 41, 2, 1), (None, 41, 1, 2)] if size > 40 else []
+    assert_rows(crowded_groups(counted, *grid, 40), expected)
+    assert counted.count() < len(crowds) + 40
+
+
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_related_tags_are_exact_for_long_and_repeated_lists(spark, min_shared):
     lists = [range(12), range(2, 14), range(5, 12), *[range(0, 20, 2), [1, 2]] * 2]
