Shuffle the vector index's codes once in lsh_index_append

Symptom: lsh_index_append wrote and read 302 MB of shuffle for 11 MB of input.
Evidence: The codes were shuffled to be grouped by bucket (130 MB) and again to reach their shards (128 MB). Added vectors were shuffled by id twice, and a large search moved its codes two or three times.
Fix: Send rows straight to the index's shards, then group, join and write them there. All but small loads get several tasks per shard, to keep memory down. The stored format is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 567 -> 583 s, shuffle 3.98 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 1678 -> 1463 s, shuffle 26.47 -> 12.78 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 7.48 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 532 -> 522 s, shuffle 3.98 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -53,7 +53,7 @@ class VectorIndex:
             shards=shards or task_count(spark, hashed.rows // _VECTORS_PER_SHARD),
         ).save(f"{path}/model")
         index = cls(spark, path)
-        index._store(hashed)
+        index._store(hashed, by_id=index._vectors.dealt(hashed.frame))
         return index
 
     def entries(self) -> DataFrame:
@@ -65,22 +65,28 @@ class VectorIndex:
         planes, wanted = self._planes, Wanted(threshold, k)
         if search := similarity.broadcast_searcher(queries, planes, wanted):
             return similarity.keep_nearest(search(self.entries()).pairs(), k)
-        slices = self._finished(self._codes)
+        codes = self._finished(self._codes), self._codes.shards
         sides = similarity.packed(queries, planes, threshold), self.entries()
-        blocks = bucket_search.blocks_against_slices(*sides, slices, planes.shape[2], wanted)
+        blocks = bucket_search.blocks_against_slices(*sides, *codes, planes.shape[2], wanted)
         return similarity.keep_nearest(similarity.Search.of_blocks(blocks, wanted).pairs(), k)
 
     def add(self, vectors: DataFrame) -> None:
         """Append the vectors whose id is new, so a repeated or resumed batch adds nothing twice."""
-        unknown = vectors.join(self.entries().select("id").hint("merge"), "id", "left_anti")
-        self._store(measure(with_buckets(unknown, self._planes)))
+        known = self.entries().select("id").hint("merge")
+        unknown = self._vectors.dealt(vectors).join(known, "id", "left_anti")
+        hashed = measure(with_buckets(unknown, self._planes))
+        self._store(hashed, by_id=hashed.frame)
 
-    def _store(self, hashed: Measured) -> None:
-        """Write both parts. They count only once the load's marker exists."""
+    def _store(self, hashed: Measured, by_id: DataFrame) -> None:
+        """Write both parts. They count only once the load's marker exists.
+
+        ``by_id`` holds the rows of ``hashed``, dealt to the shards of their ids.
+        """
         load = uuid.uuid4().hex
         members = similarity.packed(hashed.frame, self._planes).withColumnRenamed("id", "member")
-        self._vectors.append(hashed.frame.withColumn("load", F.lit(load)))
-        slices = bucket_search.code_slices(members, hashed.rows * len(self._planes))
+        self._vectors.append(by_id.withColumn("load", F.lit(load)))
+        count = hashed.rows * len(self._planes)
+        slices = bucket_search.code_slices(members, count, self._codes.shards)
         self._codes.append(slices.withColumn("load", F.lit(load)))
         StoragePath(self._spark, f"{self._loads}/{load}").make_marker()
 

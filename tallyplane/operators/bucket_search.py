@@ -51,19 +51,22 @@ def blocks_to_measure(vectors: DataFrame, dimension: int, wanted: Wanted) -> Dat
 
 
 def blocks_against_slices(
-    queries: DataFrame, candidates: DataFrame, slices: DataFrame, dimension: int, wanted: Wanted
+    queries: DataFrame,
+    candidates: DataFrame,
+    slices: DataFrame,
+    shards: int,
+    dimension: int,
+    wanted: Wanted,
 ) -> DataFrame:
     """The blocks for two sides of ``id``, ``vector`` and ``buckets`` whose ids have one type.
 
     ``slices`` holds the :func:`code_slices` of the candidates. They stay in place if they are
-    stored clustered by ``SLICE``, and so do the candidates if they are clustered by id.
+    stored in ``shards`` by ``SLICE``, and so do the candidates if they are clustered by id.
     """
     stored = measure(_as_members(queries, "query_id"), entries=F.sum(F.size("buckets")))
     count = stored.totals["entries"] or 0
-    asking = code_slices(stored.frame, count).select(*_BUCKET, F.col("codes").alias("asking"))
-    further = slices.where("slice > 0").select(*SLICE).distinct()
-    everywhere = asking.withColumn("slice", F.lit(0)).unionByName(asking.join(further, _BUCKET))
-    tiles = everywhere.join(slices.hint("merge"), SLICE).withColumns(
+    asking = _asking_lists(stored.frame, count, slices, shards)
+    tiles = asking.join(slices.hint("merge"), SLICE).withColumns(
         {"tile": F.monotonically_increasing_id(), "queries": F.size("asking")}
     )
     entries = tiles.select("*", F.posexplode(F.concat("asking", "codes"))).selectExpr(
@@ -78,17 +81,19 @@ def blocks_against_slices(
     return _blocks(found, members, count, screen)
 
 
-def code_slices(members: DataFrame, count: int) -> DataFrame:
+def code_slices(members: DataFrame, count: int, shards: int) -> DataFrame:
     """The members' ``codes`` as one list per bucket, or per ``slice`` of a crowded bucket.
 
-    The members have about ``count`` entries in all.
+    The members have about ``count`` entries in all. Each partition of the result lies within one
+    of the ``shards`` of a table clustered by ``SLICE``, so it can be stored without a shuffle.
     """
-    entries = bucket_entries(members.select("member", _code().alias("vector"), "buckets"))
-    crowded = _crowded_buckets(entries, count, "member", "member")
-    sized = join_per_key(entries, crowded, _BUCKET, weight="members", how="left")
-    sliced = sized.withColumn("slice", F.expr("int(pmod(xxhash64(member), nvl(tiles_down, 1)))"))
-    code = F.struct("member", "vector", "buckets")
-    return sliced.groupBy(*SLICE).agg(F.collect_list(code).alias("codes"))
+    spark = members.sparkSession
+    tasks = _shard_tasks(spark, count, shards)
+    # A task that groups entries and then writes them holds them twice, so it gets half as many,
+    # unless they are too few to be worth a second file.
+    if count > shards * tile_rows(spark):
+        tasks *= 2
+    return _code_lists(_sliced_entries(members, count), SLICE, tasks)
 
 
 def slice_schema(member_type: str) -> str:
@@ -138,6 +143,32 @@ def tile_matches(entries: DataFrame, count: int, wanted: Wanted, decode: Decoder
     return _matches(tiles.sortWithinPartitions(F.xxhash64(*TILE_KEYS), *TILE_KEYS), wanted, decode)
 
 
+def _sliced_entries(members: DataFrame, count: int) -> DataFrame:
+    """Each member's code once per table, with the ``slice`` of the bucket that it belongs to."""
+    entries = bucket_entries(members.select("member", _code().alias("vector"), "buckets"))
+    crowded = _crowded_buckets(entries, count, "member", "member")
+    sized = join_per_key(entries, crowded, _BUCKET, weight="members", how="left")
+    return sized.withColumn("slice", F.expr("int(pmod(xxhash64(member), nvl(tiles_down, 1)))"))
+
+
+def _code_lists(entries: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """Deal the entries to ``tasks`` by ``SLICE``, and list their ``codes`` there by ``keys``."""
+    codes = F.collect_list(F.struct("member", "vector", "buckets"))
+    return entries.repartition(tasks, *SLICE).groupBy(*keys).agg(codes.alias("codes"))
+
+
+def _asking_lists(queries: DataFrame, count: int, slices: DataFrame, shards: int) -> DataFrame:
+    """The queries' codes as lists, ``asking``, once for every stored slice of their bucket."""
+    entries = _sliced_entries(queries, count).withColumnRenamed("slice", "own_slice")
+    crowded = slices.where("slice > 0").groupBy(*_BUCKET).agg(F.max("slice").alias("last_slice"))
+    sized = join_per_key(entries, crowded, _BUCKET, weight="last_slice", how="left")
+    everywhere = sized.withColumn("slice", F.expr("explode(sequence(0, nvl(last_slice, 0)))"))
+    tasks = _shard_tasks(queries.sparkSession, count, shards)
+    lists = _code_lists(everywhere, [*SLICE, "own_slice"], tasks)
+    # Spark skips this shuffle unless the batch was so large that a shard took several tasks.
+    return lists.select(*SLICE, F.col("codes").alias("asking")).repartition(shards, *SLICE)
+
+
 def _crowded_buckets(entries: DataFrame, count: int, left: str, right: str) -> DataFrame:
     spark = entries.sparkSession
     grid = (_BUCKET, left, right, tile_rows(spark))
@@ -156,6 +187,11 @@ def _entry_tasks(spark: SparkSession, count: int) -> int:
     return max(task_count(spark, count // tile_rows(spark)), needed)
 
 
+def _shard_tasks(spark: SparkSession, count: int, shards: int) -> int:
+    """Tasks for ``count`` entries. They are a multiple of the shards, so that none spans two."""
+    return shards * (1 + count // (shards * _task_entries(spark)))
+
+
 def _matches(tiles: DataFrame, wanted: Wanted, decode: Decoder) -> DataFrame:
     member = tiles.schema["member"].dataType.simpleString()
     return tiles.mapInArrow(

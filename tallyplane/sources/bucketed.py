@@ -24,11 +24,17 @@ class BucketedFolder:
         with self._declared() as name:
             return self.spark.table(name)
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows in one partition per shard, ready to be joined to the folder or added to it."""
+        return rows.repartition(self.shards, *self.keys)
+
     def append(self, rows: DataFrame) -> None:
-        """Add rows, as at most one new file per shard."""
+        """Add rows from where they lie, as one new file per partition and shard that it holds.
+
+        To get few files, pass rows that are partitioned by the keys, as :meth:`dealt` leaves them.
+        """
         with self._declared() as name:
-            dealt = rows.select(self.spark.table(name).columns).repartition(self.shards, *self.keys)
-            dealt.write.insertInto(name)
+            rows.select(self.spark.table(name).columns).write.insertInto(name)
 
     @contextmanager
     def _declared(self) -> Iterator[str]:

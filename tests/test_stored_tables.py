@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyplane.jobs.artists import merge_dump
@@ -12,7 +13,7 @@ from tallyplane.jobs.vector_index import VectorIndex
 from tallyplane.ml.lsh import HyperplaneLSHModel
 from tallyplane.operators import bucket_search, hashing, similarity
 from tallyplane.operators.moments import partial_moments
-from tallyplane.settings import BROADCAST_BYTES, configured
+from tallyplane.settings import BROADCAST_BYTES, TILE_ROWS, configured
 from tallyplane.sources.filesystem import StoragePath
 from tallyplane.sources.snapshots import SnapshotTable
 from tallyplane.sources.tables import small_table
@@ -131,3 +132,73 @@ def test_a_large_batch_moves_to_an_index_that_stays_in_place(cramped, tmp_path,
     assert_rows(found, expected)
     in_place = re.findall(r"Bucketed: true\nLocation: .*/(\w+)]", plan_of(found) + "".join(plans))
     assert set(in_place) == {"codes", "entries"}
+
+
+def _shuffles(plan: str) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+
+
+def _two_batches(spark):
+    """Two vector tables, of which a third are copies of one vector, and a model to hash them."""
+    matrix = np.random.default_rng(0).normal(size=(600, 6))
+    matrix[::3] = matrix[0]
+    table = small_table(spark, enumerate(matrix), "id long, vector array<double>")
+    planes = hashing.ternary_planes(tables=5, depth=2, dimension=6, seed=1)
+    return table.where("id < 150"), table.where("id >= 150"), HyperplaneLSHModel(planes=planes)
+
+
+def test_a_load_is_shuffled_once_per_part_and_adds_one_file_per_shard(spark, tmp_path, monkeypatch):
+    first, second, model = _two_batches(spark)
+    shuffles, insert = [], DataFrameWriter.insertInto
+
+    def watched(writer, table):
+        shuffles.append(_shuffles(plan_of(writer._df)))
+        insert(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", watched)
+    VectorIndex.create(first, model, str(tmp_path), shards=3).add(second)
+    # The added vectors came to their shards when they were compared with the known ids.
+    assert shuffles == [1, 1, 0, 1]
+    assert [len(list(tmp_path.glob(f"{part}/part-*"))) for part in ("entries", "codes")] == [6, 6]
+
+
+def test_the_codes_of_a_searching_batch_are_shuffled_once(spark, tmp_path, monkeypatch):
+    batch, stored, model = _two_batches(spark)
+    expected = similarity.nearest_neighbors(batch, stored, model.getPlanes(), 3).collect()
+    shuffles, matches = [], bucket_search._matches
+
+    def watched(tiles, *arguments):
+        shuffles.append(_shuffles(plan_of(tiles)))
+        return matches(tiles, *arguments)
+
+    monkeypatch.setattr(bucket_search, "_matches", watched)
+    with configured(spark, {BROADCAST_BYTES: "4000", TILE_ROWS: "32"}):
+        index = VectorIndex.create(stored, model, str(tmp_path), shards=3)
+        assert_rows(index.nearest(batch, k=3), expected)
+    assert shuffles[0] == 1
+
+
+def test_a_batch_too_large_for_one_task_per_shard_gets_more_tasks(spark, tmp_path):
+    stored, batch, model = _two_batches(spark)
+    expected = similarity.nearest_neighbors(batch, stored, model.getPlanes(), 3).collect()
+    with configured(spark, {BROADCAST_BYTES: "4000", TILE_ROWS: "16"}):
+        index = VectorIndex.create(stored, model, str(tmp_path), shards=2)
+        assert_rows(index.nearest(batch, k=3), expected)
+        before = set(tmp_path.glob("codes/part-*"))
+        index.add(batch)
+    writers = [file.name.split("-")[1] for file in set(tmp_path.glob("codes/part-*")) - before]
+    assert len(writers) == len(set(writers)) > 2
+
+
+def test_an_index_takes_null_and_repeated_ids_and_empty_batches(any_limits, tmp_path):
+    def vectors(*rows):
+        return small_table(any_limits, rows, "id int, vector array<double>")
+
+    model = HyperplaneLSHModel(planes=[[1, 0], [0, 1]])
+    index = VectorIndex.create(vectors(), model, str(tmp_path))
+    batch = vectors((1, [1, 1]), (1, [1, 1]), (None, [-1, -1]), (2, [0, 0]))
+    for rows in (batch, vectors(), batch):
+        index.add(rows)
+    assert_rows(index.entries().select("id"), [(1,), (1,), (2,), (None,), (None,)])
+    queries = vectors(*((number, [number, number]) for number in range(10)))
+    assert_rows(index.nearest(queries, 1, 0.1), [(number, 1, 0.0, 1) for number in range(1, 10)])
