Shuffle whole tag lists instead of single tags in tag_pair_similarity

Symptom: tag_pair_similarity wrote and read 159 MB of shuffle for 15 MB of input.
Evidence: Three shuffles (95 MB) moved rows of single tags or their counts, each with the artist's 36-character id: to drop repeats, to size the lists and to rebuild them.
Fix: Keep a list's tags together under a short number. Repeats are dropped inside the row, and lists are sized and rebuilt before they move. Only artists with several different lists, fetched by a second scan, still shuffle single tags.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 497 -> 492 s, shuffle 1.97 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 176 -> 170 MB; at 6 GB of input CPU 1400 -> 1098 s, shuffle 11.90 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.17 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 604 -> 206 MB; with hot keys, at 1 GB of input CPU 475 -> 487 s, shuffle 1.97 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 176 -> 170 MB.

@@ -13,9 +13,9 @@ from tallyplane.kernels.sparse import best_per_seed
 from tallyplane.operators.charts import highest_first
 from tallyplane.operators.joins import Lookup, join_per_key
 from tallyplane.operators.ranking import top_k, top_k_per_group, with_row_id
-from tallyplane.operators.reshape import non_empty_items
+from tallyplane.operators.reshape import distinct_items, non_empty_items
 from tallyplane.operators.tiles import crowded_groups, split_into_tiles
-from tallyplane.settings import task_count, tile_rows
+from tallyplane.settings import fixed_partitions, task_count, tile_rows
 from tallyplane.workspace import Measured, checkpoint, measure
 
 
@@ -131,22 +131,50 @@ def _tag_sets(rows: DataFrame, entity: str, tags: str) -> Measured:
 
 
 def _merged_tag_sets(rows: DataFrame, entity: str, tags: str) -> Measured:
-    """:func:`_tag_sets` of one entity for all ``copies`` that have the same lists."""
+    """One row per distinct ``tag`` of the entities, ``copies`` in all, that have the same lists.
+
+    Their ``id`` is a new number, which is far cheaper to carry on every tag than an entity's own.
+    """
+    spark = rows.sparkSession
     lists = rows.select(entity, tags).toDF("id", "tags").where("id IS NOT NULL AND tags != ''")
+    all_equal = F.min(row_digest("tags")) == F.max(row_digest("tags"))
+    summary = F.when(all_equal, F.min("tags")).alias("only_list"), F.count("*").alias("rows")
+    entities = measure(lists.groupBy("id").agg(*summary), lists=F.sum("rows"))
+
+    # Repeats within an entity's only list are dropped in its row, so its tags need no shuffle.
+    alike = entities.frame.where("only_list IS NOT NULL").groupBy("only_list")
+    merged = with_row_id(alike.agg(F.count("*").alias("copies")), "id")
+    single = distinct_items(merged, "only_list", "tag")
+
+    several = entities.frame.where("only_list IS NULL").select("id", "rows")
+    united = _united_tag_sets(join_per_key(lists, several, ["id"], weight="rows").drop("rows"))
+
+    # The lists are small beside the rows that they become, so their partitions must stay apart.
+    tasks = task_count(spark, (entities.totals["lists"] or 0) // tile_rows(spark))
+    with fixed_partitions(spark, tasks):
+        return measure(single.unionByName(united))
+
+
+def _united_tag_sets(lists: DataFrame) -> DataFrame:
+    """:func:`_merged_tag_sets` for entities that have several different lists.
+
+    Their new numbers are negative, which keeps them apart from those of the other entities.
+    """
     distinct = checkpoint(lists.distinct())
     halves = [F.bit_xor(row_digest("tags")[half]).alias(half) for half in ("low", "high")]
     entities = distinct.groupBy("id").agg(F.count("*").alias("lists"), *halves)
     alike = entities.groupBy("lists", "low", "high")
     standing_in = alike.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    chosen = join_per_key(distinct, standing_in, ["id"], weight="lists").drop("lists")
-    return measure(non_empty_items(chosen, "tags", "tag").distinct())
+    chosen = join_per_key(distinct, with_row_id(standing_in, "number"), ["id"], weight="lists")
+    numbered = chosen.selectExpr("-1 - number AS id", "copies", "tags")
+    return non_empty_items(numbered, "tags", "tag").distinct()
 
 
 def _count_pairs(members: DataFrame, n_members: int, long_lists: DataFrame) -> DataFrame:
     """For tag numbers ``a < b``, the entities that have both, as ``counted``."""
     sides = [F.sort_array(F.collect_list(side)).alias(f"all_{side}") for side in "ab"]
     tiles = split_into_tiles(members, long_lists, ["id", "copies"], "a", "b")
-    listed = tiles.repartition("id", "tile").groupBy("id", "tile", "copies").agg(*sides)
+    listed = tiles.groupBy("id", "tile", "copies").agg(*sides)
     lists = listed.groupBy("all_a", "all_b").agg(F.sum("copies").alias("count"))
     # The lists are small beside the pairs in them, so Spark must not merge their partitions.
     tasks = task_count(members.sparkSession, n_members // tile_rows(members.sparkSession))

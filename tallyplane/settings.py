@@ -55,3 +55,9 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Abstra
     """Like :func:`configured`, but leave alone what the session has chosen itself."""
     missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     return configured(spark, missing)
+
+
+def fixed_partitions(spark: SparkSession, tasks: int) -> AbstractContextManager:
+    """Within the block, joins and aggregates get ``tasks`` partitions, however small these are."""
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    return configured(spark, {SHUFFLE_PARTITIONS: str(tasks), merging: "false"})
