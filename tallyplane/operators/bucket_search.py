@@ -27,7 +27,7 @@ from tallyplane.kernels.matching import TILE_KEYS, Wanted
 from tallyplane.operators.joins import join_per_key
 from tallyplane.operators.tiles import crowded_groups, possibly_crowded, split_into_tiles
 from tallyplane.settings import task_count, tile_rows
-from tallyplane.workspace import measure
+from tallyplane.workspace import checkpoint, measure, measured_in_files
 
 _BUCKET = ["table_no", "bucket"]
 SLICE = [*_BUCKET, "slice"]
@@ -39,15 +39,22 @@ _TILES_PER_TASK = 64
 Decoder = Callable[[pa.Array], np.ndarray]
 
 
-def blocks_to_measure(vectors: DataFrame, dimension: int, wanted: Wanted) -> DataFrame:
-    """The blocks for members that have no key yet. The codes of both sides are shuffled."""
+def blocks_to_measure(vectors: DataFrame, tables: int, dimension: int, wanted: Wanted) -> DataFrame:
+    """The blocks for members that have no key yet. The codes of both sides are shuffled.
+
+    The members are stored in files that one task can unfold, so the codes go straight from there
+    to their buckets. They are dealt out first only if very many tables would make such files tiny.
+    """
+    spark, screen = vectors.sparkSession, replace(wanted, error=code_error(dimension))
     numbered = vectors.withColumns({"member": F.monotonically_increasing_id(), "code": _code()})
-    stored = measure(numbered, entries=F.sum(F.size("buckets")))
     sides = [f"nvl2({side}, member, NULL) AS {side}" for side in ("query_id", "match_id")]
-    coded = stored.frame.selectExpr("member", *sides, "code AS vector", "buckets")
-    entries, screen = stored.totals["entries"] or 0, replace(wanted, error=code_error(dimension))
-    found = tile_matches(bucket_entries(shared_out(coded, entries)), entries, screen, from_codes)
-    return _blocks(found, {"ab": stored.frame.drop("code")}, entries, screen)
+    file_rows = max(_task_entries(spark) // tables, tile_rows(spark))
+    with measured_in_files(numbered, file_rows) as stored:
+        coded = stored.frame.selectExpr("member", *sides, "code AS vector", "buckets")
+        count = stored.rows * tables
+        entries = bucket_entries(shared_out(coded, count, per_task=file_rows * tables))
+        found = tile_matches(entries, count, screen, from_codes)
+        return checkpoint(_blocks(found, {"ab": stored.frame.drop("code")}, count, screen))
 
 
 def blocks_against_slices(
@@ -110,13 +117,14 @@ def with_packed_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vector", pack("vector"))
 
 
-def shared_out(members: DataFrame, count: int) -> DataFrame:
+def shared_out(members: DataFrame, count: int, per_task: float = math.inf) -> DataFrame:
     """Deal out members that have about ``count`` entries in all, so that no task unfolds many.
 
-    A member becomes a row per table, and a task may buffer all the rows that it sends on.
+    A member becomes a row per table, and a task may buffer all the rows that it sends on. Members
+    that are known to lie with few enough entries ``per_task`` stay where they are.
     """
     spark = members.sparkSession
-    if count <= _task_entries(spark):
+    if min(count, per_task) <= _task_entries(spark):
         return members
     return members.repartition(_entry_tasks(spark, count), "member")
 

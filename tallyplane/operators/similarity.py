@@ -153,7 +153,8 @@ def broadcast_searcher(
 
 
 def _shuffled_search(members: DataFrame, planes: np.ndarray, wanted: Wanted) -> Search:
-    return Search.of_blocks(blocks_to_measure(members, planes.shape[2], wanted), wanted)
+    tables, _, dimension = planes.shape
+    return Search.of_blocks(blocks_to_measure(members, tables, dimension, wanted), wanted)
 
 
 def packed(vectors: DataFrame, planes: np.ndarray, threshold: float = math.inf) -> DataFrame:

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark reads: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -58,6 +60,16 @@ class StoragePath:
         self.make_folder()
         self._store.deleteOnExit(self._path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[None]:
+        """Create a new folder that is removed again when the block ends."""
+        self.make_transient_folder()
+        try:
+            yield
+        finally:
+            self._store.delete(self._path, True)
+            self._store.cancelDeleteOnExit(self._path)
+
     def make_marker(self) -> None:
         """Create an empty file, failing if there is one already."""
         self._store.create(self._path, False).close()

@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from pathlib import Path
@@ -20,6 +21,8 @@ from tallyplane.sources.filesystem import StoragePath
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _FIELD_BYTES = 8
+# A task that writes or reads Parquet holds one row group in memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -84,6 +87,30 @@ def measure_step(rows: DataFrame, **totals: Column) -> Measured:
     return _measured(rows, as_table, totals)
 
 
+@contextmanager
+def measured_in_files(rows: DataFrame, file_rows: int, **totals: Column) -> Iterator[Measured]:
+    """Like :func:`measure`, as a table of which no task reads more than ``file_rows`` rows.
+
+    This cuts up large partitions without a shuffle, and lets each reader take just its columns.
+    The table lasts until the block ends, so checkpoint there whatever is needed afterwards.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/tallyplane-files-{uuid.uuid4().hex[:12]}"
+
+    def as_table(observed: DataFrame) -> DataFrame:
+        writer = observed.write.options(maxRecordsPerFile=file_rows, **_SMALL_ROW_GROUPS)
+        with configured(spark, _FREE_SHUFFLES):
+            writer.parquet(f"{folder}/rows")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+    with StoragePath(spark, folder).temporary_folder():
+        stored = _measured(rows, as_table, totals)
+        # If opening a file counts as much as a whole split, Spark gives no task a second file.
+        split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        with configured(spark, {"spark.sql.files.openCostInBytes": split_bytes}):
+            yield stored
+
+
 def _measured(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame], totals: dict[str, Column]
 ) -> Measured:

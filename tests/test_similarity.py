@@ -207,3 +207,35 @@ def test_a_family_too_tight_for_its_codes_is_ranked_by_the_full_vectors(spark):
     with configured(spark, {BROADCAST_BYTES: "300"}):
         found = similarity.neighbor_graph(_table(spark, family), PLANES, 2, 0.1)
     assert_rows(found, _nearest(others, 2))
+
+
+@pytest.mark.parametrize(("tables", "rows", "dealt_first"), [(8, 600, False), (160, 30, True)])
+def test_codes_go_straight_to_their_buckets_from_tasks_of_bounded_size(
+    spark, monkeypatch, tables, rows, dealt_first
+):
+    table = _table(spark, np.random.default_rng(8).normal(size=(rows, 5))).coalesce(1)
+    planes = hashing.ternary_planes(tables, depth=12, dimension=5, seed=2)
+    expected = similarity.cosine_self_join(table, planes, 0.1).collect()
+    seen, original = {}, bucket_search.tile_matches
+
+    def watched(entries, *arguments):
+        tasks = entries.groupBy(F.spark_partition_id()).count().collect()
+        seen.update(plan=plan_of(entries), largest=max(task["count"] for task in tasks))
+        return original(entries, *arguments)
+
+    monkeypatch.setattr(bucket_search, "tile_matches", watched)
+    with configured(spark, {BROADCAST_BYTES: "20000", TILE_ROWS: "16"}):
+        assert_rows(similarity.cosine_self_join(table, planes, 0.1), expected)
+    assert len(expected) > rows
+    assert ("Exchange" in seen["plan"]) == dealt_first
+    assert seen["largest"] < 2000
+
+
+def test_a_shuffled_self_join_takes_repeated_ids_zero_vectors_and_no_rows(cramped):
+    up, down = [1, 2, 0, -1, 1], [-1, -2, 0, 1, -1]
+    rows = [(1, up), (1, up), (2, up), (3, [0] * 5), (4, down), (None, down)]
+    table = small_table(cramped, rows, "id int, vector array<double>")
+    pairs = [*[(1, 1)] * 4, *[(1, 2), (2, 1)] * 2, (2, 2), (4, 4), (None, None)]
+    assert_rows(similarity.cosine_self_join(table, PLANES, 0.1), [(*ids, 0.0) for ids in pairs])
+    assert_rows(similarity.cosine_self_join(_table(cramped, np.zeros((9, 5))), PLANES, 0.1), [])
+    assert_rows(similarity.cosine_self_join(table.limit(0), PLANES, 0.1), [])

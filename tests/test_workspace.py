@@ -32,3 +32,14 @@ def test_defaults_yield_to_the_session_and_are_taken_back(spark):
         with session_defaults(spark, {chosen: "2", unset: "2"}):
             assert [spark.conf.get(key) for key in (chosen, unset)] == ["1", "2"]
         assert [spark.conf.get(key, None) for key in (chosen, unset)] == ["1", None]
+
+
+def test_a_table_in_files_has_small_tasks_and_is_gone_after_its_block(spark):
+    shared, cost = Path(workspace.shared_folder(spark)), "spark.sql.files.openCostInBytes"
+    before = set(shared.iterdir()), spark.conf.get(cost, None)
+    with workspace.measured_in_files(spark.range(25, numPartitions=1), file_rows=10) as stored:
+        tasks = stored.frame.groupBy(F.spark_partition_id()).count().collect()
+    assert stored.rows == 25 and sorted(task["count"] for task in tasks) == [5, 10, 10]
+    with pytest.raises(KeyError), workspace.measured_in_files(spark.range(1), file_rows=10):
+        raise KeyError
+    assert (set(shared.iterdir()), spark.conf.get(cost, None)) == before
